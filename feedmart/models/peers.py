@@ -1,0 +1,141 @@
+"""Comparing owners, clients and inquiries with their peers."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from feedmart.functions.text import currency_code, owner_key
+from feedmart.operators.effects import adjusted_effects
+from feedmart.operators.facts import inquiries
+from feedmart.operators.joins import join_lookup
+from feedmart.operators.ordered import with_running_totals
+from feedmart.workspace import materialize
+
+# A client's habits are drawn to those of all clients as if by this many average inquiries.
+_PRIOR_WEIGHT = 5
+
+
+def owner_factors(lines: DataFrame, penalty: float = 20.0) -> DataFrame:
+    """How much slower than usual each owner is, allowing for the clients they serve.
+
+    ``tat_factor`` is above 1 for slower owners. ``penalty`` draws owners and clients with few
+    inquiries towards the usual.
+    """
+    cases = inquiries(lines, "case_own_nm", "client_id", "first_tat")
+    usable = cases.where(F.col("first_tat") >= 0).dropna(subset=["case_own_nm", "client_id"])
+    owned = usable.withColumn("owner", owner_key("case_own_nm"))
+    effects = adjusted_effects(owned, "owner", "client_id", F.log1p("first_tat"), penalty)
+    return effects.select(
+        "owner", F.col("observations").alias("inquiries"), F.exp("effect").alias("tat_factor")
+    )
+
+
+def segment_clients(lines: DataFrame, segments: int = 5, seed: int = 42) -> DataFrame:
+    """Cluster clients by standardised volume, turnaround and reopenings.
+
+    Segments are numbered by the volume of their typical client, so the numbers keep their sense
+    from run to run.
+    """
+    cases = inquiries(lines, "client_id", "ropn_cn", "first_tat")
+    usable = cases.where(F.isnotnull("client_id") & (F.col("first_tat") >= 0))
+    traits = {
+        "log_inquiries": F.log(F.count("*")),
+        "mean_log_tat": F.avg(F.log1p("first_tat")),
+        "reopen_share": F.count_if(F.col("ropn_cn") > 0) / F.count("*"),
+    }
+    clients = materialize(usable.groupBy("client_id").agg(*(v.alias(k) for k, v in traits.items())))
+    if clients.isEmpty():
+        return clients.withColumn("segment", F.lit(0))
+    features = array_to_vector(F.array(*_standardised(clients, list(traits))))
+    points = clients.withColumn("features", features)
+    model = KMeans(k=segments, seed=seed, tol=0.01).fit(points)
+    centres = [tuple(centre) for centre in model.clusterCenters()]
+    numbers = F.lit([sorted(centres).index(centre) for centre in centres])
+    segment = numbers[F.col("prediction")].alias("segment")
+    return model.transform(points).select(*clients.columns, segment)
+
+
+def rank_unusual(lines: DataFrame) -> DataFrame:
+    """Rank all inquiries by how little they resemble the other inquiries of their client.
+
+    The ``score`` adds four surprises, each a negative log-likelihood in essence: of the amount
+    within its currency, the turnaround within its line of business, the reopenings, and the owner.
+    ``main_reason`` names the greatest. An unknown value surprises nobody.
+    """
+    fields = ("client_id", "prpc_lob_seq_id", "inqr_amt", "inqr_amt_ccy", "ropn_cn", "case_own_nm")
+    shown = ["inqr_id", "client_id", "inqr_amt", "currency", "first_tat", "ropn_cn", "owner"]
+    names = {"currency": currency_code("inqr_amt_ccy"), "owner": owner_key("case_own_nm")}
+    described = inquiries(lines, *fields, "first_tat").withColumns(names)
+    cases = materialize(described.select(*shown, "prpc_lob_seq_id"))
+
+    sizes = _z_scores(cases, cases, "currency", {"amount": _signed_log("inqr_amt")})
+    courses = {"turnaround": _signed_log("first_tat"), "reopenings": _signed_log("ropn_cn")}
+    measured = materialize(_z_scores(sizes, cases, "prpc_lob_seq_id", courses))
+    surprised = _surprises(measured, ["amount", *courses])
+
+    reasons = ["amount", *courses, "owner"]
+    parts = [F.col(f"{reason}_surprise") for reason in reasons]
+    weighed = [F.struct(p.alias("size"), F.lit(r).alias("reason")) for r, p in zip(reasons, parts)]
+    score, main_reason = sum(parts[1:], parts[0]), F.greatest(*weighed)["reason"]
+    scored = materialize(surprised.select(*shown, score.alias("score"), main_reason.alias("main_reason")))
+    ordered = scored.withColumn("descending", -F.col("score"))
+    ranked = with_running_totals(ordered, [], ["descending", "inqr_id"], "score")
+    return ranked.select(F.col("position").alias("rank_no"), *scored.columns)
+
+
+def _standardised(rows: DataFrame, names: Sequence[str]) -> list[Column]:
+    moments = rows.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in names)).first()
+    return [
+        (F.col(name) - mean) / deviation if deviation > 1e-12 else F.lit(0.0)
+        for name, (mean, deviation) in zip(names, moments)
+    ]
+
+
+def _signed_log(name: str) -> Column:
+    value = F.col(name).cast("double")
+    return F.signum(value) * F.log1p(F.abs(value))
+
+
+def _z_scores(
+    rows: DataFrame, population: DataFrame, group: str, values: dict[str, Column]
+) -> DataFrame:
+    """Add ``values``, in standard deviations from their mean in the population's ``group``."""
+    moments = population.groupBy(group).agg(
+        *(F.array(F.avg(value), F.stddev_pop(value)).alias(name) for name, value in values.items())
+    )
+    scores = {
+        name: F.try_divide(value - F.col(name)[0], F.col(name)[1]) for name, value in values.items()
+    }
+    return join_lookup(rows, moments, [group]).withColumns(scores)
+
+
+def _surprises(measured: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Add how surprising each z-score and the owner are, given the client's other inquiries."""
+    served = materialize(
+        measured.groupBy("client_id", "owner").agg(
+            F.count("owner").alias("with_owner"),
+            *(F.count(name).alias(f"{name}_count") for name in measures),
+            *(F.sum(name).alias(f"{name}_sum") for name in measures),
+            *(F.sum(F.col(name) ** 2).alias(f"{name}_squares") for name in measures),
+        )
+    )
+    habits = served.groupBy("client_id").agg(
+        F.max("with_owner").alias("with_usual_owner"),
+        *(F.sum(name).alias(name) for name in served.columns[3:]),
+    )
+    pairs = served.select("client_id", "owner", "with_owner")
+    known = join_lookup(join_lookup(measured, pairs, ["client_id", "owner"]), habits, ["client_id"])
+
+    rarity = (F.col("with_usual_owner") + _PRIOR_WEIGHT) / (F.col("with_owner") + _PRIOR_WEIGHT)
+    surprises = {"owner_surprise": F.log(rarity)}
+    for name in measures:
+        own, others = F.col(name), F.col(f"{name}_count") - 1 + _PRIOR_WEIGHT
+        mean = F.coalesce((F.col(f"{name}_sum") - own) / others, F.lit(0.0))
+        squares = F.coalesce((F.col(f"{name}_squares") - own**2 + _PRIOR_WEIGHT) / others, F.lit(1.0))
+        surprises[f"{name}_surprise"] = F.try_divide((own - mean) ** 2, 2 * (squares - mean**2))
+    return known.withColumns(surprises).fillna(0.0, list(surprises))

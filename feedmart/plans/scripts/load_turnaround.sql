@@ -1,0 +1,39 @@
+-- Loads the dimensions and a turnaround fact with SQL alone, from the CSV folders :transactions,
+-- :clients and :top_clients. Like the lake, it keeps every line and nulls unreadable values.
+CREATE TABLE IF NOT EXISTS dim_clients (client_id string, client_name string) USING parquet;
+CREATE TABLE IF NOT EXISTS dim_clients_top (client_id string, top_client_ind string) USING parquet;
+CREATE TABLE IF NOT EXISTS stg_investigations (
+    bus_dt string, prpc_lob_seq_id string, inqr_id string, client_id string,
+    calc_rslv_dt string, case_entr_dt string, frst_rslv_dt string, last_ropned_dt string,
+    ropn_cn string, inqr_amt string, inqr_amt_ccy string, case_own_nm string
+) USING parquet;
+CREATE TABLE IF NOT EXISTS fact_turnaround (
+    bus_dt date, inqr_id string, client_id string, inqr_amt bigint,
+    first_tat int, last_tat int, top_client_ind string
+) USING parquet;
+
+TRUNCATE TABLE dim_clients;
+COPY dim_clients FROM :clients CSV IGNOREHEADER 1;
+TRUNCATE TABLE dim_clients_top;
+COPY dim_clients_top FROM :top_clients CSV IGNOREHEADER 1;
+TRUNCATE TABLE stg_investigations;
+COPY stg_investigations FROM :transactions CSV IGNOREHEADER 1;
+
+TRUNCATE TABLE fact_turnaround;
+INSERT INTO fact_turnaround
+WITH typed AS (
+    SELECT
+        inqr_id,
+        client_id,
+        TRY_CAST(inqr_amt AS bigint) AS amount,
+        TRY_TO_DATE(bus_dt, 'DD-MM-YYYY') AS reported,
+        TRY_TO_DATE(case_entr_dt, 'DD-MM-YYYY') AS entered,
+        TRY_TO_DATE(frst_rslv_dt, 'DD-MM-YYYY') AS first_resolved,
+        TRY_TO_DATE(last_ropned_dt, 'DD-MM-YYYY') AS reopened,
+        TRY_TO_DATE(calc_rslv_dt, 'DD-MM-YYYY') AS last_resolved
+    FROM public.stg_investigations
+)
+SELECT
+    reported, inqr_id, client_id, amount,
+    first_resolved - entered, last_resolved - reopened, top_client_ind
+FROM typed LEFT JOIN public.dim_clients_top USING (client_id);
