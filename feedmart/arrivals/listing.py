@@ -37,7 +37,7 @@ def describe_arrivals(events: DataFrame, objects: DataFrame) -> DataFrame:
         .otherwise("replaced")
     )
     stored = ["content_type", "size_bytes", "modified_at"]
-    matched = join_lookup(arrivals.distinct(), objects, OBJECT)
+    matched = join_lookup(materialize(arrivals.distinct()), objects, OBJECT)
     return matched.select("message_id", "record_no", *OBJECT, *stored, state.alias("state"))
 
 

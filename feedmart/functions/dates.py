@@ -25,8 +25,11 @@ def parse_date(text: Column, pattern: str) -> Column:
     if sorted(parts) != sorted(_PART_SHAPES):
         return F.try_to_date(text, pattern)
     shape = re.sub("yyyy|MM|dd", lambda part: _PART_SHAPES[part.group()], re.escape(pattern))
-    pieces = [F.substring(text, pattern.index(part) + 1, len(part)) for part in _PART_SHAPES]
-    return F.when(text.rlike(rf"\A{shape}\z"), F.concat_ws("-", *pieces).try_cast("date"))
+    # Slices of bytes need no walk over the characters.
+    raw, layout, dash = text.cast("binary"), pattern.encode(), F.lit(b"-")
+    year, month, day = (raw.substr(layout.index(p.encode()) + 1, len(p)) for p in _PART_SHAPES)
+    iso = F.concat(year, dash, month, dash, day).cast("string")
+    return F.when(text.rlike(rf"\A{shape}\z"), iso.try_cast("date"))
 
 
 def parse_day_first(text: Column) -> Column:

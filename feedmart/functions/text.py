@@ -19,15 +19,15 @@ def file_name(key: Column | str) -> Column:
 def is_json_object(text: Column) -> Column:
     """Whether ``text`` is one complete JSON object and nothing else; never null.
 
-    Spark's JSON readers stop after the first value, so the text is checked as the content of an
-    array. The second check catches text that closes that array itself.
+    Spark's JSON readers stop after the first value. So the text is read as the first element of an
+    array whose second is a marker, and must lead straight to it. The marker is the text's own
+    hash, which the text cannot contain.
     """
-
-    def elements(closing: str) -> Column:
-        return F.json_array_length(F.concat(F.lit("["), text, F.lit(closing)))
-
-    opens_object = text.rlike(r"\A[ \t\r\n]*\{")
-    return (opens_object & (elements("]") == 1) & (elements(",0]") == 2)).eqNullSafe(True)
+    marker = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"_marker":"'), marker, F.lit('"}]'))
+    elements = F.from_json(wrapped, "array<struct<_marker:string>>", {"allowSingleQuotes": "false"})
+    reaches_marker = F.get(elements, 1)["_marker"] == marker
+    return (text.rlike(r"\A[ \t\r\n]*\{") & reaches_marker).eqNullSafe(True)
 
 
 def owner_key(name: Column | str) -> Column:

@@ -53,16 +53,8 @@ def summarise(detail: DataFrame, grain: Sequence[str] = SUMMARY_GRAIN) -> DataFr
     return detail.groupBy(*grain).agg(*summary_measures())
 
 
-def last_lines(lines: DataFrame, *fields: str) -> DataFrame:
-    """Each inquiry's last landed line, with ``inqr_id``, its landing and ``fields`` as text."""
-    identified = lines.where(F.isnotnull("inqr_id")).select("inqr_id", *LANDING_ORDER, *fields)
-    return latest_per_key(identified, ["inqr_id"], LANDING_ORDER)
-
-
-def inquiries(lines: DataFrame, *fields: str) -> DataFrame:
-    """:func:`last_lines`, typed. ``fields`` may also name ``first_tat``."""
-    if "first_tat" not in fields:
-        return type_feed(last_lines(lines, *fields))
-    needed = dict.fromkeys([*fields, "case_entr_dt", "frst_rslv_dt"])
-    del needed["first_tat"]
-    return inquiries(lines, *needed).withColumn("first_tat", first_tat())
+def inquiries(lines: DataFrame, *columns: str) -> DataFrame:
+    """Each inquiry as of its last landed line: ``inqr_id`` and these ``columns`` of the detail."""
+    identified = to_detail(lines.where(F.isnotnull("inqr_id")))
+    carried = identified.select(*dict.fromkeys(["inqr_id", *LANDING_ORDER, *columns]))
+    return latest_per_key(carried, ["inqr_id"], LANDING_ORDER).select("inqr_id", *columns)

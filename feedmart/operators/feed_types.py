@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,27 +43,49 @@ def type_feed(
     return lines.withColumns(typed)
 
 
-def field_problem(name: str, typed: Column) -> Column:
-    """Why the text field ``name``, which reads as ``typed``, cannot be loaded; null if it can.
+def type_keeping_text(lines: DataFrame, date_pattern: str = LAKE_DATE_PATTERN) -> DataFrame:
+    """:func:`type_feed`, with the delivered values still at hand for :func:`text_of`."""
+    kept = lines.withColumns({f"{name}_text": F.col(name) for name in TYPED_FIELDS})
+    return type_feed(kept, date_pattern)
+
+
+def text_of(name: str) -> Column:
+    """After :func:`type_keeping_text`: the field ``name`` as it was delivered."""
+    return F.col(f"{name}_text" if name in TYPED_FIELDS else name)
+
+
+def is_unreadable(name: str) -> Column:
+    """After :func:`type_keeping_text`: whether typing lost the value of the field ``name``."""
+    return text_of(name).isNotNull() & F.isnull(name)
+
+
+def field_problem(name: str) -> Column:
+    """After :func:`type_keeping_text`: why the field ``name`` cannot be loaded; null if it can.
 
     The first of ``too_long``, ``bad_date``, ``bad_integer`` and ``out_of_range`` that applies.
-    A null field has no problem.
     """
-    text = F.col(name)
-    problem = F.when(F.length(text) > FEED_WIDTHS[name], "too_long")
-    if name not in TYPED_FIELDS:
-        return problem
-    unreadable = text.isNotNull() & typed.isNull()
+    problem = F.when(F.length(text_of(name)) > FEED_WIDTHS[name], "too_long")
     if name in DATE_FIELDS:
-        return problem.when(unreadable, "bad_date")
-    kind = F.when(is_integer_text(text), "out_of_range").otherwise("bad_integer")
-    return problem.when(unreadable, kind)
+        return problem.when(is_unreadable(name), "bad_date")
+    if name in INTEGER_FIELDS:
+        kind = F.when(is_integer_text(text_of(name)), "out_of_range").otherwise("bad_integer")
+        return problem.when(is_unreadable(name), kind)
+    return problem
+
 
+def first_problem(names: Sequence[str] = FEED_FIELDS) -> Column:
+    """The first :func:`field_problem` among ``names``, as in ``bad_date: bus_dt``, or null."""
+    return F.coalesce(*(F.concat(field_problem(name), F.lit(f": {name}")) for name in names))
 
-def line_problem(date_pattern: str = LAKE_DATE_PATTERN) -> Column:
-    """The line's first :func:`field_problem`, such as ``bad_date: bus_dt``; null if it has none."""
-    problems = {name: field_problem(name, typed_field(name, date_pattern)) for name in FEED_FIELDS}
-    return F.coalesce(*(F.concat(found, F.lit(f": {name}")) for name, found in problems.items()))
+
+def where_typed(typed: DataFrame, condition: Column) -> DataFrame:
+    """Filter on typed fields without parsing them twice.
+
+    Spark would push a plain filter below the typing, along with its own copy of the parsing. It
+    leaves a generator, which here yields one row or none, where it is.
+    """
+    once_or_never = F.explode(F.when(condition, F.array(F.lit(True))))
+    return typed.withColumn("_kept", once_or_never).drop("_kept")
 
 
 def _fail_unless_null(name: str) -> Column:

@@ -14,15 +14,22 @@ from feedmart.session import broadcast_limit
 # What a row and each of its fields take in a broadcast hash table, text aside.
 _ROW_BYTES = 32
 _FIELD_BYTES = 16
+# A generous allowance for how much smaller rows are in a file than in that table.
+_COMPRESSION = 25
 # A stream cannot be sampled for hot keys, so each of its keys is cut into this many pieces.
 _STREAM_PIECES = 16
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Measure ``frame`` and tell whether it is within the session's broadcast threshold."""
+    """Whether ``frame`` is within the session's broadcast threshold.
+
+    It is measured by a pass over its rows, unless its input files are a small fraction of that.
+    """
     limit = broadcast_limit(frame.sparkSession)
     if limit < 0:
         return False
+    if frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() * _COMPRESSION <= limit:
+        return True
     row_bytes = F.lit(_ROW_BYTES + _FIELD_BYTES * len(frame.columns))
     for field in frame.schema:
         if isinstance(field.dataType, StringType) or not isinstance(field.dataType, AtomicType):

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmart.frames import small_frame
 from feedmart.session import hot_key_rows, shuffle_partitions
 
 PIECES = "_pieces"
@@ -60,8 +61,6 @@ class HotKeys:
 
     def mark(self, rows: DataFrame) -> DataFrame:
         """Add the column ``PIECES``: the number of pieces for a hot key, null for any other."""
-        hot = rows.sparkSession.createDataFrame(
-            list(self.pieces.items()), f"_digest bigint, {PIECES} int"
-        )
+        hot = small_frame(rows.sparkSession, self.pieces.items(), f"_digest bigint, {PIECES} int")
         marked = rows.withColumn("_digest", _digest(self.keys))
         return marked.join(F.broadcast(hot), "_digest", "left").drop("_digest")

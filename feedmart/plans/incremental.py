@@ -16,7 +16,7 @@ from feedmart.operators.joins import join_lookup
 from feedmart.operators.ordered import latest_per_key
 from feedmart.schemas import DELIVERY, FACT_SUMM, LANDED_LINES, TRACED_DETAIL, struct
 from feedmart.sinks.tables import DayTable, ParquetTable
-from feedmart.workspace import materialize
+from feedmart.workspace import materialize, scratch_scope
 
 DELIVERY_DAYS = struct(feed_file=StringType(), landed_at=TimestampType(), bus_dt=DateType())
 STAMPED_SUMMARY = struct(FACT_SUMM, load_id=StringType())
@@ -53,16 +53,18 @@ class AdditiveDetail:
     def load(self, detail: DataFrame) -> set[Day]:
         """Store the ``detail`` rows of each file's newest delivery; return the days touched."""
         known = self.ledger.read()
-        offered = detail.select(*DELIVERY_DAYS.names).distinct()
-        newest = offered.unionByName(known).groupBy("feed_file").agg(F.max("landed_at"))
-        accepted = materialize(offered.join(newest.toDF(*DELIVERY), list(DELIVERY), "left_semi"))
-        files = accepted.select("feed_file").distinct()
-        outdated_days = distinct_days(known.join(files, "feed_file", "left_semi"))
+        with scratch_scope(detail.sparkSession):
+            offered = materialize(detail.select(*DELIVERY_DAYS.names).distinct())
+            versions = offered.unionByName(known).groupBy("feed_file")
+            newest = versions.agg(F.max("landed_at").alias("landed_at"))
+            accepted = materialize(offered.join(newest, list(DELIVERY), "left_semi"))
+            files = accepted.select("feed_file")
+            outdated_days = distinct_days(known.join(files, "feed_file", "left_semi"))
 
-        self.ledger.append(accepted)
-        rows = join_lookup(detail, accepted.select(*DELIVERY).distinct(), DELIVERY, "left_semi")
-        self.detail.merge(rows, files, outdated_days)
-        return outdated_days | distinct_days(accepted)
+            self.ledger.append(accepted)
+            rows = join_lookup(detail, accepted, DELIVERY, "left_semi")
+            self.detail.merge(rows, files, outdated_days)
+            return outdated_days | distinct_days(accepted)
 
 
 class RestatingDetail:
@@ -81,13 +83,14 @@ class RestatingDetail:
         dated = lines.withColumn("line_day", typed_field("bus_dt"))
         delivery_day = [*DELIVERY, "line_day"]
         votes = dated.groupBy(*delivery_day).count().where(F.isnotnull("line_day"))
-        restated = materialize(latest_per_key(votes, DELIVERY, ["count", "line_day"]).drop("count"))
-        final = latest_per_key(restated, ["line_day"], ["landed_at", "feed_file"])
+        with scratch_scope(lines.sparkSession):
+            restated = materialize(latest_per_key(votes, DELIVERY, ["count", "line_day"]))
+            stray = join_lookup(dated, restated, delivery_day, "left_anti")
+            self.set_aside.append_new(stray, ["line_id"])
 
-        stray = join_lookup(dated, restated, delivery_day, "left_anti")
-        self.set_aside.append_new(stray, ["line_id"])
-        standing = join_lookup(dated, final, delivery_day, "left_semi")
-        self.detail.replace_partitions(to_detail(standing))
+            final = latest_per_key(restated, ["line_day"], ["landed_at", "feed_file"])
+            standing = join_lookup(dated, final, delivery_day, "left_semi")
+            self.detail.replace_partitions(to_detail(standing))
 
 
 class CurrentInquiries:
@@ -114,6 +117,8 @@ class CurrentInquiries:
         recency = F.struct(*self.RECENCY)
         stored = self.table.read().select("inqr_id", recency.alias("stored"))
         compared = incoming.join(stored, "inqr_id", "left")
-        winners = materialize(compared.where(F.isnull("stored") | (recency > F.col("stored"))))
-        updates = winners.where(F.isnotnull("stored"))
-        self.table.merge(winners, updates.select("inqr_id"), distinct_days(updates, "stored.bus_dt"))
+        with scratch_scope(lines.sparkSession):
+            winners = materialize(compared.where(F.isnull("stored") | (recency > F.col("stored"))))
+            updates = winners.where(F.isnotnull("stored"))
+            overtaken_days = distinct_days(updates, "stored.bus_dt")
+            self.table.merge(winners, updates.select("inqr_id"), overtaken_days)

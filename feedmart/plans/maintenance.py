@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmart.frames import small_frame
 from feedmart.operators.days import distinct_days
 from feedmart.operators.dimensions import with_top_flag
 from feedmart.sinks.tables import DayTable
@@ -33,7 +34,8 @@ def compact(table: DayTable, target_bytes: int = TARGET_FILE_BYTES) -> None:
         total_files += files
 
     def one_task_per_file(rows: DataFrame) -> DataFrame:
-        days = table.spark.createDataFrame(layout, "_day date, _first int, _files int")
+        # The layout has one row per day, so the calendar bounds what is broadcast.
+        days = small_frame(table.spark, layout, "_day date, _first int, _files int")
         placed = rows.join(F.broadcast(days), F.col(table.day_column).eqNullSafe(F.col("_day")))
         scatter = F.hash(*table.columns.names, F.spark_partition_id())
         return placed.repartitionById(total_files, F.col("_first") + F.pmod(scatter, "_files"))

@@ -11,6 +11,8 @@ CREATE TABLE IF NOT EXISTS fact_turnaround (
     bus_dt date, inqr_id string, client_id string, inqr_amt bigint,
     first_tat int, last_tat int, top_client_ind string
 ) USING parquet;
+CREATE OR REPLACE FUNCTION feed_date(text string) RETURNS date
+    RETURN CASE WHEN text NOT LIKE '%0000' THEN TRY_TO_DATE(text, 'DD-MM-YYYY') END;
 
 TRUNCATE TABLE dim_clients;
 COPY dim_clients FROM :clients CSV IGNOREHEADER 1;
@@ -26,11 +28,11 @@ WITH typed AS (
         inqr_id,
         client_id,
         TRY_CAST(inqr_amt AS bigint) AS amount,
-        TRY_TO_DATE(bus_dt, 'DD-MM-YYYY') AS reported,
-        TRY_TO_DATE(case_entr_dt, 'DD-MM-YYYY') AS entered,
-        TRY_TO_DATE(frst_rslv_dt, 'DD-MM-YYYY') AS first_resolved,
-        TRY_TO_DATE(last_ropned_dt, 'DD-MM-YYYY') AS reopened,
-        TRY_TO_DATE(calc_rslv_dt, 'DD-MM-YYYY') AS last_resolved
+        feed_date(bus_dt) AS reported,
+        feed_date(case_entr_dt) AS entered,
+        feed_date(frst_rslv_dt) AS first_resolved,
+        feed_date(last_ropned_dt) AS reopened,
+        feed_date(calc_rslv_dt) AS last_resolved
     FROM public.stg_investigations
 )
 SELECT

@@ -1,10 +1,11 @@
 """SQL over the mart, for analysts, reporting tools and existing warehouse load scripts.
 
-Statements go to Spark SQL as they are, except for four habits of warehouse SQL:
+Statements go to Spark SQL as they are, except for these habits of warehouse SQL:
 
 * ``public.`` names the mart's database;
 * ``TO_DATE`` and ``TRY_TO_DATE`` take patterns in capitals, such as ``'DD/MM/YYYY'``;
 * a selected or inserted difference of two dates is a number of days;
+* ``TRUNCATE`` also empties tables that have a location of their own;
 * ``COPY table FROM 'path'`` appends delimited files, with ``IGNOREHEADER 1``, ``DELIMITER`` and
   ``CSV``. Access to storage comes from the session, so ``IAM_ROLE`` and ``REGION`` are ignored.
 """
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DayTimeIntervalType
 
 from feedmart.schemas import struct
-from feedmart.sinks.catalog import Database, identifier
+from feedmart.sinks.catalog import Database, identifier, truncate
 from feedmart.sources.csv_feeds import CsvDialect, read_csv
 
 # Columns that the loads add to the warehouse's tables; copied files do not hold them.
@@ -40,6 +41,7 @@ _STATEMENT = re.compile(rf"(?:{_OPAQUE}|[^;])+", _FLAGS)
 _LEADING_COMMENTS = re.compile(rf"\A(?:\s|{_COMMENT})*", _FLAGS)
 _TARGET = r"(?P<table>[\w.`]+)\s*(?:\((?P<columns>[\w\s,`]+)\))?\s*"
 _INSERT = re.compile(rf"(?P<head>insert\s+into\s+{_TARGET})(?P<query>(?:select|with)\b.*)", _FLAGS)
+_TRUNCATE = re.compile(r"truncate\s+(?:table\s+)?(?P<table>[\w.`]+)\s*", _FLAGS)
 _COPY = re.compile(
     rf"copy\s+{_TARGET}from\s+(?:'(?P<path>[^']*)'|:(?P<marker>\w+))(?P<options>.*)", _FLAGS
 )
@@ -104,6 +106,8 @@ class SqlConsole:
         return _HABITS.sub(respell, statement)
 
     def _execute(self, statement: str, parameters: Mapping[str, object]) -> DataFrame:
+        if emptied := _TRUNCATE.fullmatch(statement):
+            return truncate(self.spark, emptied["table"])
         if copy := _COPY.fullmatch(statement):
             rows = self._read_copied(copy, copy["path"] or parameters[copy["marker"]])
             columns = ", ".join(map(identifier, rows.columns))

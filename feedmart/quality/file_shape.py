@@ -2,41 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.functions.dates import parse_date
-from feedmart.schemas import FEED_FIELDS, LAKE_DATE_PATTERN
+from feedmart.schemas import DATE_FIELDS, FEED_FIELDS, LAKE_DATE_PATTERN
 
 # One bit per kind of value, so that the kinds in a column combine with a bitwise or.
-_INT, _BIGINT, _DOUBLE, _DATE, _TEXT = 1, 2, 4, 8, 16
+_INT, _BIGINT, _HUGE_INTEGER, _DECIMAL, _DATE, _TEXT = 1, 2, 4, 8, 16, 32
 
 
-def infer_column_types(lines: DataFrame, date_pattern: str = LAKE_DATE_PATTERN) -> DataFrame:
+def infer_column_types(lines: DataFrame) -> DataFrame:
     """Per file and feed field, the narrowest type that holds all its values as they are written.
 
     ``leading_zeros`` counts the values that would lose digits if read as numbers.
     """
-
-    def describe(name: str) -> Column:
-        kinds = F.bit_or(_kind_of(F.col(name), date_pattern))
-        inferred = (
-            F.when(kinds.isNull(), "empty")
-            .when(kinds < _BIGINT, "int")
-            .when(kinds < _DOUBLE, "bigint")
-            .when(kinds < _DATE, "double")
-            .when(kinds == _DATE, "date")
-            .otherwise("string")
-        )
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            inferred.alias("inferred_type"),
-            F.count(name).alias("non_null"),
-            F.count_if(F.col(name).rlike(r"\A0[0-9]+\z")).alias("leading_zeros"),
-        )
-
-    files = lines.groupBy("feed_file").agg(F.array(*map(describe, FEED_FIELDS)).alias("columns"))
-    return files.select("feed_file", F.inline("columns"))
+    # Each scan reads its own fields. All twelve at once give more code than the JVM will compile.
+    groups = [FEED_FIELDS[start : start + 4] for start in range(0, len(FEED_FIELDS), 4)]
+    return reduce(DataFrame.union, (_infer(lines, names) for names in groups))
 
 
 def check_headers(lines: DataFrame) -> DataFrame:
@@ -69,19 +55,46 @@ def check_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def _kind_of(text: Column, date_pattern: str) -> Column:
-    # Up to nine characters always fit 32 bits, so only longer integers have to be converted.
-    value = text.try_cast("bigint")
-    integer_kind = (
-        F.when((F.octet_length(text) <= 9) | value.between(-(2**31), 2**31 - 1), _INT)
-        .when(value.isNotNull(), _BIGINT)
-        .otherwise(_DOUBLE)
+def _infer(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    def describe(name: str) -> Column:
+        text, kind = F.col(name), F.col(f"{name}_kind")
+        kinds = F.bit_or(kind)
+        inferred = (
+            F.when(kinds.isNull(), "empty")
+            .when(kinds < _BIGINT, "int")
+            .when(kinds < _HUGE_INTEGER, "bigint")
+            .when(kinds < _DATE, "double")
+            .when(kinds == _DATE, "date")
+            .otherwise("string")
+        )
+        padded = (kind < _DECIMAL) & text.startswith("0") & (text != "0")
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            inferred.alias("inferred_type"),
+            F.count(kind).alias("non_null"),
+            F.count_if(padded).alias("leading_zeros"),
+        )
+
+    classified = lines.withColumns({f"{name}_kind": _kind_of(name) for name in names})
+    files = classified.groupBy("feed_file").agg(F.array(*map(describe, names)).alias("columns"))
+    return files.select("feed_file", F.inline("columns"))
+
+
+def _kind_of(name: str) -> Column:
+    text = F.col(name)
+    width = (
+        F.when(text.try_cast("int").isNotNull(), _INT)
+        .when(text.try_cast("bigint").isNotNull(), _BIGINT)
+        .otherwise(_HUGE_INTEGER)
     )
-    return (
-        F.when(text.rlike(r"\A[+-]?[0-9]++\z"), integer_kind)
-        .when(parse_date(text, date_pattern).isNotNull(), _DATE)
-        .when(text.rlike(r"\A[+-]?[0-9]++(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"), _DOUBLE)
-        .when(text.isNotNull(), _TEXT)
+    integer = F.when(text.rlike(r"\A[+-]?[0-9]++\z"), width)
+    date = F.when(parse_date(text, LAKE_DATE_PATTERN).isNotNull(), _DATE)
+    # The likeliest test comes first, and none is needed for a value that starts with a letter.
+    return F.coalesce(
+        F.when(text >= "A", _TEXT),
+        *((date, integer) if name in DATE_FIELDS else (integer, date)),
+        F.when(text.rlike(r"\A[+-]?[0-9]++(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"), _DECIMAL),
+        F.when(text.isNotNull(), _TEXT),
     )
 
 

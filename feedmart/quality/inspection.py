@@ -7,10 +7,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField
+from pyspark.sql.types import NumericType, StringType, StructField
 
 from feedmart.functions.numbers import checked_sum
-from feedmart.operators.feed_types import line_problem, type_feed
+from feedmart.operators.feed_types import first_problem, type_keeping_text
 from feedmart.schemas import LAKE_DATE_PATTERN, SUMMARY_GRAIN
 
 # A 64-bit hash keeps this many bits when it serves as a uniform draw.
@@ -39,7 +39,7 @@ def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def profile(rows: DataFrame) -> DataFrame:
-    """Per column, in one pass: counts, extremes as text and, for numbers, mean and deviation."""
+    """Per column: counts, extremes as text and, for numbers, mean and deviation."""
 
     def describe(field: StructField) -> Column:
         values = rows[field.name]
@@ -55,8 +55,11 @@ def profile(rows: DataFrame) -> DataFrame:
             F.max(values).cast("string").alias("max_value"),
         )
 
-    described = rows.agg(F.array(*map(describe, rows.schema)).alias("columns"))
-    return described.select(F.inline("columns"))
+    # Text is described apart, because its extremes would keep all columns from a hash aggregate.
+    text = [field for field in rows.schema if isinstance(field.dataType, StringType)]
+    groups = filter(None, (text, [field for field in rows.schema if field not in text]))
+    described = [rows.agg(F.array(*map(describe, fields)).alias("columns")) for fields in groups]
+    return reduce(DataFrame.union, described).select(F.inline("columns"))
 
 
 def preview(rows: DataFrame, order: Sequence[str], size: int = 10) -> DataFrame:
@@ -81,13 +84,12 @@ def repeatable_sample(rows: DataFrame, key: str, fraction: float, seed: int) ->
 
 def strict_typing_gaps(lines: DataFrame, date_pattern: str = LAKE_DATE_PATTERN) -> DataFrame:
     """The days and clients for which the warehouse rejects lines that the lake keeps."""
-    judged = lines.withColumn("loadable", line_problem(date_pattern).isNull())
+    judged = type_keeping_text(lines, date_pattern).withColumn("loadable", first_problem().isNull())
 
     def value(amount: Column) -> Column:
         return F.coalesce(checked_sum(amount), F.lit(0))
 
-    groups = type_feed(judged, date_pattern).groupBy(*SUMMARY_GRAIN)
-    both = groups.agg(
+    both = judged.groupBy(*SUMMARY_GRAIN).agg(
         F.count("*").alias("lake_lines"),
         F.count_if("loadable").alias("warehouse_lines"),
         value(F.col("inqr_amt")).alias("lake_value"),

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from feedmart.functions.dates import parse_date, parse_day_first
+from feedmart.functions.dates import parse_day_first
 from feedmart.functions.numbers import count_true
-from feedmart.operators.feed_types import field_problem, typed_field
+from feedmart.operators.feed_types import (
+    field_problem,
+    first_problem,
+    is_unreadable,
+    text_of,
+    type_keeping_text,
+)
 from feedmart.schemas import (
     DATE_FIELDS,
     FEED_FIELDS,
-    FEED_TEXT,
     FEED_TYPED,
     LAKE_DATE_PATTERN,
     LINE_ORIGIN,
@@ -20,9 +25,12 @@ from feedmart.schemas import (
 )
 from feedmart.sinks.tables import ParquetTable
 
-PROBLEM = struct(column_name=StringType(), raw_value=StringType(), reason=StringType())
 SCREENED_LINES = struct(
-    LINE_ORIGIN, typed=FEED_TYPED, raw=FEED_TEXT, problems=ArrayType(PROBLEM), outcome=StringType()
+    LINE_ORIGIN,
+    FEED_TYPED,
+    raw_values=ArrayType(StringType()),
+    reasons=ArrayType(StringType()),
+    outcome=StringType(),
 )
 
 
@@ -38,41 +46,40 @@ class ScreenedFeed:
     def screen(
         self, lines: DataFrame, date_pattern: str = LAKE_DATE_PATTERN, strict: bool = False
     ) -> None:
-        """Check every field of ``lines`` and replace the stored ones; ``strict`` fails instead."""
-        findings = [
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.col(name).alias("raw_value"),
-                field_problem(name, F.col(f"typed.{name}")).alias("reason"),
-            )
-            for name in FEED_FIELDS
-        ]
-        typed = F.struct(*(typed_field(name, date_pattern).alias(name) for name in FEED_FIELDS))
-        problems = F.filter(F.array(*findings), lambda finding: finding["reason"].isNotNull())
-        checked = lines.withColumn("typed", typed).withColumn("problems", problems)
-
-        is_clean = F.size("problems") == 0
-        complaint = F.format_string("bad value in line %s: %s", "line_id", F.to_json("problems"))
-        otherwise = F.raise_error(complaint) if strict else "quarantined"
-        outcome = {
-            "typed": F.when(is_clean, F.col("typed")),
-            "raw": F.when(~is_clean, F.struct(*FEED_FIELDS)),
-            "outcome": F.when(is_clean, "accepted").otherwise(otherwise),
+        """Check every field of ``lines`` and replace the stored lines.
+
+        If ``strict``, a bad value raises ``ValueError`` instead and nothing is changed.
+        """
+        reasons = F.array(*map(field_problem, FEED_FIELDS))
+        checked = type_keeping_text(lines, date_pattern).withColumn("reasons", reasons)
+        is_bad = F.array_max("reasons").isNotNull()
+        if strict and (bad := checked.where(is_bad).select("line_id", first_problem()).first()):
+            raise ValueError("line {} has a bad value ({})".format(*bad))
+        verdict = {
+            "raw_values": F.when(is_bad, F.array(*map(text_of, FEED_FIELDS))),
+            "reasons": F.when(is_bad, F.col("reasons")),
+            "outcome": F.when(is_bad, "quarantined").otherwise("accepted"),
         }
-        self.table.overwrite(checked.withColumns(outcome))
+        self.table.overwrite(checked.withColumns(verdict))
 
     def accepted(self) -> DataFrame:
         """The lines without a bad value, typed."""
-        return self._with_outcome("accepted").select(*LINE_ORIGIN.names, "typed.*")
+        return self._with_outcome("accepted").select(*LINE_ORIGIN.names, *FEED_FIELDS)
 
     def quarantined(self) -> DataFrame:
-        """The other lines as they came, each with the array of its ``problems``."""
-        return self._with_outcome("quarantined").select(*LINE_ORIGIN.names, "raw.*", "problems")
+        """The other lines, each with its ``raw_values`` and their ``reasons`` in field order."""
+        return self._with_outcome("quarantined").select(*LINE_ORIGIN.names, "raw_values", "reasons")
 
     def bad_values(self) -> DataFrame:
         """One row per quarantined line and failing field."""
-        found = self.quarantined().select("line_id", "feed_file", F.inline("problems"))
-        return found.select("line_id", "column_name", "feed_file", "raw_value", "reason")
+        fields = self.quarantined().select("*", F.posexplode("reasons").alias("place", "reason"))
+        return fields.where(F.isnotnull("reason")).select(
+            "line_id",
+            F.get(F.lit(list(FEED_FIELDS)), "place").alias("column_name"),
+            "feed_file",
+            F.get("raw_values", "place").alias("raw_value"),
+            "reason",
+        )
 
     def _with_outcome(self, outcome: str) -> DataFrame:
         return self.table.read().where(F.col("outcome") == outcome)
@@ -84,19 +91,16 @@ def repair_dates(lines: DataFrame) -> DataFrame:
     ``repaired`` counts a line's dates that the lake's exact pattern would have lost,
     ``unreadable`` those that are lost even so.
     """
-
-    def read(name: str) -> Column:
-        return F.col(f"dates.{name}")
-
-    dates = F.struct(*(parse_day_first(F.col(name)).alias(name) for name in DATE_FIELDS))
-    repaired = [
-        read(name).isNotNull() & parse_date(F.col(name), LAKE_DATE_PATTERN).isNull()
+    second_tries = {
+        f"{name}_repaired": F.when(is_unreadable(name), parse_day_first(text_of(name)))
         for name in DATE_FIELDS
-    ]
-    unreadable = [read(name).isNull() & F.isnotnull(name) for name in DATE_FIELDS]
-    return lines.withColumn("dates", dates).select(
+    }
+    repaired = count_true(*map(F.isnotnull, second_tries))
+    lost = count_true(*map(is_unreadable, DATE_FIELDS))
+    retried = type_keeping_text(lines).withColumns(second_tries)
+    return retried.select(
         "line_id",
-        "dates.*",
-        count_true(*repaired).alias("repaired"),
-        count_true(*unreadable).alias("unreadable"),
+        *(F.coalesce(name, f"{name}_repaired").alias(name) for name in DATE_FIELDS),
+        repaired.alias("repaired"),
+        (lost - repaired).alias("unreadable"),
     )

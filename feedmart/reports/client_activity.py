@@ -11,7 +11,7 @@ from feedmart.functions.dates import month_start
 from feedmart.functions.numbers import checked_sum
 from feedmart.functions.text import currency_code
 from feedmart.operators.dimensions import with_client_name, with_is_top
-from feedmart.operators.facts import inquiries, last_lines, to_detail, turnaround
+from feedmart.operators.facts import inquiries, to_detail, turnaround
 from feedmart.operators.joins import join_lookup
 from feedmart.operators.ordered import with_running_totals
 from feedmart.workspace import materialize
@@ -70,7 +70,7 @@ def month_change(lines: DataFrame) -> DataFrame:
 
 def concentration(lines: DataFrame, top_clients: DataFrame) -> DataFrame:
     """All clients ranked by their inquiries, with the share that they and those above them make."""
-    cases = last_lines(lines, "client_id").where(F.isnotnull("client_id"))
+    cases = inquiries(lines, "client_id").where(F.isnotnull("client_id"))
     volumes = materialize(cases.groupBy("client_id").agg(F.count("*").alias("inquiries")))
     ordered = volumes.withColumn("descending", -F.col("inquiries"))
     ranked = with_running_totals(ordered, [], ["descending", "client_id"], "inquiries").select(

@@ -9,8 +9,7 @@ from feedmart.functions.dates import month_start, week_start
 from feedmart.functions.text import owner_key
 from feedmart.operators.days import day_literal, landing_span
 from feedmart.operators.dimensions import with_is_top
-from feedmart.operators.facts import first_tat, inquiries, last_lines
-from feedmart.operators.feed_types import type_feed
+from feedmart.operators.facts import inquiries
 from feedmart.operators.ordered import running_totals_in_window
 from feedmart.operators.quantiles import day_histogram, median, percentile
 from feedmart.workspace import materialize
@@ -52,16 +51,11 @@ def service_levels(lines: DataFrame, top_clients: DataFrame) -> DataFrame:
 
 def scorecards(lines: DataFrame) -> DataFrame:
     """Per case owner: inquiries, clients served, open cases, median turnaround and reopen rate."""
-    fields = ("case_own_nm", "client_id", "ropn_cn", "case_entr_dt", "frst_rslv_dt", "is_open")
-    cases = type_feed(last_lines(lines.withColumn("is_open", F.isnull("calc_rslv_dt")), *fields))
+    marked = lines.withColumns(
+        {"owner": owner_key("case_own_nm"), "is_open": F.isnull("calc_rslv_dt")}
+    )
     owned = materialize(
-        cases.select(
-            owner_key("case_own_nm").alias("owner"),
-            F.when(first_tat() >= 0, first_tat()).alias("days"),
-            "client_id",
-            "ropn_cn",
-            "is_open",
-        )
+        inquiries(marked, "owner", "client_id", "ropn_cn", "first_tat", "is_open").drop("inqr_id")
     )
     counts = owned.groupBy("owner").agg(
         F.count("*").alias("inquiries"),
@@ -69,8 +63,10 @@ def scorecards(lines: DataFrame) -> DataFrame:
         F.count_if("is_open").alias("open_inquiries"),
         F.avg((F.col("ropn_cn") > 0).cast("int")).alias("reopen_rate"),
     )
-    medians = day_histogram(owned, ["owner"], "days").groupBy("owner").agg(median("days"))
-    medians = medians.toDF("measured_owner", "median_first_tat")
+    days = day_histogram(owned.where(F.col("first_tat") >= 0), ["owner"], "first_tat")
+    medians = days.groupBy(F.col("owner").alias("measured_owner")).agg(
+        median("first_tat").alias("median_first_tat")
+    )
     scored = counts.join(medians, F.col("owner").eqNullSafe(F.col("measured_owner")), "left")
     return scored.select(
         "owner", "inquiries", "client_count", "open_inquiries", "median_first_tat", "reopen_rate"
@@ -127,16 +123,15 @@ def backlog(lines: DataFrame) -> DataFrame:
 
 def cohort_resolution(lines: DataFrame) -> DataFrame:
     """For each week's new inquiries, how many were first resolved after each number of weeks."""
-    # Grouping by the two dates first means that they are parsed once and filtered in bulk.
-    dated = inquiries(lines, "first_tat").groupBy("case_entr_dt", "first_tat").count()
-    days = F.col("first_tat")
-    plausible = dated.where(F.isnotnull("case_entr_dt") & (days.isNull() | (days >= 0)))
+    cases, days = inquiries(lines, "case_entr_dt", "first_tat"), F.col("first_tat")
+    plausible = cases.where(F.isnotnull("case_entr_dt") & (days.isNull() | (days >= 0)))
     weeks = plausible.groupBy(
         week_start("case_entr_dt").alias("entry_week"),
         days.isNull().alias("unresolved"),
         F.floor(days / 7).cast("int").alias("weeks_taken"),
-    ).agg(F.sum("count").alias("resolved"))
-    totals = running_totals_in_window(weeks, ["entry_week"], ["unresolved", "weeks_taken"], "resolved")
+    ).agg(F.count("*").alias("resolved"))
+    soonest_first = ["unresolved", "weeks_taken"]
+    totals = running_totals_in_window(weeks, ["entry_week"], soonest_first, "resolved")
     return totals.where(~F.col("unresolved")).select(
         "entry_week",
         "weeks_taken",

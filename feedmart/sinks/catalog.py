@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from feedmart import storage
 from feedmart.session import temporary_settings
-from feedmart.sinks.tables import NO_MARKER_FILES, ParquetTable, empty_frame
+from feedmart.sinks.tables import NO_MARKER_FILES, ParquetTable
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
@@ -24,6 +24,12 @@ def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def truncate(spark: SparkSession, table: str) -> DataFrame:
+    """Empty a table. Spark's own ``TRUNCATE`` refuses those that have a location of their own."""
+    with temporary_settings(spark, {_OVERWRITE_MODE: "static"}):
+        return spark.sql(f"INSERT OVERWRITE {table} SELECT * FROM {table} LIMIT 0")
+
+
 class Database:
     """A database of the session's catalog, created at ``location`` unless it exists."""
 
@@ -78,7 +84,7 @@ class Database:
 
     def truncate(self, table: str) -> None:
         """Empty ``table`` and keep its definition."""
-        self.overwrite(table, empty_frame(self.spark, self.read(table).schema))
+        truncate(self.spark, self.qualified(table))
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add ``rows`` to ``table``, matching columns by name."""
@@ -86,9 +92,9 @@ class Database:
 
     def overwrite(self, table: str, rows: DataFrame, **partition: int | None) -> None:
         """Replace all rows of ``table``, or all in ``partition``, where None means any value."""
-        fixed = {name: value for name, value in partition.items() if value is not None}
-        parts = [identifier(name) + (f" = {fixed[name]:d}" if name in fixed else "") for name in partition]
-        target = self.qualified(table) + (f" PARTITION ({', '.join(parts)})" if parts else "")
+        fixed = {name: f" = {value:d}" for name, value in partition.items() if value is not None}
+        parts = ", ".join(identifier(name) + fixed.get(name, "") for name in partition)
+        target = self.qualified(table) + (f" PARTITION ({parts})" if parts else "")
         columns = [name for name in self.read(table).columns if name not in fixed]
         with temporary_settings(self.spark, {_OVERWRITE_MODE: "static"}):
             self.spark.sql(f"INSERT OVERWRITE {target} TABLE {{rows}}", rows=rows.select(*columns))

@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedmart import storage
+from feedmart.frames import empty_frame
 from feedmart.functions.dates import day_parts
 from feedmart.operators.days import Day, distinct_days, is_among
 from feedmart.operators.joins import join_lookup
 from feedmart.schemas import DAY_PARTS, struct
+from feedmart.session import temporary_settings
 from feedmart.workspace import unique_name
 
 Change = Callable[[DataFrame], DataFrame]
@@ -29,15 +31,11 @@ NO_MARKER_FILES = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     "parquet.summary.metadata.level": "NONE",
 }
+# Opening a file for each day costs more than a few rows do, so even small writes use every core.
+_SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A frame without rows, which the optimizer knows to be empty."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*columns).limit(0)
-
-
 class ParquetTable:
     """A Parquet folder, optionally partitioned by some of its columns."""
 
@@ -215,6 +213,10 @@ class DayTable(ParquetTable):
     def _conform(self, rows: DataFrame) -> DataFrame:
         return super()._conform(rows.withColumns(day_parts(F.col(self.day_column))))
 
+    def _write(self, rows: DataFrame, mode: str, overwrite_mode: str = "static") -> None:
+        with temporary_settings(rows.sparkSession, _SPREAD_SMALL_WRITES):
+            super()._write(rows, mode, overwrite_mode)
+
 
 def in_day_range(start: date, end: date) -> Column:
     """A condition on ``year``, ``month`` and ``day`` alone, so that it prunes partitions.

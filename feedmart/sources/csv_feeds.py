@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from feedmart.operators.feed_types import TYPED_FIELDS, type_feed
+from feedmart.operators.feed_types import TYPED_FIELDS, is_unreadable, type_keeping_text
 from feedmart.schemas import FEED_FIELDS, FEED_TEXT, WAREHOUSE_DATE_PATTERN, struct
 
 OnMalformed = Literal["keep", "drop", "fail"]
@@ -96,10 +96,9 @@ def parse_typed_lines(
     options["columnNameOfCorruptRecord"] = "misshapen"
     shape = struct(FEED_TEXT, misshapen=StringType()).simpleString()
     split = lines.where(is_data).withColumn("text", F.from_csv("line_text", shape, options))
-    typed = type_feed(split.select("line_id", "line_text", "text", "text.*"), date_pattern)
+    typed = type_keeping_text(split.select("line_id", "line_text", "text.*"), date_pattern)
 
-    lost = [F.isnotnull(f"text.{name}") & F.isnull(name) for name in TYPED_FIELDS]
-    malformed = reduce(or_, lost, F.isnotnull("misshapen"))
+    malformed = reduce(or_, map(is_unreadable, TYPED_FIELDS), F.isnotnull("misshapen"))
     if on_malformed == "drop":
         typed = typed.where(~malformed)
     elif on_malformed == "fail":

@@ -11,9 +11,7 @@ from feedmart.functions.numbers import parse_integer
 from feedmart.functions.text import decode_object_key, is_json_object
 from feedmart.schemas import struct
 
-# A body is split into its records first, and their values are read as text and typed afterwards,
-# so that one unreadable record or value never takes its neighbours with it.
-BODY = struct(Records=ArrayType(StringType()))
+# Values are read as text and typed afterwards, so an unreadable one never spoils its neighbours.
 RECORD = struct(
     eventTime=StringType(),
     eventName=StringType(),
@@ -26,8 +24,10 @@ RECORD = struct(
 
 def parse_records(body: Column) -> Column:
     """The array ``Records`` under the nested schema ``RECORD``; null if the body has none."""
-    texts = F.from_json(body, BODY)["Records"]
-    return F.transform(texts, lambda text: F.from_json(text, RECORD))
+    at_once = F.from_json(body, struct(Records=ArrayType(RECORD)))["Records"]
+    # An element that is no object fails the whole array; the elements are then read one by one.
+    texts = F.from_json(body, struct(Records=ArrayType(StringType())))["Records"]
+    return F.coalesce(at_once, F.transform(texts, lambda text: F.from_json(text, RECORD)))
 
 
 def is_creation(event_name: Column | str = "event_name") -> Column:
