@@ -31,7 +31,7 @@ _PRIOR_WEIGHT = 20
 
 def predict_reopening(lines: DataFrame, top_clients: DataFrame) -> DataFrame:
     """Each recent inquiry with whether it was ``reopened``, and the ``risk`` seen for it."""
-    cases = inquiries(lines, *_INPUTS, "ropn_cn").where(F.isnotnull("ropn_cn"))
+    cases = inquiries(lines, *_INPUTS, "landed_at", "ropn_cn").where(F.isnotnull("ropn_cn"))
     labelled = cases.withColumn("outcome", F.col("ropn_cn") > 0)
     label = F.col("outcome").cast("double")
     scored = _learn_and_score(_examples(labelled, label, lines, top_clients), "binomial")
@@ -40,7 +40,7 @@ def predict_reopening(lines: DataFrame, top_clients: DataFrame) -> DataFrame:
 
 def predict_first_tat(lines: DataFrame, top_clients: DataFrame) -> DataFrame:
     """Each recent inquiry with its ``first_tat`` and the ``predicted_tat``, learnt on a log scale."""
-    cases = inquiries(lines, *_INPUTS, "first_tat").where(F.col("first_tat") >= 0)
+    cases = inquiries(lines, *_INPUTS, "landed_at", "first_tat").where(F.col("first_tat") >= 0)
     labelled = cases.withColumnRenamed("first_tat", "outcome")
     scored = _learn_and_score(_examples(labelled, F.log1p("outcome"), lines, top_clients), "gaussian")
     days = F.expm1(F.greatest("prediction", F.lit(0.0)))

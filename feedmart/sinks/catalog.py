@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from feedmart import storage
+from feedmart.frames import empty_frame
 from feedmart.session import temporary_settings
 from feedmart.sinks.tables import NO_MARKER_FILES, ParquetTable
 
@@ -26,8 +27,9 @@ def literal(text: str) -> str:
 
 def truncate(spark: SparkSession, table: str) -> DataFrame:
     """Empty a table. Spark's own ``TRUNCATE`` refuses those that have a location of their own."""
+    no_rows = empty_frame(spark, spark.table(table).schema)
     with temporary_settings(spark, {_OVERWRITE_MODE: "static"}):
-        return spark.sql(f"INSERT OVERWRITE {table} SELECT * FROM {table} LIMIT 0")
+        return spark.sql(f"INSERT OVERWRITE {table} TABLE {{rows}}", rows=no_rows)
 
 
 class Database:
