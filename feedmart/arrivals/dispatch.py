@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, TimestampType
 
 from feedmart import landing_area
+from feedmart.frames import where_parsed
 from feedmart.functions.text import is_json_object
 from feedmart.schemas import struct
 from feedmart.sinks.tables import ParquetTable
 from feedmart.sources.notifications import decode_events, is_creation, parse_records
 
+REQUEST_KEY = ("message_id", "record_no")
 LOAD_REQUESTS = struct(
     message_id=LongType(),
     record_no=IntegerType(),
@@ -50,7 +52,7 @@ class Dispatcher:
 
     def record_requests(self, messages: DataFrame) -> None:
         """Append the :func:`load_requests` of ``messages``."""
-        self.requests.append_new(load_requests(messages), ["message_id", "record_no"])
+        self.requests.append_new(load_requests(messages), REQUEST_KEY)
 
     def record_dead_letters(self, messages: DataFrame) -> None:
         """Append the :func:`unusable_messages` among ``messages``."""
@@ -66,7 +68,7 @@ def load_requests(messages: DataFrame) -> DataFrame:
     ]
     route = F.coalesce(*routes)
     arrivals = decode_events(messages).where(is_creation() & route.isNotNull())
-    unique = arrivals.select("message_id", "record_no", "bucket_name", key, "size_bytes").distinct()
+    unique = arrivals.select(*REQUEST_KEY, "bucket_name", key, "size_bytes").distinct()
     request = {
         "feed_class": route[0],
         "target": F.when(key == landing_area.TOP_LIST_KEY, "dim_clients_top").otherwise(route[1]),
@@ -78,20 +80,19 @@ def load_requests(messages: DataFrame) -> DataFrame:
 
 def unusable_messages(messages: DataFrame) -> DataFrame:
     """Each message that cannot start a load, once, with the first ``reason`` that applies."""
-    body = F.col("body")
-    records = parse_records(body)
+    body, records = F.col("body"), F.col("records")
     reason = (
-        F.when(body.isNull() | (F.trim(body) == ""), "empty")
-        .when(~is_json_object(body), "bad_json")
-        .when(F.coalesce(F.array_size(records), F.lit(0)) == 0, "no_records")
-        .when(F.exists(records, _lacks_field), "missing_field")
+        F.when(F.array_size(records) > 0, F.when(F.exists(records, _lacks_field), "missing_field"))
+        .when(body.isNull() | (F.trim(body) == ""), "empty")
+        .when(is_json_object(body), "no_records")
+        .otherwise("bad_json")
     )
-    judged = messages.withColumn("reason", reason).where(F.isnotnull("reason"))
-    return judged.select(*DEAD_LETTERS.names).distinct()
+    judged = messages.withColumn("records", parse_records(body)).withColumn("reason", reason)
+    return where_parsed(judged, F.isnotnull("reason")).select(*DEAD_LETTERS.names).distinct()
 
 
 def _lacks_field(record: Column) -> Column:
-    stored = record["s3"]["object"]
-    always = [record["eventTime"], record["eventName"], record["s3"]["bucket"]["name"], stored["key"]]
+    bucket, stored = record["s3"]["bucket"], record["s3"]["object"]
+    always = [record["eventTime"], record["eventName"], bucket["name"], stored["key"]]
     unsized = is_creation(record["eventName"]) & (stored["size"].isNull() | stored["eTag"].isNull())
     return reduce(or_, (value.isNull() for value in always), unsized)

@@ -109,5 +109,5 @@ def size_anomalies(objects: DataFrame, factor: int = 10) -> DataFrame:
         .when(size.cast("double") * factor < usual, "small")
         .when(size > usual * factor, "large")
     )
-    flagged = join_lookup(files, usual_sizes, group).where(problem.isNotNull())
+    flagged = join_lookup(files, materialize(usual_sizes), group).where(problem.isNotNull())
     return flagged.select(*OBJECT, size, usual, problem.alias("problem"))

@@ -12,13 +12,16 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmart import schemas
+from feedmart.arrivals.dispatch import Dispatcher
+from feedmart.arrivals.site import Site
 from feedmart.plans.lake import FeedFormat, Lake, WriteMode, build_lake
 from feedmart.plans.maintenance import compact
 from feedmart.plans.sql_access import SqlConsole
 from feedmart.plans.warehouse import ClientFile, Warehouse
 from feedmart.session import build_session
-from feedmart.sources.file_streams import stream_csv
+from feedmart.sources.file_streams import stream_csv, stream_parquet
 from feedmart.streaming.arrival_mart import ArrivalMart
+from feedmart.streaming.runner import for_each_batch
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -56,7 +59,7 @@ def _lake_clients(spark: SparkSession, args: Namespace) -> None:
 def _lake_transactions(spark: SparkSession, args: Namespace) -> None:
     """Load the transaction feed into the lake's two facts."""
     lake = Lake(spark, args.root, _feed_format(args))
-    lake.load_summary(lake.load_detail(args.transactions, args.mode))
+    lake.load_facts(args.transactions, args.mode)
     lake.register(args.database)
 
 
@@ -83,6 +86,19 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+def _dispatch(spark: SparkSession, args: Namespace) -> None:
+    """Run the loads that the notifications since the last call ask for, then stop."""
+    site = Site(
+        args.bucket,
+        args.bucket_uri,
+        Lake(spark, f"{args.root}/lake"),
+        Warehouse(spark, args.database, f"{args.root}/warehouse"),
+        Dispatcher(spark, args.root),
+    )
+    messages = stream_parquet(spark, args.notifications, schemas.NOTIFICATIONS)
+    for_each_batch(messages, args.root, lambda batch, _: site.serve(batch))
+
+
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run a file of SQL statements over a lake or a warehouse."""
     if args.warehouse:
@@ -115,6 +131,9 @@ _ARGUMENTS = {
     "--transactions": {"required": True, "help": "CSV file or folder of transactions"},
     "--clients": {"required": True, "help": "CSV file or folder of all clients"},
     "--top-clients": {"required": True, "help": "CSV file or folder of top clients"},
+    "--notifications": {"required": True, "help": "Parquet folder of storage notifications"},
+    "--bucket": {"required": True, "help": "name of the landing bucket in the notifications"},
+    "--bucket-uri": {"required": True, "help": "where that bucket can be read"},
     "--date-pattern": {"default": schemas.LAKE_DATE_PATTERN, "help": "default: %(default)s"},
     "--mode": {"choices": get_args(WriteMode), "default": "replace_all"},
     "--strict": {"action": "store_true", "help": "fail on a wrong header or an unreadable value"},
@@ -145,6 +164,10 @@ _COMMANDS = {
         _follow,
         ["--transactions", "--top-clients", "--root", "--date-pattern", "--batch-bytes"],
     ),
+    "dispatch": (
+        _dispatch,
+        ["--notifications", "--bucket", "--bucket-uri", "--root", "--database"],
+    ),
     "sql": (_sql, ["script", "--root", "--database", "--warehouse", "--parameter", "--output"]),
     "query": (_query, ["name", "data_dir", "--output"]),
 }

@@ -133,4 +133,5 @@ def _versioned(lists: DataFrame, versions: ListVersions) -> DataFrame:
 
 
 def _one_per_list(lists: DataFrame, versions: ListVersions, value: str) -> DataFrame:
-    return _versioned(lists, versions).groupBy("client_id", "version").agg(F.max(value).alias(value))
+    listings = _versioned(lists, versions).groupBy("client_id", "version")
+    return listings.agg(F.max(value).alias(value))

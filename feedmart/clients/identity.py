@@ -18,10 +18,11 @@ def identity_groups(listings: DataFrame) -> DataFrame:
     name are linked only to the least of them, so a common name costs one link per bearer.
     """
     identified = listings.where(F.isnotnull("client_id"))
-    borne = materialize(identified.select("client_id", firm_key("client_name").alias("name")).distinct())
+    named = identified.select("client_id", firm_key("client_name").alias("name"))
+    borne = materialize(named.distinct())
     bearers = borne.where(F.col("name") != "").groupBy("name")
     names = bearers.agg(F.min("client_id").alias("least"), F.count("*").alias("ids"))
-    shared = names.where(F.col("ids") > 1).select("name", "least")
+    shared = materialize(names.where(F.col("ids") > 1).select("name", "least"))
     links = join_lookup(borne, shared, ["name"], "inner").select("client_id", "least")
 
     members = connected_components(links).toDF("client_id", "group_id")

@@ -8,9 +8,8 @@ from feedmart.clients import history, keys
 from feedmart.clients.identity import identity_groups
 from feedmart.operators.dimensions import with_client_name, with_top_flag
 from feedmart.operators.feed_types import type_feed
-from feedmart.operators.list_versions import with_opening_list
 from feedmart.sinks.tables import ParquetTable
-from feedmart.sources.raw import read_table, read_tables
+from feedmart.sources.raw import read_all_lists, read_table, read_tables
 from feedmart.workspace import new_folder
 
 
@@ -44,7 +43,7 @@ def clients_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clients_delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each client list added, removed and renamed."""
-    return history.list_changes(_all_lists(spark, data_dir, "clients_all"))
+    return history.list_changes(read_all_lists(spark, data_dir, "clients_all"))
 
 
 def clients_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,13 +56,10 @@ def clients_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_flag_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's top-client flag under the list in force on its business day."""
     lines = read_table(spark, data_dir, "investigations").select("line_id", "bus_dt", "client_id")
-    return history.with_top_flag_as_of(type_feed(lines), _all_lists(spark, data_dir, "clients_top"))
+    top_lists = read_all_lists(spark, data_dir, "clients_top")
+    return history.with_top_flag_as_of(type_feed(lines), top_lists)
 
 
 def client_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of client ids that present or former names tie together."""
-    return identity_groups(_all_lists(spark, data_dir, "clients_all"))
-
-
-def _all_lists(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    return with_opening_list(*read_tables(spark, data_dir, feed, f"{feed}_deliveries"))
+    return identity_groups(read_all_lists(spark, data_dir, "clients_all"))

@@ -86,7 +86,8 @@ staged AS (
     WHERE line_no <> 1
         AND len(f) = 12
         AND list_bool_and(list_transform(
-            [20, 10, 100, 50, 20, 20, 20, 20, 10, 100, 20, 100], lambda most, i: length(f[i]) <= most
+            [20, 10, 100, 50, 20, 20, 20, 20, 10, 100, 20, 100],
+            lambda most, i: length(f[i]) <= most
         ))
 ),
 staged_typed AS (

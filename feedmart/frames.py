@@ -1,11 +1,11 @@
-"""Frames made from values at hand."""
+"""Small helpers for making and filtering frames."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,3 +22,13 @@ def small_frame(spark: SparkSession, rows: Iterable[tuple], columns: str) -> Dat
     schema = StructType.fromDDL(columns)
     named = [dict(zip(schema.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
+def where_parsed(parsed: DataFrame, condition: Column) -> DataFrame:
+    """Filter on columns that were just parsed from text, without parsing them twice.
+
+    Spark would push a plain filter below the parsing, along with its own copy of it. It leaves a
+    generator, which here yields one row or none, where it is.
+    """
+    once_or_never = F.explode(F.when(condition, F.array(F.lit(True))))
+    return parsed.withColumn("_kept", once_or_never).drop("_kept")

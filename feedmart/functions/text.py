@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructType
+
+from feedmart.schemas import struct
 
 
 def decode_object_key(key: Column) -> Column:
@@ -16,18 +19,32 @@ def file_name(key: Column | str) -> Column:
     return F.substring_index(key, "/", -1)
 
 
-def is_json_object(text: Column) -> Column:
-    """Whether ``text`` is one complete JSON object and nothing else; never null.
+def parse_json_object(text: Column, schema: StructType) -> Column:
+    """``text`` as a struct if it is one complete JSON object that fits ``schema``, else null.
 
-    Spark's JSON readers stop after the first value. So the text is read as the first element of an
-    array whose second is a marker, and must lead straight to it. The marker is the text's own
-    hash, which the text cannot contain.
+    Spark's JSON reader stops after the first value and passes over errors inside it. So the text
+    is read between two markers, which must both be found without any error. The marker is the
+    text's own hash, which the text cannot contain.
     """
     marker = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit("["), text, F.lit(',{"_marker":"'), marker, F.lit('"}]'))
-    elements = F.from_json(wrapped, "array<struct<_marker:string>>", {"allowSingleQuotes": "false"})
-    reaches_marker = F.get(elements, 1)["_marker"] == marker
-    return (text.rlike(r"\A[ \t\r\n]*\{") & reaches_marker).eqNullSafe(True)
+    opening = F.concat(F.lit('{"items":[{"_marker":"'), marker, F.lit('"},'))
+    closing = F.concat(F.lit(',{"_marker":"'), marker, F.lit('"}]}'))
+    wrapper = struct(items=ArrayType(struct(schema, _marker=StringType())), error=StringType())
+    options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "error"}
+    parsed = F.from_json(F.concat(opening, text, closing), wrapper, options)
+
+    def unwrap(read: Column) -> Column:
+        before, value, after = (F.get(read["items"], place) for place in range(3))
+        is_enclosed = (before["_marker"] == marker) & (after["_marker"] == before["_marker"])
+        return F.when(is_enclosed & read["error"].isNull(), value)
+
+    # As the argument of a function the parsed value is computed once, however often it is used.
+    return F.transform(F.array(parsed), unwrap)[0]
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether ``text`` is one complete JSON object and nothing else; never null."""
+    return parse_json_object(text, StructType()).isNotNull()
 
 
 def owner_key(name: Column | str) -> Column:

@@ -24,7 +24,8 @@ def forecast_volume(lines: DataFrame, horizon: int = 14) -> DataFrame:
     first_day, last_day = map(day_literal, landing_span(lines))
     business, day, actual = "prpc_lob_seq_id", F.col("bus_dt"), F.col("actual_lines")
     is_training = day <= last_day - horizon
-    counts = materialize(type_feed(lines).groupBy(business, day).agg(F.count("*").alias("actual_lines")))
+    by_day = type_feed(lines).groupBy(business, day)
+    counts = materialize(by_day.agg(F.count("*").alias("actual_lines")))
     known = counts.where((day >= first_day) & is_training).select(business).dropna().distinct()
     every_day = known.withColumn("bus_dt", F.explode(F.sequence(first_day, last_day)))
     series = every_day.join(counts, [business, "bus_dt"], "left").fillna({"actual_lines": 0})
@@ -46,6 +47,7 @@ def forecast_volume(lines: DataFrame, horizon: int = 14) -> DataFrame:
     rhythm = means.withColumn("factor", F.coalesce(factor, F.lit(1.0)))
 
     weight = F.when(is_training, F.pow(0.5, F.datediff(last_day, day) / _HALF_LIFE_DAYS))
-    level = F.try_divide(F.sum(weight * actual).over(own), F.sum(weight * F.col("factor")).over(own))
+    weighed_days = F.sum(weight * F.col("factor")).over(own)
+    level = F.try_divide(F.sum(weight * actual).over(own), weighed_days)
     forecast = F.coalesce(level * F.col("factor"), F.lit(0.0)).alias("forecast_lines")
     return rhythm.select(business, day, actual, forecast).where(~is_training)

@@ -81,8 +81,9 @@ def rank_unusual(lines: DataFrame) -> DataFrame:
     reasons = ["amount", *courses, "owner"]
     parts = [F.col(f"{reason}_surprise") for reason in reasons]
     weighed = [F.struct(p.alias("size"), F.lit(r).alias("reason")) for r, p in zip(reasons, parts)]
-    score, main_reason = sum(parts[1:], parts[0]), F.greatest(*weighed)["reason"]
-    scored = materialize(surprised.select(*shown, score.alias("score"), main_reason.alias("main_reason")))
+    score = sum(parts[1:], parts[0]).alias("score")
+    main_reason = F.greatest(*weighed)["reason"].alias("main_reason")
+    scored = materialize(surprised.select(*shown, score, main_reason))
     ordered = scored.withColumn("descending", -F.col("score"))
     ranked = with_running_totals(ordered, [], ["descending", "inqr_id"], "score")
     return ranked.select(F.col("position").alias("rank_no"), *scored.columns)
@@ -136,6 +137,7 @@ def _surprises(measured: DataFrame, measures: Sequence[str]) -> DataFrame:
     for name in measures:
         own, others = F.col(name), F.col(f"{name}_count") - 1 + _PRIOR_WEIGHT
         mean = F.coalesce((F.col(f"{name}_sum") - own) / others, F.lit(0.0))
-        squares = F.coalesce((F.col(f"{name}_squares") - own**2 + _PRIOR_WEIGHT) / others, F.lit(1.0))
-        surprises[f"{name}_surprise"] = F.try_divide((own - mean) ** 2, 2 * (squares - mean**2))
+        mean_square = (F.col(f"{name}_squares") - own**2 + _PRIOR_WEIGHT) / others
+        variance = F.coalesce(mean_square, F.lit(1.0)) - mean**2
+        surprises[f"{name}_surprise"] = F.try_divide((own - mean) ** 2, 2 * variance)
     return known.withColumns(surprises).fillna(0.0, list(surprises))

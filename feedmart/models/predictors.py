@@ -39,10 +39,11 @@ def predict_reopening(lines: DataFrame, top_clients: DataFrame) -> DataFrame:
 
 
 def predict_first_tat(lines: DataFrame, top_clients: DataFrame) -> DataFrame:
-    """Each recent inquiry with its ``first_tat`` and the ``predicted_tat``, learnt on a log scale."""
+    """Each recent inquiry with its ``first_tat`` and ``predicted_tat``, learnt on a log scale."""
     cases = inquiries(lines, *_INPUTS, "landed_at", "first_tat").where(F.col("first_tat") >= 0)
     labelled = cases.withColumnRenamed("first_tat", "outcome")
-    scored = _learn_and_score(_examples(labelled, F.log1p("outcome"), lines, top_clients), "gaussian")
+    label = F.log1p("outcome")
+    scored = _learn_and_score(_examples(labelled, label, lines, top_clients), "gaussian")
     days = F.expm1(F.greatest("prediction", F.lit(0.0)))
     return scored.withColumn("prediction", days).toDF("inqr_id", "first_tat", "predicted_tat")
 
@@ -89,7 +90,12 @@ def _encode(examples: DataFrame, mean: float) -> DataFrame:
     others = F.col("count") - F.isnotnull("label").cast("int")
     lift = (F.col("excess") - F.coalesce(excess, F.lit(0.0))) / (others + _PRIOR_WEIGHT)
     for name in _CATEGORIES:
-        totals = training.groupBy(name).agg(F.sum(excess).alias("excess"), F.count("*").alias("count"))
-        joined = join_lookup(encoded, totals, [name])
-        encoded = joined.withColumn(f"{name}_lift", F.coalesce(lift, F.lit(0.0))).drop("excess", "count")
+        totals = training.groupBy(name).agg(
+            F.sum(excess).alias("excess"), F.count("*").alias("count")
+        )
+        encoded = (
+            join_lookup(encoded, totals, [name])
+            .withColumn(f"{name}_lift", F.coalesce(lift, F.lit(0.0)))
+            .drop("excess", "count")
+        )
     return encoded.select("inqr_id", "outcome", "label", *_FEATURES)

@@ -42,8 +42,9 @@ def adjusted_effects(
 
     def less_absorbed(state: DataFrame, valued_cells: DataFrame, value: Column) -> DataFrame:
         """Add ``remainder``: the residual less what nuisance effects take of the cells' values."""
-        fitted = valued_cells.groupBy(nuisance).agg((F.sum(value) / (F.sum(n) + penalty)).alias("b"))
-        absorbed = with_nuisance(fitted).groupBy(factor).agg(F.sum(n * F.col("b")).alias("absorbed"))
+        best_effect = (F.sum(value) / (F.sum(n) + penalty)).alias("fitted")
+        fitted = with_nuisance(valued_cells.groupBy(nuisance).agg(best_effect))
+        absorbed = fitted.groupBy(factor).agg(F.sum(n * F.col("fitted")).alias("absorbed"))
         joined = state.join(absorbed, factor)
         return joined.withColumn("remainder", residual - F.col("absorbed")).drop("absorbed")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from feedmart.schemas import (
 TYPED_FIELDS = (*DATE_FIELDS, *INTEGER_FIELDS)
 
 
+# Building these expressions takes hundreds of calls into the JVM, and nearly every job needs them.
+@cache
 def typed_field(name: str, date_pattern: str = LAKE_DATE_PATTERN) -> Column:
     """The text field ``name`` in its own type; null where it cannot be read."""
     if name in DATE_FIELDS:
@@ -59,6 +62,7 @@ def is_unreadable(name: str) -> Column:
     return text_of(name).isNotNull() & F.isnull(name)
 
 
+@cache
 def field_problem(name: str) -> Column:
     """After :func:`type_keeping_text`: why the field ``name`` cannot be loaded; null if it can.
 
@@ -78,16 +82,6 @@ def first_problem(names: Sequence[str] = FEED_FIELDS) -> Column:
     return F.coalesce(*(F.concat(field_problem(name), F.lit(f": {name}")) for name in names))
 
 
-def where_typed(typed: DataFrame, condition: Column) -> DataFrame:
-    """Filter on typed fields without parsing them twice.
-
-    Spark would push a plain filter below the typing, along with its own copy of the parsing. It
-    leaves a generator, which here yields one row or none, where it is.
-    """
-    once_or_never = F.explode(F.when(condition, F.array(F.lit(True))))
-    return typed.withColumn("_kept", once_or_never).drop("_kept")
-
-
 def _fail_unless_null(name: str) -> Column:
     message = F.concat(F.lit(f"unreadable {name}: "), F.col(name))
     return F.when(F.isnotnull(name), F.raise_error(message))

@@ -14,8 +14,6 @@ from feedmart.session import broadcast_limit
 # What a row and each of its fields take in a broadcast hash table, text aside.
 _ROW_BYTES = 32
 _FIELD_BYTES = 16
-# A generous allowance for how much smaller rows are in a file than in that table.
-_COMPRESSION = 25
 # A stream cannot be sampled for hot keys, so each of its keys is cut into this many pieces.
 _STREAM_PIECES = 16
 
@@ -23,13 +21,11 @@ _STREAM_PIECES = 16
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether ``frame`` is within the session's broadcast threshold.
 
-    It is measured by a pass over its rows, unless its input files are a small fraction of that.
+    Its rows are measured, because the size of compressed files proves nothing.
     """
     limit = broadcast_limit(frame.sparkSession)
     if limit < 0:
         return False
-    if frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() * _COMPRESSION <= limit:
-        return True
     row_bytes = F.lit(_ROW_BYTES + _FIELD_BYTES * len(frame.columns))
     for field in frame.schema:
         if isinstance(field.dataType, StringType) or not isinstance(field.dataType, AtomicType):
@@ -38,14 +34,21 @@ def fits_broadcast(frame: DataFrame) -> bool:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    drawn_from: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join ``rows`` to ``lookup``; ``how`` is inner, left, left_semi or left_anti.
 
     The lookup is broadcast if it measures small enough. Otherwise both sides are shuffled, with
     the hot keys of ``rows`` salted over several tasks. Null keys match nothing.
+
+    Measuring computes the lookup. Store one that is costly first or, if it is a reduction of a
+    stored table, name that as ``drawn_from`` to have it measured instead.
     """
-    return prepare_lookup(rows, lookup, keys, how)(lookup)
+    return prepare_lookup(rows, lookup if drawn_from is None else drawn_from, keys, how)(lookup)
 
 
 def prepare_lookup(

@@ -1,4 +1,7 @@
-"""The succession of full lists in which a client feed is delivered."""
+"""The succession of full lists in which a client feed is delivered.
+
+The opening list, held from the start, is the one without a ``landed_at``.
+"""
 
 from __future__ import annotations
 
@@ -10,15 +13,9 @@ from pyspark.sql import functions as F
 from feedmart.functions.dates import MICROS_PER_DAY
 
 
-def with_opening_list(opening: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """All lists in one frame; the rows of the list held at the start have no ``landed_at``."""
-    return deliveries.unionByName(opening, allowMissingColumns=True)
-
-
 def newest_list(lists: DataFrame) -> DataFrame:
     """The rows of the list that landed last, which is the opening list if no other has."""
-    versions = ListVersions.of(lists)
-    return lists.where(F.col("landed_at").eqNullSafe(versions.landed_at(F.lit(versions.latest))))
+    return ListVersions.of(lists).newest_among(lists)
 
 
 @dataclass(frozen=True)
@@ -42,6 +39,10 @@ class ListVersions:
         """The version of the newest list."""
         return len(self.landings)
 
+    def newest_among(self, lists: DataFrame) -> DataFrame:
+        """The rows of ``lists`` that belong to the newest version."""
+        return lists.where(F.col("landed_at").eqNullSafe(self.landed_at(F.lit(self.latest))))
+
     def in_force_at(self, instant: Column | str) -> Column:
         """The latest version landed no later than ``instant``; 0 if none, or for null."""
         return self._search(F.unix_micros(instant), 0, self.latest)

@@ -7,18 +7,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructType, TimestampType
+from pyspark.sql.types import DateType, StringType, StructType
 
 from feedmart.operators.days import Day, distinct_days
 from feedmart.operators.facts import summarise, to_detail
 from feedmart.operators.feed_types import typed_field
 from feedmart.operators.joins import join_lookup
 from feedmart.operators.ordered import latest_per_key
-from feedmart.schemas import DELIVERY, FACT_SUMM, LANDED_LINES, TRACED_DETAIL, struct
+from feedmart.schemas import (
+    DELIVERY,
+    DELIVERY_FIELDS,
+    FACT_SUMM,
+    LANDED_LINES,
+    TRACED_DETAIL,
+    struct,
+)
 from feedmart.sinks.tables import DayTable, ParquetTable
 from feedmart.workspace import materialize, scratch_scope
 
-DELIVERY_DAYS = struct(feed_file=StringType(), landed_at=TimestampType(), bus_dt=DateType())
+DELIVERY_DAYS = struct(DELIVERY_FIELDS, bus_dt=DateType())
 STAMPED_SUMMARY = struct(FACT_SUMM, load_id=StringType())
 
 
@@ -68,28 +75,34 @@ class AdditiveDetail:
 
 
 class RestatingDetail:
-    """Each delivery restates one business day, whichever file that day's rows came from."""
+    """Each delivery restates one business day, whichever file that day's rows came from.
+
+    A ledger notes which delivery restated which day, so that an older one never undoes a newer.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.detail = DayTable(spark, f"{root}/fact_detail", TRACED_DETAIL)
         self.set_aside = ParquetTable(spark, f"{root}/other_day_lines", LANDED_LINES)
+        self.ledger = ParquetTable(spark, f"{root}/restated_days", DELIVERY_DAYS)
 
     def load(self, lines: DataFrame) -> None:
-        """Apply deliveries that landed after the stored ones.
+        """Apply whole deliveries; of those that restate the same day, the last landed stands.
 
         A delivery's day is its most frequent ``bus_dt``, the latest on a tie. Its lines of other
         or unknown days replace nothing and are set aside.
         """
-        dated = lines.withColumn("line_day", typed_field("bus_dt"))
-        delivery_day = [*DELIVERY, "line_day"]
-        votes = dated.groupBy(*delivery_day).count().where(F.isnotnull("line_day"))
+        dated = lines.withColumns({"bus_dt": typed_field("bus_dt"), "written_day": F.col("bus_dt")})
+        votes = dated.groupBy(*DELIVERY_DAYS.names).count().where(F.isnotnull("bus_dt"))
         with scratch_scope(lines.sparkSession):
-            restated = materialize(latest_per_key(votes, DELIVERY, ["count", "line_day"]))
-            stray = join_lookup(dated, restated, delivery_day, "left_anti")
-            self.set_aside.append_new(stray, ["line_id"])
-
-            final = latest_per_key(restated, ["line_day"], ["landed_at", "feed_file"])
-            standing = join_lookup(dated, final, delivery_day, "left_semi")
+            elected = latest_per_key(votes, DELIVERY, ["count", "bus_dt"])
+            restated = materialize(elected.drop("count"))
+            stray = join_lookup(dated, restated, DELIVERY_DAYS.names, "left_anti")
+            self.set_aside.append_new(stray.withColumn("bus_dt", F.col("written_day")), ["line_id"])
+
+            claims = restated.unionByName(self.ledger.read())
+            final = materialize(latest_per_key(claims, ["bus_dt"], ["landed_at", "feed_file"]))
+            self.ledger.append(restated)
+            standing = join_lookup(dated, final, DELIVERY_DAYS.names, "left_semi")
             self.detail.replace_partitions(to_detail(standing))
 
 

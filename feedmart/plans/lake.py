@@ -61,8 +61,9 @@ class Lake:
         }
 
     def load_dimension(self, name: str, csv_path: str) -> None:
-        """Replace the dimension ``name`` by its feed, uncleaned."""
-        self.tables[name].overwrite(self._read(csv_path, schemas.DIMENSIONS[name]))
+        """Replace the dimension ``name`` by its feed, uncleaned, once all of that has been read."""
+        rows = self._read(csv_path, schemas.DIMENSIONS[name])
+        self.tables[name].rewrite(lambda _: rows)
 
     def load_dimensions(self, clients_csv: str, top_clients_csv: str) -> None:
         """Replace both dimensions."""
@@ -102,6 +103,10 @@ class Lake:
         else:
             self.fact_summ.replace_partitions(summarise(self.fact_detail.read_days(days)))
 
+    def load_facts(self, transactions_csv: str, mode: WriteMode = "replace_all") -> None:
+        """Load the detail, then bring the summary of the days that changed up to date."""
+        self.load_summary(self.load_detail(transactions_csv, mode))
+
     def register(self, database: str) -> Database:
         """Show the four tables and their current partitions to SQL readers of ``database``."""
         catalog = Database(self.spark, database, self.root)
@@ -127,6 +132,6 @@ def build_lake(
     """Load the three feeds into the lake at ``root`` and register it as ``database``."""
     lake = Lake(spark, root, feed_format)
     lake.load_dimensions(clients_csv, top_clients_csv)
-    lake.load_summary(lake.load_detail(transactions_csv, mode))
+    lake.load_facts(transactions_csv, mode)
     lake.register(database)
     return lake

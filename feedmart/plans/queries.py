@@ -11,13 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart import schemas
-from feedmart.functions.dates import utc_midnight
 from feedmart.functions.numbers import checked_sum
 from feedmart.landing_area import CLIENT_LIST_KEY, TOP_LIST_KEY
-from feedmart.operators.days import day_literal, landing_span
 from feedmart.operators.dimensions import stack_dimensions, with_top_flag
 from feedmart.operators.facts import summarise, to_detail
-from feedmart.operators.list_versions import newest_list, with_opening_list
+from feedmart.operators.list_versions import newest_list
 from feedmart.plans.backfill import Backfill
 from feedmart.plans.incremental import (
     AdditiveDetail,
@@ -32,15 +30,17 @@ from feedmart.plans.sql_access import SqlConsole, bundled_script, query_frames
 from feedmart.plans.warehouse import ClientFile, Warehouse
 from feedmart.sinks.catalog import Database
 from feedmart.sinks.tables import DayTable
-from feedmart.sources.raw import read_table, read_tables
+from feedmart.sources.raw import read_all_lists, read_table, read_tables
 from feedmart.sources.replay import (
+    before_last_file,
     daily_loads,
     export_feed,
     export_lists,
     first_and_resent,
+    history_and_last_day,
     successive_loads,
 )
-from feedmart.workspace import materialize, new_folder, unique_name
+from feedmart.workspace import materialize, new_folder, scratch_scope, unique_name
 
 _TRACED_COLUMNS = ("line_id", *schemas.DELIVERY, "bus_dt", "inqr_id", "client_id", "inqr_amt")
 
@@ -48,42 +48,46 @@ _TRACED_COLUMNS = ("line_id", *schemas.DELIVERY, "bus_dt", "inqr_id", "client_id
 def lake_dimensions_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both client feeds from CSV into the lake; return the rows of the two dimensions."""
     lake = Lake(spark, new_folder(spark, "lake"))
-    lake.load_dimensions(
-        export_feed(spark, data_dir, "clients_all"), export_feed(spark, data_dir, "clients_top")
-    )
+    with scratch_scope(spark):
+        lake.load_dimensions(
+            export_feed(spark, data_dir, "clients_all"), export_feed(spark, data_dir, "clients_top")
+        )
     return stack_dimensions(lake.dim_clients.read(), lake.dim_clients_top.read())
 
 
 def lake_fact_detail_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the transaction feed from CSV into the lake; return the detail fact."""
     lake = Lake(spark, new_folder(spark, "lake"))
-    lake.load_dimension("dim_clients_top", export_feed(spark, data_dir, "clients_top"))
-    lake.load_detail(export_feed(spark, data_dir, "investigations"))
+    with scratch_scope(spark):
+        lake.load_dimension("dim_clients_top", export_feed(spark, data_dir, "clients_top"))
+        lake.load_detail(export_feed(spark, data_dir, "investigations"))
     return lake.fact_detail.read()
 
 
 def lake_mart_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and register the whole lake from the three CSV feeds; return the summary fact."""
-    lake = build_lake(
-        spark,
-        transactions_csv=export_feed(spark, data_dir, "investigations"),
-        clients_csv=export_feed(spark, data_dir, "clients_all"),
-        top_clients_csv=export_feed(spark, data_dir, "clients_top"),
-        root=new_folder(spark, "lake"),
-        database=unique_name("lake"),
-    )
+    with scratch_scope(spark):
+        lake = build_lake(
+            spark,
+            transactions_csv=export_feed(spark, data_dir, "investigations"),
+            clients_csv=export_feed(spark, data_dir, "clients_all"),
+            top_clients_csv=export_feed(spark, data_dir, "clients_top"),
+            root=new_folder(spark, "lake"),
+            database=unique_name("lake"),
+        )
     return lake.fact_summ.read()
 
 
 def warehouse_dimension_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put every client file through the warehouse; return the rows of the two dimensions."""
-    files = []
-    for key, table in ((CLIENT_LIST_KEY, "clients_all"), (TOP_LIST_KEY, "clients_top")):
-        later = read_table(spark, data_dir, f"{table}_deliveries")
-        paths = [export_feed(spark, data_dir, table), *export_lists(later, new_folder(spark, table))]
-        files += [ClientFile(key, path) for path in paths]
     warehouse = _new_warehouse(spark)
-    warehouse.refresh_dimensions(files)
+    with scratch_scope(spark):
+        files = [
+            ClientFile(key, path)
+            for key, feed in ((CLIENT_LIST_KEY, "clients_all"), (TOP_LIST_KEY, "clients_top"))
+            for path in export_lists(spark, data_dir, feed)
+        ]
+        warehouse.refresh_dimensions(files)
     return stack_dimensions(warehouse.read("dim_clients"), warehouse.read("dim_clients_top"))
 
 
@@ -102,10 +106,11 @@ def warehouse_fact_detail_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_mart_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the warehouse's raw transaction files in turns; return the summary over all loads."""
+    """Load the raw files before and after the last one lands; return the summary over all."""
     warehouse = _warehouse_with_top_clients(spark, data_dir)
-    for lines in successive_loads(read_table(spark, data_dir, "investigation_lines")):
-        warehouse.load(lines)
+    lines = read_table(spark, data_dir, "investigation_lines")
+    warehouse.load(before_last_file(lines))
+    warehouse.load(lines)
     return warehouse.read("fact_summ").select(*schemas.FACT_SUMM.names)
 
 
@@ -129,7 +134,8 @@ def catalog_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     database = _new_database(spark)
     mart = AppendingMart(spark, database.location)
     facts = {"fact_detail": mart.detail, "fact_summ": mart.summary}
-    for load_id, lines in _history_and_last_day(spark, data_dir).items():
+    loads = history_and_last_day(read_table(spark, data_dir, "investigations"))
+    for load_id, lines in loads.items():
         mart.load(lines, load_id)
         for name, table in facts.items():
             database.register(name, table)
@@ -155,20 +161,24 @@ def catalog_date_range_read(
 
 def sql_client_report(spark: SparkSession, data_dir: str, min_count: int = 5) -> DataFrame:
     """Answer the SQL report on clients with at least ``min_count`` inquiries."""
-    lines, clients, top = read_tables(spark, data_dir, "investigations", "clients_all", "clients_top")
-    mart = {"fact_summ": summarise(to_detail(lines)), "dim_clients": clients, "dim_clients_top": top}
+    mart = {
+        "fact_summ": summarise(to_detail(read_table(spark, data_dir, "investigations"))),
+        "dim_clients": read_table(spark, data_dir, "clients_all"),
+        "dim_clients_top": read_table(spark, data_dir, "clients_top"),
+    }
     return query_frames(bundled_script("client_report"), mart, min_count=min_count)
 
 
 def sql_any_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a warehouse-style load script over the CSV feeds, then a monthly report on its tables."""
     console = SqlConsole(_new_database(spark))
-    console.run(
-        bundled_script("load_turnaround"),
-        transactions=export_feed(spark, data_dir, "investigations"),
-        clients=export_feed(spark, data_dir, "clients_all"),
-        top_clients=export_feed(spark, data_dir, "clients_top"),
-    )
+    with scratch_scope(spark):
+        console.run(
+            bundled_script("load_turnaround"),
+            transactions=export_feed(spark, data_dir, "investigations"),
+            clients=export_feed(spark, data_dir, "clients_all"),
+            top_clients=export_feed(spark, data_dir, "clients_top"),
+        )
     return console.run(bundled_script("monthly_service"))
 
 
@@ -191,7 +201,8 @@ def restated_day_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_feed_recompute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the last day's feeds to a mart; return its summary, marking what was ``recomputed``."""
     mart = AppendingMart(spark, new_folder(spark, "mart"))
-    for load_id, lines in _history_and_last_day(spark, data_dir).items():
+    loads = history_and_last_day(read_table(spark, data_dir, "investigations"))
+    for load_id, lines in loads.items():
         mart.load(lines, load_id)
     recomputed = (F.col("load_id") == "last_day").alias("recomputed")
     return mart.summary.read().select(*schemas.FACT_SUMM.names, recomputed)
@@ -221,12 +232,10 @@ def inquiry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_flag_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restamp detail flagged from the opening top list with the newest; return the changes."""
-    lines, opening, later = read_tables(
-        spark, data_dir, "investigations", "clients_top", "clients_top_deliveries"
-    )
+    lines, opening = read_tables(spark, data_dir, "investigations", "clients_top")
     table = DayTable(spark, new_folder(spark, "fact_detail"), schemas.TRACED_FLAGGED_DETAIL)
     table.overwrite(with_top_flag(to_detail(lines), opening, "greatest"))
-    return restamp_top_flags(table, newest_list(with_opening_list(opening, later)))
+    return restamp_top_flags(table, newest_list(read_all_lists(spark, data_dir, "clients_top")))
 
 
 def fact_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,13 +270,7 @@ def _new_warehouse(spark: SparkSession) -> Warehouse:
 
 def _warehouse_with_top_clients(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = _new_warehouse(spark)
-    top_list = ClientFile(TOP_LIST_KEY, export_feed(spark, data_dir, "clients_top"))
-    warehouse.refresh_dimensions([top_list])
+    with scratch_scope(spark):
+        top_list = ClientFile(TOP_LIST_KEY, export_feed(spark, data_dir, "clients_top"))
+        warehouse.refresh_dimensions([top_list])
     return warehouse
-
-
-def _history_and_last_day(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    lines = read_table(spark, data_dir, "investigations")
-    _, last_day = landing_span(lines)
-    is_new = F.col("landed_at") >= utc_midnight(day_literal(last_day))
-    return {"history": lines.where(~is_new), "last_day": lines.where(is_new)}

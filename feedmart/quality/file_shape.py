@@ -99,5 +99,5 @@ def _kind_of(name: str) -> Column:
 
 
 def _names(line: Column) -> Column:
-    unmarked = F.regexp_replace(line, r"\A﻿", "")
+    unmarked = F.regexp_replace(line, r"\A\uFEFF", "")
     return F.split(F.trim(F.lower(unmarked)), " *, *")

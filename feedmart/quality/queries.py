@@ -20,7 +20,7 @@ from feedmart.schemas import FEED_FIELDS, MEASURED_FEED, SUMMARY_GRAIN
 from feedmart.sources.csv_feeds import parse_typed_lines
 from feedmart.sources.raw import read_table
 from feedmart.sources.replay import export_deliveries, export_feed, with_file_size
-from feedmart.workspace import new_folder
+from feedmart.workspace import new_folder, scratch_scope
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,10 +75,11 @@ def business_day_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the lake; return the control totals of the feed and of the four published tables."""
     lake = Lake(spark, new_folder(spark, "lake"))
-    lake.load_dimensions(
-        export_feed(spark, data_dir, "clients_all"), export_feed(spark, data_dir, "clients_top")
-    )
-    lake.load_summary(lake.load_detail(export_feed(spark, data_dir, "investigations")))
+    with scratch_scope(spark):
+        lake.load_dimensions(
+            export_feed(spark, data_dir, "clients_all"), export_feed(spark, data_dir, "clients_top")
+        )
+        lake.load_facts(export_feed(spark, data_dir, "investigations"))
     feed = type_feed(read_table(spark, data_dir, "investigations"))
     published = {name: table.read() for name, table in lake.tables.items()}
     return control_totals({"feed": feed, **published})

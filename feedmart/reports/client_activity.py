@@ -20,16 +20,19 @@ from feedmart.workspace import materialize
 def value_ranking(lines: DataFrame, clients: DataFrame, places: int) -> DataFrame:
     """Per month and currency, the first ``places`` clients by value under inquiry, with names."""
     cases = inquiries(lines, "bus_dt", "client_id", "inqr_amt", "inqr_amt_ccy")
-    contest = [month_start("bus_dt").alias("bus_month"), currency_code("inqr_amt_ccy").alias("currency")]
-    totals = cases.dropna().groupBy(*contest, "client_id").agg(
-        checked_sum("inqr_amt").alias("total_value"), F.count("*").alias("inquiries")
+    contest = {"bus_month": month_start("bus_dt"), "currency": currency_code("inqr_amt_ccy")}
+    totals = (
+        cases.dropna()
+        .withColumns(contest)
+        .groupBy(*contest, "client_id")
+        .agg(checked_sum("inqr_amt").alias("total_value"), F.count("*").alias("inquiries"))
     )
     # Spark applies the limit before the shuffle too, so a large currency sends few rows per task.
-    by_value = Window.partitionBy("bus_month", "currency").orderBy(F.desc("total_value"), "client_id")
+    by_value = Window.partitionBy(*contest).orderBy(F.desc("total_value"), "client_id")
     ranked = totals.withColumn("rank_no", F.row_number().over(by_value))
     leaders = materialize(ranked.where(F.col("rank_no") <= places))
     listings = join_lookup(clients, leaders.select("client_id"), ["client_id"], "left_semi")
-    return with_client_name(leaders, listings).select(
+    return with_client_name(leaders, materialize(listings)).select(
         "bus_month", "currency", "rank_no", "client_id", "client_name", "total_value", "inquiries"
     )
 

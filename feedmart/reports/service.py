@@ -90,7 +90,8 @@ def backlog(lines: DataFrame) -> DataFrame:
     ages = F.least(F.greatest(entered + (AGED_AFTER_DAYS + 1), first_day), closes)
 
     def step(day: Column, waiting: int, aged: int) -> Column:
-        return F.struct(day.alias("day"), F.lit(waiting).alias("waiting"), F.lit(aged).alias("aged"))
+        counters = F.lit(waiting).alias("waiting"), F.lit(aged).alias("aged")
+        return F.struct(day.alias("day"), *counters)
 
     steps = spans.where(entered.isNotNull() & (opens < closes)).select(
         "*", F.inline(F.array(step(opens, 1, 0), step(ages, 0, 1), step(closes, -1, -1)))

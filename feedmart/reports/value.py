@@ -23,7 +23,8 @@ def rollup(detail: DataFrame) -> DataFrame:
     """
     axes = ["bus_month", "prpc_lob_seq_id", "inqr_amt_ccy"]
     monthly = detail.withColumn("bus_month", month_start("bus_dt"))
-    finest = monthly.groupBy(*axes).agg(*summary_measures(), F.count(turnaround()).alias("measured"))
+    measured = F.count(turnaround()).alias("measured")
+    finest = monthly.groupBy(*axes).agg(*summary_measures(), measured)
     cube = finest.cube(*axes).agg(
         F.grouping_id().cast("int").alias("rollup_level"),
         checked_sum("total_tat").alias("total_tat"),
@@ -44,7 +45,8 @@ def outliers(lines: DataFrame, factor: int = 10) -> DataFrame:
     usual = amounts.groupBy("currency").agg(percentile("inqr_amt", 99).alias("p99"))
     # A bound past 64 bits becomes null, and no amount exceeds it.
     far_above = F.col("inqr_amt") > F.try_multiply("p99", F.lit(factor))
-    return join_lookup(priced, usual, ["currency"]).where(far_above).select(*cases.columns, "p99")
+    compared = join_lookup(priced, materialize(usual), ["currency"])
+    return compared.where(far_above).select(*cases.columns, "p99")
 
 
 def repeats(lines: DataFrame, within_days: int = 7) -> DataFrame:

@@ -49,8 +49,9 @@ DATE_FIELDS = ("bus_dt", "calc_rslv_dt", "case_entr_dt", "frst_rslv_dt", "last_r
 INTEGER_FIELDS = {"prpc_lob_seq_id": ShortType(), "ropn_cn": ShortType(), "inqr_amt": LongType()}
 
 # A delivery is one landing of one file; a file that is sent again is a new delivery.
-DELIVERY = ("feed_file", "landed_at")
-LINE_ORIGIN = struct(line_id=LongType(), feed_file=StringType(), landed_at=TimestampType())
+DELIVERY_FIELDS = struct(feed_file=StringType(), landed_at=TimestampType())
+DELIVERY = tuple(DELIVERY_FIELDS.names)
+LINE_ORIGIN = struct(struct(line_id=LongType()), DELIVERY_FIELDS)
 
 _TEXT_TYPES = dict.fromkeys(FEED_FIELDS, StringType())
 FEED_TEXT = struct(**_TEXT_TYPES)

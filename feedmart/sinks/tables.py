@@ -46,7 +46,6 @@ class ParquetTable:
         self.path = path.rstrip("/")
         self.schema = schema
         self.partition_by = list(partition_by)
-        self._rewrites = f"{self.path}.rewrites"
 
     def exists(self) -> bool:
         """Whether the table has been written at all."""
@@ -54,9 +53,11 @@ class ParquetTable:
 
     def read(self) -> DataFrame:
         """The rows stored now; none if the table has not been written yet."""
-        if not self.exists():
-            return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+        return self._read_folders([self.path] if self.exists() else [])
+
+    def not_stored(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Those of ``rows`` whose unique ``key`` the table does not hold."""
+        return rows.join(self.read(), list(key), "left_anti")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all stored rows."""
@@ -71,7 +72,7 @@ class ParquetTable:
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add those of ``rows`` whose unique ``key`` is not stored yet; safe to repeat."""
         self.recover()
-        self.append(rows.join(self.read(), list(key), "left_anti").hint("rebalance"))
+        self.append(self.not_stored(rows, key).hint("rebalance"))
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which ``rows`` lie, and leave the others."""
@@ -85,21 +86,28 @@ class ParquetTable:
         done the table is untouched; if it stops later, :meth:`recover` finishes from that copy.
         """
         self.recover()
-        self._publish_staged(change(self.read()), scope=None, arrange=self._arrange)
+        self._publish_staged(change(self.read()), days=None, arrange=self._arrange)
 
     def recover(self) -> None:
         """Finish a rewrite that was stopped midway. Call it before deriving a change from reads."""
-        for name in storage.subfolders(self.spark, self._rewrites):
-            staging = f"{self._rewrites}/{name}"
+        for staging in storage.matching(self.spark, f"{self.path}.rewrite_*"):
             ready, done = f"{staging}/ready", f"{staging}/done"
             if storage.exists(self.spark, ready) and not storage.exists(self.spark, done):
                 self._apply_staged(staging, self._arrange)
                 storage.write_text(self.spark, done)
 
-    def _publish_staged(self, rows: DataFrame, scope: list | None, arrange: Change) -> None:
-        staging = f"{self._rewrites}/{unique_name('rewrite')}"
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return empty_frame(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(*self.schema.names)
+
+    def _publish_staged(
+        self, rows: DataFrame, days: Collection[Day] | None, arrange: Change
+    ) -> None:
+        staging = f"{self.path}.{unique_name('rewrite')}"
         self._conform(rows).write.parquet(f"{staging}/rows")
-        storage.write_text(self.spark, f"{staging}/scope.json", json.dumps(scope))
+        storage.write_text(self.spark, f"{staging}/days.json", _days_to_json(days))
         storage.write_text(self.spark, f"{staging}/ready")
         self._apply_staged(staging, arrange)
         # The marker goes first, so that a half-removed copy is never taken for a whole one.
@@ -109,10 +117,11 @@ class ParquetTable:
 
     def _apply_staged(self, staging: str, arrange: Change) -> None:
         rows = self.spark.read.schema(self.schema).parquet(f"{staging}/rows")
-        scope = json.loads(storage.read_text(self.spark, f"{staging}/scope.json"))
-        self._replace_scope(rows, scope, arrange)
+        days = _days_from_json(storage.read_text(self.spark, f"{staging}/days.json"))
+        self._replace(rows, days, arrange)
 
-    def _replace_scope(self, rows: DataFrame, scope: list | None, arrange: Change) -> None:
+    def _replace(self, rows: DataFrame, days: Collection[Day] | None, arrange: Change) -> None:
+        """Store ``rows`` in place of those of ``days``, or of the whole table for None."""
         self._write(arrange(rows), "overwrite")
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
@@ -141,12 +150,14 @@ class DayTable(ParquetTable):
         self.day_column = day_column
 
     def read_days(self, days: Collection[Day]) -> DataFrame:
-        """The rows of ``days``. No other day's files are opened."""
-        return self.read().where(is_among(_folder_day(), days))
+        """The rows of ``days``. No other day is read, and no other month is even listed."""
+        months = set(map(_month_folder, days))
+        return self._read_months(lambda month: month in months).where(is_among(_folder_day(), days))
 
     def read_range(self, start: date, end: date) -> DataFrame:
-        """The rows from ``start`` to ``end``, both included. No other day's files are opened."""
-        return self.read().where(in_day_range(start, end))
+        """:meth:`read_days` from ``start`` to ``end``, both included."""
+        first, last = _month_folder(start), _month_folder(end)
+        return self._read_months(lambda month: first <= month <= last).where(in_days(start, end))
 
     def files(self) -> DataFrame:
         """One row per data file, with its day and ``size_bytes``. No file is opened."""
@@ -157,7 +168,7 @@ class DayTable(ParquetTable):
     def replace_days(self, rows: DataFrame, days: Collection[Day]) -> None:
         """Make ``rows`` the whole content of ``days``, emptying those in which none lies."""
         self.recover()
-        self._replace_scope(rows, _spell(days), self._arrange)
+        self._replace(rows, days, self._arrange)
 
     def rewrite_days(
         self, days: Collection[Day], change: Change, arrange: Change | None = None
@@ -169,7 +180,7 @@ class DayTable(ParquetTable):
         self.recover()
         if days:
             changed = change(self.read_days(days).select(*self.columns.names))
-            self._publish_staged(changed, _spell(days), arrange or self._arrange)
+            self._publish_staged(changed, days, arrange or self._arrange)
 
     def merge(self, rows: DataFrame, outdated: DataFrame, days: Collection[Day]) -> None:
         """Add ``rows``, and drop the stored rows of ``days`` that match a row of ``outdated``.
@@ -195,16 +206,19 @@ class DayTable(ParquetTable):
             days = distinct_days(nearby.join(keys, list(key), "left_semi"), self.day_column)
         self.merge(rows, keys, days)
 
-    def _replace_scope(self, rows: DataFrame, scope: list | None, arrange: Change) -> None:
-        if scope is None:
-            super()._replace_scope(rows, scope, arrange)
+    def _read_months(self, wanted: Callable[[str], bool]) -> DataFrame:
+        stored = storage.matching(self.spark, f"{self.path}/year=*/month=*")
+        return self._read_folders([path for path in stored if wanted(path[path.rindex("year=") :])])
+
+    def _replace(self, rows: DataFrame, days: Collection[Day] | None, arrange: Change) -> None:
+        if days is None:
+            super()._replace(rows, days, arrange)
             return
-        emptied = set(scope) - set(_spell(distinct_days(rows, self.day_column)))
+        emptied = set(days) - distinct_days(rows, self.day_column)
         self._write(arrange(rows), "overwrite", overwrite_mode="dynamic")
-        for spelled in emptied:
-            year, month, day = spelled.split("-") if spelled else [_NULL_PARTITION] * 3
-            folder = f"{self.path}/year={year}/month={month}/day={day}"
-            _writer(empty_frame(self.spark, self.columns), "overwrite").parquet(folder)
+        for day in emptied:
+            no_rows = empty_frame(self.spark, self.columns)
+            _writer(no_rows, "overwrite").parquet(f"{self.path}/{_day_folder(day)}")
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         # Unlike a repartition by day, a rebalance splits a large day over many tasks.
@@ -218,7 +232,7 @@ class DayTable(ParquetTable):
             super()._write(rows, mode, overwrite_mode)
 
 
-def in_day_range(start: date, end: date) -> Column:
+def in_days(start: date, end: date) -> Column:
     """A condition on ``year``, ``month`` and ``day`` alone, so that it prunes partitions.
 
     The bounds on the year are simple enough for a metastore to apply as well.
@@ -231,8 +245,22 @@ def _folder_day() -> Column:
     return F.concat("year", F.lit("-"), "month", F.lit("-"), "day")
 
 
-def _spell(days: Collection[Day]) -> list[str | None]:
-    return [day.isoformat() if day else None for day in days]
+def _day_folder(day: Day) -> str:
+    parts = day.isoformat().split("-") if day else [_NULL_PARTITION] * 3
+    return "year={}/month={}/day={}".format(*parts)
+
+
+def _month_folder(day: Day) -> str:
+    return _day_folder(day).rpartition("/")[0]
+
+
+def _days_to_json(days: Collection[Day] | None) -> str:
+    return json.dumps(None if days is None else [day and day.isoformat() for day in days])
+
+
+def _days_from_json(text: str) -> list[Day] | None:
+    spelled = json.loads(text)
+    return None if spelled is None else [day and date.fromisoformat(day) for day in spelled]
 
 
 def _writer(rows: DataFrame, mode: str) -> DataFrameWriter:

@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType, StringType
 
 from feedmart.functions.dates import parse_instant
 from feedmart.functions.numbers import parse_integer
-from feedmart.functions.text import decode_object_key, is_json_object
+from feedmart.functions.text import decode_object_key, parse_json_object
 from feedmart.schemas import struct
 
 # Values are read as text and typed afterwards, so an unreadable one never spoils its neighbours.
@@ -23,10 +23,10 @@ RECORD = struct(
 
 
 def parse_records(body: Column) -> Column:
-    """The array ``Records`` under the nested schema ``RECORD``; null if the body has none."""
-    at_once = F.from_json(body, struct(Records=ArrayType(RECORD)))["Records"]
-    # An element that is no object fails the whole array; the elements are then read one by one.
-    texts = F.from_json(body, struct(Records=ArrayType(StringType())))["Records"]
+    """The array ``Records`` under the nested schema ``RECORD``; null unless valid JSON has one."""
+    at_once = parse_json_object(body, struct(Records=ArrayType(RECORD)))["Records"]
+    # One record of another shape fails the whole array; the records are then read one by one.
+    texts = parse_json_object(body, struct(Records=ArrayType(StringType())))["Records"]
     return F.coalesce(at_once, F.transform(texts, lambda text: F.from_json(text, RECORD)))
 
 
@@ -40,7 +40,7 @@ def decode_events(messages: DataFrame, first_only: bool = False) -> DataFrame:
 
     Bodies that are not valid JSON give no rows; absent or unreadable values are null.
     """
-    records = F.when(is_json_object(F.col("body")), parse_records(F.col("body")))
+    records = parse_records(F.col("body"))
     if first_only:
         records = F.slice(records, 1, 1)
     return messages.select("*", F.posexplode(records).alias("place", "record")).select(

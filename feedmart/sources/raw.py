@@ -30,6 +30,12 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_all_lists(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    """Every list of a client ``feed``; the rows of the opening list have no ``landed_at``."""
+    opening, deliveries = read_tables(spark, data_dir, feed, f"{feed}_deliveries")
+    return deliveries.unionByName(opening, allowMissingColumns=True)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The raw table ``name`` as a stream of its files."""
     # A file stream takes a folder or a pattern; as a pattern, the table may also be one file.

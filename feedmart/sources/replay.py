@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart import storage
-from feedmart.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR, time_slot
+from feedmart.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR, time_slot, utc_midnight
+from feedmart.operators.days import day_literal, landing_span
 from feedmart.operators.joins import join_lookup
 from feedmart.schemas import FEED_FIELDS, LINE_ORIGIN
 from feedmart.sources.csv_feeds import STANDARD_CSV
 from feedmart.sources.raw import read_table
-from feedmart.workspace import materialize, new_folder
+from feedmart.workspace import materialize, scratch_folder
 
 
 def export_csv(rows: DataFrame, path: str, split_by: str | None = None) -> str:
@@ -26,17 +27,18 @@ def export_csv(rows: DataFrame, path: str, split_by: str | None = None) -> str:
 
 
 def export_feed(spark: SparkSession, data_dir: str, table: str) -> str:
-    """Write the feed fields of a raw table to a new CSV folder, and return its path."""
+    """Write the feed fields of a raw table as CSV to a scratch folder, and return its path."""
     fields = read_table(spark, data_dir, table).drop(*LINE_ORIGIN.names)
-    return export_csv(fields, new_folder(spark, table))
+    return export_csv(fields, scratch_folder(spark, table))
 
 
-def export_lists(deliveries: DataFrame, path: str) -> list[str]:
-    """Write each delivery of a client feed to a CSV folder of its own; return them by landing."""
+def export_lists(spark: SparkSession, data_dir: str, feed: str) -> list[str]:
+    """Write each list of a client ``feed`` to a scratch folder; return those, oldest list first."""
+    deliveries = read_table(spark, data_dir, f"{feed}_deliveries")
     landed = deliveries.withColumn("landed_at", F.unix_micros("landed_at"))
-    export_csv(landed, path, split_by="landed_at")
-    names = storage.subfolders(deliveries.sparkSession, path)
-    return [f"{path}/{name}" for name in sorted(names, key=lambda name: int(name.split("=")[1]))]
+    path = export_csv(landed, scratch_folder(spark, feed), split_by="landed_at")
+    names = sorted(storage.subfolders(spark, path), key=lambda name: int(name.split("=")[1]))
+    return [export_feed(spark, data_dir, feed), *(f"{path}/{name}" for name in names)]
 
 
 def export_deliveries(lines: DataFrame, path: str) -> str:
@@ -57,7 +59,8 @@ def with_file_size(deliveries: DataFrame, path: str) -> DataFrame:
     size = F.sum(F.col("size_bytes") - header_bytes) + header_bytes
     parts = storage.list_files(deliveries.sparkSession, path)
     sizes = parts.groupBy(folder).agg(size.alias("file_size"))
-    return deliveries.withColumn("delivery", _delivery_id()).join(sizes, "delivery").drop("delivery")
+    named = deliveries.withColumn("delivery", _delivery_id())
+    return named.join(sizes, "delivery").drop("delivery")
 
 
 def landing_periods(rows: DataFrame, count: int) -> list[Column]:
@@ -80,6 +83,19 @@ def successive_loads(rows: DataFrame, count: int = 2) -> list[DataFrame]:
     return [rows.where(period) for period in landing_periods(rows, count)]
 
 
+def history_and_last_day(lines: DataFrame) -> dict[str, DataFrame]:
+    """``lines`` as two named loads: those landed before the last UTC landing day, and on it."""
+    _, last_day = landing_span(lines)
+    is_new = F.col("landed_at") >= utc_midnight(day_literal(last_day))
+    return {"history": lines.where(~is_new), "last_day": lines.where(is_new)}
+
+
+def before_last_file(lines: DataFrame) -> DataFrame:
+    """``lines`` as they stood before the last of their files landed."""
+    (last_file,) = lines.agg(F.max_by("feed_file", "landed_at")).first()
+    return lines.where(F.col("feed_file") != last_file)
+
+
 def daily_loads(rows: DataFrame) -> list[DataFrame]:
     """``rows`` as three loads, by the third of the UTC day in which they landed."""
     hour = time_slot("landed_at", MICROS_PER_HOUR) - time_slot("landed_at", MICROS_PER_DAY) * 24
@@ -88,8 +104,8 @@ def daily_loads(rows: DataFrame) -> list[DataFrame]:
 
 def first_and_resent(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The lines of each file's first delivery, and those of all its later ones."""
-    firsts = materialize(lines.groupBy("feed_file").agg(F.min("landed_at").alias("first_landed_at")))
-    marked = join_lookup(lines, firsts, ["feed_file"])
+    firsts = lines.groupBy("feed_file").agg(F.min("landed_at").alias("first_landed_at"))
+    marked = join_lookup(lines, materialize(firsts), ["feed_file"])
     is_first = F.col("landed_at") == F.col("first_landed_at")
     return marked.where(is_first), marked.where(~is_first)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +42,17 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match the glob ``pattern``."""
+    store, location = locate(spark, pattern)
+    return [entry.getPath().toString() for entry in store.globStatus(location) or []]
+
+
+def literal_path(path: str) -> str:
+    """``path`` written so that Spark's readers do not take any of it for a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small text file; fail if it exists."""
     store, location = locate(spark, path)
@@ -66,7 +79,9 @@ def content_bytes(spark: SparkSession, path: str) -> int:
     return store.getContentSummary(location).getLength()
 
 
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``path`` and ``size_bytes`` of every data file under a folder. No file is opened."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return listing.select("path", F.col("length").alias("size_bytes"))
+def list_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """The ``path``, ``uri`` and ``size_bytes`` of each data file under ``paths``, unopened."""
+    listing = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    return listing.select(
+        "path", F.col("_metadata.file_path").alias("uri"), F.col("length").alias("size_bytes")
+    )

@@ -2,31 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, TimestampType
+from pyspark.sql.types import BooleanType, LongType, StringType, TimestampType
 
 from feedmart import schemas
+from feedmart.operators.days import Day, distinct_days
 from feedmart.operators.facts import summarise, to_detail
 from feedmart.operators.joins import join_lookup
-from feedmart.operators.list_versions import ListVersions, newest_list
+from feedmart.operators.list_versions import ListVersions
 from feedmart.plans.incremental import AdditiveDetail
-from feedmart.schemas import struct
+from feedmart.schemas import DELIVERY, DELIVERY_FIELDS, struct
 from feedmart.sinks.tables import DayTable, ParquetTable
-from feedmart.streaming.runner import for_each_batch
+from feedmart.streaming.runner import BATCH, for_each_batch
+from feedmart.workspace import materialize
 
-_DELIVERY = struct(feed_file=StringType(), landed_at=TimestampType())
-_BATCH = struct(batch_id=LongType())
+# A client listed more than once has a row per listing. All but one are marked as copies.
+DELIVERED_DETAIL = struct(schemas.FACT_DETAIL, DELIVERY_FIELDS, is_copy=BooleanType())
 BATCH_AUDIT = struct(
-    _DELIVERY, struct(feed=StringType(), line_count=LongType(), logged_at=TimestampType()), _BATCH
+    BATCH, DELIVERY_FIELDS, feed=StringType(), line_count=LongType(), logged_at=TimestampType()
 )
 
 
 class ArrivalMart:
     """The top-client dimension and both facts under ``root``, kept current batch by batch.
 
-    A line is flagged from the top list that was in force when it landed, and a file that is sent
-    again replaces its earlier rows. So the facts do not depend on how files fall into batches.
+    A line is flagged from the top list that was in force when it landed, even if that list is
+    read later, and a file that is sent again replaces its earlier rows. So the facts do not depend
+    on how files fall into batches.
     """
 
     def __init__(
@@ -34,22 +37,22 @@ class ArrivalMart:
     ) -> None:
         self.root = root
         self.date_pattern = date_pattern
-        self._additive = AdditiveDetail(spark, root, struct(schemas.FACT_DETAIL, _DELIVERY))
+        self._additive = AdditiveDetail(spark, root, DELIVERED_DETAIL)
         self.fact_detail = self._additive.detail
         self.fact_summ = DayTable(spark, f"{root}/fact_summ", schemas.FACT_SUMM)
         self.dim_clients_top = ParquetTable(
             spark, f"{root}/dim_clients_top", schemas.DIM_CLIENTS_TOP
         )
         self.top_lists = ParquetTable(
-            spark, f"{root}/top_lists", struct(schemas.TOP_LISTS, _BATCH), _BATCH.names
+            spark, f"{root}/top_lists", struct(schemas.TOP_LISTS, BATCH), BATCH.names
         )
-        self.audit = ParquetTable(spark, f"{root}/batch_audit", BATCH_AUDIT, _BATCH.names)
+        self.audit = ParquetTable(spark, f"{root}/batch_audit", BATCH_AUDIT, BATCH.names)
 
     def catch_up(self, transactions: DataFrame, top_lists: DataFrame) -> None:
         """Load what has arrived on the two streams, then stop.
 
-        Rows of both carry ``landed_at``, transactions also ``feed_file``. A top list without a
-        landing time is the opening list.
+        Rows of both carry ``landed_at``, transactions also ``feed_file``. A delivery must come
+        within one batch, as a file does. A top list without a landing time is the opening list.
         """
         arrivals = transactions.withColumn("feed", F.lit("transactions")).unionByName(
             top_lists.withColumn("feed", F.lit("top_clients")), allowMissingColumns=True
@@ -58,22 +61,38 @@ class ArrivalMart:
 
     def _load_batch(self, arrivals: DataFrame, batch_id: int) -> None:
         arrivals = arrivals.withColumn("batch_id", F.lit(batch_id))
-        self._refresh_top_clients(arrivals.where(F.col("feed") == "top_clients"))
-        days = self._additive.load(self._flag(arrivals.where(F.col("feed") == "transactions")))
+        lists = arrivals.where(F.col("feed") == "top_clients")
+        lines = arrivals.where(F.col("feed") == "transactions")
+
+        self.top_lists.replace_partitions(lists)
+        versions = ListVersions.of(self.top_lists.read())
+        (oldest_new,) = lists.agg(F.min(versions.in_force_at("landed_at"))).first()
+        days: set[Day] = set()
+        if oldest_new is not None:
+            self.dim_clients_top.overwrite(versions.newest_among(self.top_lists.read()))
+            days |= self._flag_again(versions, oldest_new)
+        days |= self._additive.load(self._flag(lines, versions))
+
         self.fact_summ.replace_days(summarise(self.fact_detail.read_days(days)), days)
-        loaded = arrivals.groupBy("batch_id", "feed", *_DELIVERY.names).agg(
+        loaded = arrivals.groupBy("batch_id", "feed", *DELIVERY).agg(
             F.count("*").alias("line_count"), F.current_timestamp().alias("logged_at")
         )
         self.audit.replace_partitions(loaded)
 
-    def _refresh_top_clients(self, lists: DataFrame) -> None:
-        if not lists.isEmpty():
-            self.top_lists.replace_partitions(lists)
-            self.dim_clients_top.overwrite(newest_list(self.top_lists.read()))
+    def _flag(self, detail: DataFrame, versions: ListVersions) -> DataFrame:
+        version = versions.in_force_at("landed_at").alias("version")
+        listings = self.top_lists.read().select(version, "client_id", "top_client_ind")
+        same_client = Window.partitionBy("version", "client_id").orderBy("top_client_ind")
+        flags = listings.withColumn("is_copy", F.row_number().over(same_client) > 1)
+        dated = detail.select(*schemas.MEASURED_FEED.names, *DELIVERY, version)
+        return join_lookup(dated, flags, ["version", "client_id"]).fillna({"is_copy": False})
 
-    def _flag(self, detail: DataFrame) -> DataFrame:
-        lists = self.top_lists.read()
-        version = ListVersions.of(lists).in_force_at("landed_at").alias("version")
-        flags = lists.select(version, "client_id", "top_client_ind")
-        dated = detail.drop("top_client_ind").select("*", version)
-        return join_lookup(dated, flags, ["version", "client_id"])
+    def _flag_again(self, versions: ListVersions, since: int) -> set[Day]:
+        """Reload the stored lines that landed under list ``since`` or later; return their days."""
+        affected = versions.in_force_at("landed_at") >= since
+        days = distinct_days(self._additive.ledger.read().where(affected))
+        if not days:
+            return days
+        self.fact_detail.recover()
+        stored = self.fact_detail.read_days(days).where(affected & ~F.col("is_copy"))
+        return self._additive.load(self._flag(materialize(stored), versions))

@@ -9,12 +9,20 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StringType, Timest
 from feedmart.functions.dates import MICROS_PER_HOUR, MICROS_PER_MINUTE, time_slot, utc_date
 from feedmart.functions.numbers import checked_sum
 from feedmart.landing_area import LAKE_TRANSACTIONS
-from feedmart.operators.joins import join_lookup
-from feedmart.schemas import DELIVERY, struct
+from feedmart.operators.days import distinct_days
+from feedmart.schemas import struct
 from feedmart.sinks.tables import DayTable, ParquetTable
 from feedmart.sources.notifications import decode_events, is_creation
-from feedmart.streaming.runner import catch_up, for_each_batch
+from feedmart.streaming.runner import for_each_batch
 
+EVENTS = struct(
+    bucket_name=StringType(),
+    object_key=StringType(),
+    event_time=TimestampType(),
+    event_name=StringType(),
+    size_bytes=LongType(),
+    etag=StringType(),
+)
 ARRIVAL_WINDOWS = struct(
     bucket_name=StringType(),
     window_start=TimestampType(),
@@ -29,22 +37,25 @@ SILENCES = struct(
     silent_until=TimestampType(),
     silent_hours=DoubleType(),
 )
-DELIVERY_NOTICES = struct(
-    feed_file=StringType(),
-    landed_at=TimestampType(),
-    line_count=LongType(),
-    notices=LongType(),
-    first_notice_at=TimestampType(),
-)
 
 
 def deduplicate_events(messages: DataFrame, root: str) -> DataFrame:
-    """Append each distinct event once, whichever message repeats it however late; return all."""
-    spark, path = messages.sparkSession, f"{root}/events"
+    """Append each distinct event once, whichever message repeats it however late; return all.
+
+    The output is its own memory: a batch is checked against the stored events of its days. So no
+    stream state grows, and each task drops its own repeats before anything is shuffled.
+    """
+    columns = struct(EVENTS, event_day=DateType())
+    table = DayTable(messages.sparkSession, f"{root}/events", columns, "event_day")
+
+    def append_unseen(batch: DataFrame, _: int) -> None:
+        stored = table.read_days(distinct_days(batch, "event_day"))
+        table.append(batch.distinct().subtract(stored.select(*batch.columns)))
+
     required = ["bucket_name", "object_key", "event_time", "event_name"]
-    events = decode_events(messages).dropna(subset=required).select(*required, "size_bytes", "etag")
-    catch_up(spark, events.dropDuplicates().writeStream.format("parquet").option("path", path), root)
-    return spark.read.schema(events.schema).parquet(path)
+    events = decode_events(messages).dropna(subset=required).select(*EVENTS.names)
+    for_each_batch(events.withColumn("event_day", utc_date("event_time")), root, append_unseen)
+    return table.read().select(*EVENTS.names)
 
 
 def track_arrival_windows(messages: DataFrame, root: str, delay_minutes: int = 5) -> DataFrame:
@@ -94,27 +105,6 @@ def track_silences(messages: DataFrame, root: str, hours: int = 14) -> DataFrame
     return silences.read()
 
 
-def match_notices(
-    lines: DataFrame, messages: DataFrame, root: str, bucket: str, minutes: int = 60
-) -> DataFrame:
-    """Keep, per delivery, the messages that announced it within ``minutes``; return them.
-
-    An outer join of the streams would hold the newest deliveries back until a watermark passed
-    them. Instead both are reduced to one row per delivery or notice of this one ``bucket``, and
-    those rows are matched after every batch, whichever stream is ahead.
-    """
-    table = ParquetTable(lines.sparkSession, f"{root}/delivery_notices", DELIVERY_NOTICES)
-    created = decode_events(messages).where(is_creation() & (F.col("bucket_name") == bucket))
-    notices = created.select(F.col("object_key").alias("feed_file"), "message_id", "received_at")
-    both = lines.select(*DELIVERY).unionByName(notices, allowMissingColumns=True)
-
-    def publish(seen: DataFrame, _: int) -> None:
-        table.overwrite(_match(seen, minutes * MICROS_PER_MINUTE))
-
-    for_each_batch(both.groupBy(*both.columns).count(), root, publish, "complete")
-    return table.read()
-
-
 def _join_periods(spans: DataFrame, gap: int) -> DataFrame:
     by_time = Window.partitionBy("bucket_name").orderBy("first", "last")
     reached = F.max("last").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
@@ -130,20 +120,3 @@ def _between_periods(periods: DataFrame) -> DataFrame:
     gaps = periods.withColumns({"silent_from": F.col("last"), "silent_until": resumed}).dropna()
     length = F.unix_micros("silent_until") - F.unix_micros("silent_from")
     return gaps.withColumn("silent_hours", length / MICROS_PER_HOUR)
-
-
-def _match(seen: DataFrame, patience: int) -> DataFrame:
-    deliveries = seen.where(F.isnull("message_id")).select(*DELIVERY, "count")
-    # A notice can only belong to a delivery in its own time slot or in the one before.
-    slot = time_slot("received_at", patience)
-    notices = seen.where(F.isnotnull("message_id")).select(
-        "feed_file", "received_at", F.explode(F.array(slot, slot - 1)).alias("slot")
-    )
-    slotted = deliveries.select(*DELIVERY, time_slot("landed_at", patience).alias("slot"))
-    wait = F.unix_micros("received_at") - F.unix_micros("landed_at")
-    timely = join_lookup(notices, slotted, ["feed_file", "slot"], "inner")
-    announced = timely.where(wait.between(0, patience)).groupBy(*DELIVERY).agg(
-        F.count("*").alias("notices"), F.min("received_at").alias("first_notice_at")
-    )
-    matched = deliveries.join(announced, list(DELIVERY), "left")
-    return matched.withColumnRenamed("count", "line_count").fillna({"notices": 0})

@@ -5,19 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmart import schemas
-from feedmart.operators.list_versions import with_opening_list
 from feedmart.sources.file_streams import stream_parquet
-from feedmart.sources.raw import read_table, read_tables, stream_table
+from feedmart.sources.raw import read_all_lists, read_table, stream_table
 from feedmart.sources.replay import landing_periods, successive_loads
 from feedmart.streaming import monitors, transactions
 from feedmart.streaming.arrival_mart import ArrivalMart
+from feedmart.streaming.delivery_notices import match_notices
 from feedmart.workspace import new_folder
 
 
 def mart_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let transaction and top-client files arrive in turns; return the mart's final summary."""
     lines = read_table(spark, data_dir, "investigations")
-    lists = with_opening_list(*read_tables(spark, data_dir, "clients_top", "clients_top_deliveries"))
+    lists = read_all_lists(spark, data_dir, "clients_top")
     inbox, root = new_folder(spark, "inbox"), new_folder(spark, "mart")
     mart = ArrivalMart(spark, root)
     for period in landing_periods(lines, 2):
@@ -67,7 +67,7 @@ def stream_delivery_notices(
     spark: SparkSession, data_dir: str, bucket: str = "example-landing-00000"
 ) -> DataFrame:
     """Each delivery to ``bucket`` with the notifications that announced it in time."""
-    return monitors.match_notices(
+    return match_notices(
         stream_table(spark, data_dir, "investigations"),
         stream_table(spark, data_dir, "feed_events"),
         new_folder(spark, "delivery_notices"),

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame
+from pyspark.sql.types import LongType
 
+from feedmart.schemas import struct
 from feedmart.session import temporary_settings
 from feedmart.workspace import materialize, scratch_scope
 
+# A table partitioned by batch lets a repeated batch replace what it wrote the first time.
+BATCH = struct(batch_id=LongType())
+
 # State that is never evicted has to live outside the heap and be checkpointed as changes.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -19,21 +23,13 @@ _STATE_ON_DISK = {
 }
 
 
-def catch_up(spark: SparkSession, writer: DataStreamWriter, root: str) -> None:
-    """Run ``writer`` over all input that the checkpoint under ``root`` has not seen, then stop."""
-    resumable = writer.option("checkpointLocation", f"{root}/checkpoint")
-    with temporary_settings(spark, _STATE_ON_DISK):
-        query = resumable.trigger(availableNow=True).start()
-    query.awaitTermination()
-
-
 def for_each_batch(
     stream: DataFrame,
     root: str,
-    handle: Callable[[DataFrame, int], None],
+    handle: Callable[[DataFrame, int], object],
     output_mode: str = "append",
 ) -> None:
-    """:func:`catch_up`, passing each batch and its number to ``handle``.
+    """Pass what the checkpoint under ``root`` has not seen to ``handle`` in numbered batches.
 
     A batch is offered again until ``handle`` has returned, so handling must be repeatable. It is
     stored first: ``handle`` may read it often, prune its columns and rely on adaptive execution,
@@ -45,4 +41,12 @@ def for_each_batch(
         with scratch_scope(spark):
             handle(materialize(batch, reader=spark), batch_id)
 
-    catch_up(spark, stream.writeStream.outputMode(output_mode).foreachBatch(store_and_handle), root)
+    writer = (
+        stream.writeStream.outputMode(output_mode)
+        .foreachBatch(store_and_handle)
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .trigger(availableNow=True)
+    )
+    with temporary_settings(spark, _STATE_ON_DISK):
+        query = writer.start()
+    query.awaitTermination()

@@ -14,10 +14,9 @@ from feedmart.operators.joins import join_lookup
 from feedmart.operators.ordered import latest_per_key, with_previous
 from feedmart.schemas import struct
 from feedmart.sinks.tables import ParquetTable
-from feedmart.streaming.runner import for_each_batch
+from feedmart.streaming.runner import BATCH, for_each_batch
 from feedmart.workspace import materialize
 
-_BATCH = struct(batch_id=LongType())
 _FOLLOWED = struct(calc_rslv_dt=DateType(), ropn_cn=ShortType(), owner=StringType())
 _SIGHTING = struct(_FOLLOWED, inqr_id=StringType(), landed_at=TimestampType(), line_id=LongType())
 INQUIRY_CHANGES = struct(
@@ -37,7 +36,7 @@ def track_daily_totals(lines: DataFrame, top_clients: DataFrame, root: str) -> D
 
 
 def track_inquiries(lines: DataFrame, root: str) -> DataFrame:
-    """Log when an inquiry is ``new``, ``resolved``, ``reopened`` or ``handed_over``; return the log.
+    """Log when an inquiry is ``new``, ``resolved``, ``reopened`` or ``handed_over``; return all.
 
     Batches must follow each other in order of landing; within a batch the order is free. What is
     remembered of each inquiry lies in a table, not in per-key stream state, so that an id on a
@@ -45,8 +44,8 @@ def track_inquiries(lines: DataFrame, root: str) -> DataFrame:
     table and reads only earlier ones, which makes it repeatable.
     """
     spark = lines.sparkSession
-    memory = ParquetTable(spark, f"{root}/last_seen", struct(_SIGHTING, _BATCH), _BATCH.names)
-    log = ParquetTable(spark, f"{root}/changes", struct(INQUIRY_CHANGES, _BATCH), _BATCH.names)
+    memory = ParquetTable(spark, f"{root}/last_seen", struct(_SIGHTING, BATCH), BATCH.names)
+    log = ParquetTable(spark, f"{root}/changes", struct(INQUIRY_CHANGES, BATCH), BATCH.names)
 
     def follow(batch: DataFrame, batch_id: int) -> None:
         sightings = batch.withColumn("batch_id", F.lit(batch_id))

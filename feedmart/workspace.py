@@ -17,7 +17,7 @@ from feedmart import storage
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-_steps_in_scope: ContextVar[list[str] | None] = ContextVar("steps_in_scope", default=None)
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,6 +48,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{unique_name(label)}"
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A :func:`new_folder` that the enclosing :func:`scratch_scope`, if any, will remove."""
+    path = new_folder(spark, label)
+    if (made := _made_in_scope.get()) is not None:
+        made.append(path)
+    return path
+
+
 def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``frame`` once into the shared folder and read it from there, as ``reader`` if given.
 
@@ -55,25 +63,23 @@ def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFra
     column pruning and true size statistics.
     """
     spark = reader or frame.sparkSession
-    path = new_folder(spark, "step")
-    if (made := _steps_in_scope.get()) is not None:
-        made.append(path)
+    path = scratch_folder(spark, "step")
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove, when the block ends, the folders that :func:`materialize` made within it.
+    """Remove, when the block ends, the scratch folders that were made within it.
 
     For jobs whose outcome is in a table by then; no frame made in the block may be used after it.
     """
     made: list[str] = []
-    token = _steps_in_scope.set(made)
+    token = _made_in_scope.set(made)
     try:
         yield
     finally:
-        _steps_in_scope.reset(token)
+        _made_in_scope.reset(token)
         for path in made:
             store, location = storage.locate(spark, path)
             store.delete(location, True)
