@@ -31,11 +31,11 @@ GOOD_DATES = [
 ODD_DATES = [
     None, "01-01-1900", "31-12-2199", "10-10-1582", "07-03-0023", "01-01-0000", "29-02-2023",
     "31-04-2024", "00-01-2024", "3-1-2024", "03/01/2024", "3/1/2024 ", "03-01/2024", " 03-01-2024",
-    "2024-01-03", "03-01-24", "03-01-2024 00:00", "٠٣-٠١-٢٠٢٤", "n/a", "a date that is far too long",
+    "2024-01-03", "03-01-24", "03-01-2024 00:00", "٠٣-٠١-٢٠٢٤", "n/a", "a date far too long to fit",
 ]
 ODD_INTEGERS = [
-    None, " 2 ", "+3", "-1", "01", "-0", "32767", "32768", "-32768", "-32769", "1.0", "1e2", "1,000",
-    "1 0", "+", "２", "0000000000002", "2147483648", "99999999999999999999",
+    None, " 2 ", "+3", "-1", "01", "-0", "32767", "32768", "-32768", "-32769", "1.0", "1e2",
+    "1,000", "1 0", "+", "２", "0000000000002", "2147483648", "99999999999999999999",
 ]
 CLIENTS = ["007"] * 6 + ["008", "009", "7", "007 ", "010", "011", "x" * 51, "#1", None]
 OWNERS = ["Kim Vale", " kim vale ", "ÉMILE", "émile", 'Lee, "Desk"', "back\\slash", "q" * 101, None]
@@ -60,13 +60,14 @@ KEYS = [file for file, _ in DELIVERIES] + [
     "opt2/large/investigations_20231228_2.csv.csv", "opt2/large/investigations_20231228_31.csv",
     "opt2/large/investigations_20231230_4.csv", "opt2/large/investigations_20240230_1.csv",
     "opt2/large/investigations_20231229_1.CSV", "opt2/large/", "opt2/small/clients_all.csv",
-    "opt3/small/clients_top.csv", "opt3/small/Clients_Top.csv", "opt3/large/a.csv", "OPT2/large/a.csv",
+    "opt3/small/clients_top.csv", "opt3/small/Clients_Top.csv", "opt3/large/a.csv",
+    "OPT2/large/a.csv",
 ]
 BROKEN_BODIES = [
     None, "", "  ", "\t", "gateway timed out", "null", "7", "[]", "{}", '{"Records":null}',
-    '{"Records":{}}', '{"Records":[]}', '{"Records":"[{}]"}', '{"records":[{}]}', "{'Records':[{}]}",
+    '{"Records":{}}', '{"Records":[]}', '{"Records":"[{}]"}', '{"records":[{}]}',
     '{"Records":[{}]', '{"Records":[{}]} trailing', '{"Records":[{}]}]', '{"Records":[{}]},{}',
-    '[{"Records":[{}]}]', ' {\n"Records" : [ {} , null, 5, {"s3": "x"} ] } ',
+    '[{"Records":[{}]}]', ' {\n"Records" : [ {} , null, 5, {"s3": "x"} ] } ', "{'Records':[{}]}",
 ]
 
 
@@ -119,7 +120,7 @@ def _unparsed_lines(draw: Random) -> list[dict]:
     lines = unparsed(
         {
             "opt3/large/clean.csv": [HEADER, plain, plain, warehouse_text(case_own_nm="😀" * 100)],
-            "opt3/large/dirty é.csv": ["﻿" + HEADER, *(text() for _ in range(80)), *misshapen],
+            "opt3/large/dirty é.csv": ["\ufeff" + HEADER, *(text() for _ in range(80)), *misshapen],
             "opt3/large/only_header.csv": [HEADER.replace(",", " , ")],
             "opt3/large/reordered.csv": [",".join(reversed(HEADER.split(","))), text()],
             "opt3/large/renamed.csv": [HEADER.replace("ropn_cn", "count") + ",bus_dt", text()],

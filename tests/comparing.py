@@ -29,7 +29,7 @@ def ask(data_dir: str | Path, statement: str) -> list[dict]:
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows of ``frame``, or of some of its columns, as sorted plain tuples."""
-    rows = frame.select(*columns or frame.columns).collect()
+    rows = (frame.select(*columns) if columns else frame).collect()
     return sorted(map(tuple, rows), key=_sort_key)
 
 
