@@ -118,7 +118,8 @@ class CurrentInquiries:
     def merge(self, lines: DataFrame) -> None:
         """Insert new inquiries and update known ones; loads may come in any order, or twice.
 
-        Only the days that hold an overtaken report are rewritten.
+        The stored keys are looked up in the load, so a small load shuffles none of them. Only the
+        days that hold an overtaken report are rewritten.
         """
         self.set_aside.append_new(lines.where(F.isnull("inqr_id")), ["line_id"])
         reports = to_detail(lines.where(F.isnotnull("inqr_id")))
@@ -127,11 +128,17 @@ class CurrentInquiries:
         if not self.table.exists():
             self.table.append(incoming)
             return
+        with scratch_scope(lines.sparkSession):
+            self._merge_into_stored(materialize(incoming))
+
+    def _merge_into_stored(self, incoming: DataFrame) -> None:
         recency = F.struct(*self.RECENCY)
         stored = self.table.read().select("inqr_id", recency.alias("stored"))
-        compared = incoming.join(stored, "inqr_id", "left")
-        with scratch_scope(lines.sparkSession):
-            winners = materialize(compared.where(F.isnull("stored") | (recency > F.col("stored"))))
-            updates = winners.where(F.isnotnull("stored"))
-            overtaken_days = distinct_days(updates, "stored.bus_dt")
-            self.table.merge(winners, updates.select("inqr_id"), overtaken_days)
+        offered = incoming.select("inqr_id", recency.alias("offered"))
+        known = materialize(join_lookup(stored, offered, ["inqr_id"], "inner"))
+        is_newer = F.col("offered") > F.col("stored")
+        overtaken, outdated = known.where(is_newer), known.where(~is_newer).select("inqr_id")
+
+        winners = join_lookup(incoming, outdated, ["inqr_id"], "left_anti")
+        days = distinct_days(overtaken, "stored.bus_dt")
+        self.table.merge(winners, overtaken.select("inqr_id"), days)

@@ -170,11 +170,11 @@ def sql_client_report(spark: SparkSession, data_dir: str, min_count: int = 5) ->
 
 
 def sql_any_statement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run a warehouse-style load script over the CSV feeds, then a monthly report on its tables."""
+    """Load the mart from CSV with a warehouse-style SQL script; return a monthly report on it."""
     console = SqlConsole(_new_database(spark))
     with scratch_scope(spark):
         console.run(
-            bundled_script("load_turnaround"),
+            bundled_script("load_mart"),
             transactions=export_feed(spark, data_dir, "investigations"),
             clients=export_feed(spark, data_dir, "clients_all"),
             top_clients=export_feed(spark, data_dir, "clients_top"),

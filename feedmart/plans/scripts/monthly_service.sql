@@ -1,30 +1,21 @@
 -- Volume, value and turnaround per month, for top, other known and unknown clients.
--- Lines are added up per client first, so that a dominant client is one row in the join.
-WITH monthly AS (
-    SELECT
-        trunc(bus_dt, 'month') AS bus_month,
-        client_id,
-        top_client_ind,
-        count(inqr_id) AS rslv_cnt,
-        sum(inqr_amt) AS total_value,
-        sum(first_tat + last_tat) AS total_tat,
-        min(bus_dt) AS first_day,
-        max(bus_dt) AS last_day
-    FROM public.fact_turnaround
-    GROUP BY ALL
+WITH standings AS (
+    -- A client in both dimensions is a top client, since 'top' sorts after 'known'.
+    SELECT client_id, max(standing) AS standing
+    FROM (
+        SELECT client_id, 'known' AS standing FROM public.dim_clients
+        UNION ALL
+        SELECT client_id, 'top' FROM public.dim_clients_top WHERE top_client_ind = 'Y'
+    )
+    GROUP BY client_id
 )
 SELECT
-    bus_month,
-    CASE
-        WHEN monthly.top_client_ind = 'Y' THEN 'top'
-        WHEN known.client_id IS NOT NULL THEN 'known'
-        ELSE 'unknown'
-    END AS standing,
+    trunc(bus_dt, 'month') AS bus_month,
+    coalesce(standing, 'unknown') AS standing,
     sum(rslv_cnt) AS rslv_cnt,
     sum(total_value) AS total_value,
     sum(total_tat) AS total_tat,
-    max(last_day) - min(first_day) AS days_spanned
-FROM monthly
-LEFT OUTER JOIN (SELECT DISTINCT client_id FROM public.dim_clients) AS known
-    ON monthly.client_id = known.client_id
+    max(bus_dt) - min(bus_dt) AS days_spanned
+FROM public.fact_summ
+LEFT JOIN standings USING (client_id)
 GROUP BY ALL

@@ -1,7 +1,7 @@
 SELECT
     bus_month,
     CASE
-        WHEN top_client_ind = 'Y' THEN 'top'
+        WHEN client_id IN (SELECT client_id FROM top_ids) THEN 'top'
         WHEN client_id IN (SELECT client_id FROM clients_all) THEN 'known'
         ELSE 'unknown'
     END AS standing,

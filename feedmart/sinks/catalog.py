@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
@@ -39,6 +40,7 @@ class Database:
         self.spark = spark
         self.name = name
         self.location = storage.qualified(spark, location)
+        self._partition_columns: dict[str, Sequence[str]] = {}
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {identifier(name)} LOCATION {literal(self.location)}"
         )
@@ -69,6 +71,7 @@ class Database:
         columns = ", ".join(_column_ddl(field, widths or {}, required) for field in schema)
         options = ", ".join(f"{literal(k)} = {literal(v)}" for k, v in NO_MARKER_FILES.items())
         partitions = ", ".join(map(identifier, partition_by))
+        self._partition_columns[table] = partition_by
         storage.make_folder(self.spark, folder)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({columns}) "
@@ -92,22 +95,32 @@ class Database:
         """Add ``rows`` to ``table``, matching columns by name."""
         self._by_name(table, rows).write.insertInto(self.qualified(table))
 
-    def overwrite(self, table: str, rows: DataFrame, **partition: int | None) -> None:
-        """Replace all rows of ``table``, or all in ``partition``, where None means any value."""
-        fixed = {name: f" = {value:d}" for name, value in partition.items() if value is not None}
-        parts = ", ".join(identifier(name) + fixed.get(name, "") for name in partition)
-        target = self.qualified(table) + (f" PARTITION ({parts})" if parts else "")
-        columns = [name for name in self.read(table).columns if name not in fixed]
+    def overwrite(self, table: str, rows: DataFrame, **fixed: int | date | None) -> None:
+        """Replace all rows of ``table``, or those whose partition columns have ``fixed`` values."""
+        target = self.qualified(table)
+        if fixed:
+            target += _partition_clause(self._partition_columns[table], fixed)
+        free = self._by_name(table, rows, skip=fixed)
         with temporary_settings(self.spark, {_OVERWRITE_MODE: "static"}):
-            self.spark.sql(f"INSERT OVERWRITE {target} TABLE {{rows}}", rows=rows.select(*columns))
+            self.spark.sql(f"INSERT OVERWRITE {target} TABLE {{rows}}", rows=free)
 
     def replace_partitions(self, table: str, rows: DataFrame) -> None:
         """Replace the partitions of ``table`` in which ``rows`` lie, and leave the others."""
         with temporary_settings(self.spark, {_OVERWRITE_MODE: "dynamic"}):
             self._by_name(table, rows).write.insertInto(self.qualified(table), overwrite=True)
 
-    def _by_name(self, table: str, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.read(table).columns)
+    def _by_name(self, table: str, rows: DataFrame, skip: Collection[str] = ()) -> DataFrame:
+        return rows.select(*(name for name in self.read(table).columns if name not in skip))
+
+
+def _partition_clause(columns: Sequence[str], fixed: Mapping[str, object]) -> str:
+    def spell(name: str) -> str:
+        if name not in fixed:
+            return identifier(name)
+        value = "null" if fixed[name] is None else literal(str(fixed[name]))
+        return f"{identifier(name)} = {value}"
+
+    return f" PARTITION ({', '.join(map(spell, columns))})"
 
 
 def _column_ddl(field: StructField, widths: Mapping[str, int], required: Collection[str]) -> str:

@@ -33,23 +33,23 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=_sort_key)
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
+def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) -> None:
     """Fail unless both have the same columns, types and rows. Doubles may differ in last digits."""
-    found = _comparable(actual.toArrow())
-    wanted = _comparable(expected.toArrow() if isinstance(expected, DataFrame) else expected)
+    found, wanted = _comparable(actual), _comparable(expected)
     assert found.schema == wanted.schema, f"{found.schema}\nis not\n{wanted.schema}"
     for row, other in zip(_sorted_rows(found), _sorted_rows(wanted)):
         assert row == other or all(map(_equal, row, other)), f"{row} is not {other}"
     assert found.num_rows == wanted.num_rows, f"{found.num_rows} rows, not {wanted.num_rows}"
 
 
-def _comparable(table: pa.Table) -> pa.Table:
+def _comparable(rows: pa.Table | DataFrame) -> pa.Table:
     def plain(kind: pa.DataType) -> pa.DataType:
         if pa.types.is_timestamp(kind):
             return pa.timestamp("us")
         is_text = pa.types.is_large_string(kind) or pa.types.is_string_view(kind)
         return pa.string() if is_text else kind
 
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     return table.cast(pa.schema([(field.name, plain(field.type)) for field in table.schema]))
 
 

@@ -13,6 +13,8 @@ from feedmart.session import HOT_KEY_ROWS, build_session, temporary_settings
 from tests.awkward_tables import write_awkward_tables
 from tests.rows import write_raw_tables
 
+CROWDED = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS: "5"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -35,8 +37,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture
 def crowded(spark: SparkSession) -> Iterator[SparkSession]:
     """The session, set to treat a few rows as it would billions: no broadcast, many hot keys."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS: "5"}
-    with temporary_settings(spark, settings):
+    with temporary_settings(spark, CROWDED):
         yield spark
 
 

@@ -1,40 +1,58 @@
-"""Every query whose result SQL can state returns exactly that result."""
+"""Every query returns exactly what its SQL states, on ordinary, odd and empty tables."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
+from pyspark.java_gateway import ensure_callback_server_started
 
 from feedmart.cli import named_queries
 from feedmart.expected import expected_sql, has_expected_sql
 from feedmart.session import temporary_settings
 from tests.comparing import assert_same_rows, run_sql
+from tests.conftest import CROWDED
 
-STATED = {name: query for name, query in named_queries().items() if has_expected_sql(query)}
-UNSTATED = {name: query for name, query in named_queries().items() if name not in STATED}
-
-each_stated_query = pytest.mark.parametrize("query", STATED.values(), ids=STATED)
+QUERIES = named_queries()
+STATED = [name for name, query in QUERIES.items() if has_expected_sql(query)]
+SETTINGS = {
+    "sample": {"spark.sql.ansi.enabled": "false"},
+    "awkward": {**CROWDED, "spark.sql.session.timeZone": "Pacific/Chatham"},
+    "empty": {},
+}
 
 
-def assert_as_stated(query, spark, data_dir):
-    assert_same_rows(query(spark, str(data_dir)), run_sql(data_dir, expected_sql(query)))
+@pytest.fixture(scope="module")
+def folders(sample_data, awkward_dir, empty_dir) -> dict[str, str]:
+    return {"sample": str(sample_data / "sf0.001"), "awkward": awkward_dir, "empty": empty_dir}
 
 
-@each_stated_query
-def test_on_the_sample_tables(spark, sample_data, query):
-    assert_as_stated(query, spark, sample_data / "sf0.001")
+@pytest.fixture(scope="module")
+def results(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected queries' results. They run side by side, since none of them fills a machine."""
 
+    def run(name: str, tables: str):
+        session = spark.newSession()
+        with temporary_settings(session, SETTINGS[tables]):
+            return QUERIES[name](session, folders[tables]).toArrow()
 
-@each_stated_query
-def test_on_odd_rows_with_hot_keys_in_a_far_time_zone(crowded, awkward_dir, query):
-    with temporary_settings(crowded, {"spark.sql.session.timeZone": "Pacific/Chatham"}):
-        assert_as_stated(query, crowded, awkward_dir)
+    # The first stream would do this, but not safely from several threads at once.
+    ensure_callback_server_started(spark.sparkContext._gateway)
+    ours = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in ours}
+        pool.shutdown(cancel_futures=True)
 
 
-@each_stated_query
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_as_stated(query, spark, empty_dir)
+@pytest.mark.parametrize("tables", SETTINGS)
+@pytest.mark.parametrize("name", STATED)
+def test_the_result_is_as_stated(results, folders, name, tables):
+    expected = run_sql(folders[tables], expected_sql(QUERIES[name]))
+    assert_same_rows(results[name, tables].result(), expected)
 
 
-@pytest.mark.parametrize("query", UNSTATED.values(), ids=UNSTATED)
-def test_other_queries_find_nothing_in_empty_tables(spark, empty_dir, query):
-    assert query(spark, empty_dir).collect() == []
+@pytest.mark.parametrize("tables", ["empty"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
+def test_other_queries_find_nothing(results, name, tables):
+    assert results[name, tables].result().num_rows == 0

@@ -6,11 +6,14 @@ from datetime import date
 
 import pytest
 
-from feedmart.plans.sql_access import SqlConsole, query_frames
+from feedmart.plans.lake import build_lake
+from feedmart.plans.sql_access import SqlConsole, bundled_script, query_frames
 from feedmart.plans.warehouse import Warehouse
+from feedmart.schemas import DAY_PARTS
 from feedmart.sinks.catalog import Database
+from feedmart.sources.replay import export_feed
 from feedmart.workspace import unique_name
-from tests.comparing import rows_of
+from tests.comparing import assert_same_rows, rows_of
 from tests.rows import HEADER, warehouse_text
 
 
@@ -41,6 +44,15 @@ def test_a_load_script_in_warehouse_sql(console, tmp_path):
     ]
 
 
+def test_the_bundled_script_builds_the_same_mart_as_the_lake(spark, console, awkward_dir, tmp_path):
+    tables = dict(transactions="investigations", clients="clients_all", top_clients="clients_top")
+    feeds = {name: export_feed(spark, awkward_dir, table) for name, table in tables.items()}
+    console.run(bundled_script("load_mart"), **feeds)
+    lake = build_lake(spark, *feeds.values(), str(tmp_path / "lake"), unique_name("test"))
+    for name, table in lake.tables.items():
+        assert_same_rows(console.database.read(name), table.read().drop(*DAY_PARTS.names))
+
+
 def test_scripts_load_the_tables_of_the_warehouse_too(spark, tmp_path):
     warehouse = Warehouse(spark, unique_name("test"), str(tmp_path / "warehouse"))
     (tmp_path / "a.csv").write_text(f"{HEADER}\n{warehouse_text()}\n")
