@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.operators.dimensions import stack_dimensions
+from feedmart.operators.joins import join_lookup
+from feedmart.workspace import materialize
 
 
 def key_conflicts(clients: DataFrame, top_clients: DataFrame) -> DataFrame:
@@ -56,3 +58,28 @@ def coverage(lines: DataFrame, clients: DataFrame, later_lists: DataFrame) -> Da
         "first_landed_at",
         F.when(~listed, delivered_at).alias("known_from"),
     )
+
+
+def id_repairs(lines: DataFrame, clients: DataFrame) -> DataFrame:
+    """The unlisted ids on ``lines`` that are a listed one but for outer spaces and leading zeros.
+
+    Such ids come from tools that read them as numbers, and they split a client's totals.
+    ``listed_ids`` counts the clients that an id may stand for; ``repaired_id`` is the only one, or
+    null if there are several.
+    """
+    mentions = lines.select("client_id", F.lit(False).alias("listed")).union(
+        clients.select("client_id", F.lit(True))
+    )
+    ids = mentions.groupBy("client_id").agg(
+        F.bool_or("listed").alias("listed"), F.count_if(~F.col("listed")).alias("line_count")
+    )
+    bare = F.regexp_replace(F.trim("client_id"), "^0+(?=.)", "")
+    ids = materialize(ids.withColumn("bare", bare).where(F.col("bare") != ""))
+    candidates = (
+        ids.where("listed")
+        .groupBy("bare")
+        .agg(F.count("*").alias("listed_ids"), F.min("client_id").alias("least"))
+    )
+    repaired_id = F.when(F.col("listed_ids") == 1, F.col("least")).alias("repaired_id")
+    matched = join_lookup(ids.where("NOT listed"), candidates, ["bare"], "inner", drawn_from=ids)
+    return matched.select("client_id", "line_count", "listed_ids", repaired_id)

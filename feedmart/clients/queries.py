@@ -25,6 +25,11 @@ def client_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def client_id_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unlisted client ids that only lost their zeros or gained spaces, with the id they mean."""
+    return keys.id_repairs(*read_tables(spark, data_dir, "investigations", "clients_all"))
+
+
 def detail_star_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction line once, with its client's name and top-client flag."""
     lines = read_table(spark, data_dir, "investigations").select("line_id", "inqr_id", "client_id")

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmart.models import estimates, peers, predictors
+from feedmart.models import estimates, predictors
 from feedmart.models.forecast import forecast_volume
+from feedmart.models.owners import owner_factors
+from feedmart.models.segments import segment_clients
+from feedmart.models.unusual import rank_unusual
 from feedmart.operators.facts import to_detail
 from feedmart.sources.raw import read_table, read_tables
 from feedmart.workspace import new_folder
@@ -31,17 +34,17 @@ def approx_heavy_clients(spark: SparkSession, data_dir: str, share: float = 0.00
 
 def owner_adjusted_tat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each case owner's turnaround relative to the usual, allowing for their clients."""
-    return peers.owner_factors(read_table(spark, data_dir, "investigations"))
+    return owner_factors(read_table(spark, data_dir, "investigations"))
 
 
 def client_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five segments of clients by volume, turnaround and reopenings."""
-    return peers.segment_clients(read_table(spark, data_dir, "investigations"))
+    return segment_clients(read_table(spark, data_dir, "investigations"))
 
 
 def unusual_inquiries(spark: SparkSession, data_dir: str) -> DataFrame:
     """All inquiries, ranked by how unusual they are for their client."""
-    return peers.rank_unusual(read_table(spark, data_dir, "investigations"))
+    return rank_unusual(read_table(spark, data_dir, "investigations"))
 
 
 def reopen_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,13 @@
-"""Comparing owners, clients and inquiries with their peers."""
+"""Finding the inquiries that deserve a second look."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.functions.text import currency_code, owner_key
-from feedmart.operators.effects import adjusted_effects
 from feedmart.operators.facts import inquiries
 from feedmart.operators.joins import join_lookup
 from feedmart.operators.ordered import with_running_totals
@@ -20,46 +17,6 @@ from feedmart.workspace import materialize
 _PRIOR_WEIGHT = 5
 
 
-def owner_factors(lines: DataFrame, penalty: float = 20.0) -> DataFrame:
-    """How much slower than usual each owner is, allowing for the clients they serve.
-
-    ``tat_factor`` is above 1 for slower owners. ``penalty`` draws owners and clients with few
-    inquiries towards the usual.
-    """
-    cases = inquiries(lines, "case_own_nm", "client_id", "first_tat")
-    usable = cases.where(F.col("first_tat") >= 0).dropna(subset=["case_own_nm", "client_id"])
-    owned = usable.withColumn("owner", owner_key("case_own_nm"))
-    effects = adjusted_effects(owned, "owner", "client_id", F.log1p("first_tat"), penalty)
-    return effects.select(
-        "owner", F.col("observations").alias("inquiries"), F.exp("effect").alias("tat_factor")
-    )
-
-
-def segment_clients(lines: DataFrame, segments: int = 5, seed: int = 42) -> DataFrame:
-    """Cluster clients by standardised volume, turnaround and reopenings.
-
-    Segments are numbered by the volume of their typical client, so the numbers keep their sense
-    from run to run.
-    """
-    cases = inquiries(lines, "client_id", "ropn_cn", "first_tat")
-    usable = cases.where(F.isnotnull("client_id") & (F.col("first_tat") >= 0))
-    traits = {
-        "log_inquiries": F.log(F.count("*")),
-        "mean_log_tat": F.avg(F.log1p("first_tat")),
-        "reopen_share": F.count_if(F.col("ropn_cn") > 0) / F.count("*"),
-    }
-    clients = materialize(usable.groupBy("client_id").agg(*(v.alias(k) for k, v in traits.items())))
-    if clients.isEmpty():
-        return clients.withColumn("segment", F.lit(0))
-    features = array_to_vector(F.array(*_standardised(clients, list(traits))))
-    points = clients.withColumn("features", features)
-    model = KMeans(k=segments, seed=seed, tol=0.01).fit(points)
-    centres = [tuple(centre) for centre in model.clusterCenters()]
-    numbers = F.lit([sorted(centres).index(centre) for centre in centres])
-    segment = numbers[F.col("prediction")].alias("segment")
-    return model.transform(points).select(*clients.columns, segment)
-
-
 def rank_unusual(lines: DataFrame) -> DataFrame:
     """Rank all inquiries by how little they resemble the other inquiries of their client.
 
@@ -89,14 +46,6 @@ def rank_unusual(lines: DataFrame) -> DataFrame:
     return ranked.select(F.col("position").alias("rank_no"), *scored.columns)
 
 
-def _standardised(rows: DataFrame, names: Sequence[str]) -> list[Column]:
-    moments = rows.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in names)).first()
-    return [
-        (F.col(name) - mean) / deviation if deviation > 1e-12 else F.lit(0.0)
-        for name, (mean, deviation) in zip(names, moments)
-    ]
-
-
 def _signed_log(name: str) -> Column:
     value = F.col(name).cast("double")
     return F.signum(value) * F.log1p(F.abs(value))

@@ -32,7 +32,7 @@ def day_span(rows: DataFrame, day: Column | str) -> tuple[Day, Day]:
 
 def landing_span(lines: DataFrame) -> tuple[Day, Day]:
     """The first and last UTC day on which any of ``lines`` landed."""
-    return day_span(lines, utc_date("landed_at"))
+    return tuple(lines.agg(utc_date(F.min("landed_at")), utc_date(F.max("landed_at"))).first())
 
 
 def day_literal(day: Day) -> Column:

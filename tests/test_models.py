@@ -9,9 +9,11 @@ import pandas as pd
 import pytest
 
 from feedmart import schemas
-from feedmart.models import peers, predictors, queries
+from feedmart.models import predictors, queries
 from feedmart.models.estimates import DistinctCounts
 from feedmart.models.forecast import forecast_volume
+from feedmart.models.segments import segment_clients
+from feedmart.models.unusual import rank_unusual
 from feedmart.operators.facts import to_detail
 from tests.comparing import ask, rows_of
 from tests.rows import frame, line, lines_frame
@@ -123,7 +125,7 @@ def test_segments_hold_like_clients(spark, any_dir):
 
 def test_clients_that_are_all_alike_share_one_segment(spark):
     alike = lines_frame(spark, *(line(n, inqr_id=f"IQ{n}", client_id=f"{n}") for n in range(3)))
-    assert rows_of(peers.segment_clients(alike), "segment") == [(0,)] * 3
+    assert rows_of(segment_clients(alike), "segment") == [(0,)] * 3
 
 
 def test_reopen_risk_ranks_held_out_inquiries(spark, data_dir):
@@ -215,7 +217,7 @@ def test_inquiries_unlike_those_of_their_client_come_first(spark):
         inquiry(204, "large", 100_000, inqr_id="owner", case_own_nm="Someone Else"),
         line(205, **dict.fromkeys(schemas.FEED_FIELDS) | {"inqr_id": "blank"}),
     ]
-    ranked = peers.rank_unusual(lines_frame(spark, *lines))
+    ranked = rank_unusual(lines_frame(spark, *lines))
     ranks, inquiries, reasons = zip(*rows_of(ranked, "rank_no", "inqr_id", "main_reason"))
     assert ranks == tuple(range(1, len(lines) + 1))
     assert inquiries[:4] == reasons[:4]
