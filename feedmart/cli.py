@@ -41,8 +41,8 @@ def named_queries() -> dict[str, Query]:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, in the active session if there is one."""
-    arguments = _parser().parse_args(argv)
-    arguments.run(SparkSession.getActiveSession() or build_session(), arguments)
+    args = _parser().parse_args(argv)
+    args.run(build_session(settings=_pairs(args.conf)), args)
 
 
 def _lake(spark: SparkSession, args: Namespace) -> None:
@@ -105,8 +105,8 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
         database = Warehouse(spark, args.database, args.root).database
     else:
         database = Lake(spark, args.root).register(args.database)
-    parameters = dict(pair.split("=", 1) for pair in args.parameter)
-    _deliver(SqlConsole(database).run(args.script.read_text("utf-8"), **parameters), args.output)
+    script = args.script.read_text("utf-8")
+    _deliver(SqlConsole(database).run(script, **_pairs(args.parameter)), args.output)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -114,6 +114,10 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     _deliver(named_queries()[args.name](spark, args.data_dir), args.output)
 
 
+def _pairs(assignments: Sequence[str]) -> dict[str, str]:
+    return dict(assignment.split("=", 1) for assignment in assignments)
+
+
 def _feed_format(args: Namespace) -> FeedFormat:
     return FeedFormat(args.date_pattern, strict=args.strict, check_header=args.strict)
 
@@ -126,6 +130,7 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 
 
 _ARGUMENTS = {
+    "--conf": {"action": "append", "default": [], "metavar": "KEY=VALUE", "help": "Spark setting"},
     "--root": {"required": True, "help": "folder or URI of the mart"},
     "--database": {"default": "feedmart", "help": "catalog database (default: %(default)s)"},
     "--transactions": {"required": True, "help": "CSV file or folder of transactions"},
@@ -179,6 +184,6 @@ def _parser() -> ArgumentParser:
     for name, (run, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for argument in arguments:
+        for argument in (*arguments, "--conf"):
             command.add_argument(argument, **_ARGUMENTS[argument])
     return parser

@@ -81,5 +81,5 @@ def id_repairs(lines: DataFrame, clients: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("listed_ids"), F.min("client_id").alias("least"))
     )
     repaired_id = F.when(F.col("listed_ids") == 1, F.col("least")).alias("repaired_id")
-    matched = join_lookup(ids.where("NOT listed"), candidates, ["bare"], "inner", drawn_from=ids)
+    matched = join_lookup(ids.where("NOT listed"), candidates, ["bare"], "inner", sized_like=ids)
     return matched.select("client_id", "line_count", "listed_ids", repaired_id)

@@ -86,5 +86,5 @@ def heavy_clients(lines: DataFrame, top_clients: DataFrame, share: float) -> Dat
     """
     named = lines.where(F.isnotnull("client_id"))
     counts = named.groupBy("client_id").agg(F.count("*").alias("approx_lines"))
-    total = counts.agg(F.sum("approx_lines")).scalar()
+    total = named.agg(F.count("*")).scalar()
     return with_is_top(counts.where(F.col("approx_lines") > total * share), top_clients)

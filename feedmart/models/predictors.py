@@ -34,7 +34,7 @@ def predict_reopening(lines: DataFrame, top_clients: DataFrame) -> DataFrame:
     cases = inquiries(lines, *_INPUTS, "landed_at", "ropn_cn").where(F.isnotnull("ropn_cn"))
     labelled = cases.withColumn("outcome", F.col("ropn_cn") > 0)
     label = F.col("outcome").cast("double")
-    scored = _learn_and_score(_examples(labelled, label, lines, top_clients), "binomial")
+    scored = _learn_and_score(_examples(labelled, label, lines), top_clients, "binomial")
     return scored.toDF("inqr_id", "reopened", "risk")
 
 
@@ -43,14 +43,12 @@ def predict_first_tat(lines: DataFrame, top_clients: DataFrame) -> DataFrame:
     cases = inquiries(lines, *_INPUTS, "landed_at", "first_tat").where(F.col("first_tat") >= 0)
     labelled = cases.withColumnRenamed("first_tat", "outcome")
     label = F.log1p("outcome")
-    scored = _learn_and_score(_examples(labelled, label, lines, top_clients), "gaussian")
+    scored = _learn_and_score(_examples(labelled, label, lines), top_clients, "gaussian")
     days = F.expm1(F.greatest("prediction", F.lit(0.0)))
     return scored.withColumn("prediction", days).toDF("inqr_id", "first_tat", "predicted_tat")
 
 
-def _examples(
-    cases: DataFrame, label: Column, lines: DataFrame, top_clients: DataFrame
-) -> DataFrame:
+def _examples(cases: DataFrame, label: Column, lines: DataFrame) -> DataFrame:
     """The inputs of each case and its ``label``, which is null for those held out."""
     _, last_day = landing_span(lines)
     is_training = utc_date("landed_at") <= day_literal(last_day) - HELD_OUT_DAYS
@@ -64,38 +62,38 @@ def _examples(
         F.log(F.abs(F.col("inqr_amt").cast("double"))).alias("log_amount"),
         F.when(is_training, label).alias("label"),
     )
-    return materialize(with_is_top(examples, top_clients))
+    return materialize(examples)
 
 
-def _learn_and_score(examples: DataFrame, family: str) -> DataFrame:
+def _learn_and_score(examples: DataFrame, top_clients: DataFrame, family: str) -> DataFrame:
     mean, spread = examples.agg(F.avg("label"), F.max("label") - F.min("label")).first()
     if not spread:
         scored = examples.withColumn("prediction", F.lit(mean or 0.0))
     else:
         assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
-        encoded = assembler.transform(materialize(_encode(examples, mean)))
+        encoded = assembler.transform(materialize(_encode(examples, top_clients, mean)))
         learner = GeneralizedLinearRegression(family=family, regParam=1e-5, tol=1e-3)
         scored = learner.fit(encoded.where(F.isnotnull("label"))).transform(encoded)
     return scored.where(F.isnull("label")).select("inqr_id", "outcome", "prediction")
 
 
-def _encode(examples: DataFrame, mean: float) -> DataFrame:
-    training = examples.where(F.isnotnull("label"))
-    usual = training.groupBy("currency").agg(F.avg("log_amount").alias("usual"))
-    encoded = join_lookup(examples, usual, ["currency"]).withColumn(
-        "relative_amount", F.coalesce(F.col("log_amount") - F.col("usual"), F.lit(0.0))
-    )
+def _encode(examples: DataFrame, top_clients: DataFrame, mean: float) -> DataFrame:
+    """The numeric features of each example, from totals over the training examples alone."""
     excess = F.col("label") - mean
+
+    def with_totals(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
+        per_key = examples.where(F.isnotnull("label")).groupBy(key).agg(*totals)
+        return join_lookup(rows, materialize(per_key), [key], skewed_like=examples)
+
+    priced = with_totals(
+        with_is_top(examples, top_clients), "currency", F.avg("log_amount").alias("usual")
+    )
+    encoded = priced.withColumn("relative_amount", F.col("log_amount") - F.col("usual"))
     # A training inquiry is taken out of its own category's mean, lest it predict itself.
     others = F.col("count") - F.isnotnull("label").cast("int")
     lift = (F.col("excess") - F.coalesce(excess, F.lit(0.0))) / (others + _PRIOR_WEIGHT)
+    totals = F.sum(excess).alias("excess"), F.count("*").alias("count")
     for name in _CATEGORIES:
-        totals = training.groupBy(name).agg(
-            F.sum(excess).alias("excess"), F.count("*").alias("count")
-        )
-        encoded = (
-            join_lookup(encoded, totals, [name])
-            .withColumn(f"{name}_lift", F.coalesce(lift, F.lit(0.0)))
-            .drop("excess", "count")
-        )
-    return encoded.select("inqr_id", "outcome", "label", *_FEATURES)
+        joined = with_totals(encoded, name, *totals)
+        encoded = joined.withColumn(f"{name}_lift", lift).drop("excess", "count")
+    return encoded.select("inqr_id", "outcome", "label", *_FEATURES).fillna(0.0, _FEATURES)

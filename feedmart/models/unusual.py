@@ -61,7 +61,8 @@ def _z_scores(
     scores = {
         name: F.try_divide(value - F.col(name)[0], F.col(name)[1]) for name, value in values.items()
     }
-    return join_lookup(rows, moments, [group]).withColumns(scores)
+    joined = join_lookup(rows, materialize(moments), [group], skewed_like=population)
+    return joined.withColumns(scores)
 
 
 def _surprises(measured: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -79,7 +80,8 @@ def _surprises(measured: DataFrame, measures: Sequence[str]) -> DataFrame:
         *(F.sum(name).alias(name) for name in served.columns[3:]),
     )
     pairs = served.select("client_id", "owner", "with_owner")
-    known = join_lookup(join_lookup(measured, pairs, ["client_id", "owner"]), habits, ["client_id"])
+    paired = join_lookup(measured, pairs, ["client_id", "owner"])
+    known = join_lookup(paired, materialize(habits), ["client_id"], skewed_like=measured)
 
     rarity = (F.col("with_usual_owner") + _PRIOR_WEIGHT) / (F.col("with_owner") + _PRIOR_WEIGHT)
     surprises = {"owner_surprise": F.log(rarity)}

@@ -31,7 +31,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand every node's greater neighbours over to its least neighbour."""
     least = edges.groupBy(F.col("high").alias("low")).agg(F.min(edges["low"]).alias("least"))
-    moved = join_lookup(edges, least, ["low"], drawn_from=edges)
+    moved = join_lookup(edges, least, ["low"], sized_like=edges)
     return moved.select("high", F.coalesce("least", "low").alias("low"))
 
 
@@ -39,7 +39,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Tie every node and its lesser neighbours to the least of them."""
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
     other = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    moved = join_lookup(edges, least, ["high"], drawn_from=edges)
+    moved = join_lookup(edges, least, ["high"], sized_like=edges)
     return moved.select(other.alias("high"), F.col("least").alias("low")).distinct()
 
 

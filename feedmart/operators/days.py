@@ -13,6 +13,8 @@ from feedmart.functions.dates import utc_date
 # None stands for the rows whose day is unknown; they are stored and replaced as one more day.
 Day = date | None
 
+_EPOCH = date(1970, 1, 1)
+
 
 def distinct_days(rows: DataFrame, day: Column | str = "bus_dt") -> set[Day]:
     """The days that occur in ``rows``."""
@@ -20,9 +22,9 @@ def distinct_days(rows: DataFrame, day: Column | str = "bus_dt") -> set[Day]:
 
 
 def is_among(day: Column, days: Collection[Day]) -> Column:
-    """Whether ``day``, a date or its ISO text, is one of ``days``; never null."""
-    spelled = sorted(known.isoformat() if known else "" for known in days)
-    return F.coalesce(day.cast("string"), F.lit("")).isin(spelled)
+    """Whether ``day`` is one of ``days``; never null."""
+    numbers = sorted((known - _EPOCH).days for known in days if known)
+    return F.when(day.isNull(), None in days).otherwise(F.unix_date(day).isin(numbers))
 
 
 def day_span(rows: DataFrame, day: Column | str) -> tuple[Day, Day]:

@@ -35,7 +35,7 @@ def with_top_flag(
             raise ValueError(f"client {repeated.client_id!r} is on the top list more than once")
     elif repeated_ids != "multiply":
         raise ValueError(f"unknown treatment of repeated ids: {repeated_ids!r}")
-    joined = join_lookup(facts, listed, ["client_id"], drawn_from=top_clients)
+    joined = join_lookup(facts, listed, ["client_id"], sized_like=top_clients)
     return joined.select(*facts.columns, "top_client_ind")
 
 
@@ -43,14 +43,14 @@ def with_is_top(facts: DataFrame, top_clients: DataFrame) -> DataFrame:
     """Add ``is_top``: whether any listing of the client has exactly the flag ``Y``."""
     marked = top_clients.where(F.col("top_client_ind") == "Y")
     listings = marked.select("client_id", F.lit(True).alias("is_top"))
-    joined = join_lookup(facts, listings.distinct(), ["client_id"], drawn_from=listings)
+    joined = join_lookup(facts, listings.distinct(), ["client_id"], sized_like=listings)
     return joined.select(*facts.columns, F.isnotnull("is_top").alias("is_top"))
 
 
 def with_client_name(facts: DataFrame, clients: DataFrame) -> DataFrame:
     """Add the client's greatest ``client_name``, and ``known_client``: whether it is listed."""
     names = one_per_client(clients, "client_name").withColumn("known_client", F.lit(True))
-    joined = join_lookup(facts, names, ["client_id"], drawn_from=clients)
+    joined = join_lookup(facts, names, ["client_id"], sized_like=clients)
     known = F.isnotnull("known_client").alias("known_client")
     return joined.select(*facts.columns, "client_name", known)
 

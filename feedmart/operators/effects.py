@@ -1,8 +1,14 @@
 """Ridge regression on two crossed factors, each of which may have more levels than fit one machine.
 
-The second factor is eliminated in closed form, and the remaining system is solved by conjugate
-gradients in the variant of Chronopoulos and Gear (1989), which needs one reduction per step. All
-vectors are DataFrames; only three numbers per step leave the executors.
+The second factor is eliminated in closed form, which leaves a linear system ``A x = b`` in the
+effects ``x`` of the first. That is solved by conjugate gradients with a diagonal preconditioner, in
+the variant of Chronopoulos and Gear (1989) that needs one reduction per step. The vectors are the
+columns of one DataFrame with a row per level, and only three numbers per step leave the executors:
+
+* ``effect``: x;
+* ``residual``: b - A x;
+* ``response``: A applied to the preconditioned residual;
+* ``direction`` and ``image``: the search direction, and A applied to it.
 """
 
 from __future__ import annotations
@@ -10,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.operators.joins import prepare_lookup
+from feedmart.operators.joins import choose_join
 from feedmart.workspace import materialize
 
 
@@ -30,48 +36,72 @@ def adjusted_effects(
     """
     pairs = rows.groupBy(factor, nuisance)
     cells = materialize(pairs.agg(F.count("*").alias("n"), F.sum(outcome).alias("total")))
-    mean = cells.agg(F.try_divide(F.sum("total"), F.sum("n"))).first()[0] or 0.0
-    n, residual = F.col("n"), F.col("residual")
-    centred = F.col("total") - n * mean
-
-    def per_level(key: str) -> DataFrame:
-        return cells.groupBy(key).agg(F.sum(n).alias("n"), F.sum(centred).alias("residual"))
-
-    with_factor = prepare_lookup(cells, per_level(factor), [factor])
-    with_nuisance = prepare_lookup(cells, per_level(nuisance), [nuisance])
-
-    def less_absorbed(state: DataFrame, valued_cells: DataFrame, value: Column) -> DataFrame:
-        """Add ``remainder``: the residual less what nuisance effects take of the cells' values."""
-        best_effect = (F.sum(value) / (F.sum(n) + penalty)).alias("fitted")
-        fitted = with_nuisance(valued_cells.groupBy(nuisance).agg(best_effect))
-        absorbed = fitted.groupBy(factor).agg(F.sum(n * F.col("fitted")).alias("absorbed"))
-        joined = state.join(absorbed, factor)
-        return joined.withColumn("remainder", residual - F.col("absorbed")).drop("absorbed")
-
-    start = dict.fromkeys(("effect", "direction", "image"), F.lit(0.0))
-    state = less_absorbed(per_level(factor), cells, centred)
-    state = materialize(state.withColumns({**start, "residual": F.col("remainder")}))
-    scaled = residual / (n + penalty)
+    system = _ReducedSystem(cells, factor, nuisance, penalty)
+    residual = F.col("residual")
+    preconditioned = residual / (F.col("n") + penalty)
+
+    zeros = dict.fromkeys(("effect", "direction", "image"), F.lit(0.0))
+    state = materialize(system.right_hand_side("residual").withColumns(zeros))
     last_norm = last_stride = None
     for _ in range(max_steps):
-        trial = with_factor(state.select(factor, scaled.alias("scaled")))
-        state = materialize(less_absorbed(state, trial, n * F.col("scaled")))
+        state = materialize(system.apply(state, preconditioned, "response"))
         norm, curvature, worst = state.agg(
-            F.sum(scaled * residual), F.sum(scaled * F.col("remainder")), F.max(F.abs(residual))
+            F.sum(preconditioned * residual),
+            F.sum(preconditioned * F.col("response")),
+            F.max(F.abs(residual)),
         ).first()
         if norm:
-            memory = norm / last_norm if last_norm else 0.0
-            stride = norm / (curvature - (memory * norm / last_stride if last_norm else 0.0))
-            state, last_norm, last_stride = _advance(state, scaled, memory, stride), norm, stride
+            momentum = norm / last_norm if last_norm else 0.0
+            stride = norm / (curvature - (momentum * norm / last_stride if last_norm else 0.0))
+            state = _advance(state, preconditioned, momentum, stride)
+            last_norm, last_stride = norm, stride
         # The system is diagonally dominant by the penalty, which bounds the error by the residual.
         if not norm or worst / penalty <= tolerance:
-            return state.select(factor, n.alias("observations"), "effect")
+            return state.select(factor, F.col("n").alias("observations"), "effect")
     raise RuntimeError(f"the effects of {factor} did not settle within {max_steps} steps")
 
 
-def _advance(state: DataFrame, scaled: Column, memory: float, stride: float) -> DataFrame:
-    direction = scaled + memory * F.col("direction")
-    image = F.col("remainder") + memory * F.col("image")
+class _ReducedSystem:
+    """``A`` and ``b``, held as ``cells``: the count ``n`` and outcome ``total`` of each pair."""
+
+    def __init__(self, cells: DataFrame, factor: str, nuisance: str, penalty: float) -> None:
+        self.cells, self.factor, self.nuisance, self.penalty = cells, factor, nuisance, penalty
+        self._join_on = {
+            key: choose_join(cells, cells.groupBy(key).count(), [key]) for key in (factor, nuisance)
+        }
+
+    def right_hand_side(self, name: str) -> DataFrame:
+        """Each level with its count ``n`` and its entry of ``b``, as the column ``name``."""
+        mean = self.cells.agg(F.try_divide(F.sum("total"), F.sum("n"))).first()[0] or 0.0
+        centred = F.col("total") - F.col("n") * mean
+        levels = self.cells.groupBy(self.factor)
+        totals = levels.agg(F.sum("n").alias("n"), F.sum(centred).alias(name))
+        return self._less_absorbed(totals, name, self.cells.withColumn("value", centred))
+
+    def apply(self, levels: DataFrame, vector: Column, name: str) -> DataFrame:
+        """Add to ``levels`` the product of ``A`` and ``vector``, as the column ``name``."""
+        entries = levels.select(self.factor, vector.alias("entry"))
+        spread = self._join_on[self.factor](self.cells, entries)
+        valued = spread.withColumn("value", F.col("n") * F.col("entry"))
+        diagonal = levels.withColumn(name, (F.col("n") + self.penalty) * vector)
+        return self._less_absorbed(diagonal, name, valued)
+
+    def _less_absorbed(self, levels: DataFrame, name: str, valued_cells: DataFrame) -> DataFrame:
+        """Take from ``name`` what the nuisance effects would explain of the cells' ``value``."""
+        best_effect = (F.sum("value") / (F.sum("n") + self.penalty)).alias("fitted")
+        fitted = valued_cells.groupBy(self.nuisance).agg(best_effect)
+        absorbed = (
+            self._join_on[self.nuisance](self.cells, fitted)
+            .groupBy(self.factor)
+            .agg(F.sum(F.col("n") * F.col("fitted")).alias("absorbed"))
+        )
+        joined = levels.join(absorbed, self.factor)
+        return joined.withColumn(name, F.col(name) - F.col("absorbed")).drop("absorbed")
+
+
+def _advance(state: DataFrame, preconditioned: Column, momentum: float, stride: float) -> DataFrame:
+    direction = preconditioned + momentum * F.col("direction")
+    image = F.col("response") + momentum * F.col("image")
     return state.withColumns(
         {
             "direction": direction,

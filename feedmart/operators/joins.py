@@ -38,32 +38,39 @@ def join_lookup(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "left",
-    drawn_from: DataFrame | None = None,
+    *,
+    sized_like: DataFrame | None = None,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join ``rows`` to ``lookup``; ``how`` is inner, left, left_semi or left_anti.
 
     The lookup is broadcast if it measures small enough. Otherwise both sides are shuffled, with
     the hot keys of ``rows`` salted over several tasks. Null keys match nothing.
 
-    Measuring computes the lookup. Store one that is costly first or, if it is a reduction of a
-    stored table, name that as ``drawn_from`` to have it measured instead.
+    Finding that out computes the two sides. Where one is costly, name a stored frame to look at
+    instead: ``sized_like`` is no smaller than the lookup, ``skewed_like`` has the keys of ``rows``.
     """
-    return prepare_lookup(rows, lookup if drawn_from is None else drawn_from, keys, how)(lookup)
-
-
-def prepare_lookup(
-    rows: DataFrame, sized_like: DataFrame, keys: Sequence[str], how: str = "left"
-) -> Callable[[DataFrame], DataFrame]:
-    """Choose the strategy of :func:`join_lookup` once, for many lookups of the same size."""
+    join = choose_join(
+        rows if skewed_like is None else skewed_like,
+        lookup if sized_like is None else sized_like,
+        keys,
+        how,
+    )
+    return join(rows, lookup)
+
+
+def choose_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """The join that :func:`join_lookup` would use, for any frames shaped like these two."""
     keys = list(keys)
-    if fits_broadcast(sized_like):
-        return lambda lookup: rows.join(F.broadcast(lookup), keys, how)
+    if fits_broadcast(lookup):
+        return lambda left, right: left.join(F.broadcast(right), keys, how)
     if rows.isStreaming:
-        return lambda lookup: _join_salted(rows, lookup, keys, how, _cut_every_key)
-    hot = HotKeys.find(rows, keys)
-    if hot:
-        return lambda lookup: _join_salted(rows, lookup, keys, how, hot.mark)
-    return lambda lookup: rows.join(lookup, keys, how)
+        return lambda left, right: _join_salted(left, right, keys, how, _cut_every_key)
+    if hot := HotKeys.find(rows, keys):
+        return lambda left, right: _join_salted(left, right, keys, how, hot.mark)
+    return lambda left, right: left.join(right, keys, how)
 
 
 def _cut_every_key(rows: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ PIECES = "_pieces"
 
 # The sample is sized so that a key right at the threshold shows up about this often.
 _SIGHTINGS = 200
+# Pieces fall to tasks by their hash; several small ones per task even out where one would not.
+_PIECES_PER_TASK = 4
 
 
 def _digest(keys: Sequence[str]) -> Column:
@@ -38,7 +40,7 @@ class HotKeys:
         """Sample the key columns of ``rows`` for keys above ``spark.feedmart.hotKeyRows``.
 
         With P shuffle partitions only the P largest keys can exceed a task's fair share, so no
-        more than P hashes are fetched. The P tasks are shared out among them by size.
+        more than P hashes are fetched. The pieces are shared out among them by size.
         """
         spark = rows.sparkSession
         threshold, tasks = hot_key_rows(spark), shuffle_partitions(spark)
@@ -52,8 +54,8 @@ class HotKeys:
             .orderBy(F.desc("count"))
             .take(tasks)
         )
-        total = sum(count for _, count in largest)
-        pieces = {digest: math.ceil(tasks * count / total) for digest, count in largest}
+        piece_size = sum(count for _, count in largest) / (tasks * _PIECES_PER_TASK)
+        pieces = {digest: math.ceil(count / piece_size) for digest, count in largest}
         return cls(tuple(keys), pieces)
 
     def __bool__(self) -> bool:

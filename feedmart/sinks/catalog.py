@@ -34,7 +34,7 @@ def truncate(spark: SparkSession, table: str) -> DataFrame:
 
 
 class Database:
-    """A database of the session's catalog, created at ``location`` unless it exists."""
+    """The database of one mart in the session's catalog, created at ``location`` if need be."""
 
     def __init__(self, spark: SparkSession, name: str, location: str) -> None:
         self.spark = spark
@@ -44,6 +44,9 @@ class Database:
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {identifier(name)} LOCATION {literal(self.location)}"
         )
+        registered = spark.catalog.getDatabase(identifier(name)).locationUri
+        if registered != self.location:
+            raise ValueError(f"database {name} belongs to the mart at {registered}")
 
     def qualified(self, table: str) -> str:
         """The name under which SQL reaches ``table`` from any database."""

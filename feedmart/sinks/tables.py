@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from feedmart import storage
 from feedmart.frames import empty_frame
 from feedmart.functions.dates import day_parts
-from feedmart.operators.days import Day, distinct_days, is_among
+from feedmart.operators.days import Day, day_literal, distinct_days, is_among
 from feedmart.operators.joins import join_lookup
 from feedmart.schemas import DAY_PARTS, struct
 from feedmart.session import temporary_settings
@@ -157,7 +157,8 @@ class DayTable(ParquetTable):
     def read_range(self, start: date, end: date) -> DataFrame:
         """:meth:`read_days` from ``start`` to ``end``, both included."""
         first, last = _month_folder(start), _month_folder(end)
-        return self._read_months(lambda month: first <= month <= last).where(in_days(start, end))
+        in_range = _folder_day().between(day_literal(start), day_literal(end))
+        return self._read_months(lambda month: first <= month <= last).where(in_range)
 
     def files(self) -> DataFrame:
         """One row per data file, with its day and ``size_bytes``. No file is opened."""
@@ -232,17 +233,9 @@ class DayTable(ParquetTable):
             super()._write(rows, mode, overwrite_mode)
 
 
-def in_days(start: date, end: date) -> Column:
-    """A condition on ``year``, ``month`` and ``day`` alone, so that it prunes partitions.
-
-    The bounds on the year are simple enough for a metastore to apply as well.
-    """
-    first, last = start.isoformat(), end.isoformat()
-    return F.col("year").between(first[:4], last[:4]) & _folder_day().between(first, last)
-
-
 def _folder_day() -> Column:
-    return F.concat("year", F.lit("-"), "month", F.lit("-"), "day")
+    """A row's day from the partition columns alone, so that a condition on it prunes folders."""
+    return F.concat("year", F.lit("-"), "month", F.lit("-"), "day").try_cast("date")
 
 
 def _day_folder(day: Day) -> str:

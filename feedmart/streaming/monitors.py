@@ -49,8 +49,9 @@ def deduplicate_events(messages: DataFrame, root: str) -> DataFrame:
     table = DayTable(messages.sparkSession, f"{root}/events", columns, "event_day")
 
     def append_unseen(batch: DataFrame, _: int) -> None:
-        stored = table.read_days(distinct_days(batch, "event_day"))
-        table.append(batch.distinct().subtract(stored.select(*batch.columns)))
+        stored = table.read_days(distinct_days(batch, "event_day")).withColumn("seen", F.lit(True))
+        sightings = batch.unionByName(stored, allowMissingColumns=True).groupBy(*batch.columns)
+        table.append(sightings.agg(F.max("seen").alias("seen")).where(F.isnull("seen")))
 
     required = ["bucket_name", "object_key", "event_time", "event_name"]
     events = decode_events(messages).dropna(subset=required).select(*EVENTS.names)

@@ -131,6 +131,14 @@ def test_registering_again_picks_up_new_and_dropped_partitions(spark, table, dat
     assert spark.sql(f"SHOW PARTITIONS {database.qualified('facts')}").count() == 2
 
 
+def test_a_database_name_serves_one_mart_only(spark, tmp_path):
+    name = unique_name("test")
+    for spelling in (f"{tmp_path}/one é", f"file:{tmp_path}/one é/"):
+        Database(spark, name, spelling)
+    with pytest.raises(ValueError, match="belongs to the mart at"):
+        Database(spark, name, f"{tmp_path}/another")
+
+
 def test_a_truncated_table_keeps_its_definition(spark, database):
     def append(flag: str) -> None:
         swapped = frame(spark, [(flag, "007")], "top_client_ind string, client_id string")

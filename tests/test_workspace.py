@@ -8,7 +8,7 @@ from unittest import mock
 import pytest
 
 from feedmart import storage
-from feedmart.session import broadcast_limit, temporary_settings
+from feedmart.session import broadcast_limit, build_session, temporary_settings
 from feedmart.workspace import CHECKPOINT_DIR, materialize, new_folder, scratch_scope, shared_folder
 
 
@@ -41,6 +41,12 @@ def test_a_single_machine_gets_a_temporary_folder():
     session.sparkContext.setCheckpointDir.assert_called_once()
 
 
+def test_the_defaults_of_a_session_give_way_to_settings_already_made(spark):
+    assert spark.conf.get("spark.sql.broadcastTimeout") == "600"
+    with temporary_settings(spark, {"spark.sql.broadcastTimeout": "5"}):
+        assert build_session().conf.get("spark.sql.broadcastTimeout") == "5"
+
+
 @pytest.mark.parametrize("setting, limit", [("-1", -1), ("10MB", 10 * 2**20), ("512b", 512)])
 def test_the_broadcast_limit_is_read_in_any_unit(spark, setting, limit):
     earlier = broadcast_limit(spark)
