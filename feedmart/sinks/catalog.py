@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
@@ -44,7 +45,7 @@ class Database:
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {identifier(name)} LOCATION {literal(self.location)}"
         )
-        registered = spark.catalog.getDatabase(identifier(name)).locationUri
+        registered = unquote(spark.catalog.getDatabase(identifier(name)).locationUri)
         if registered != self.location:
             raise ValueError(f"database {name} belongs to the mart at {registered}")
 
