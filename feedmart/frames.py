@@ -24,6 +24,19 @@ def small_frame(spark: SparkSession, rows: Iterable[tuple], columns: str) -> Dat
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
 
 
+def unused_name(frame: DataFrame, name: str) -> str:
+    """``name``, lengthened if need be until no column of ``frame`` has it."""
+    taken = {column.lower() for column in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def ordered_like(frame: DataFrame, model: DataFrame) -> DataFrame:
+    """The columns of ``frame`` that ``model`` has, in its order, whatever their names contain."""
+    return frame.select(*(f"`{name.replace('`', '``')}`" for name in model.columns))
+
+
 def where_parsed(parsed: DataFrame, condition: Column) -> DataFrame:
     """Filter on columns that were just parsed from text, without parsing them twice.
 

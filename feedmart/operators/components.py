@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.operators.joins import join_lookup
-from feedmart.workspace import materialize
+from feedmart.workspace import keep_only, materialize, releases_scratch
 
 
+@releases_scratch
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` that the two columns of ``links`` tie to another, with its ``component``.
 
@@ -24,6 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = materialize(pairs.where(F.col("high") != F.col("low")).distinct())
     while not _is_star_forest(edges):
         edges = materialize(_small_star(materialize(_large_star(edges))))
+        keep_only(edges)
     centres = edges.select("low", "low").distinct()
     return edges.union(centres).toDF("node", "component")
 

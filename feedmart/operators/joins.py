@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
 
+from feedmart.frames import unused_name
 from feedmart.operators.skew import PIECES, HotKeys
 from feedmart.session import broadcast_limit
 
@@ -73,8 +74,8 @@ def choose_join(
     return lambda left, right: left.join(right, keys, how)
 
 
-def _cut_every_key(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(PIECES, F.lit(_STREAM_PIECES))
+def _cut_every_key(rows: DataFrame, column: str) -> DataFrame:
+    return rows.withColumn(column, F.lit(_STREAM_PIECES))
 
 
 def _join_salted(
@@ -82,11 +83,12 @@ def _join_salted(
     lookup: DataFrame,
     keys: list[str],
     how: str,
-    mark: Callable[[DataFrame], DataFrame],
+    mark: Callable[[DataFrame, str], DataFrame],
 ) -> DataFrame:
     # The salt is the input partition: it spreads even identical rows, and a task that is run
     # again after a lost executor gives each row the salt it had before.
-    pieces = F.coalesce(PIECES, F.lit(1))
-    salted = mark(rows).withColumn("_salt", F.spark_partition_id() % pieces).drop(PIECES)
-    copies = mark(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted.join(copies.drop(PIECES), [*keys, "_salt"], how).drop("_salt")
+    cut, salt = (unused_name(rows, name) for name in (PIECES, "_salt"))
+    pieces = F.coalesce(cut, F.lit(1))
+    salted = mark(rows, cut).withColumn(salt, F.spark_partition_id() % pieces).drop(cut)
+    copies = mark(lookup, cut).withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return salted.join(copies.drop(cut), [*keys, salt], how).drop(salt)

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.frames import small_frame
+from feedmart.frames import small_frame, unused_name
 from feedmart.session import hot_key_rows, shuffle_partitions
 
 PIECES = "_pieces"
@@ -61,8 +61,9 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.pieces)
 
-    def mark(self, rows: DataFrame) -> DataFrame:
-        """Add the column ``PIECES``: the number of pieces for a hot key, null for any other."""
-        hot = small_frame(rows.sparkSession, self.pieces.items(), f"_digest bigint, {PIECES} int")
-        marked = rows.withColumn("_digest", _digest(self.keys))
-        return marked.join(F.broadcast(hot), "_digest", "left").drop("_digest")
+    def mark(self, rows: DataFrame, column: str = PIECES) -> DataFrame:
+        """Add ``column``: the number of pieces for a hot key, null for any other."""
+        digest = unused_name(rows, "_digest")
+        hot = small_frame(rows.sparkSession, self.pieces.items(), f"{digest} bigint, {column} int")
+        marked = rows.withColumn(digest, _digest(self.keys))
+        return marked.join(F.broadcast(hot), digest, "left").drop(digest)

@@ -21,6 +21,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return store.makeQualified(location).toString()
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """:func:`qualified` with spaces and the like escaped, for consumers that parse it strictly."""
+    store, location = locate(spark, path)
+    return store.makeQualified(location).toUri().toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     store, location = locate(spark, path)
@@ -53,16 +59,21 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def write_text(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small text file; fail if it exists."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file; fail if it exists."""
     store, location = locate(spark, path)
     stream = store.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small text file; fail if it exists."""
+    write_bytes(spark, path, text.encode())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     store, location = locate(spark, path)

@@ -6,10 +6,12 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from pathlib import Path
+from typing import ParamSpec
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +19,10 @@ from feedmart import storage
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+_Arguments = ParamSpec("_Arguments")
+_Folders = dict[str, SparkSession]
+
+_made_in_scope: ContextVar[_Folders | None] = ContextVar("made_in_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,7 +57,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     """A :func:`new_folder` that the enclosing :func:`scratch_scope`, if any, will remove."""
     path = new_folder(spark, label)
     if (made := _made_in_scope.get()) is not None:
-        made.append(path)
+        made[path] = spark
     return path
 
 
@@ -69,17 +74,55 @@ def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFra
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope() -> Iterator[None]:
     """Remove, when the block ends, the scratch folders that were made within it.
 
     For jobs whose outcome is in a table by then; no frame made in the block may be used after it.
     """
-    made: list[str] = []
+    made: _Folders = {}
     token = _made_in_scope.set(made)
     try:
         yield
     finally:
         _made_in_scope.reset(token)
-        for path in made:
-            store, location = storage.locate(spark, path)
-            store.delete(location, True)
+        for path, spark in made.items():
+            _remove(spark, path)
+
+
+def keep_only(*frames: DataFrame) -> None:
+    """Remove the scratch folders of the innermost scope that none of ``frames`` reads.
+
+    A loop calls this after each pass, to let go of the steps that the pass has superseded.
+    """
+    made = _made_in_scope.get()
+    if not made:
+        return
+    names = {name for frame in frames for file in frame.inputFiles() for name in file.split("/")}
+    for path in [path for path in made if path.rpartition("/")[2] not in names]:
+        _remove(made.pop(path), path)
+
+
+def releases_scratch(job: Callable[_Arguments, DataFrame]) -> Callable[_Arguments, DataFrame]:
+    """Run ``job`` in a scope of its own, of which only the folders that its result reads remain.
+
+    Those pass to the enclosing scope. Without one they stay, as the result may be read any time.
+    """
+
+    @wraps(job)
+    def run(*args: _Arguments.args, **kwargs: _Arguments.kwargs) -> DataFrame:
+        enclosing = _made_in_scope.get()
+        with scratch_scope():
+            result = job(*args, **kwargs)
+            keep_only(result)
+            remaining = _made_in_scope.get()
+            if enclosing is not None:
+                enclosing.update(remaining)
+            remaining.clear()
+        return result
+
+    return run
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    store, location = storage.locate(spark, path)
+    store.delete(location, True)
