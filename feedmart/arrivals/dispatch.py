@@ -11,7 +11,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, TimestampType
 
 from feedmart import landing_area
 from feedmart.frames import where_parsed
-from feedmart.functions.text import is_json_object
+from feedmart.functions.text import is_json_object, json_text
 from feedmart.schemas import struct
 from feedmart.sinks.tables import ParquetTable
 from feedmart.sources.notifications import decode_events, is_creation, parse_records
@@ -59,23 +59,28 @@ class Dispatcher:
         self.dead_letters.append_new(unusable_messages(messages), ["message_id"])
 
 
-def load_requests(messages: DataFrame) -> DataFrame:
-    """One request per file written to a landing folder, with its target and its notice."""
+def routed_arrivals(messages: DataFrame) -> DataFrame:
+    """The events of files written to a landing folder, with their ``feed_class`` and ``target``."""
     key = F.col("object_key")
     routes = [
         F.when(key.startswith(folder), F.array(F.lit(feed_class), F.lit(target)))
         for folder, (feed_class, target) in ROUTES.items()
     ]
     route = F.coalesce(*routes)
+    target = F.when(key == landing_area.TOP_LIST_KEY, "dim_clients_top").otherwise(route[1])
     arrivals = decode_events(messages).where(is_creation() & route.isNotNull())
-    unique = arrivals.select(*REQUEST_KEY, "bucket_name", key, "size_bytes").distinct()
-    request = {
-        "feed_class": route[0],
-        "target": F.when(key == landing_area.TOP_LIST_KEY, "dim_clients_top").otherwise(route[1]),
-        "subject": F.format_string(landing_area.ARRIVED_SUBJECT, route[0], key),
+    return arrivals.withColumns({"feed_class": route[0], "target": target})
+
+
+def load_requests(messages: DataFrame) -> DataFrame:
+    """One request per record of :func:`routed_arrivals`, with its notice."""
+    described = ("bucket_name", "object_key", "size_bytes", "feed_class", "target")
+    unique = routed_arrivals(messages).select(*REQUEST_KEY, *described).distinct()
+    notice = {
+        "subject": F.format_string(landing_area.ARRIVED_SUBJECT, "feed_class", "object_key"),
         "notice": landing_area.size_notice(F.col("size_bytes")),
     }
-    return unique.withColumns(request).select(*LOAD_REQUESTS.names)
+    return unique.withColumns(notice).select(*LOAD_REQUESTS.names)
 
 
 def unusable_messages(messages: DataFrame) -> DataFrame:
@@ -93,6 +98,7 @@ def unusable_messages(messages: DataFrame) -> DataFrame:
 
 def _lacks_field(record: Column) -> Column:
     bucket, stored = record["s3"]["bucket"], record["s3"]["object"]
-    always = [record["eventTime"], record["eventName"], bucket["name"], stored["key"]]
-    unsized = is_creation(record["eventName"]) & (stored["size"].isNull() | stored["eTag"].isNull())
+    name, etag = json_text(record["eventName"]), json_text(stored["eTag"])
+    always = [record["eventTime"], name, json_text(bucket["name"]), json_text(stored["key"])]
+    unsized = is_creation(name) & (stored["size"].isNull() | etag.isNull())
     return reduce(or_, (value.isNull() for value in always), unsized)

@@ -30,7 +30,11 @@ def parse_json_object(text: Column, schema: StructType) -> Column:
     opening = F.concat(F.lit('{"items":[{"_marker":"'), marker, F.lit('"},'))
     closing = F.concat(F.lit(',{"_marker":"'), marker, F.lit('"}]}'))
     wrapper = struct(items=ArrayType(struct(schema, _marker=StringType())), error=StringType())
-    options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "error"}
+    options = {
+        "allowSingleQuotes": "false",
+        "allowNonNumericNumbers": "false",
+        "columnNameOfCorruptRecord": "error",
+    }
     parsed = F.from_json(F.concat(opening, text, closing), wrapper, options)
 
     def unwrap(read: Column) -> Column:
@@ -42,6 +46,13 @@ def parse_json_object(text: Column, schema: StructType) -> Column:
     return F.transform(F.array(parsed), unwrap)[0]
 
 
+def json_text(value: Column) -> Column:
+    """A JSON value, read as a variant, as text; null for a null, an object or an array."""
+    text = value.cast("string")
+    looks_nested = text.startswith("{") | text.startswith("[")
+    return F.when(~looks_nested | (F.schema_of_variant(value) == "STRING"), text)
+
+
 def is_json_object(text: Column) -> Column:
     """Whether ``text`` is one complete JSON object and nothing else; never null."""
     return parse_json_object(text, StructType()).isNotNull()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DateType, LongType
 
@@ -14,11 +14,14 @@ from feedmart.sinks.tables import ParquetTable
 DAILY_SKETCHES = struct(
     bus_dt=DateType(), line_count=LongType(), clients=BinaryType(), inquiries=BinaryType()
 )
+_SKETCHED = ("clients", "inquiries")
 
 # A theta sketch keeps the 2**14 least hashes: exact up to that many ids, then off by about 0.8%.
 _THETA_LOG_SIZE = 14
 # A KLL sketch of this size places a quantile to about 0.04% of the values.
 _KLL_SIZE = 8192
+# The tasks' sketches of a group are merged in so many shares first, so that no task gets them all.
+_SHARES = 512
 
 
 class DistinctCounts:
@@ -32,11 +35,15 @@ class DistinctCounts:
 
     def add(self, detail: DataFrame) -> None:
         """Store the sketches of more typed lines. Those without a business day are not counted."""
-        days = detail.groupBy("bus_dt").agg(
+        shares = detail.groupBy("bus_dt", _share()).agg(
             F.count("*").alias("line_count"),
             F.theta_sketch_agg("client_id", _THETA_LOG_SIZE).alias("clients"),
             F.theta_sketch_agg("inqr_id", _THETA_LOG_SIZE).alias("inquiries"),
         )
+        days = shares.groupBy("bus_dt").agg(
+            F.sum("line_count").alias("line_count"),
+            *(F.theta_union_agg(name, _THETA_LOG_SIZE).alias(name) for name in _SKETCHED),
+        )
         self.table.append(days.where(F.isnotnull("bus_dt")))
 
     def by_period(self) -> DataFrame:
@@ -66,11 +73,16 @@ def quantile_estimates(detail: DataFrame) -> DataFrame:
     values = detail.unpivot("prpc_lob_seq_id", measures, "measure", "value")
     sketches = (
         values.where(F.isnotnull("value"))
-        .groupBy("prpc_lob_seq_id", "measure")
+        .groupBy("prpc_lob_seq_id", "measure", _share())
         .agg(
             F.count("*").alias("value_count"),
             F.kll_sketch_agg_bigint("value", _KLL_SIZE).alias("sketch"),
         )
+        .groupBy("prpc_lob_seq_id", "measure")
+        .agg(
+            F.sum("value_count").alias("value_count"),
+            F.kll_merge_agg_bigint("sketch", _KLL_SIZE).alias("sketch"),
+        )
     )
     estimates = {
         f"p{percent}": F.kll_sketch_get_quantile_bigint("sketch", F.lit(percent / 100))
@@ -88,3 +100,7 @@ def heavy_clients(lines: DataFrame, top_clients: DataFrame, share: float) -> Dat
     counts = named.groupBy("client_id").agg(F.count("*").alias("approx_lines"))
     total = named.agg(F.count("*")).scalar()
     return with_is_top(counts.where(F.col("approx_lines") > total * share), top_clients)
+
+
+def _share() -> Column:
+    return (F.spark_partition_id() % _SHARES).alias("share")

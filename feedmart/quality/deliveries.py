@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmart.functions.dates import utc_date
@@ -58,10 +58,7 @@ def find_repeats(lines: DataFrame) -> DataFrame:
 
     Lines are shuffled as a SHA-256 digest, and only digests that occur twice are joined back.
     """
-    # Each value goes in behind its length, so that no two different lines spell the same text.
-    spelled = [F.concat_ws(":", F.octet_length(name), name) for name in FEED_FIELDS]
-    digest = F.unhex(F.sha2(F.concat_ws(",", *spelled), 256))
-    digests = materialize(lines.select("line_id", *DELIVERY, digest.alias("digest")))
+    digests = materialize(lines.select("line_id", *DELIVERY, _digest()))
     earliest = F.min(F.struct("landed_at", "line_id", "feed_file")).alias("original")
     groups = digests.groupBy("digest").agg(earliest, F.count("*").alias("lines"))
     originals = groups.where(F.col("lines") > 1).drop("lines")
@@ -78,20 +75,29 @@ def find_repeats(lines: DataFrame) -> DataFrame:
 
 
 def day_completeness(lines: DataFrame) -> DataFrame:
-    """For every calendar day of the feed's life, how much of it came late and when it was whole.
+    """For each business day, how much of it came late and when it was whole.
 
-    Days for which nothing was reported appear too, with no lines.
+    A line counts when it first arrives; later identical ones are only counted as ``copies``. Every
+    day that is reported has a row, and so has every day of the feed's life that is not.
     """
-    days = calendar(lines.sparkSession, *landing_span(lines), "bus_dt")
+    typed = type_feed(lines.select("bus_dt", *DELIVERY, _digest())).dropna(subset="bus_dt")
+    different = typed.groupBy("bus_dt", "digest").agg(
+        F.min("landed_at").alias("landed_at"), F.count("*").alias("arrivals")
+    )
     delay = F.datediff(utc_date("landed_at"), "bus_dt")
-    delivered = type_feed(lines).groupBy("bus_dt", *DELIVERY).agg(F.count("*").alias("lines"))
-    reported = delivered.groupBy("bus_dt").agg(
-        F.count("*").alias("deliveries"),
-        F.sum("lines").alias("line_count"),
-        F.sum(F.when(delay > 0, F.col("lines"))).alias("late_lines"),
+    reported = different.groupBy("bus_dt").agg(
+        F.count("*").alias("line_count"),
+        F.sum(F.col("arrivals") - 1).alias("copies"),
+        F.count_if(delay > 0).alias("late_lines"),
         F.max(delay).alias("days_to_complete"),
     )
-    complete = days.join(reported, "bus_dt", "left")
-    return complete.fillna(0, ["deliveries", "line_count", "late_lines"]).withColumn(
-        "late_share", F.try_divide("late_lines", "line_count")
-    )
+    days = calendar(lines.sparkSession, *landing_span(lines), "bus_dt")
+    counts = ["line_count", "copies", "late_lines"]
+    complete = days.join(reported, "bus_dt", "full").fillna(0, counts)
+    return complete.withColumn("late_share", F.try_divide("late_lines", "line_count"))
+
+
+def _digest() -> Column:
+    # Each value goes in behind its length, so that no two different lines spell the same text.
+    spelled = [F.concat_ws(":", F.octet_length(name), name) for name in FEED_FIELDS]
+    return F.unhex(F.sha2(F.concat_ws(",", *spelled), 256)).alias("digest")

@@ -4,20 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, StringType, VariantType
 
 from feedmart.functions.dates import parse_instant
 from feedmart.functions.numbers import parse_integer
-from feedmart.functions.text import decode_object_key, parse_json_object
+from feedmart.functions.text import decode_object_key, json_text, parse_json_object
 from feedmart.schemas import struct
 
-# Values are read as text and typed afterwards, so an unreadable one never spoils its neighbours.
+# Values are read untyped and typed afterwards, so an unreadable one never spoils its neighbours.
 RECORD = struct(
     eventTime=StringType(),
-    eventName=StringType(),
+    eventName=VariantType(),
     s3=struct(
-        bucket=struct(name=StringType()),
-        object=struct(key=StringType(), size=StringType(), eTag=StringType()),
+        bucket=struct(name=VariantType()),
+        object=struct(key=VariantType(), size=StringType(), eTag=VariantType()),
     ),
 )
 
@@ -48,9 +48,9 @@ def decode_events(messages: DataFrame, first_only: bool = False) -> DataFrame:
         "received_at",
         (F.col("place") + 1).alias("record_no"),
         parse_instant(F.col("record.eventTime")).alias("event_time"),
-        F.col("record.eventName").alias("event_name"),
-        F.col("record.s3.bucket.name").alias("bucket_name"),
-        decode_object_key(F.col("record.s3.object.key")).alias("object_key"),
+        json_text(F.col("record.eventName")).alias("event_name"),
+        json_text(F.col("record.s3.bucket.name")).alias("bucket_name"),
+        decode_object_key(json_text(F.col("record.s3.object.key"))).alias("object_key"),
         parse_integer(F.col("record.s3.object.size"), "bigint").alias("size_bytes"),
-        F.col("record.s3.object.eTag").alias("etag"),
+        json_text(F.col("record.s3.object.eTag")).alias("etag"),
     )
