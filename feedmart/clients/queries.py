@@ -10,7 +10,7 @@ from feedmart.operators.dimensions import with_client_name, with_top_flag
 from feedmart.operators.feed_types import type_feed
 from feedmart.sinks.tables import ParquetTable
 from feedmart.sources.raw import read_all_lists, read_table, read_tables
-from feedmart.workspace import new_folder
+from feedmart.workspace import new_folder, releases_scratch
 
 
 def dimension_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +25,7 @@ def client_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@releases_scratch
 def client_id_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unlisted client ids that only lost their zeros or gained spaces, with the id they mean."""
     return keys.id_repairs(*read_tables(spark, data_dir, "investigations", "clients_all"))
@@ -38,6 +39,7 @@ def detail_star_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.select(*lines.columns, "client_name", "top_client_ind", "known_client")
 
 
+@releases_scratch
 def clients_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the later lists into the stored dimension; return every client ever listed."""
     dimension = history.LastingClients(spark, new_folder(spark, "dim_clients"))
@@ -46,11 +48,13 @@ def clients_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimension.table.read()
 
 
+@releases_scratch
 def clients_delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each client list added, removed and renamed."""
     return history.list_changes(read_all_lists(spark, data_dir, "clients_all"))
 
 
+@releases_scratch
 def clients_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each client's names as validity periods; return them."""
     table = ParquetTable(spark, new_folder(spark, "client_names"), history.NAME_HISTORY)
@@ -58,6 +62,7 @@ def clients_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+@releases_scratch
 def top_flag_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's top-client flag under the list in force on its business day."""
     lines = read_table(spark, data_dir, "investigations").select("line_id", "bus_dt", "client_id")
@@ -65,6 +70,7 @@ def top_flag_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.with_top_flag_as_of(type_feed(lines), top_lists)
 
 
+@releases_scratch
 def client_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of client ids that present or former names tie together."""
     return identity_groups(read_all_lists(spark, data_dir, "clients_all"))

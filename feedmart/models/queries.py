@@ -11,7 +11,7 @@ from feedmart.models.segments import segment_clients
 from feedmart.models.unusual import rank_unusual
 from feedmart.operators.facts import to_detail
 from feedmart.sources.raw import read_table, read_tables
-from feedmart.workspace import new_folder
+from feedmart.workspace import new_folder, releases_scratch
 
 
 def approx_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,33 +32,39 @@ def approx_heavy_clients(spark: SparkSession, data_dir: str, share: float = 0.00
     return estimates.heavy_clients(lines, top_clients, share)
 
 
+@releases_scratch
 def owner_adjusted_tat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each case owner's turnaround relative to the usual, allowing for their clients."""
     return owner_factors(read_table(spark, data_dir, "investigations"))
 
 
+@releases_scratch
 def client_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five segments of clients by volume, turnaround and reopenings."""
     return segment_clients(read_table(spark, data_dir, "investigations"))
 
 
+@releases_scratch
 def unusual_inquiries(spark: SparkSession, data_dir: str) -> DataFrame:
     """All inquiries, ranked by how unusual they are for their client."""
     return rank_unusual(read_table(spark, data_dir, "investigations"))
 
 
+@releases_scratch
 def reopen_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk of reopening for the inquiries of the last two weeks."""
     lines, top_clients = read_tables(spark, data_dir, "investigations", "clients_top")
     return predictors.predict_reopening(lines, top_clients)
 
 
+@releases_scratch
 def first_tat_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted days to a first resolution for the inquiries of the last two weeks."""
     lines, top_clients = read_tables(spark, data_dir, "investigations", "clients_top")
     return predictors.predict_first_tat(lines, top_clients)
 
 
+@releases_scratch
 def daily_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last two weeks' daily lines per line of business, as forecast and as they came."""
     return forecast_volume(read_table(spark, data_dir, "investigations"))

@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.operators.joins import choose_join
-from feedmart.workspace import materialize
+from feedmart.workspace import keep_only, materialize, releases_scratch
 
 
+@releases_scratch
 def adjusted_effects(
     rows: DataFrame,
     factor: str,
@@ -45,6 +46,7 @@ def adjusted_effects(
     last_norm = last_stride = None
     for _ in range(max_steps):
         state = materialize(system.apply(state, preconditioned, "response"))
+        keep_only(cells, state)
         norm, curvature, worst = state.agg(
             F.sum(preconditioned * residual),
             F.sum(preconditioned * F.col("response")),

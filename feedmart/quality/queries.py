@@ -20,7 +20,7 @@ from feedmart.schemas import FEED_FIELDS, MEASURED_FEED, SUMMARY_GRAIN
 from feedmart.sources.csv_feeds import parse_typed_lines
 from feedmart.sources.raw import read_table
 from feedmart.sources.replay import export_deliveries, export_feed, with_file_size
-from feedmart.workspace import new_folder, scratch_scope
+from feedmart.workspace import new_folder, releases_scratch, scratch_scope
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +62,7 @@ def delivery_rule_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.rule_checks(read_table(spark, data_dir, "investigations"))
 
 
+@releases_scratch
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that had been delivered before, and where."""
     return deliveries.find_repeats(read_table(spark, data_dir, "investigations"))

@@ -8,6 +8,7 @@ from feedmart.operators.facts import summarise, to_detail
 from feedmart.reports import client_activity, service, value
 from feedmart.schemas import DELIVERY, SUMMARY_GRAIN
 from feedmart.sources.raw import read_table, read_tables
+from feedmart.workspace import releases_scratch
 
 
 def summ_per_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,11 +22,13 @@ def mart_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return value.rollup(to_detail(read_table(spark, data_dir, "investigations")))
 
 
+@releases_scratch
 def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inquiries whose amount is far above what is usual in their currency."""
     return value.outliers(read_table(spark, data_dir, "investigations"))
 
 
+@releases_scratch
 def repeat_inquiries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inquiries that probably raise a matter of the past week again."""
     return value.repeats(read_table(spark, data_dir, "investigations"))
@@ -36,42 +39,50 @@ def share_within_tat(spark: SparkSession, data_dir: str, limit: int = 5) -> Data
     return service.share_within_limit(read_table(spark, data_dir, "investigations"), limit)
 
 
+@releases_scratch
 def top_client_service_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly turnaround percentiles of top clients and of all others."""
     return service.service_levels(*read_tables(spark, data_dir, "investigations", "clients_top"))
 
 
+@releases_scratch
 def owner_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each case owner's volume, clients, open cases, turnaround and reopenings."""
     return service.scorecards(read_table(spark, data_dir, "investigations"))
 
 
+@releases_scratch
 def open_case_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily number and age of unresolved inquiries, by line of business."""
     return service.backlog(read_table(spark, data_dir, "investigations"))
 
 
+@releases_scratch
 def entry_cohort_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each week's new inquiries get resolved over the following weeks."""
     return service.cohort_resolution(read_table(spark, data_dir, "investigations"))
 
 
+@releases_scratch
 def client_value_ranking(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """The clients with the most value under inquiry, per month and currency."""
     lines, clients = read_tables(spark, data_dir, "investigations", "clients_all")
     return client_activity.value_ranking(lines, clients, places)
 
 
+@releases_scratch
 def client_rolling_tat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's volume and turnaround over the trailing 7 and 28 days."""
     return client_activity.rolling_turnaround(read_table(spark, data_dir, "investigations"))
 
 
+@releases_scratch
 def client_month_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each client's number of new inquiries moves from month to month."""
     return client_activity.month_change(read_table(spark, data_dir, "investigations"))
 
 
+@releases_scratch
 def client_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """All clients by inquiry volume, with their cumulative share and top-client standing."""
     lines, top_clients = read_tables(spark, data_dir, "investigations", "clients_top")

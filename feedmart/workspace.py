@@ -92,7 +92,8 @@ def scratch_scope() -> Iterator[None]:
 def keep_only(*frames: DataFrame) -> None:
     """Remove the scratch folders of the innermost scope that none of ``frames`` reads.
 
-    A loop calls this after each pass, to let go of the steps that the pass has superseded.
+    A loop calls this after each pass, to let go of the steps that the pass has superseded. Spark
+    does not report what only a subquery reads, so name the frames of subqueries too.
     """
     made = _made_in_scope.get()
     if not made:

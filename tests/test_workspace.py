@@ -8,6 +8,7 @@ from unittest import mock
 import pytest
 
 from feedmart import storage
+from feedmart.cli import named_queries
 from feedmart.session import broadcast_limit, build_session, temporary_settings
 from feedmart.workspace import CHECKPOINT_DIR, materialize, new_folder, scratch_scope, shared_folder
 
@@ -53,3 +54,15 @@ def test_the_broadcast_limit_is_read_in_any_unit(spark, setting, limit):
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": setting}):
         assert broadcast_limit(spark) == limit
     assert broadcast_limit(spark) == earlier
+
+
+@pytest.mark.parametrize(
+    "name", ["client_identity_groups", "owner_adjusted_tat", "unusual_inquiries"]
+)
+def test_a_query_leaves_only_the_folders_that_its_result_reads(spark, awkward_dir, name):
+    shared = Path(spark.conf.get(CHECKPOINT_DIR))
+    before = set(shared.iterdir())
+    result = named_queries()[name](spark, awkward_dir)
+    left = {folder.name for folder in set(shared.iterdir()) - before}
+    assert left == {file.split("/")[-2] for file in result.inputFiles() if shared.name in file}
+    assert len(left) <= 3 and result.collect()
