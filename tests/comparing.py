@@ -33,11 +33,16 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=_sort_key)
 
 
+def sorted_rows(table: pa.Table) -> list[tuple]:
+    """The rows of ``table`` as sorted plain tuples."""
+    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
+
+
 def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) -> None:
     """Fail unless both have the same columns, types and rows. Doubles may differ in last digits."""
     found, wanted = _comparable(actual), _comparable(expected)
     assert found.schema == wanted.schema, f"{found.schema}\nis not\n{wanted.schema}"
-    for row, other in zip(_sorted_rows(found), _sorted_rows(wanted)):
+    for row, other in zip(sorted_rows(found), sorted_rows(wanted)):
         assert row == other or all(map(_equal, row, other)), f"{row} is not {other}"
     assert found.num_rows == wanted.num_rows, f"{found.num_rows} rows, not {wanted.num_rows}"
 
@@ -53,10 +58,6 @@ def _comparable(rows: pa.Table | DataFrame) -> pa.Table:
     return table.cast(pa.schema([(field.name, plain(field.type)) for field in table.schema]))
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
-    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
-
-
 def _sort_key(row: tuple) -> list:
     return [(value is not None, value) for value in row]
 
