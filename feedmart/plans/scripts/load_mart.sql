@@ -31,24 +31,28 @@ TRUNCATE TABLE stg_investigations;
 COPY stg_investigations FROM :transactions CSV IGNOREHEADER 1;
 
 TRUNCATE TABLE fact_detail;
-INSERT INTO fact_detail
+INSERT INTO fact_detail BY NAME
 WITH typed AS (
     SELECT
-        feed_date(bus_dt) AS reported,
-        TRY_CAST(feed_integer(prpc_lob_seq_id) AS smallint) AS business,
+        feed_date(bus_dt) AS bus_dt,
+        TRY_CAST(feed_integer(prpc_lob_seq_id) AS smallint) AS prpc_lob_seq_id,
         inqr_id,
         client_id,
-        feed_date(calc_rslv_dt) AS last_resolved,
-        feed_date(case_entr_dt) AS entered,
-        feed_date(frst_rslv_dt) AS first_resolved,
-        feed_date(last_ropned_dt) AS reopened,
-        TRY_CAST(feed_integer(ropn_cn) AS smallint) AS reopenings,
-        feed_integer(inqr_amt) AS amount,
+        feed_date(calc_rslv_dt) AS calc_rslv_dt,
+        feed_date(case_entr_dt) AS case_entr_dt,
+        feed_date(frst_rslv_dt) AS frst_rslv_dt,
+        feed_date(last_ropned_dt) AS last_ropned_dt,
+        TRY_CAST(feed_integer(ropn_cn) AS smallint) AS ropn_cn,
+        feed_integer(inqr_amt) AS inqr_amt,
         inqr_amt_ccy,
         case_own_nm
     FROM public.stg_investigations
 )
-SELECT typed.*, first_resolved - entered, last_resolved - reopened, listed.top_client_ind
+SELECT
+    typed.*,
+    frst_rslv_dt - case_entr_dt AS first_tat,
+    calc_rslv_dt - last_ropned_dt AS last_tat,
+    listed.top_client_ind
 FROM typed
 LEFT JOIN public.dim_clients_top AS listed ON listed.client_id = typed.client_id;
 

@@ -3,8 +3,9 @@
 Statements go to Spark SQL as they are, except for these habits of warehouse SQL:
 
 * ``public.`` names the mart's database;
-* ``TO_DATE`` and ``TRY_TO_DATE`` take patterns in capitals, such as ``'DD/MM/YYYY'``;
-* a selected or inserted difference of two dates is a number of days;
+* ``TO_DATE`` and ``TRY_TO_DATE`` take literal patterns such as ``'DD/MM/YYYY'``, in either case;
+* a difference of two dates is a number of days wherever it stands in a query, also in one that
+  fills or defines a table or a view. In the body of a SQL function use ``datediff``;
 * ``TRUNCATE`` also empties tables that have a location of their own;
 * ``COPY table FROM 'path'`` appends delimited files, with ``IGNOREHEADER 1``, ``DELIMITER`` and
   ``CSV``. Access to storage comes from the session, so ``IAM_ROLE`` and ``REGION`` are ignored.
@@ -17,30 +18,27 @@ from collections.abc import Mapping
 from importlib import resources
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import DayTimeIntervalType
 
+from feedmart.plans.sql_dates import respell_differences, respell_patterns
 from feedmart.schemas import struct
 from feedmart.sinks.catalog import Database, identifier, truncate
 from feedmart.sources.csv_feeds import CsvDialect, read_csv
 
-# Columns that the loads add to the warehouse's tables; copied files do not hold them.
-BOOKKEEPING_COLUMNS = ("line_id", "feed_file", "line_no", "load_id")
+# Columns that the loads add to the mart's tables; copied files do not hold them.
+BOOKKEEPING_COLUMNS = "line_id feed_file line_no load_id landed_at part is_copy".split()
 
 _FLAGS = re.IGNORECASE | re.DOTALL
 _COMMENT = r"--[^\n]*|/\*.*?\*/"
 # Strings, quoted names and comments are matched first, so that nothing inside them is touched.
 _OPAQUE = rf"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|{_COMMENT}"""
-_ARGUMENT = r"(?:[^(),]|\((?:[^()]|\([^()]*\))*\))+"
-_HABITS = re.compile(
-    rf"(?P<call>\b(?:try_)?to_date\s*\({_ARGUMENT},\s*)(?P<pattern>'[^']*')"
-    rf"|(?P<schema>(?<![\w.])public\.)|{_OPAQUE}",
-    _FLAGS,
-)
+_PUBLIC = re.compile(rf"(?P<schema>(?<![\w.])public\.)|{_OPAQUE}", _FLAGS)
+_MARKER = re.compile(rf"(?<!:):(?P<name>\w+)|{_OPAQUE}", _FLAGS)
+# What precedes the query of a statement that has one, or the body of a function.
+_QUERY_START = r"[\s(]*(?:select|values|with(?!\s+(?:schema|\w+properties)\b))\b|\Afrom\b"
+_HEAD = re.compile(rf"(?>{_OPAQUE}|\w+|.)*?(?:(?P<function>return\b)|(?={_QUERY_START}))", _FLAGS)
 _STATEMENT = re.compile(rf"(?:{_OPAQUE}|[^;])+", _FLAGS)
 _LEADING_COMMENTS = re.compile(rf"\A(?:\s|{_COMMENT})*", _FLAGS)
 _TARGET = r"(?P<table>[\w.`]+)\s*(?:\((?P<columns>[\w\s,`]+)\))?\s*"
-_INSERT = re.compile(rf"(?P<head>insert\s+into\s+{_TARGET})(?P<query>(?:select|with)\b.*)", _FLAGS)
 _TRUNCATE = re.compile(r"truncate\s+(?:table\s+)?(?P<table>[\w.`]+)\s*", _FLAGS)
 _COPY = re.compile(
     rf"copy\s+{_TARGET}from\s+(?:'(?P<path>[^']*)'|:(?P<marker>\w+))(?P<options>.*)", _FLAGS
@@ -50,8 +48,6 @@ _COPY_OPTION = re.compile(
     r"|(?P<quoted>\bcsv\b)|(?:iam_role|region)\s+'[^']*'",
     _FLAGS,
 )
-_PATTERN_LETTERS = {"YYYY": "yyyy", "YY": "yy", "MON": "MMM", "DD": "dd"}
-_DAYS = DayTimeIntervalType(DayTimeIntervalType.DAY)
 
 
 def bundled_script(name: str) -> str:
@@ -89,34 +85,43 @@ class SqlConsole:
         earlier = self.spark.catalog.currentDatabase()
         self.spark.catalog.setCurrentDatabase(identifier(self.database.name))
         try:
-            return [self._execute(self._adapt(text), parameters) for text in statements][-1]
+            return [self._execute(text, parameters) for text in statements][-1]
         finally:
             self.spark.catalog.setCurrentDatabase(earlier)
 
-    def _adapt(self, statement: str) -> str:
-        def respell(found: re.Match) -> str:
-            if found["schema"]:
-                return f"{identifier(self.database.name)}."
-            if not found["call"]:
-                return found.group()
-            letters = "|".join(_PATTERN_LETTERS)
-            pattern = re.sub(letters, lambda part: _PATTERN_LETTERS[part.group()], found["pattern"])
-            return self._adapt(found["call"]) + pattern
-
-        return _HABITS.sub(respell, statement)
-
     def _execute(self, statement: str, parameters: Mapping[str, object]) -> DataFrame:
+        database = f"{identifier(self.database.name)}."
+        statement = _PUBLIC.sub(lambda found: database if found["schema"] else found[0], statement)
         if emptied := _TRUNCATE.fullmatch(statement):
             return truncate(self.spark, emptied["table"])
         if copy := _COPY.fullmatch(statement):
             rows = self._read_copied(copy, copy["path"] or parameters[copy["marker"]])
-            columns = ", ".join(map(identifier, rows.columns))
-            head = f"INSERT INTO {copy['table']} ({columns})"
-        elif insert := _INSERT.fullmatch(statement):
-            rows, head = self._execute(insert["query"], parameters), insert["head"]
-        else:
-            return _intervals_as_days(self.spark.sql(statement, dict(parameters) or None))
-        return self.spark.sql(head + " TABLE {rows}", rows=_by_position(rows))
+            target = f"{copy['table']} ({', '.join(map(identifier, rows.columns))})"
+            return self.spark.sql(f"INSERT INTO {target} TABLE {{rows}}", rows=rows)
+        if head := _HEAD.match(statement):
+            rest = statement[head.end() :]
+            if head["function"]:
+                rest = respell_patterns(self.spark, f"SELECT ({rest}\n)")[len("SELECT (") : -2]
+            else:
+                rest = self._respell_dates(rest, parameters)
+            statement = head[0] + rest
+        return self.spark.sql(statement, dict(parameters) or None)
+
+    def _respell_dates(self, query: str, parameters: Mapping[str, object]) -> str:
+        """``query`` with Spark's dates. For the analysis, typed nulls stand in for its markers."""
+        stand_ins = {}
+
+        def stand_in(found: re.Match) -> str:
+            if (name := found["name"]) not in parameters:
+                return found[0]
+            ((_, kind),) = self.spark.sql(f"SELECT :{name}", dict(parameters)).dtypes
+            return stand_ins.setdefault(found[0], f"/*{name}*/CAST(NULL AS {kind})")
+
+        query = _MARKER.sub(stand_in, query)
+        query = respell_differences(self.spark, respell_patterns(self.spark, query))
+        for marker, text in stand_ins.items():
+            query = query.replace(text, marker)
+        return query
 
     def _read_copied(self, copy: re.Match, path: str) -> DataFrame:
         if unknown := _COPY_OPTION.sub("", copy["options"]).strip():
@@ -134,16 +139,3 @@ class SqlConsole:
             table = table.drop(*BOOKKEEPING_COLUMNS)
         schema = struct(**{field.name: field.dataType for field in table.schema})
         return read_csv(self.spark, path, schema, dialect, on_malformed="fail")
-
-
-def _by_position(rows: DataFrame) -> DataFrame:
-    return rows.toDF(*(f"_{place}" for place in range(len(rows.columns))))
-
-
-def _intervals_as_days(rows: DataFrame) -> DataFrame:
-    days = {
-        f"_{place}": F.col(f"_{place}").cast("int")
-        for place, field in enumerate(rows.schema)
-        if field.dataType == _DAYS
-    }
-    return _by_position(rows).withColumns(days).toDF(*rows.columns) if days else rows

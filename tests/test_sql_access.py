@@ -9,7 +9,6 @@ import pytest
 from feedmart.plans.lake import build_lake
 from feedmart.plans.sql_access import SqlConsole, bundled_script, query_frames
 from feedmart.plans.warehouse import Warehouse
-from feedmart.schemas import DAY_PARTS
 from feedmart.sinks.catalog import Database
 from feedmart.sources.replay import export_feed
 from feedmart.workspace import unique_name
@@ -50,7 +49,8 @@ def test_the_bundled_script_builds_the_same_mart_as_the_lake(spark, console, awk
     console.run(bundled_script("load_mart"), **feeds)
     lake = build_lake(spark, *feeds.values(), str(tmp_path / "lake"), unique_name("test"))
     for name, table in lake.tables.items():
-        assert_same_rows(console.database.read(name), table.read().drop(*DAY_PARTS.names))
+        by_script = console.database.read(name)
+        assert_same_rows(by_script, table.read().select(by_script.columns))
 
 
 def test_scripts_load_the_tables_of_the_warehouse_too(spark, tmp_path):
@@ -69,6 +69,50 @@ def test_scripts_load_the_tables_of_the_warehouse_too(spark, tmp_path):
     assert stored == [(date(2024, 1, 5), "007")]
 
 
+@pytest.mark.parametrize(
+    "call",
+    [
+        "to_date('15/06/2020', 'dd/mm/yyyy')",
+        "TRY_TO_DATE('😀 2020-06-15', '😀 YYYY-mm-DD')",
+        "to_date(trim(trim(trim(replace('15,06,20', ',', '')))), /* ) */ 'ddmmyy')",
+        "to_date('15 Jun 2020 23:05', 'dd mon yyyy hh24:mi')",
+        "(WITH one AS (SELECT to_date('15/06/2020', 'dd/mm/yyyy')) SELECT * FROM one)",
+    ],
+)
+def test_a_pattern_means_the_same_in_any_case(console, call):
+    assert rows_of(console.run(f"SELECT {call}")) == [(date(2020, 6, 15),)]
+
+
+@pytest.mark.parametrize(
+    "query, rows",
+    [
+        ("SELECT id FROM cases WHERE closed - opened > :days", [(2,)]),
+        ("SELECT (closed - opened) + 1, closed - id - opened FROM cases", [(6, 4), (9, 6)]),
+        ("SELECT avg(closed-opened), max(closed) - min(opened) FROM cases", [(6.5, 8)]),
+        ("SELECT closed - (closed - opened) - opened FROM cases", [(0,), (0,)]),
+        ("SELECT id FROM cases GROUP BY id HAVING max(closed - opened) = :days", [(1,)]),
+        ("SELECT sum(closed - opened) OVER (ORDER BY id) FROM cases", [(5,), (13,)]),
+        (
+            "WITH slow AS (SELECT *, opened + :days AS due FROM cases WHERE closed - opened > 5)"
+            " SELECT (closed - due) * 2 FROM slow WHERE 5 IN (SELECT closed - opened FROM cases)",
+            [(6,)],
+        ),
+        (
+            "CREATE TABLE took AS (SELECT closed - opened AS days FROM cases);"
+            " CREATE VIEW twice AS SELECT 2 * (closed - opened) AS days FROM cases;"
+            " SELECT typeof(days), days - 1 FROM (TABLE took UNION ALL TABLE twice)",
+            [("int", 4), ("int", 7), ("int", 9), ("int", 15)],
+        ),
+    ],
+)
+def test_a_difference_of_dates_is_a_number_wherever_it_stands(console, query, rows):
+    console.run(
+        "CREATE TABLE cases AS SELECT id, DATE '2024-01-01' AS opened, closed"
+        " FROM VALUES (1, DATE '2024-01-06'), (2, DATE '2024-01-09') AS given(id, closed)"
+    )
+    assert rows_of(console.run(query, days=5)) == rows
+
+
 def test_strings_comments_and_parameters_are_left_alone(console):
     # A made-up attempt to smuggle in a statement.
     hostile = "'; DROP TABLE cases; --"
@@ -83,6 +127,9 @@ def test_strings_comments_and_parameters_are_left_alone(console):
     [
         ("-- nothing;", "no statement"),
         ("COPY t FROM 'x' GZIP", "unsupported COPY options: GZIP"),
+        ("SELECT to_date('1/6/2020', 'd/m/yyyy')", "unsupported date pattern"),
+        ("SELECT to_date('01/06/2020 10:30', 'dd/MM/yyyy HH24:mm')", "unsupported date pattern"),
+        ("SELECT to_date('01/06/2020', lower('DD/MM/YYYY'))", "must be a literal"),
         ("SELECT * FROM absent", "TABLE_OR_VIEW_NOT_FOUND"),
     ],
 )
