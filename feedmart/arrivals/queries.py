@@ -3,12 +3,31 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedmart.arrivals import listing
 from feedmart.arrivals.dispatch import Dispatcher
+from feedmart.arrivals.folder_sync import FolderSync
+from feedmart.arrivals.site import Bucket, Site
+from feedmart.landing_area import LAKE_CLIENTS, WAREHOUSE_CLIENTS
+from feedmart.plans.lake import Lake
 from feedmart.sources.notifications import decode_events
-from feedmart.sources.raw import read_table, read_tables
-from feedmart.workspace import new_folder
+from feedmart.sources.raw import read_all_lists, read_table, read_tables, stream_table
+from feedmart.sources.replay import (
+    first_and_resent,
+    land_files,
+    latest_deliveries,
+    with_first_lines,
+)
+from feedmart.workspace import (
+    new_folder,
+    releases_scratch,
+    scratch_folder,
+    scratch_scope,
+    unique_name,
+)
+
+_CLIENT_FEEDS = ("clients_all", "clients_top")
 
 
 def event_decode(spark: SparkSession, data_dir: str, first_only: bool = False) -> DataFrame:
@@ -30,23 +49,62 @@ def event_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     return dispatcher.dead_letters.read()
 
 
+@releases_scratch
 def event_object_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arrival with what storage now holds under its key."""
     messages, objects = read_tables(spark, data_dir, "feed_events", "feed_objects")
     return listing.describe_arrivals(decode_events(messages), objects)
 
 
+@releases_scratch
 def object_event_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Objects that were never announced, have vanished or differ from their announcement."""
     messages, objects = read_tables(spark, data_dir, "feed_events", "feed_objects")
     return listing.reconcile(decode_events(messages), objects)
 
 
+@releases_scratch
 def feed_schedule_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a site has fewer than its three transaction feeds."""
     return listing.schedule_gaps(read_table(spark, data_dir, "feed_objects"))
 
 
+@releases_scratch
 def feed_size_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transaction files that are empty or far from their usual size."""
     return listing.size_anomalies(read_table(spark, data_dir, "feed_objects"))
+
+
+@scratch_scope()
+def loads_on_notice(
+    spark: SparkSession, data_dir: str, bucket: str = "example-landing-00000"
+) -> DataFrame:
+    """Run the loads that the notifications of ``bucket`` ask for; return each request's outcome."""
+    versions = Bucket(bucket, scratch_folder(spark, "bucket"), keeps_versions=True)
+    lake_lines, raw_lines = read_tables(spark, data_dir, "investigations", "investigation_lines")
+    feeds = [lake_lines, with_first_lines(raw_lines)]
+    for feed in _CLIENT_FEEDS:
+        keys = F.lit([f"{folder}{feed}.csv" for folder in (LAKE_CLIENTS, WAREHOUSE_CLIENTS)])
+        lists = read_table(spark, data_dir, f"{feed}_deliveries")
+        feeds.append(lists.withColumn("feed_file", F.explode(keys)))
+    for rows in feeds:
+        land_files(rows, versions.uri, F.concat_ws("/", F.unix_micros("landed_at"), "feed_file"))
+    site = Site(spark, versions, new_folder(spark, "site"), unique_name("site"))
+    site.catch_up(stream_table(spark, data_dir, "feed_events"))
+    return site.requests().drop("error")
+
+
+@scratch_scope()
+def landing_folder_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync a lake with a folder of first, overwritten and unchanged files; return its manifest."""
+    feeds = read_tables(spark, data_dir, "investigations", "investigation_lines")
+    for feed in _CLIENT_FEEDS:
+        key = F.lit(f"{LAKE_CLIENTS}{feed}.csv")
+        feeds.append(read_all_lists(spark, data_dir, feed).withColumn("feed_file", key))
+    first, resent = zip(*map(first_and_resent, feeds))
+    folder = FolderSync(Lake(spark, new_folder(spark, "lake")), scratch_folder(spark, "landing"))
+    for arriving in (first, map(latest_deliveries, resent), ()):
+        for rows in arriving:
+            land_files(rows, folder.landing, F.col("feed_file"))
+        folder.sync()
+    return folder.manifest()

@@ -2,63 +2,214 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, TimestampType
 
-from feedmart import landing_area
-from feedmart.arrivals.dispatch import REQUEST_KEY, Dispatcher, load_requests
+from feedmart import landing_area, storage
+from feedmart.arrivals.dispatch import Dispatcher, routed_arrivals
+from feedmart.frames import small_frame
 from feedmart.plans.lake import Lake
 from feedmart.plans.warehouse import ClientFile, Warehouse
-from feedmart.workspace import materialize, scratch_scope
+from feedmart.schemas import struct
+from feedmart.sinks.tables import ParquetTable
+from feedmart.sources.landed_files import LandedFile, is_plain_key
+from feedmart.streaming.runner import for_each_batch
+
+REQUEST = struct(object_key=StringType(), event_time=TimestampType(), target=StringType())
+OUTCOMES = struct(
+    REQUEST,
+    status=StringType(),
+    accepted_lines=LongType(),
+    rejected_lines=LongType(),
+    error=StringType(),
+)
+MAX_ATTEMPTS = 3
+
+_LAKE_TOP_LIST = landing_area.LAKE_CLIENTS + landing_area.TOP_LIST
+
+# The accepted and the rejected lines of each loaded file, by its ``feed_file``.
+_Counts = dict[str, tuple[int, int]]
 
 
 @dataclass(frozen=True)
+class Bucket:
+    """A landing bucket, readable at ``uri``.
+
+    If it ``keeps_versions``, each lies under the microsecond of its event, as ``uri/1704.../key``.
+    """
+
+    name: str
+    uri: str
+    keeps_versions: bool = False
+
+    def find(self, spark: SparkSession, key: str, event_micros: int) -> LandedFile | None:
+        """The file that an event announced, unless there is none."""
+        root = self.uri.rstrip("/")
+        path = f"{root}/{event_micros}/{key}" if self.keeps_versions else f"{root}/{key}"
+        if not (is_plain_key(key) and storage.is_file(spark, path)):
+            return None
+        return LandedFile(path, storage.uri(spark, f"{root}/{key}"), event_micros)
+
+
+@dataclass(frozen=True)
+class _Request:
+    key: str
+    event_micros: int
+    target: str
+    file: LandedFile | None
+
+    def outcome(self, status: str, counts: tuple = (0, 0), error: str | None = None) -> tuple:
+        return self.key, self.event_micros, self.target, status, *counts, error
+
+
 class Site:
-    """A landing bucket, readable at ``bucket_uri``, with the lake and warehouse that it feeds."""
+    """A landing bucket with the lake and the warehouse under ``root`` that it feeds.
+
+    The warehouse is the catalog's ``database``; the lake is registered as ``database_lake``.
+    """
 
-    bucket_name: str
-    bucket_uri: str
-    lake: Lake
-    warehouse: Warehouse
-    dispatcher: Dispatcher
+    def __init__(self, spark: SparkSession, bucket: Bucket, root: str, database: str) -> None:
+        self.spark, self.bucket, self.root = spark, bucket, root
+        self.lake, self.lake_database = Lake(spark, f"{root}/lake"), f"{database}_lake"
+        self.warehouse = Warehouse(spark, database, f"{root}/warehouse")
+        self.dispatcher = Dispatcher(spark, root)
+        self.audit = ParquetTable(
+            spark, f"{root}/request_audit", struct(OUTCOMES, logged_at=TimestampType())
+        )
 
-    def serve(self, messages: DataFrame) -> list[str]:
-        """Run the loads that the new ones among ``messages`` ask for; return their targets.
+    def catch_up(self, messages: DataFrame) -> None:
+        """:meth:`serve` what has arrived on the stream ``messages``, then stop."""
+        for_each_batch(messages, self.root, lambda batch, _: self.serve(batch))
 
-        A load takes its whole feed, so it runs once however many files were announced. Requests
-        are recorded last: after a failure, the same messages start the same loads again.
+    def serve(self, messages: DataFrame) -> None:
+        """Load the files that ``messages`` announce for the first time, and audit each request.
+
+        A request is ``missing`` without a file, and ``superseded`` if a newer file has its place.
+        One whose load breaks is ``failed`` and holds up no other; it is tried again with the next
+        messages, ``MAX_ATTEMPTS`` times in all. Every load replaces what it wrote before, so after
+        a stop the same messages are simply served again.
         """
         self.dispatcher.record_dead_letters(messages)
-        requests = load_requests(messages).where(F.col("bucket_name") == self.bucket_name)
-        with scratch_scope():
-            pending = materialize(self.dispatcher.requests.not_stored(requests, REQUEST_KEY))
-            asked = {target for (target,) in pending.select("target").distinct().collect()}
-            due = {target: load for target, load in self._loads().items() if target in asked}
-            for load in due.values():
-                load()
-            self.dispatcher.requests.append(pending)
-        return list(due)
-
-    def _loads(self) -> dict[str, Callable[[], None]]:
-        """The load of each target, dimensions before the facts that look them up."""
-        return {
-            "lake_dimensions": lambda: self.lake.load_dimensions(
-                self._path(landing_area.LAKE_CLIENTS + landing_area.CLIENT_LIST),
-                self._path(landing_area.LAKE_CLIENTS + landing_area.TOP_LIST),
-            ),
-            "lake_facts": lambda: self.lake.load_facts(self._path(landing_area.LAKE_TRANSACTIONS)),
-            "dim_clients": lambda: self._refresh_dimension(landing_area.CLIENT_LIST_KEY),
-            "dim_clients_top": lambda: self._refresh_dimension(landing_area.TOP_LIST_KEY),
-            "stg_investigations": lambda: self.warehouse.load_files(
-                [self._path(landing_area.WAREHOUSE_TRANSACTIONS)]
-            ),
+        outcomes, queues = [], defaultdict(list)
+        # One row is fetched per announced file, whose name Spark needs at hand to read it.
+        for key, micros, target, place, is_stale in self._open_requests(messages).collect():
+            request = _Request(key, micros, target, self.bucket.find(self.spark, key, micros))
+            if request.file and not is_stale:
+                queues[place].append(request)
+            else:
+                outcomes.append(request.outcome("superseded" if request.file else "missing"))
+        while newest := {queue.pop(): queue for queue in queues.values() if queue}:
+            for request, result in self._load(list(newest)):
+                if isinstance(result, Exception):
+                    outcomes.append(request.outcome("failed", error=str(result)[:1000]))
+                    continue
+                outcomes.append(request.outcome("loaded", result))
+                outcomes += [older.outcome("superseded") for older in newest[request]]
+                newest[request].clear()
+        entries = small_frame(self.spark, outcomes, OUTCOMES.simpleString())
+        self.audit.append(entries.withColumn("logged_at", F.current_timestamp()).coalesce(1))
+
+    def requests(self) -> DataFrame:
+        """Each request as it stands now: a loaded file is ``superseded`` once it was replaced."""
+        is_loaded, last_loaded = F.col("status") == "loaded", F.col("last_loaded")
+        attempts = Window.partitionBy(*REQUEST.names).orderBy(F.desc("logged_at"))
+        entries = self.audit.read().withColumn("age", F.row_number().over(attempts))
+        final = _with_last_loaded(entries.where(F.col("age") == 1))
+        was_replaced = is_loaded & (F.col("event_time") < last_loaded)
+        changes = {"status": "superseded", "accepted_lines": 0, "rejected_lines": 0}
+        now = {
+            name: F.when(was_replaced, new).otherwise(F.col(name)) for name, new in changes.items()
         }
+        return final.withColumns(now).select(*OUTCOMES.names)
+
+    def _open_requests(self, messages: DataFrame) -> DataFrame:
+        """The requests to act on, oldest first, and whether a newer file has their place."""
+        arrivals = routed_arrivals(messages).where(F.col("bucket_name") == self.bucket.name)
+        asked = arrivals.select(*REQUEST.names).dropna()
+        has_failed = F.col("status") == "failed"
+        history = (
+            asked.unionByName(self.audit.read(), allowMissingColumns=True)
+            .groupBy(*REQUEST.names)
+            .agg(
+                F.max(F.when(~has_failed, F.col("status"))).alias("status"),
+                F.count_if(has_failed).alias("failures"),
+            )
+        )
+        is_open = F.isnull("status") & (F.col("failures") < MAX_ATTEMPTS)
+        is_stale = F.col("event_time") < F.col("last_loaded")
+        waiting = _with_last_loaded(history).where(is_open).orderBy("event_time", "object_key")
+        micros = F.unix_micros("event_time")
+        return waiting.select("object_key", micros, "target", _place(), is_stale)
+
+    def _load(self, requests: Sequence[_Request]) -> Iterator[tuple[_Request, tuple | Exception]]:
+        """Load client lists one by one, and then the transactions that look them up together."""
+        together = {"lake_facts": self._load_lake, "stg_investigations": self._load_warehouse}
+        for request in requests:
+            if request.target not in together:
+                yield from _attempt(self._load_list, [request])
+        for target, load in together.items():
+            if group := [request for request in requests if request.target == target]:
+                yield from _attempt(load, group)
+
+    def _load_list(self, requests: Sequence[_Request]) -> _Counts:
+        (request,) = requests
+        if request.target != "lake_dimensions":
+            load_id = self.warehouse.refresh_dimension(ClientFile(request.key, request.file.path))
+            return {request.file.feed_file: self._audited(request.target, load_id)[request.key]}
+        table = "dim_clients_top" if request.key == _LAKE_TOP_LIST else "dim_clients"
+        self.lake.load_dimension(table, storage.literal_path(request.file.path))
+        self.lake.register(self.lake_database, days=())
+        return {request.file.feed_file: (self.lake.tables[table].read().count(), 0)}
+
+    def _load_lake(self, requests: Sequence[_Request]) -> _Counts:
+        days = self.lake.load_files([request.file for request in requests])
+        self.lake.register(self.lake_database, days)
+        names = [(request.file.feed_file,) for request in requests]
+        counts = self.lake.stored_lines(days).groupBy("feed_file").count()
+        loaded = counts.join(small_frame(self.spark, names, "feed_file string"), "feed_file")
+        return {feed_file: (lines, 0) for feed_file, lines in loaded.collect()}
+
+    def _load_warehouse(self, requests: Sequence[_Request]) -> _Counts:
+        load_id = self.warehouse.replace_files([request.file for request in requests])
+        return self._audited("fact_detail", load_id)
+
+    def _audited(self, target: str, load_id: int) -> _Counts:
+        is_this_load = (F.col("target") == target) & (F.col("load_id") == load_id)
+        entries = self.warehouse.read("load_audit").where(is_this_load)
+        counts = entries.select("feed_file", "data_lines", "bad_lines").collect()
+        return {feed_file: (lines - bad, bad) for feed_file, lines, bad in counts}
+
+
+def _attempt(
+    load: Callable[[Sequence[_Request]], _Counts], requests: Sequence[_Request]
+) -> Iterator[tuple[_Request, tuple | Exception]]:
+    """Each request with its counts or its error. A group that fails is tried again in halves."""
+    try:
+        counts = load(requests)
+    except (PySparkException, Py4JJavaError) as error:
+        if half := len(requests) // 2:
+            yield from _attempt(load, requests[:half])
+            yield from _attempt(load, requests[half:])
+        else:
+            yield requests[0], error
+    else:
+        yield from ((request, counts.get(request.file.feed_file, (0, 0))) for request in requests)
+
+
+def _place() -> Column:
+    """What a request's file replaces: a list of all clients any such list, others their own key."""
+    key, target = F.col("object_key"), F.col("target")
+    lists_all = target.isin("lake_dimensions", "dim_clients") & (key != _LAKE_TOP_LIST)
+    return F.when(lists_all, target).otherwise(key)
 
-    def _refresh_dimension(self, key: str) -> None:
-        self.warehouse.refresh_dimensions([ClientFile(key, self._path(key))])
 
-    def _path(self, key: str) -> str:
-        return f"{self.bucket_uri.rstrip('/')}/{key}"
+def _with_last_loaded(requests: DataFrame) -> DataFrame:
+    loaded_at = F.when(F.col("status") == "loaded", F.col("event_time"))
+    return requests.withColumn("last_loaded", F.max(loaded_at).over(Window.partitionBy(_place())))

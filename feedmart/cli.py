@@ -12,16 +12,18 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmart import schemas
-from feedmart.arrivals.dispatch import Dispatcher
-from feedmart.arrivals.site import Site
+from feedmart.arrivals.folder_sync import FolderSync
+from feedmart.arrivals.site import Bucket, Site
+from feedmart.plans.backfill import Backfill
 from feedmart.plans.lake import FeedFormat, Lake, WriteMode, build_lake
-from feedmart.plans.maintenance import compact
 from feedmart.plans.sql_access import SqlConsole
 from feedmart.plans.warehouse import ClientFile, Warehouse
-from feedmart.session import build_session
-from feedmart.sources.file_streams import stream_csv, stream_parquet
+from feedmart.quality.stored_mart import StoredMart
+from feedmart.session import build_session, bytes_per_batch
+from feedmart.sources.file_streams import stream_parquet
+from feedmart.sources.raw import read_table, stream_all_lists, stream_table
 from feedmart.streaming.arrival_mart import ArrivalMart
-from feedmart.streaming.runner import for_each_batch
+from feedmart.workspace import scratch_scope
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -42,7 +44,8 @@ def named_queries() -> dict[str, Query]:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, in the active session if there is one."""
     args = _parser().parse_args(argv)
-    args.run(build_session(settings=_pairs(args.conf)), args)
+    with scratch_scope():
+        args.run(build_session(settings=_pairs(args.conf)), args)
 
 
 def _lake(spark: SparkSession, args: Namespace) -> None:
@@ -63,14 +66,36 @@ def _lake_transactions(spark: SparkSession, args: Namespace) -> None:
     lake.register(args.database)
 
 
+def _lake_backfill(spark: SparkSession, args: Namespace) -> None:
+    """Add the archived lines to the lake month by month, going on where an earlier call stopped."""
+    lake = Lake(spark, args.root, _feed_format(args))
+    Backfill(lake, replace_resent=True).run(read_table(spark, args.data_dir, "investigations"))
+    lake.register(args.database)
+
+
+def _lake_stream(spark: SparkSession, args: Namespace) -> None:
+    """Load the lines and top lists that were archived since the last call, then stop."""
+    lake = Lake(spark, args.root, _feed_format(args))
+    ArrivalMart(lake).catch_up(
+        stream_table(spark, args.data_dir, "investigations"),
+        stream_all_lists(spark, args.data_dir, "clients_top"),
+    )
+    lake.register(args.database)
+
+
+def _lake_restamp(spark: SparkSession, args: Namespace) -> None:
+    """Flag the lake's stored detail by its current top list."""
+    _deliver(Lake(spark, args.root).restamp(), args.output)
+
+
 def _lake_compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the small files of the lake's detail fact."""
-    compact(Lake(spark, args.root).fact_detail)
+    Lake(spark, args.root).compact()
 
 
 def _warehouse_clients(spark: SparkSession, args: Namespace) -> None:
     """Refresh the warehouse dimension to which a client file's key is routed."""
-    Warehouse(spark, args.database, args.root).refresh_dimensions([ClientFile(args.key, args.path)])
+    Warehouse(spark, args.database, args.root).refresh_dimension(ClientFile(args.key, args.path))
 
 
 def _warehouse_transactions(spark: SparkSession, args: Namespace) -> None:
@@ -78,25 +103,41 @@ def _warehouse_transactions(spark: SparkSession, args: Namespace) -> None:
     Warehouse(spark, args.database, args.root).load_files(args.paths, args.all_or_nothing)
 
 
+def _warehouse_replay(spark: SparkSession, args: Namespace) -> None:
+    """Recover the lines that the warehouse rejected only for quoting or the spelling of dates."""
+    Warehouse(spark, args.database, args.root).replay_rejects()
+
+
 def _follow(spark: SparkSession, args: Namespace) -> None:
-    """Load the files that arrived since the last call, then stop."""
-    ArrivalMart(spark, args.root, args.date_pattern).catch_up(
-        stream_csv(spark, args.transactions, schemas.FEED_TEXT, batch_bytes=args.batch_bytes),
-        stream_csv(spark, args.top_clients, schemas.DIM_CLIENTS_TOP),
-    )
+    """Load into the lake the files that were added or overwritten since the last call."""
+    lake = Lake(spark, args.root, _feed_format(args))
+    FolderSync(lake, args.landing).sync()
+    lake.register(args.database)
+
+
+def _manifest(spark: SparkSession, args: Namespace) -> None:
+    """List the files of a followed folder with what the lake holds of each."""
+    _deliver(FolderSync(Lake(spark, args.root), args.landing).manifest(), args.output)
 
 
 def _dispatch(spark: SparkSession, args: Namespace) -> None:
     """Run the loads that the notifications since the last call ask for, then stop."""
-    site = Site(
-        args.bucket,
-        args.bucket_uri,
-        Lake(spark, f"{args.root}/lake"),
-        Warehouse(spark, args.database, f"{args.root}/warehouse"),
-        Dispatcher(spark, args.root),
-    )
-    messages = stream_parquet(spark, args.notifications, schemas.NOTIFICATIONS)
-    for_each_batch(messages, args.root, lambda batch, _: site.serve(batch))
+    site = Site(spark, Bucket(args.bucket, args.bucket_uri), args.root, args.database)
+    batch_bytes = bytes_per_batch(spark)
+    site.catch_up(stream_parquet(spark, args.notifications, schemas.NOTIFICATIONS, batch_bytes))
+    _deliver(site.requests().orderBy("event_time", ascending=False), args.output)
+
+
+def _check(spark: SparkSession, args: Namespace) -> None:
+    """Verify, count, profile or preview the tables of a lake or a warehouse."""
+    mart = StoredMart(spark, args.root)
+    checks = {
+        "verify": mart.verify,
+        "totals": mart.totals,
+        "profile": lambda: mart.profile(args.table),
+        "preview": lambda: mart.preview(args.table),
+    }
+    _deliver(checks[args.what](), args.output)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
@@ -143,10 +184,12 @@ _ARGUMENTS = {
     "--mode": {"choices": get_args(WriteMode), "default": "replace_all"},
     "--strict": {"action": "store_true", "help": "fail on a wrong header or an unreadable value"},
     "--all-or-nothing": {"action": "store_true", "help": "refuse files that have a bad line"},
-    "--batch-bytes": {"type": int, "help": "most input per batch (default: all that has arrived)"},
+    "--table": {"default": "fact_detail", "help": "the table to profile or preview"},
     "--warehouse": {"action": "store_true", "help": "the root is a warehouse, not a lake"},
     "--parameter": {"action": "append", "default": [], "metavar": "NAME=VALUE"},
     "--output": {"help": "new Parquet folder for the result (default: show its first rows)"},
+    "landing": {"help": "landing folder, laid out like the bucket"},
+    "what": {"choices": ["verify", "totals", "profile", "preview"]},
     "key": {"help": "object key under which the file arrived"},
     "path": {"help": "where the file can be read"},
     "paths": {"nargs": "+", "help": "files, or folders of them"},
@@ -154,25 +197,28 @@ _ARGUMENTS = {
     "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "one of %(choices)s"},
     "data_dir": {"help": "folder of the raw tables"},
 }
-_LAKE_OPTIONS = ["--root", "--database", "--date-pattern", "--mode", "--strict"]
+_LAKE_OPTIONS = ["--root", "--database", "--date-pattern", "--strict"]
 _COMMANDS = {
-    "lake": (_lake, ["--transactions", "--clients", "--top-clients", *_LAKE_OPTIONS]),
+    "lake": (_lake, ["--transactions", "--clients", "--top-clients", "--mode", *_LAKE_OPTIONS]),
     "lake-clients": (_lake_clients, ["--clients", "--top-clients", "--root"]),
-    "lake-transactions": (_lake_transactions, ["--transactions", *_LAKE_OPTIONS]),
+    "lake-transactions": (_lake_transactions, ["--transactions", "--mode", *_LAKE_OPTIONS]),
+    "lake-backfill": (_lake_backfill, ["data_dir", *_LAKE_OPTIONS]),
+    "lake-stream": (_lake_stream, ["data_dir", *_LAKE_OPTIONS]),
+    "lake-restamp": (_lake_restamp, ["--root", "--output"]),
     "lake-compact": (_lake_compact, ["--root"]),
     "warehouse-clients": (_warehouse_clients, ["key", "path", "--root", "--database"]),
     "warehouse-transactions": (
         _warehouse_transactions,
         ["paths", "--root", "--database", "--all-or-nothing"],
     ),
-    "follow": (
-        _follow,
-        ["--transactions", "--top-clients", "--root", "--date-pattern", "--batch-bytes"],
-    ),
+    "warehouse-replay": (_warehouse_replay, ["--root", "--database"]),
+    "follow": (_follow, ["landing", *_LAKE_OPTIONS]),
+    "manifest": (_manifest, ["landing", "--root", "--output"]),
     "dispatch": (
         _dispatch,
-        ["--notifications", "--bucket", "--bucket-uri", "--root", "--database"],
+        ["--notifications", "--bucket", "--bucket-uri", "--root", "--database", "--output"],
     ),
+    "check": (_check, ["what", "--root", "--table", "--output"]),
     "sql": (_sql, ["script", "--root", "--database", "--warehouse", "--parameter", "--output"]),
     "query": (_query, ["name", "data_dir", "--output"]),
 }

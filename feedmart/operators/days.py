@@ -13,8 +13,6 @@ from feedmart.functions.dates import utc_date
 # None stands for the rows whose day is unknown; they are stored and replaced as one more day.
 Day = date | None
 
-_EPOCH = date(1970, 1, 1)
-
 
 def distinct_days(rows: DataFrame, day: Column | str = "bus_dt") -> set[Day]:
     """The days that occur in ``rows``."""
@@ -23,8 +21,9 @@ def distinct_days(rows: DataFrame, day: Column | str = "bus_dt") -> set[Day]:
 
 def is_among(day: Column, days: Collection[Day]) -> Column:
     """Whether ``day`` is one of ``days``; never null."""
-    numbers = sorted((known - _EPOCH).days for known in days if known)
-    return F.when(day.isNull(), None in days).otherwise(F.unix_date(day).isin(numbers))
+    # A plain list of dates is a condition by which a metastore can prune partitions.
+    is_listed = day.isin([day_literal(known) for known in sorted(filter(None, days))])
+    return day.isNull() | is_listed if None in days else day.isNotNull() & is_listed
 
 
 def day_span(rows: DataFrame, day: Column | str) -> tuple[Day, Day]:

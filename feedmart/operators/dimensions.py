@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmart.operators.joins import join_lookup
@@ -18,8 +18,17 @@ def one_per_client(dimension: DataFrame, value: str) -> DataFrame:
     return identified.groupBy("client_id").agg(F.max(value).alias(value))
 
 
+def mark_copies(listings: DataFrame, *keys: str) -> DataFrame:
+    """Add ``is_copy``, which holds for all but one of the top-list rows with the same ``keys``."""
+    same = Window.partitionBy(*keys).orderBy("top_client_ind")
+    return listings.withColumn("is_copy", F.row_number().over(same) > 1)
+
+
 def with_top_flag(
-    facts: DataFrame, top_clients: DataFrame, repeated_ids: RepeatedIds = "multiply"
+    facts: DataFrame,
+    top_clients: DataFrame,
+    repeated_ids: RepeatedIds = "multiply",
+    with_copies_marked: bool = False,
 ) -> DataFrame:
     """Add ``top_client_ind``, null for a client that is not listed.
 
@@ -35,8 +44,12 @@ def with_top_flag(
             raise ValueError(f"client {repeated.client_id!r} is on the top list more than once")
     elif repeated_ids != "multiply":
         raise ValueError(f"unknown treatment of repeated ids: {repeated_ids!r}")
+    marks = []
+    if with_copies_marked:
+        listed = mark_copies(listed, "client_id")
+        marks.append(F.col("is_copy").eqNullSafe(True).alias("is_copy"))
     joined = join_lookup(facts, listed, ["client_id"], sized_like=top_clients)
-    return joined.select(*facts.columns, "top_client_ind")
+    return joined.select(*facts.columns, "top_client_ind", *marks)
 
 
 def with_is_top(facts: DataFrame, top_clients: DataFrame) -> DataFrame:

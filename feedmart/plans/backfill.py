@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, TimestampType
 
 from feedmart.functions.dates import month_start, utc_date, utc_midnight
 from feedmart.functions.numbers import checked_sum
 from feedmart.operators.days import day_literal, distinct_days
-from feedmart.operators.facts import summarise, to_detail
-from feedmart.schemas import FACT_SUMM, SUMMARY_GRAIN, TRACED_DETAIL, struct
+from feedmart.operators.facts import summarise
+from feedmart.plans.lake import Lake
+from feedmart.schemas import FACT_SUMM, SUMMARY_GRAIN, struct
 from feedmart.sinks.tables import ParquetTable
 
 _LOAD = struct(load_month=DateType())
@@ -20,21 +21,19 @@ ATTEMPTS = struct(_LOAD, status=StringType(), logged_at=TimestampType())
 
 
 class Backfill:
-    """One load per UTC month of landing, each with its own partition of detail and summary.
+    """Adds history to ``lake`` in one load per UTC month of landing, each with its own summary.
 
     An attempt is audited as ``started`` before it writes and as ``processed`` after both writes.
-    Since it replaces its two partitions, repeating an unfinished load doubles nothing.
+    Since it replaces what it wrote before, repeating an unfinished load doubles nothing. Every line
+    counts, unless ``replace_resent`` lets a re-sent file replace its earlier delivery.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark = spark
-        self.detail = ParquetTable(
-            spark, f"{root}/fact_detail", struct(TRACED_DETAIL, _LOAD), _LOAD.names
-        )
+    def __init__(self, lake: Lake, replace_resent: bool = False) -> None:
+        self.spark, self.lake, self.replace_resent = lake.spark, lake, replace_resent
         self.summary = ParquetTable(
-            spark, f"{root}/fact_summ", struct(FACT_SUMM, _LOAD), _LOAD.names
+            lake.spark, f"{lake.root}/load_summaries", struct(FACT_SUMM, _LOAD), _LOAD.names
         )
-        self.audit = ParquetTable(spark, f"{root}/load_attempts", ATTEMPTS)
+        self.audit = ParquetTable(lake.spark, f"{lake.root}/load_attempts", ATTEMPTS)
 
     def run(self, lines: DataFrame) -> None:
         """Do every load that the audit does not show as processed, oldest first."""
@@ -45,21 +44,24 @@ class Backfill:
     def unfinished(self, lines: DataFrame) -> list[date]:
         """The first days of the months that are still to be loaded, oldest first."""
         processed = self.audit.read().where(F.col("status") == "processed")
-        months = distinct_days(lines, month_start(utc_date("landed_at")))
+        months = distinct_days(lines, _load_month())
         return sorted(months - distinct_days(processed, "load_month"))
 
     def write_detail(self, lines: DataFrame, month: date) -> None:
         """First half of a load: audit the attempt and store the month's lines."""
         self._log(month, "started")
-        first_day, landed_at = day_literal(month), F.col("landed_at")
-        opens, closes = utc_midnight(first_day), utc_midnight(F.add_months(first_day, 1))
-        landed = lines.where((landed_at >= opens) & (landed_at < closes))
-        self.detail.replace_partitions(to_detail(landed).withColumn("load_month", first_day))
+        landed = lines.where(_landed_in(month))
+        if self.replace_resent:
+            self.lake.load_lines(landed, "replace_files")
+        else:
+            self.lake.load_lines(landed, "append", part="backfill")
 
     def write_summary(self, month: date) -> None:
         """Second half of a load: summarise its stored detail and audit it as processed."""
-        stored = self.detail.read().where(F.col("load_month") == day_literal(month))
-        self.summary.replace_partitions(summarise(stored, [*SUMMARY_GRAIN, "load_month"]))
+        days = distinct_days(self.lake.additive.entries().where(_landed_in(month)))
+        stored = self.lake.fact_detail.read_days(days).where(_landed_in(month))
+        of_load = stored.withColumn("load_month", day_literal(month))
+        self.summary.replace_partitions(summarise(of_load, [*SUMMARY_GRAIN, "load_month"]))
         self._log(month, "processed")
 
     def report(self) -> DataFrame:
@@ -72,7 +74,8 @@ class Backfill:
             F.when(logged("processed") > 0, "processed").otherwise("started").alias("status"),
             logged("started").cast("int").alias("attempts"),
         )
-        rows = self.detail.read().groupBy("load_month").agg(F.count("*").alias("detail_rows"))
+        detail = self.lake.fact_detail.read()
+        rows = detail.groupBy(_load_month()).agg(F.count("*").alias("detail_rows"))
         totals = self.summary.read().groupBy("load_month").agg(
             F.sum("rslv_cnt").alias("rslv_cnt"), checked_sum("total_value").alias("total_value")
         )
@@ -82,3 +85,13 @@ class Backfill:
     def _log(self, month: date, status: str) -> None:
         entry = self.spark.range(1).select(day_literal(month), F.lit(status), F.current_timestamp())
         self.audit.append(entry.toDF(*ATTEMPTS.names).coalesce(1))
+
+
+def _load_month() -> Column:
+    return month_start(utc_date("landed_at")).alias("load_month")
+
+
+def _landed_in(month: date) -> Column:
+    first_day, landed_at = day_literal(month), F.col("landed_at")
+    opens, closes = utc_midnight(first_day), utc_midnight(F.add_months(first_day, 1))
+    return (landed_at >= opens) & (landed_at < closes)

@@ -1,77 +1,106 @@
-"""Loads that add to a stored mart. They differ in what a new delivery means for older rows.
+"""Ways to add to a stored table. They differ in what a new delivery means for older rows.
 
 Each touches only the days it has to, and can be run again after a stop with the same outcome.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructType
+from pyspark.sql.types import DateType, LongType, StringType, TimestampType
 
+from feedmart import storage
 from feedmart.operators.days import Day, distinct_days
-from feedmart.operators.facts import summarise, to_detail
+from feedmart.operators.facts import to_detail
 from feedmart.operators.feed_types import typed_field
 from feedmart.operators.joins import join_lookup
 from feedmart.operators.ordered import latest_per_key
-from feedmart.schemas import (
-    DELIVERY,
-    DELIVERY_FIELDS,
-    FACT_SUMM,
-    LANDED_LINES,
-    TRACED_DETAIL,
-    struct,
-)
-from feedmart.sinks.tables import DayTable, ParquetTable
+from feedmart.schemas import DELIVERY, DELIVERY_FIELDS, LANDED_LINES, TRACED_DETAIL, struct
+from feedmart.session import shuffle_partitions
+from feedmart.sinks.catalog import Database
+from feedmart.sinks.tables import Change, DayTable, ParquetTable
 from feedmart.workspace import materialize, scratch_scope
 
-DELIVERY_DAYS = struct(DELIVERY_FIELDS, bus_dt=DateType())
-STAMPED_SUMMARY = struct(FACT_SUMM, load_id=StringType())
-
-
-class AppendingMart:
-    """Every line counts, so a load appends its detail and summarises the touched days again."""
+# The name of the part that is all of its delivery.
+WHOLE = ""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.detail = DayTable(spark, f"{root}/fact_detail", TRACED_DETAIL)
-        self.summary = DayTable(spark, f"{root}/fact_summ", STAMPED_SUMMARY)
-
-    def load(self, lines: DataFrame, load_id: str) -> None:
-        """Add the lines not stored yet, however late; stamp the new summary with ``load_id``."""
-        detail = to_detail(lines)
-        days = distinct_days(detail)
-        self.detail.recover()
-        self.detail.append(detail.join(self.detail.read_days(days), "line_id", "left_anti"))
-        summary = summarise(self.detail.read_days(days))
-        self.summary.replace_partitions(summary.withColumn("load_id", F.lit(load_id)))
+DELIVERY_DAYS = struct(DELIVERY_FIELDS, bus_dt=DateType())
+PART_DAYS = struct(DELIVERY_DAYS, part=StringType())
+_REPORTS = struct(
+    inqr_id=StringType(), bus_dt=DateType(), landed_at=TimestampType(), line_id=LongType()
+)
 
 
 class AdditiveDetail:
     """Files add to each other, but a file that is sent again replaces its own earlier rows.
 
-    A ledger notes the days of each delivery before its rows are written. It tells which days a
-    re-sent file has to leave without a scan of the fact, and makes a repeated load a re-send.
+    A ledger notes the days of each part of a delivery before its rows are written. It tells which
+    days a re-sent or repeated one has to leave, so the fact is neither scanned nor shuffled.
     """
 
-    def __init__(self, spark: SparkSession, root: str, columns: StructType = TRACED_DETAIL) -> None:
-        self.detail = DayTable(spark, f"{root}/fact_detail", columns)
-        self.ledger = ParquetTable(spark, f"{root}/delivery_days", DELIVERY_DAYS)
-
-    def load(self, detail: DataFrame) -> set[Day]:
-        """Store the ``detail`` rows of each file's newest delivery; return the days touched."""
-        known = self.ledger.read()
-        with scratch_scope():
-            offered = materialize(detail.select(*DELIVERY_DAYS.names).distinct())
-            versions = offered.unionByName(known).groupBy("feed_file")
-            newest = versions.agg(F.max("landed_at").alias("landed_at"))
-            accepted = materialize(offered.join(newest, list(DELIVERY), "left_semi"))
-            files = accepted.select("feed_file")
-            outdated_days = distinct_days(known.join(files, "feed_file", "left_semi"))
+    def __init__(self, detail: DayTable, root: str) -> None:
+        self.detail = detail
+        self.ledger = ParquetTable(detail.spark, f"{root}/delivery_days", PART_DAYS)
 
-            self.ledger.append(accepted)
-            rows = join_lookup(detail, accepted, DELIVERY, "left_semi")
-            self.detail.merge(rows, files, outdated_days)
-            return outdated_days | distinct_days(accepted)
+    def entries(self) -> DataFrame:
+        """The ledger's rows. An empty ledger is first filled from the fact."""
+        self.detail.recover()
+        self.ledger.recover()
+        if self.detail.exists() and self.ledger.read().isEmpty():
+            self.ledger.append(self.detail.read().select(*PART_DAYS.names).distinct())
+        return self.ledger.read()
+
+    @scratch_scope()
+    def load(
+        self,
+        rows: DataFrame,
+        on_change: Callable[[set[Day]], None],
+        part: str = WHOLE,
+        supersede: bool = True,
+        deliveries: DataFrame | None = None,
+    ) -> set[Day]:
+        """Store ``rows`` as the ``part`` of their deliveries; report and return the days touched.
+
+        Parts with different names add up; one that is offered again replaces itself. Unless
+        ``supersede`` is off, only a file's newest delivery stays, either whole or in parts. Give
+        ``deliveries`` if some may have no rows. ``on_change`` is called again if the load is
+        repeated after a stop.
+        """
+        offered = rows.select(*DELIVERY_DAYS.names).distinct()
+        if deliveries is not None:
+            offered = deliveries.select(*DELIVERY).join(offered, list(DELIVERY), "left")
+        plan = materialize(self._plan(offered, part, supersede))
+        accepted, outdated = plan.where("is_new"), plan.where("NOT is_new")
+        touched = plan.select("bus_dt", "is_new").distinct().collect()
+        days, days_left = {day for day, _ in touched}, {day for day, new in touched if not new}
+
+        self.ledger.append(accepted)
+        standing = join_lookup(rows, accepted.select(*DELIVERY).distinct(), DELIVERY, "left_semi")
+        leaving = outdated.select(*DELIVERY, "part").distinct()
+        self.detail.merge(standing.withColumn("part", F.lit(part)), leaving, days_left)
+        on_change(days)
+        if days_left:
+            self.ledger.rewrite(
+                lambda known: known.join(leaving, leaving.columns, "left_anti").unionByName(
+                    accepted.drop("is_new")
+                )
+            )
+        return days
+
+    def _plan(self, offered: DataFrame, part: str, supersede: bool) -> DataFrame:
+        """The offered entries that are accepted (``is_new``), and the known ones they replace."""
+        new = offered.withColumns({"part": F.lit(part), "is_new": F.lit(True)})
+        entries = new.unionByName(self.entries().withColumn("is_new", F.lit(False)))
+        rivals = Window.partitionBy(*(["feed_file"] if supersede else DELIVERY))
+        ranked = entries.withColumn("top", F.max(F.struct("landed_at", "is_new")).over(rivals))
+        is_newest = F.col("landed_at") == F.col("top.landed_at")
+        either_is_whole = (F.col("part") == WHOLE) | F.lit(part == WHOLE)
+        overlaps = (F.col("part") == part) | (F.lit(supersede) & either_is_whole)
+        is_involved = F.when(F.col("is_new"), is_newest).otherwise(~is_newest | overlaps)
+        return ranked.where(F.col("top.is_new") & is_involved).drop("top")
 
 
 class RestatingDetail:
@@ -80,65 +109,80 @@ class RestatingDetail:
     A ledger notes which delivery restated which day, so that an older one never undoes a newer.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.detail = DayTable(spark, f"{root}/fact_detail", TRACED_DETAIL)
-        self.set_aside = ParquetTable(spark, f"{root}/other_day_lines", LANDED_LINES)
-        self.ledger = ParquetTable(spark, f"{root}/restated_days", DELIVERY_DAYS)
+    def __init__(self, detail: DayTable, root: str) -> None:
+        self.detail = detail
+        self.set_aside = ParquetTable(detail.spark, f"{root}/other_day_lines", LANDED_LINES)
+        self.ledger = ParquetTable(detail.spark, f"{root}/restated_days", DELIVERY_DAYS)
 
-    def load(self, lines: DataFrame) -> None:
-        """Apply whole deliveries; of those that restate the same day, the last landed stands.
+    @scratch_scope()
+    def load(self, lines: DataFrame, date_pattern: str, to_rows: Change) -> set[Day]:
+        """Apply whole deliveries of text ``lines``; return the days that they restate.
 
-        A delivery's day is its most frequent ``bus_dt``, the latest on a tie. Its lines of other
-        or unknown days replace nothing and are set aside.
+        A delivery's day is its most frequent ``bus_dt``, the latest on a tie; of those with the
+        same day the last landed stands. Lines of other or unknown days are set aside.
         """
-        dated = lines.withColumns({"bus_dt": typed_field("bus_dt"), "written_day": F.col("bus_dt")})
+        written_day = F.col("bus_dt")
+        dated = lines.withColumns(
+            {"bus_dt": typed_field("bus_dt", date_pattern), "written_day": written_day}
+        )
         votes = dated.groupBy(*DELIVERY_DAYS.names).count().where(F.isnotnull("bus_dt"))
-        with scratch_scope():
-            elected = latest_per_key(votes, DELIVERY, ["count", "bus_dt"])
-            restated = materialize(elected.drop("count"))
-            stray = join_lookup(dated, restated, DELIVERY_DAYS.names, "left_anti")
-            self.set_aside.append_new(stray.withColumn("bus_dt", F.col("written_day")), ["line_id"])
+        restated = materialize(latest_per_key(votes, DELIVERY, ["count", "bus_dt"]).drop("count"))
+        stray = join_lookup(dated, restated, DELIVERY_DAYS.names, "left_anti")
+        noted = self.set_aside.read().select(*DELIVERY).distinct()
+        unnoted = join_lookup(stray, noted, DELIVERY, "left_anti")
+        self.set_aside.append(unnoted.withColumn("bus_dt", F.col("written_day")).hint("rebalance"))
 
-            claims = restated.unionByName(self.ledger.read())
-            final = materialize(latest_per_key(claims, ["bus_dt"], ["landed_at", "feed_file"]))
-            self.ledger.append(restated)
-            standing = join_lookup(dated, final, DELIVERY_DAYS.names, "left_semi")
-            self.detail.replace_partitions(to_detail(standing))
+        claims = restated.unionByName(self.ledger.read())
+        final = materialize(latest_per_key(claims, ["bus_dt"], ["landed_at", "feed_file"]))
+        self.ledger.append(restated)
+        standing = join_lookup(dated, final, DELIVERY_DAYS.names, "left_semi")
+        self.detail.replace_partitions(to_rows(standing))
+        return distinct_days(restated)
 
 
 class CurrentInquiries:
-    """One row per inquiry: its report with the latest business day, then the last landed."""
+    """One row per inquiry: its report with the latest business day, then the last landed.
+
+    An index notes each report's place before it is stored. It is bucketed by inquiry, into as many
+    buckets as the first session has shuffle partitions, so that only a load is ever shuffled.
+    """
 
     RECENCY = ("bus_dt", "landed_at", "line_id")
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.table = DayTable(spark, f"{root}/current_inquiries", TRACED_DETAIL)
         self.set_aside = ParquetTable(spark, f"{root}/unidentified_lines", LANDED_LINES)
-
+        folder = storage.qualified(spark, f"{root}/index")
+        name = f"inquiry_index_{hashlib.sha256(folder.encode()).hexdigest()[:32]}"
+        self._database = Database(spark, name, folder)
+        self._index, *_ = *storage.subfolders(spark, folder), f"reports_{shuffle_partitions(spark)}"
+        self._buckets = int(self._index.removeprefix("reports_"))
+        self._database.define(self._index, _REPORTS, buckets=("inqr_id", self._buckets))
+
+    @scratch_scope()
     def merge(self, lines: DataFrame) -> None:
         """Insert new inquiries and update known ones; loads may come in any order, or twice.
 
-        The stored keys are looked up in the load, so a small load shuffles none of them. Only the
-        days that hold an overtaken report are rewritten.
+        Only the days that hold an overtaken report are rewritten.
         """
         self.set_aside.append_new(lines.where(F.isnull("inqr_id")), ["line_id"])
         reports = to_detail(lines.where(F.isnotnull("inqr_id")))
-        incoming = latest_per_key(reports, ["inqr_id"], self.RECENCY)
-        self.table.recover()
-        if not self.table.exists():
-            self.table.append(incoming)
-            return
-        with scratch_scope():
-            self._merge_into_stored(materialize(incoming))
-
-    def _merge_into_stored(self, incoming: DataFrame) -> None:
+        incoming = materialize(latest_per_key(reports, ["inqr_id"], self.RECENCY))
+        known = materialize(self.earlier_reports(incoming))
+        outdated, overtaken = known.where("is_outdated"), known.where("NOT is_outdated")
+
+        winners = join_lookup(incoming, outdated.select("inqr_id"), ["inqr_id"], "left_anti")
+        noted = winners.select(*_REPORTS.names).repartition(self._buckets, "inqr_id")
+        self._database.append(self._index, noted)
+        days = distinct_days(overtaken, F.explode("days"))
+        self.table.merge(winners, overtaken.select("inqr_id"), {day for (day,) in days})
+
+    def earlier_reports(self, incoming: DataFrame) -> DataFrame:
+        """For each known inquiry among ``incoming``: its ``days``, and if the new one is older."""
         recency = F.struct(*self.RECENCY)
-        stored = self.table.read().select("inqr_id", recency.alias("stored"))
         offered = incoming.select("inqr_id", recency.alias("offered"))
-        known = materialize(join_lookup(stored, offered, ["inqr_id"], "inner"))
-        is_newer = F.col("offered") > F.col("stored")
-        overtaken, outdated = known.where(is_newer), known.where(~is_newer).select("inqr_id")
-
-        winners = join_lookup(incoming, outdated, ["inqr_id"], "left_anti")
-        days = distinct_days(overtaken, "stored.bus_dt")
-        self.table.merge(winners, overtaken.select("inqr_id"), days)
+        met = self._database.read(self._index).join(offered, "inqr_id")
+        return met.groupBy("inqr_id").agg(
+            F.bool_or(recency > F.col("offered")).alias("is_outdated"),
+            F.collect_set(F.struct("bus_dt")).alias("days"),
+        )

@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from typing import Literal
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedmart import schemas
-from feedmart.operators.days import Day, distinct_days
+from feedmart import schemas, storage
+from feedmart.operators.days import Day
 from feedmart.operators.dimensions import RepeatedIds, with_top_flag
 from feedmart.operators.facts import summarise, to_detail
+from feedmart.plans.incremental import WHOLE, AdditiveDetail, RestatingDetail
+from feedmart.plans.maintenance import compact, restamp_top_flags
 from feedmart.sinks.catalog import Database
 from feedmart.sinks.tables import DayTable, ParquetTable
 from feedmart.sources.csv_feeds import STANDARD_CSV, CsvDialect, read_csv
+from feedmart.sources.landed_files import LandedFile, as_delivered, deliveries_of
+from feedmart.workspace import materialize, scratch_scope, unique_name
 
-WriteMode = Literal["replace_all", "replace_days", "append"]
+# What a load replaces: all facts, the business day that each delivery restates, the earlier
+# deliveries of the same files, or nothing.
+WriteMode = Literal["replace_all", "replace_days", "replace_files", "append"]
 
 
 @dataclass(frozen=True)
@@ -35,20 +42,32 @@ class FeedFormat:
 
 
 class Lake:
-    """The two dimensions and two facts of the mart, as folders under ``root``."""
+    """The two dimensions and two facts of the mart, as folders under ``root``.
+
+    Every kind of load and upkeep works on these same tables, so they can follow each other in any
+    order. None of them touches a stored day before the day's new rows have been written in full.
+    ``repeated_ids`` says what a client who is on the top list more than once does to its lines.
+    """
 
     def __init__(
-        self, spark: SparkSession, root: str, feed_format: FeedFormat = FeedFormat()
+        self,
+        spark: SparkSession,
+        root: str,
+        feed_format: FeedFormat = FeedFormat(),
+        repeated_ids: RepeatedIds = "multiply",
     ) -> None:
         self.spark = spark
         self.root = root
         self.feed_format = feed_format
+        self.repeated_ids = repeated_ids
         self.dim_clients = ParquetTable(spark, f"{root}/dim_clients", schemas.DIM_CLIENTS)
         self.dim_clients_top = ParquetTable(
             spark, f"{root}/dim_clients_top", schemas.DIM_CLIENTS_TOP
         )
-        self.fact_detail = DayTable(spark, f"{root}/fact_detail", schemas.FACT_DETAIL)
+        self.fact_detail = DayTable(spark, f"{root}/fact_detail", schemas.LAKE_DETAIL)
         self.fact_summ = DayTable(spark, f"{root}/fact_summ", schemas.FACT_SUMM)
+        self.additive = AdditiveDetail(self.fact_detail, root)
+        self.restating = RestatingDetail(self.fact_detail, root)
 
     @property
     def tables(self) -> dict[str, ParquetTable]:
@@ -70,51 +89,102 @@ class Lake:
         self.load_dimension("dim_clients", clients_csv)
         self.load_dimension("dim_clients_top", top_clients_csv)
 
-    def load_detail(
-        self,
-        transactions_csv: str,
-        mode: WriteMode = "replace_all",
-        repeated_ids: RepeatedIds = "multiply",
+    def load_detail(self, transactions_csv: str) -> None:
+        """Replace the detail by the transaction feed, typed and flagged; leave the summary."""
+        self._replace_detail(self._read_feed(transactions_csv))
+
+    def load_facts(self, transactions_csv: str, mode: WriteMode = "replace_all") -> None:
+        """:meth:`load_lines` from CSV. A delivery is a file's URI and the time it was written."""
+        _require_known(mode)
+        self.load_lines(self._read_feed(transactions_csv), mode)
+
+    def load_lines(
+        self, lines: DataFrame, mode: WriteMode, part: str | None = None
     ) -> set[Day] | None:
-        """Type the transaction feed, look up the published top clients and store the detail.
+        """Load landed ``lines`` into both facts; return the days that changed, or None for all.
 
-        Returns the days that changed, or None if the whole fact was replaced.
+        A delivery may be added in several loads, each of which names its ``part``. Any load may be
+        repeated to no effect, except an ``append`` without a name.
         """
-        if mode not in ("replace_all", "replace_days", "append"):
-            raise ValueError(f"unknown write mode: {mode!r}")
-        if not self.dim_clients_top.exists():
-            raise FileNotFoundError(f"load the top clients first: {self.dim_clients_top.path}")
-        lines = self._read(transactions_csv, schemas.FEED_TEXT)
-        typed = to_detail(lines, self.feed_format.date_pattern, self.feed_format.strict)
-        detail = with_top_flag(typed, self.dim_clients_top.read(), repeated_ids)
+        _require_known(mode)
+        if mode in ("replace_files", "append"):
+            supersede = mode == "replace_files"
+            name = part or (WHOLE if supersede else unique_name("append"))
+            return self.additive.load(self._to_rows(lines), self.load_summary, name, supersede)
+        days = None
         if mode == "replace_all":
-            self.fact_detail.overwrite(detail)
-            return None
-        if mode == "replace_days":
-            self.fact_detail.replace_partitions(detail)
+            self._replace_detail(lines)
         else:
-            self.fact_detail.append(detail)
-        return distinct_days(typed)
+            self.additive.ledger.clear()
+            days = self.restating.load(lines, self.feed_format.date_pattern, self._to_rows)
+        self.load_summary(days)
+        return days
+
+    @scratch_scope()
+    def load_files(self, files: Sequence[LandedFile]) -> set[Day]:
+        """Load CSV ``files``, even empty ones, in place of their earlier versions; return the days.
+
+        Until a top list has been loaded, all flags are null.
+        """
+        deliveries = deliveries_of(self.spark, files)
+        lines = self._read_lines([storage.literal_path(file.path) for file in files])
+        rows = materialize(self._to_rows(as_delivered(lines, deliveries)))
+        return self.additive.load(rows, self.load_summary, deliveries=deliveries)
 
     def load_summary(self, days: Collection[Day] | None = None) -> None:
         """Summarise the published detail of ``days``, or all of it. The feed is not read again."""
         if days is None:
-            self.fact_summ.overwrite(summarise(self.fact_detail.read()))
-        else:
-            self.fact_summ.replace_partitions(summarise(self.fact_detail.read_days(days)))
-
-    def load_facts(self, transactions_csv: str, mode: WriteMode = "replace_all") -> None:
-        """Load the detail, then bring the summary of the days that changed up to date."""
-        self.load_summary(self.load_detail(transactions_csv, mode))
-
-    def register(self, database: str) -> Database:
-        """Show the four tables and their current partitions to SQL readers of ``database``."""
+            self.fact_summ.replace_all(summarise(self.fact_detail.read()))
+        elif days:
+            self.fact_summ.replace_days(summarise(self.fact_detail.read_days(days)), days)
+
+    def restamp(self) -> DataFrame:
+        """Flag all stored detail by the published top list; return the rows that changed."""
+        return restamp_top_flags(self.fact_detail, self.dim_clients_top.read())
+
+    def compact(self) -> None:
+        """Merge the small files that appends have left in the detail."""
+        if self.fact_detail.exists():
+            compact(self.fact_detail)
+
+    def stored_lines(self, days: Collection[Day] | None = None) -> DataFrame:
+        """The detail of ``days``, or all of it, with one row per line however it is listed."""
+        detail = self.fact_detail.read() if days is None else self.fact_detail.read_days(days)
+        return detail.where(~F.col("is_copy"))
+
+    def register(self, database: str, days: Collection[Day] | None = None) -> Database:
+        """Show the tables to SQL readers of ``database``, with all partitions or new ``days``."""
         catalog = Database(self.spark, database, self.root)
         for name, table in self.tables.items():
-            catalog.register(name, table)
+            catalog.register(name, table, days)
         return catalog
 
-    def _read(self, path: str, schema: StructType) -> DataFrame:
+    def _replace_detail(self, lines: DataFrame) -> None:
+        self.additive.ledger.clear()
+        self.fact_detail.replace_all(self._to_rows(lines))
+        self.restating.ledger.clear()
+
+    def _to_rows(self, lines: DataFrame) -> DataFrame:
+        self.dim_clients_top.recover()
+        typed = to_detail(lines, self.feed_format.date_pattern, self.feed_format.strict)
+        top_clients = self.dim_clients_top.read()
+        flagged = with_top_flag(typed, top_clients, self.repeated_ids, with_copies_marked=True)
+        return flagged.withColumn("part", F.lit(WHOLE))
+
+    def _read_feed(self, path: str) -> DataFrame:
+        if not self.dim_clients_top.exists():
+            raise FileNotFoundError(f"load the top clients first: {self.dim_clients_top.path}")
+        return self._read_lines([path])
+
+    def _read_lines(self, paths: list[str]) -> DataFrame:
+        return self._read(paths, schemas.FEED_TEXT).select(
+            "*",
+            F.lit(None).cast("bigint").alias("line_id"),
+            F.col("_metadata.file_path").alias("feed_file"),
+            F.col("_metadata.file_modification_time").alias("landed_at"),
+        )
+
+    def _read(self, path: str | list[str], schema: StructType) -> DataFrame:
         dialect, check_header = self.feed_format.dialect, self.feed_format.check_header
         return read_csv(self.spark, path, schema, dialect, check_header=check_header)
 
@@ -135,3 +205,8 @@ def build_lake(
     lake.load_facts(transactions_csv, mode)
     lake.register(database)
     return lake
+
+
+def _require_known(mode: WriteMode) -> None:
+    if mode not in get_args(WriteMode):
+        raise ValueError(f"unknown write mode: {mode!r}")

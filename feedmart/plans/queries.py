@@ -13,18 +13,15 @@ from pyspark.sql import functions as F
 from feedmart import schemas
 from feedmart.functions.numbers import checked_sum
 from feedmart.landing_area import CLIENT_LIST_KEY, TOP_LIST_KEY
-from feedmart.operators.dimensions import stack_dimensions, with_top_flag
+from feedmart.operators.days import is_among
+from feedmart.operators.dimensions import stack_dimensions
 from feedmart.operators.facts import summarise, to_detail
 from feedmart.operators.list_versions import newest_list
 from feedmart.plans.backfill import Backfill
-from feedmart.plans.incremental import (
-    AdditiveDetail,
-    AppendingMart,
-    CurrentInquiries,
-    RestatingDetail,
-)
+from feedmart.plans.change_export import export_summary_changes
+from feedmart.plans.incremental import CurrentInquiries
 from feedmart.plans.lake import Lake, build_lake
-from feedmart.plans.maintenance import compact, files_per_day, restamp_top_flags
+from feedmart.plans.maintenance import compact, files_per_day
 from feedmart.plans.narrow_summary import publish_narrow_summary
 from feedmart.plans.sql_access import SqlConsole, bundled_script, query_frames
 from feedmart.plans.warehouse import ClientFile, Warehouse
@@ -38,6 +35,7 @@ from feedmart.sources.replay import (
     export_lists,
     first_and_resent,
     history_and_last_day,
+    landed_on_last_day,
     successive_loads,
 )
 from feedmart.workspace import materialize, new_folder, scratch_scope, unique_name
@@ -47,7 +45,7 @@ _TRACED_COLUMNS = ("line_id", *schemas.DELIVERY, "bus_dt", "inqr_id", "client_id
 
 def lake_dimensions_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both client feeds from CSV into the lake; return the rows of the two dimensions."""
-    lake = Lake(spark, new_folder(spark, "lake"))
+    lake = _new_lake(spark)
     with scratch_scope():
         lake.load_dimensions(
             export_feed(spark, data_dir, "clients_all"), export_feed(spark, data_dir, "clients_top")
@@ -57,11 +55,11 @@ def lake_dimensions_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_fact_detail_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the transaction feed from CSV into the lake; return the detail fact."""
-    lake = Lake(spark, new_folder(spark, "lake"))
+    lake = _new_lake(spark)
     with scratch_scope():
         lake.load_dimension("dim_clients_top", export_feed(spark, data_dir, "clients_top"))
         lake.load_detail(export_feed(spark, data_dir, "investigations"))
-    return lake.fact_detail.read()
+    return lake.fact_detail.read().select(*schemas.FACT_DETAIL.names, *schemas.DAY_PARTS.names)
 
 
 def lake_mart_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,12 +80,9 @@ def warehouse_dimension_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     """Put every client file through the warehouse; return the rows of the two dimensions."""
     warehouse = _new_warehouse(spark)
     with scratch_scope():
-        files = [
-            ClientFile(key, path)
-            for key, feed in ((CLIENT_LIST_KEY, "clients_all"), (TOP_LIST_KEY, "clients_top"))
-            for path in export_lists(spark, data_dir, feed)
-        ]
-        warehouse.refresh_dimensions(files)
+        for key, feed in ((CLIENT_LIST_KEY, "clients_all"), (TOP_LIST_KEY, "clients_top")):
+            for path in export_lists(spark, data_dir, feed):
+                warehouse.refresh_dimension(ClientFile(key, path))
     return stack_dimensions(warehouse.read("dim_clients"), warehouse.read("dim_clients_top"))
 
 
@@ -131,17 +126,12 @@ def summ_declared_widths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register both facts after each load; return the rows that SQL sees in each partition."""
-    database = _new_database(spark)
-    mart = AppendingMart(spark, database.location)
-    facts = {"fact_detail": mart.detail, "fact_summ": mart.summary}
-    loads = history_and_last_day(read_table(spark, data_dir, "investigations"))
-    for load_id, lines in loads.items():
-        mart.load(lines, load_id)
-        for name, table in facts.items():
-            database.register(name, table)
+    lake, name = _new_lake(spark), unique_name("lake")
+    for lines in history_and_last_day(read_table(spark, data_dir, "investigations")).values():
+        database = lake.register(name, lake.load_lines(lines, "append"))
     detail, summary = (
-        database.read(name).select(F.lit(name).alias("table_name"), *schemas.DAY_PARTS.names)
-        for name in facts
+        database.read(fact).select(F.lit(fact).alias("table_name"), *schemas.DAY_PARTS.names)
+        for fact in ("fact_detail", "fact_summ")
     )
     return detail.union(summary).groupBy(*detail.columns).agg(F.count("*").alias("row_count"))
 
@@ -182,42 +172,82 @@ def sql_any_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     return console.run(bundled_script("monthly_service"))
 
 
+def sql_date_arithmetic(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
+    """Report in warehouse SQL the staged lines first resolved after more than ``limit`` days."""
+    warehouse = _new_warehouse(spark)
+    warehouse.stage(read_table(spark, data_dir, "investigation_lines"), readable_only=True)
+    return SqlConsole(warehouse.database).run(bundled_script("slow_resolutions"), limit=limit)
+
+
+def rejected_lines_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the warehouse, then recover what it can of the rejects; return each one's outcome."""
+    warehouse = _new_warehouse(spark)
+    warehouse.load(read_table(spark, data_dir, "investigation_lines"))
+    warehouse.replay_rejects()
+    shown = ("bus_dt", "inqr_id", "client_id", "inqr_amt", "case_own_nm")
+    return warehouse.rejects().select("line_id", "feed_file", "status", *shown)
+
+
+@scratch_scope()
 def resent_feed_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each file's first delivery, then the re-sent ones; return the lines that remain."""
-    stored = AdditiveDetail(spark, new_folder(spark, "additive"))
+    lake = _new_lake(spark)
     for lines in first_and_resent(read_table(spark, data_dir, "investigations")):
-        stored.load(to_detail(lines))
-    return stored.detail.read().select(*_TRACED_COLUMNS)
+        lake.load_lines(lines, "replace_files")
+    return lake.fact_detail.read().select(*_TRACED_COLUMNS)
 
 
 def restated_day_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the deliveries as restatements of their business day; return the lines that remain."""
-    stored = RestatingDetail(spark, new_folder(spark, "restating"))
+    lake = _new_lake(spark)
     for lines in successive_loads(read_table(spark, data_dir, "investigations")):
-        stored.load(lines)
-    return stored.detail.read().select(*_TRACED_COLUMNS, *schemas.DAY_PARTS.names)
+        lake.load_lines(lines, "replace_days")
+    return lake.fact_detail.read().select(*_TRACED_COLUMNS, *schemas.DAY_PARTS.names)
 
 
 def late_feed_recompute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the last day's feeds to a mart; return its summary, marking what was ``recomputed``."""
-    mart = AppendingMart(spark, new_folder(spark, "mart"))
-    loads = history_and_last_day(read_table(spark, data_dir, "investigations"))
-    for load_id, lines in loads.items():
-        mart.load(lines, load_id)
-    recomputed = (F.col("load_id") == "last_day").alias("recomputed")
-    return mart.summary.read().select(*schemas.FACT_SUMM.names, recomputed)
+    lake = _new_lake(spark)
+    for name, lines in history_and_last_day(read_table(spark, data_dir, "investigations")).items():
+        days = lake.load_lines(lines, "append", part=name)
+    recomputed = is_among(F.col("bus_dt"), days).alias("recomputed")
+    return lake.fact_summ.read().select(*schemas.FACT_SUMM.names, recomputed)
+
+
+@scratch_scope()
+def lake_mart_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill, extend, restamp and compact one lake; return its summary with the final flags."""
+    lines, opening = read_tables(spark, data_dir, "investigations", "clients_top")
+    (first, resent), is_new = first_and_resent(lines), landed_on_last_day(lines)
+    lake = Lake(spark, new_folder(spark, "lake"), repeated_ids="greatest")
+    lake.dim_clients_top.overwrite(opening)
+    lake.load_lines(first.where(~is_new), "replace_all")
+    lake.load_lines(first.where(is_new).union(resent), "replace_files")
+    lake.dim_clients_top.overwrite(newest_list(read_all_lists(spark, data_dir, "clients_top")))
+    lake.restamp()
+    lake.compact()
+    group = F.struct(*schemas.SUMMARY_GRAIN).alias("group")
+    flags = lake.fact_detail.read().select(group, "top_client_ind").distinct()
+    flagged = lake.fact_summ.read().select("*", group).join(flags, "group")
+    return flagged.select("group.*", "top_client_ind", *schemas.FACT_SUMM.names[2:])
+
+
+def summ_change_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export how each landing day changed the summary; return the inserts, updates and deletes."""
+    detail = to_detail(read_table(spark, data_dir, "investigations"))
+    return export_summary_changes(detail, new_folder(spark, "summary_changes")).read()
 
 
 def load_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restart a backfill whose last load stopped after its detail; return each load's totals."""
     lines, root = read_table(spark, data_dir, "investigations"), new_folder(spark, "backfill")
-    stopped = Backfill(spark, root)
+    stopped = Backfill(Lake(spark, root))
     months = stopped.unfinished(lines)
     for month in months:
         stopped.write_detail(lines, month)
         if month != months[-1]:
             stopped.write_summary(month)
-    restarted = Backfill(spark, root)
+    restarted = Backfill(Lake(spark, root))
     restarted.run(lines)
     return restarted.report()
 
@@ -233,9 +263,11 @@ def inquiry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_flag_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restamp detail flagged from the opening top list with the newest; return the changes."""
     lines, opening = read_tables(spark, data_dir, "investigations", "clients_top")
-    table = DayTable(spark, new_folder(spark, "fact_detail"), schemas.TRACED_FLAGGED_DETAIL)
-    table.overwrite(with_top_flag(to_detail(lines), opening, "greatest"))
-    return restamp_top_flags(table, newest_list(read_all_lists(spark, data_dir, "clients_top")))
+    lake = Lake(spark, new_folder(spark, "lake"), repeated_ids="greatest")
+    lake.dim_clients_top.overwrite(opening)
+    lake.load_lines(lines, "replace_all")
+    lake.dim_clients_top.overwrite(newest_list(read_all_lists(spark, data_dir, "clients_top")))
+    return lake.restamp()
 
 
 def fact_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,6 +292,10 @@ def fact_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _new_lake(spark: SparkSession) -> Lake:
+    return Lake(spark, new_folder(spark, "lake"))
+
+
 def _new_database(spark: SparkSession) -> Database:
     return Database(spark, unique_name("mart"), new_folder(spark, "mart"))
 
@@ -272,5 +308,5 @@ def _warehouse_with_top_clients(spark: SparkSession, data_dir: str) -> Warehouse
     warehouse = _new_warehouse(spark)
     with scratch_scope():
         top_list = ClientFile(TOP_LIST_KEY, export_feed(spark, data_dir, "clients_top"))
-        warehouse.refresh_dimensions([top_list])
+        warehouse.refresh_dimension(top_list)
     return warehouse

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -69,7 +70,9 @@ MEASURED_FEED = struct(FEED_TYPED, first_tat=IntegerType(), last_tat=IntegerType
 FACT_DETAIL = struct(MEASURED_FEED, top_client_ind=StringType())
 # Incremental loads store where each row came from, so that they can find it again.
 TRACED_DETAIL = struct(MEASURED_FEED, LINE_ORIGIN)
-TRACED_FLAGGED_DETAIL = struct(FACT_DETAIL, LINE_ORIGIN)
+# A delivery may be loaded in named parts. A line of a client who is listed more than once has a
+# row per listing, of which all but one are marked as copies.
+LAKE_DETAIL = struct(FACT_DETAIL, LINE_ORIGIN, part=StringType(), is_copy=BooleanType())
 
 SUMMARY_GRAIN = ("bus_dt", "client_id")
 FACT_SUMM = struct(

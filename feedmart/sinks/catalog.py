@@ -7,12 +7,14 @@ from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from feedmart import storage
 from feedmart.frames import empty_frame
+from feedmart.operators.days import Day, is_among
 from feedmart.session import temporary_settings
-from feedmart.sinks.tables import NO_MARKER_FILES, ParquetTable
+from feedmart.sinks.tables import NO_MARKER_FILES, Change, ParquetTable, day_partition
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
@@ -65,31 +67,48 @@ class Database:
         widths: Mapping[str, int] | None = None,
         required: Collection[str] = (),
         path: str | None = None,
-    ) -> None:
-        """Create ``table`` unless it exists, and record the partitions found in its folder.
+        buckets: tuple[str, int] | None = None,
+    ) -> bool:
+        """Create ``table`` with the partitions found in its folder; return False if it exists.
 
         Text columns named in ``widths`` become ``varchar``, which inserts enforce. Spark does not
         enforce ``required`` columns on Parquet; loads have to check those themselves.
         """
+        self._partition_columns[table] = partition_by
+        if self.spark.catalog.tableExists(self.qualified(table)):
+            self.spark.catalog.refreshTable(self.qualified(table))
+            return False
         folder = storage.qualified(self.spark, path) if path else f"{self.location}/{table}"
         columns = ", ".join(_column_ddl(field, widths or {}, required) for field in schema)
         options = ", ".join(f"{literal(k)} = {literal(v)}" for k, v in NO_MARKER_FILES.items())
         partitions = ", ".join(map(identifier, partition_by))
-        self._partition_columns[table] = partition_by
+        layout = f"PARTITIONED BY ({partitions})" if partitions else ""
+        if buckets:
+            layout += f" CLUSTERED BY ({identifier(buckets[0])}) INTO {buckets[1]} BUCKETS"
         storage.make_folder(self.spark, folder)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({columns}) "
-            f"USING parquet OPTIONS ({options}) LOCATION {literal(folder)} "
-            + (f"PARTITIONED BY ({partitions})" if partitions else "")
+            f"CREATE TABLE {self.qualified(table)} ({columns}) "
+            f"USING parquet OPTIONS ({options}) LOCATION {literal(folder)} {layout}"
         )
-        if partitions and (path or storage.subfolders(self.spark, folder)):
-            self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(table)} SYNC PARTITIONS")
-        else:
-            self.spark.catalog.refreshTable(self.qualified(table))
+        if partitions and storage.subfolders(self.spark, folder):
+            self._repair(table)
+        return True
 
-    def register(self, table: str, published: ParquetTable) -> None:
-        """Expose a published folder as ``table``. Repeat it to pick up changed partitions."""
-        self.define(table, published.schema, published.partition_by, path=published.path)
+    def register(
+        self, table: str, published: ParquetTable, days: Collection[Day] | None = None
+    ) -> None:
+        """Expose a published folder as ``table``. Repeat it to pick up changed partitions.
+
+        If only some ``days`` can be new, naming them spares a listing of all the others.
+        """
+        is_new = self.define(table, published.schema, published.partition_by, path=published.path)
+        if is_new or not published.partition_by:
+            return
+        if days is None:
+            self._repair(table)
+        elif days:
+            added = (_partition_clause(published.partition_by, day_partition(day)) for day in days)
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD IF NOT EXISTS{''.join(added)}")
 
     def truncate(self, table: str) -> None:
         """Empty ``table`` and keep its definition."""
@@ -113,10 +132,49 @@ class Database:
         with temporary_settings(self.spark, {_OVERWRITE_MODE: "dynamic"}):
             self._by_name(table, rows).write.insertInto(self.qualified(table), overwrite=True)
 
+    def _repair(self, table: str) -> None:
+        self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(table)} SYNC PARTITIONS")
+
     def _by_name(self, table: str, rows: DataFrame, skip: Collection[str] = ()) -> DataFrame:
         return rows.select(*(name for name in self.read(table).columns if name not in skip))
 
 
+class CatalogTable(ParquetTable):
+    """A table of a :class:`Database` that is rewritten from its own rows as safely as a folder."""
+
+    def __init__(
+        self, database: Database, name: str, schema: StructType, partition_by: Sequence[str]
+    ) -> None:
+        super().__init__(database.spark, f"{database.location}/{name}", schema, partition_by)
+        self.database, self.name = database, name
+
+    def read(self) -> DataFrame:
+        """The rows that a reader of the catalog sees."""
+        return self.database.read(self.name)
+
+    def read_days(self, days: Collection[Day]) -> DataFrame:
+        """The rows whose partition column ``bus_dt`` is one of ``days``."""
+        return self.read().where(is_among(F.col("bus_dt"), days))
+
+    def rewrite_days(self, days: Collection[Day], change: Change) -> None:
+        """:meth:`rewrite` for the partitions of ``days`` alone."""
+        self.recover()
+        if days:
+            self._publish_staged(change(self.read_days(days)), days, self._arrange)
+
+    def _replace(self, rows: DataFrame, days: Collection[Day] | None, arrange: Change) -> None:
+        stored = self.read() if days is None else self.read_days(days)
+        before, after = (frame.select(*self.partition_by) for frame in (stored, rows))
+        emptied = before.distinct().subtract(after.distinct()).collect()
+        self.database.replace_partitions(self.name, arrange(rows))
+        no_rows = empty_frame(self.spark, self.schema)
+        for partition in emptied:
+            self.database.overwrite(self.name, no_rows, **partition.asDict())
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", *self.partition_by)
+
+
 def _partition_clause(columns: Sequence[str], fixed: Mapping[str, object]) -> str:
     def spell(name: str) -> str:
         if name not in fixed:

@@ -64,6 +64,11 @@ class ParquetTable:
         self.recover()
         self._write(self._arrange(rows), "overwrite")
 
+    def clear(self) -> None:
+        """Empty the table, if it has been written."""
+        if self.exists():
+            self.overwrite(empty_frame(self.spark, self.schema))
+
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` to the stored ones."""
         self.recover()
@@ -166,6 +171,14 @@ class DayTable(ParquetTable):
         day = F.regexp_replace("path", folder, "$1-$2-$3").try_cast("date")
         return storage.list_files(self.spark, self.path).withColumn(self.day_column, day)
 
+    def replace_all(self, rows: DataFrame) -> None:
+        """:meth:`overwrite` that touches no stored day until all ``rows`` have been written."""
+        self.recover()
+        if self.exists():
+            self.replace_days(rows, distinct_days(self.read(), self.day_column))
+        else:
+            self.append(rows)
+
     def replace_days(self, rows: DataFrame, days: Collection[Day]) -> None:
         """Make ``rows`` the whole content of ``days``, emptying those in which none lies."""
         self.recover()
@@ -196,7 +209,7 @@ class DayTable(ParquetTable):
             return kept.unionByName(rows.where(rewritten))
 
         self.rewrite_days(days, exchange)
-        self.append(rows.where(~rewritten))
+        self.append(rows.where(~rewritten) if days else rows)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Store ``rows`` in place of those with the same ``key``, which must fix a row's day."""
@@ -233,14 +246,18 @@ class DayTable(ParquetTable):
             super()._write(rows, mode, overwrite_mode)
 
 
+def day_partition(day: Day) -> dict[str, str]:
+    """The values that name a day's folder in a :class:`DayTable`."""
+    return dict(zip(DAY_PARTS.names, day.isoformat().split("-") if day else [_NULL_PARTITION] * 3))
+
+
 def _folder_day() -> Column:
     """A row's day from the partition columns alone, so that a condition on it prunes folders."""
     return F.concat("year", F.lit("-"), "month", F.lit("-"), "day").try_cast("date")
 
 
 def _day_folder(day: Day) -> str:
-    parts = day.isoformat().split("-") if day else [_NULL_PARTITION] * 3
-    return "year={}/month={}/day={}".format(*parts)
+    return "/".join(f"{name}={value}" for name, value in day_partition(day).items())
 
 
 def _month_folder(day: Day) -> str:

@@ -52,14 +52,14 @@ STANDARD_CSV = CsvDialect()
 
 def read_csv(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     schema: StructType | None,
     dialect: CsvDialect = STANDARD_CSV,
     on_malformed: OnMalformed = "keep",
     check_header: bool = False,
     date_pattern: str | None = None,
 ) -> DataFrame:
-    """Read a CSV file, a folder of them or a glob as one table. Empty fields are null.
+    """Read CSV files, folders of them or globs as one table. Empty fields are null.
 
     Fields go to ``schema`` by position; ``check_header`` fails on a header that names them
     otherwise. Without a schema the types are inferred, which takes another pass over the files

@@ -1,46 +1,22 @@
 """Folders in which files keep arriving, read as streams.
 
 A batch takes all files that have arrived or, given ``batch_bytes``, the oldest up to that size.
+A stream reads each path once. For files that are overwritten in place, as CSV feeds are, see
+:mod:`feedmart.arrivals.folder_sync`.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from feedmart.sources.csv_feeds import STANDARD_CSV, CsvDialect
-
 
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, batch_bytes: int | None = None
 ) -> DataFrame:
     """The Parquet files that arrive under ``path``."""
-    return _reader(spark, schema, batch_bytes).parquet(path)
-
-
-def stream_csv(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    dialect: CsvDialect = STANDARD_CSV,
-    batch_bytes: int | None = None,
-) -> DataFrame:
-    """The CSV files that arrive anywhere under ``path``.
-
-    Each row gets its file's name as ``feed_file`` and its file's time as ``landed_at``. A stream
-    reads a path only once, so a file that is sent again must land in a new subfolder.
-    """
-    reader = _reader(spark, schema, batch_bytes).options(**dialect.file_options())
-    return reader.csv(path, recursiveFileLookup=True).select(
-        "*",
-        F.col("_metadata.file_name").alias("feed_file"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-    )
-
-
-def _reader(spark: SparkSession, schema: StructType, batch_bytes: int | None) -> DataStreamReader:
     # By default a file stream ignores files a week older than the newest; here none is too late.
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(path)

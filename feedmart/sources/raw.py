@@ -41,3 +41,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     # A file stream takes a folder or a pattern; as a pattern, the table may also be one file.
     pattern = f"{data_dir}/{{{name}.parquet}}"
     return stream_parquet(spark, pattern, TABLES[name], bytes_per_batch(spark))
+
+
+def stream_all_lists(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    """:func:`read_all_lists` as a stream."""
+    deliveries = stream_table(spark, data_dir, f"{feed}_deliveries")
+    return deliveries.unionByName(stream_table(spark, data_dir, feed), allowMissingColumns=True)

@@ -1,11 +1,13 @@
 """Replaying the raw tables as the files and loads in which they once arrived.
 
-This is how a mart is rebuilt from history with the same jobs that load it day by day. No row is
-added, changed or left out.
+This is how a mart is rebuilt from history with the same jobs that load it day by day. No data row
+is added or changed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +15,13 @@ from feedmart import storage
 from feedmart.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR, time_slot, utc_midnight
 from feedmart.operators.days import day_literal, landing_span
 from feedmart.operators.joins import join_lookup
-from feedmart.schemas import FEED_FIELDS, LINE_ORIGIN
+from feedmart.schemas import DELIVERY, FEED_FIELDS, LINE_ORIGIN
+from feedmart.session import bytes_per_batch
 from feedmart.sources.csv_feeds import STANDARD_CSV
+from feedmart.sources.file_streams import stream_parquet
+from feedmart.sources.landed_files import is_plain_key
 from feedmart.sources.raw import read_table
-from feedmart.workspace import materialize, scratch_folder
+from feedmart.workspace import materialize, scratch_folder, scratch_scope
 
 
 def export_csv(rows: DataFrame, path: str, split_by: str | None = None) -> str:
@@ -63,6 +68,48 @@ def with_file_size(deliveries: DataFrame, path: str) -> DataFrame:
     return named.join(sizes, "delivery").drop("delivery")
 
 
+@scratch_scope()
+def land_files(rows: DataFrame, folder: str, key: Column) -> None:
+    """Write ``rows`` of a raw table as one file per ``key`` in ``folder``, as their sender would.
+
+    Unparsed lines are written in their order, other rows as CSV with a header.
+    """
+    spark, parts = rows.sparkSession, scratch_folder(rows.sparkSession, "parts")
+    keys = dict(rows.select(key).distinct().toDF("key").select(F.sha1("key"), "key").collect())
+    if strange := [name for name in keys.values() if not is_plain_key(name)]:
+        raise ValueError(f"no file can have the key {strange[0]!r}")
+    filed = rows.withColumn("file", F.sha1(key)).drop(*LINE_ORIGIN.names).repartition("file")
+    if "line_text" in rows.columns:
+        ordered = filed.sortWithinPartitions("file", "line_no").select("file", "line_text")
+        writer = ordered.write.format("text")
+    else:
+        writer = filed.write.format("csv").options(**STANDARD_CSV.file_options(), emptyValue="")
+    writer.save(parts, partitionBy="file", maxRecordsPerFile=0)
+    storage.make_folder(spark, folder)
+    for part in storage.matching(spark, f"{parts}/file=*/part-*"):
+        storage.move(spark, part, f"{folder}/{keys[part.split('/')[-2].removeprefix('file=')]}")
+
+
+def with_first_lines(lines: DataFrame) -> DataFrame:
+    """Unparsed ``lines``, with an empty line wherever a delivery's header is not on record."""
+    deliveries = lines.groupBy(*DELIVERY).agg(F.bool_or(F.col("line_no") == 1).alias("is_headed"))
+    blank = {"line_no": F.lit(1), "line_text": F.lit("")}
+    blanks = deliveries.where("NOT is_headed").drop("is_headed").withColumns(blank)
+    return lines.unionByName(blanks, allowMissingColumns=True)
+
+
+def stream_in_landing_order(lines: DataFrame) -> DataFrame:
+    """``lines`` as a stream whose batches, of whatever size, follow the order of landing."""
+    spark, inbox = lines.sparkSession, scratch_folder(lines.sparkSession, "inbox")
+    ranged = lines.repartitionByRange("landed_at", "line_id")
+    ranged.write.option("maxRecordsPerFile", 0).parquet(inbox)
+    # A file stream goes by the files' times, so each gets the number of its range as its second.
+    for part in storage.matching(spark, f"{inbox}/part-*"):
+        store, location = storage.locate(spark, part)
+        store.setTimes(location, 1000 * (1 + int(location.getName().split("-")[1])), -1)
+    return stream_parquet(spark, inbox, lines.schema, bytes_per_batch(spark))
+
+
 def landing_periods(rows: DataFrame, count: int) -> list[Column]:
     """Conditions that cut the time in which ``rows`` landed into ``count`` periods, oldest first.
 
@@ -83,10 +130,15 @@ def successive_loads(rows: DataFrame, count: int = 2) -> list[DataFrame]:
     return [rows.where(period) for period in landing_periods(rows, count)]
 
 
+def landed_on_last_day(lines: DataFrame) -> Column:
+    """Whether a row landed on the last UTC day on which any of ``lines`` did."""
+    _, last_day = landing_span(lines)
+    return F.col("landed_at") >= utc_midnight(day_literal(last_day))
+
+
 def history_and_last_day(lines: DataFrame) -> dict[str, DataFrame]:
     """``lines`` as two named loads: those landed before the last UTC landing day, and on it."""
-    _, last_day = landing_span(lines)
-    is_new = F.col("landed_at") >= utc_midnight(day_literal(last_day))
+    is_new = landed_on_last_day(lines)
     return {"history": lines.where(~is_new), "last_day": lines.where(is_new)}
 
 
@@ -104,10 +156,22 @@ def daily_loads(rows: DataFrame) -> list[DataFrame]:
 
 def first_and_resent(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The lines of each file's first delivery, and those of all its later ones."""
-    firsts = lines.groupBy("feed_file").agg(F.min("landed_at").alias("first_landed_at"))
-    marked = join_lookup(lines, materialize(firsts), ["feed_file"])
-    is_first = F.col("landed_at") == F.col("first_landed_at")
-    return marked.where(is_first), marked.where(~is_first)
+    return _split_off(lines, F.min)
+
+
+def latest_deliveries(lines: DataFrame) -> DataFrame:
+    """The lines of each file's last delivery."""
+    return _split_off(lines, F.max)[0]
+
+
+def _split_off(lines: DataFrame, pick: Callable[[Column], Column]) -> tuple[DataFrame, DataFrame]:
+    # In a struct, the missing time of an opening list counts as the earliest.
+    landing = F.struct("landed_at")
+    deliveries = lines.select(*DELIVERY).distinct()
+    picked = deliveries.groupBy("feed_file").agg(pick(landing).alias("picked"))
+    marked = join_lookup(lines, materialize(picked), ["feed_file"])
+    is_picked = landing == F.col("picked")
+    return marked.where(is_picked).drop("picked"), marked.where(~is_picked).drop("picked")
 
 
 def _delivery_id() -> Column:

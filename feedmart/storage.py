@@ -22,9 +22,8 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def uri(spark: SparkSession, path: str) -> str:
-    """:func:`qualified` with spaces and the like escaped, for consumers that parse it strictly."""
-    store, location = locate(spark, path)
-    return store.makeQualified(location).toUri().toString()
+    """:func:`qualified` with spaces and the like escaped, as Spark reports a row's file."""
+    return spark._jvm.org.apache.hadoop.fs.Path(qualified(spark, path)).toUri().toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -33,6 +32,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, and not a folder, at ``path``."""
+    store, location = locate(spark, path)
+    return store.isFile(location)
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give the file ``path`` the name ``target`` on the same store, even if that exists."""
+    (store, source), hadoop = locate(spark, path), spark._jvm.org.apache.hadoop.fs
+    destination = hadoop.Path(target)
+    store.mkdirs(destination.getParent())
+    if not store.rename(source, destination):
+        hadoop.FileUtil.copy(store, source, store, destination, False, True, store.getConf())
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder ``path`` unless it exists."""
     store, location = locate(spark, path)
@@ -91,8 +105,18 @@ def content_bytes(spark: SparkSession, path: str) -> int:
 
 
 def list_files(spark: SparkSession, *paths: str) -> DataFrame:
-    """The ``path``, ``uri`` and ``size_bytes`` of each data file under ``paths``, unopened."""
+    """The ``path``, ``uri``, ``size_bytes`` and ``modified_at`` of each file under ``paths``."""
     listing = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
     return listing.select(
-        "path", F.col("_metadata.file_path").alias("uri"), F.col("length").alias("size_bytes")
+        "path",
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("length").alias("size_bytes"),
+        F.col("modificationTime").alias("modified_at"),
     )
+
+
+def list_objects(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`list_files` of one folder, with each file's path within it as ``object_key``."""
+    root = qualified(spark, folder).rstrip("/")
+    key = F.substr("path", F.lit(len(root) + 2))
+    return list_files(spark, literal_path(f"{root}/")).withColumn("object_key", key)

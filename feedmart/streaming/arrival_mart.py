@@ -2,62 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, TimestampType
+from pyspark.sql.types import LongType, StringType, TimestampType
 
-from feedmart import schemas
-from feedmart.operators.days import Day, distinct_days
-from feedmart.operators.facts import summarise, to_detail
+from feedmart.operators.days import distinct_days
+from feedmart.operators.dimensions import mark_copies
+from feedmart.operators.facts import to_detail
 from feedmart.operators.joins import join_lookup
 from feedmart.operators.list_versions import ListVersions
-from feedmart.plans.incremental import AdditiveDetail
-from feedmart.schemas import DELIVERY, DELIVERY_FIELDS, struct
-from feedmart.sinks.tables import DayTable, ParquetTable
+from feedmart.plans.lake import Lake
+from feedmart.schemas import DELIVERY, DELIVERY_FIELDS, TOP_LISTS, struct
+from feedmart.sinks.tables import ParquetTable
 from feedmart.streaming.runner import BATCH, for_each_batch
-from feedmart.workspace import materialize
 
-# A client listed more than once has a row per listing. All but one are marked as copies.
-DELIVERED_DETAIL = struct(schemas.FACT_DETAIL, DELIVERY_FIELDS, is_copy=BooleanType())
 BATCH_AUDIT = struct(
     BATCH, DELIVERY_FIELDS, feed=StringType(), line_count=LongType(), logged_at=TimestampType()
 )
 
 
 class ArrivalMart:
-    """The top-client dimension and both facts under ``root``, kept current batch by batch.
+    """Keeps the top-client dimension and both facts of ``lake`` current, batch by batch.
 
-    A line is flagged from the top list that was in force when it landed, even if that list is
-    read later, and a file that is sent again replaces its earlier rows. So the facts do not depend
-    on how files fall into batches.
+    A line has a row per listing in the top list that was in force when it landed, even if that
+    list is read later, and a file that is sent again replaces its earlier rows. Each batch stores
+    its own part of a delivery. So the facts do not depend on how the lines fall into batches.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, date_pattern: str = schemas.LAKE_DATE_PATTERN
-    ) -> None:
-        self.root = root
-        self.date_pattern = date_pattern
-        self._additive = AdditiveDetail(spark, root, DELIVERED_DETAIL)
-        self.fact_detail = self._additive.detail
-        self.fact_summ = DayTable(spark, f"{root}/fact_summ", schemas.FACT_SUMM)
-        self.dim_clients_top = ParquetTable(
-            spark, f"{root}/dim_clients_top", schemas.DIM_CLIENTS_TOP
-        )
+    def __init__(self, lake: Lake) -> None:
+        self.lake = lake
         self.top_lists = ParquetTable(
-            spark, f"{root}/top_lists", struct(schemas.TOP_LISTS, BATCH), BATCH.names
+            lake.spark, f"{lake.root}/top_lists", struct(TOP_LISTS, BATCH), BATCH.names
         )
-        self.audit = ParquetTable(spark, f"{root}/batch_audit", BATCH_AUDIT, BATCH.names)
+        self.audit = ParquetTable(lake.spark, f"{lake.root}/batch_audit", BATCH_AUDIT, BATCH.names)
 
     def catch_up(self, transactions: DataFrame, top_lists: DataFrame) -> None:
-        """Load what has arrived on the two streams, then stop.
+        """Load what has arrived on the streams of landed lines and of top lists, then stop.
 
-        Rows of both carry ``landed_at``, transactions also ``feed_file``. A delivery must come
-        within one batch, as a file does. A top list without a landing time is the opening list.
+        A top list without a ``landed_at`` is the opening list.
         """
         arrivals = transactions.withColumn("feed", F.lit("transactions")).unionByName(
             top_lists.withColumn("feed", F.lit("top_clients")), allowMissingColumns=True
         )
-        for_each_batch(to_detail(arrivals, self.date_pattern), self.root, self._load_batch)
+        feed_format = self.lake.feed_format
+        typed = to_detail(arrivals, feed_format.date_pattern, feed_format.strict)
+        for_each_batch(typed, self.lake.root, self._load_batch)
 
     def _load_batch(self, arrivals: DataFrame, batch_id: int) -> None:
         arrivals = arrivals.withColumn("batch_id", F.lit(batch_id))
@@ -67,13 +56,12 @@ class ArrivalMart:
         self.top_lists.replace_partitions(lists)
         versions = ListVersions.of(self.top_lists.read())
         (oldest_new,) = lists.agg(F.min(versions.in_force_at("landed_at"))).first()
-        days: set[Day] = set()
         if oldest_new is not None:
-            self.dim_clients_top.overwrite(versions.newest_among(self.top_lists.read()))
-            days |= self._flag_again(versions, oldest_new)
-        days |= self._additive.load(self._flag(lines, versions))
+            self.lake.dim_clients_top.overwrite(versions.newest_among(self.top_lists.read()))
+            self._flag_again(versions, oldest_new)
+        flagged = self._flag(lines, versions)
+        self.lake.additive.load(flagged, self.lake.load_summary, part=f"batch {batch_id}")
 
-        self.fact_summ.replace_days(summarise(self.fact_detail.read_days(days)), days)
         loaded = arrivals.groupBy("batch_id", "feed", *DELIVERY).agg(
             F.count("*").alias("line_count"), F.current_timestamp().alias("logged_at")
         )
@@ -82,17 +70,19 @@ class ArrivalMart:
     def _flag(self, detail: DataFrame, versions: ListVersions) -> DataFrame:
         version = versions.in_force_at("landed_at").alias("version")
         listings = self.top_lists.read().select(version, "client_id", "top_client_ind")
-        same_client = Window.partitionBy("version", "client_id").orderBy("top_client_ind")
-        flags = listings.withColumn("is_copy", F.row_number().over(same_client) > 1)
-        dated = detail.select(*schemas.MEASURED_FEED.names, *DELIVERY, version)
-        return join_lookup(dated, flags, ["version", "client_id"]).fillna({"is_copy": False})
+        flags = mark_copies(listings, "version", "client_id")
+        dated = detail.drop("top_client_ind", "is_copy").select("*", version)
+        flagged = join_lookup(dated, flags, ["version", "client_id"], sized_like=listings)
+        return flagged.fillna({"is_copy": False}).drop("version")
 
-    def _flag_again(self, versions: ListVersions, since: int) -> set[Day]:
-        """Reload the stored lines that landed under list ``since`` or later; return their days."""
+    def _flag_again(self, versions: ListVersions, since: int) -> None:
+        """Look up anew the stored lines that landed under list ``since`` or a later one."""
         affected = versions.in_force_at("landed_at") >= since
-        days = distinct_days(self._additive.ledger.read().where(affected))
-        if not days:
-            return days
-        self.fact_detail.recover()
-        stored = self.fact_detail.read_days(days).where(affected & ~F.col("is_copy"))
-        return self._additive.load(self._flag(materialize(stored), versions))
+
+        def flag(stored: DataFrame) -> DataFrame:
+            lines = stored.where(affected & ~F.col("is_copy"))
+            return stored.where(~affected).unionByName(self._flag(lines, versions))
+
+        days = distinct_days(self.lake.additive.entries().where(affected))
+        self.lake.fact_detail.rewrite_days(days, flag)
+        self.lake.load_summary(days)

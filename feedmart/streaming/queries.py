@@ -5,27 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmart import schemas
-from feedmart.sources.file_streams import stream_parquet
-from feedmart.sources.raw import read_all_lists, read_table, stream_table
-from feedmart.sources.replay import landing_periods, successive_loads
+from feedmart.plans.lake import Lake
+from feedmart.sources.raw import read_table, stream_all_lists, stream_table
+from feedmart.sources.replay import stream_in_landing_order
 from feedmart.streaming import monitors, transactions
 from feedmart.streaming.arrival_mart import ArrivalMart
 from feedmart.streaming.delivery_notices import match_notices
-from feedmart.workspace import new_folder
+from feedmart.workspace import new_folder, scratch_scope
 
 
 def mart_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Let transaction and top-client files arrive in turns; return the mart's final summary."""
-    lines = read_table(spark, data_dir, "investigations")
-    lists = read_all_lists(spark, data_dir, "clients_top")
-    inbox, root = new_folder(spark, "inbox"), new_folder(spark, "mart")
-    mart = ArrivalMart(spark, root)
-    for period in landing_periods(lines, 2):
-        mart.catch_up(
-            transactions=_arrive(lines.where(period), f"{inbox}/transactions"),
-            top_lists=_arrive(lists.where(period), f"{inbox}/top_clients"),
-        )
-    return mart.fact_summ.read().select(*schemas.FACT_SUMM.names)
+    """Stream the transaction lines and top lists into a lake; return its final summary."""
+    lake = Lake(spark, new_folder(spark, "lake"))
+    ArrivalMart(lake).catch_up(
+        stream_table(spark, data_dir, "investigations"),
+        stream_all_lists(spark, data_dir, "clients_top"),
+    )
+    return lake.fact_summ.read().select(*schemas.FACT_SUMM.names)
 
 
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,10 +35,9 @@ def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_inquiry_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the lines arrive in order of landing; return the changes of all inquiries."""
-    inbox, root = new_folder(spark, "inbox"), new_folder(spark, "inquiry_changes")
-    for lines in successive_loads(read_table(spark, data_dir, "investigations")):
-        changes = transactions.track_inquiries(_arrive(lines, inbox), root)
-    return changes
+    with scratch_scope():
+        lines = stream_in_landing_order(read_table(spark, data_dir, "investigations"))
+        return transactions.track_inquiries(lines, new_folder(spark, "inquiry_changes"))
 
 
 def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,9 +68,3 @@ def stream_delivery_notices(
         new_folder(spark, "delivery_notices"),
         bucket,
     )
-
-
-def _arrive(rows: DataFrame, inbox: str) -> DataFrame:
-    """Add ``rows`` to the folder ``inbox`` as new files, and return that folder as a stream."""
-    rows.write.mode("append").parquet(inbox)
-    return stream_parquet(rows.sparkSession, inbox, rows.schema)

@@ -35,23 +35,28 @@ def track_daily_totals(lines: DataFrame, top_clients: DataFrame, root: str) -> D
     return table.read()
 
 
-def track_inquiries(lines: DataFrame, root: str) -> DataFrame:
+def track_inquiries(lines: DataFrame, root: str, compact_every: int = 8) -> DataFrame:
     """Log when an inquiry is ``new``, ``resolved``, ``reopened`` or ``handed_over``; return all.
 
-    Batches must follow each other in order of landing; within a batch the order is free. What is
-    remembered of each inquiry lies in a table, not in per-key stream state, so that an id on a
-    huge number of lines is split over tasks. A batch writes only its own partition of either
-    table and reads only earlier ones, which makes it repeatable.
+    An inquiry's lines must reach the batches in order of landing, or the job fails before it logs
+    a wrong change; within a batch the order is free. What is remembered of each inquiry lies in a
+    table, not in per-key stream state, so that an id on a huge number of lines is split over tasks.
+    A batch writes only its own partition of either table and reads only earlier ones, which makes
+    it repeatable. After ``compact_every`` batches the memory is cut to one row per inquiry.
     """
     spark = lines.sparkSession
     memory = ParquetTable(spark, f"{root}/last_seen", struct(_SIGHTING, BATCH), BATCH.names)
     log = ParquetTable(spark, f"{root}/changes", struct(INQUIRY_CHANGES, BATCH), BATCH.names)
 
     def follow(batch: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % compact_every == 0:
+            memory.rewrite(lambda known: _compacted(known, batch_id))
         sightings = batch.withColumn("batch_id", F.lit(batch_id))
         memory.replace_partitions(latest_per_key(sightings, ["inqr_id"], LANDING_ORDER))
         if batch_id:
-            sightings = sightings.unionByName(materialize(_seen_before(memory.read(), batch_id)))
+            earlier = materialize(_seen_before(memory.read(), batch_id))
+            _require_order(earlier, batch)
+            sightings = sightings.unionByName(earlier)
         compared = with_previous(sightings, ["inqr_id"], LANDING_ORDER, _FOLLOWED.names)
         log.replace_partitions(_changes(compared.where(F.col("batch_id") == batch_id)))
 
@@ -61,6 +66,21 @@ def track_inquiries(lines: DataFrame, root: str) -> DataFrame:
     return log.read().select(*INQUIRY_CHANGES.names)
 
 
+def _compacted(memory: DataFrame, batch_id: int) -> DataFrame:
+    latest = latest_per_key(memory.where(F.col("batch_id") < batch_id), ["inqr_id"], LANDING_ORDER)
+    return latest.withColumn("batch_id", F.lit(batch_id - 1))
+
+
+def _require_order(earlier: DataFrame, batch: DataFrame) -> None:
+    place = F.struct(*LANDING_ORDER)
+    firsts = batch.groupBy("inqr_id").agg(F.min(place).alias("first"))
+    if stray := earlier.join(firsts, "inqr_id").where(F.col("first") <= place).first():
+        raise ValueError(
+            f"line {stray['first'].line_id} of inquiry {stray.inqr_id!r} is out of order: "
+            f"it does not follow line {stray.line_id} of an earlier batch"
+        )
+
+
 def _seen_before(memory: DataFrame, batch_id: int) -> DataFrame:
     """The last sighting, before this batch, of each inquiry that occurs in it."""
     current = memory.where(F.col("batch_id") == batch_id).select("inqr_id")

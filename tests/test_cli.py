@@ -17,11 +17,13 @@ from tests.rows import (
     BUCKET,
     HEADER,
     as_arrow,
+    line,
     message,
     record,
     warehouse_text,
     write_csv,
     write_feed,
+    write_raw_tables,
 )
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -45,16 +47,21 @@ def run(*arguments: object, **options: object) -> None:
     cli.main([*map(str, arguments), *named])
 
 
+def answer(*arguments: object, root: Path, **options: object) -> list[dict]:
+    output = root.parent / unique_name("answer")
+    run(*arguments, root=root, output=output, **options)
+    return pq.read_table(output).to_pylist()
+
+
 def totals(root: Path, *flags: str) -> list[dict]:
-    script, output = root.parent / "totals.sql", root.parent / unique_name("answer")
+    script = root.parent / "totals.sql"
     script.write_text(
         "SELECT client_name, top_client_ind, total_value FROM fact_summ"
         " JOIN fact_detail USING (client_id) JOIN dim_clients USING (client_id)"
         " WHERE client_id = :client"
     )
-    options = {"database": unique_name("test"), "parameter": "client=007", "output": output}
-    run("sql", script, *flags, root=root, **options)
-    return pq.read_table(output).to_pylist()
+    options = {"database": unique_name("test"), "parameter": "client=007"}
+    return answer("sql", script, *flags, root=root, **options)
 
 
 LOADED = [{"client_name": "Arc", "top_client_ind": "Y", "total_value": 100}]
@@ -80,7 +87,10 @@ def test_loading_a_warehouse(bucket, tmp_path):
     for key in (landing_area.CLIENT_LIST_KEY, landing_area.TOP_LIST_KEY):
         run("warehouse-clients", key, bucket / key, **options)
     run("warehouse-transactions", bucket / landing_area.WAREHOUSE_TRANSACTIONS, **options)
+    run("warehouse-replay", **options)
     assert totals(root, "--warehouse") == LOADED
+    assert answer("check", "verify", root=root) == []
+    assert answer("check", "preview", root=root, table="fact_summ")[0]["avg_tat"] == 3
 
 
 def test_notifications_start_each_load_once_and_again_after_a_failure(spark, bucket, tmp_path):
@@ -95,23 +105,39 @@ def test_notifications_start_each_load_once_and_again_after_a_failure(spark, buc
         run("dispatch", notifications=inbox, root=root, **options)
 
     inbox.mkdir()
-    with stopped_at(Lake, "load_dimensions"):
+    with stopped_at(Lake, "load_dimension"):
         announce_and_dispatch("first.parquet")
     announce_and_dispatch("repeated.parquet")
 
     assert totals(root / "lake") == totals(root / "warehouse", "--warehouse") == LOADED
     assert spark.read.parquet(str(root / "warehouse" / "load_audit")).count() == 3
     dispatcher = Dispatcher(spark, str(root))
-    assert rows_of(dispatcher.requests.read(), "object_key") == [(key,) for key in keys]
+    audited = rows_of(spark.read.parquet(str(root / "request_audit")), "object_key", "status")
+    assert audited == [(key, "loaded") for key in keys]
     assert rows_of(dispatcher.dead_letters.read(), "message_id", "reason") == [(11, "no_records")]
 
 
-def test_following_a_folder(spark, bucket, tmp_path):
-    write_csv(tmp_path / "top" / "list.csv", ["client_id", "flag"], [("007", "Y")])
-    feeds = bucket / landing_area.LAKE_TRANSACTIONS
-    run("follow", root=tmp_path / "mart", transactions=feeds, top_clients=tmp_path / "top")
-    summary = spark.read.parquet(str(tmp_path / "mart" / "fact_summ"))
-    assert rows_of(summary, "client_id", "total_value") == [("007", 100)]
+def test_one_lake_is_backfilled_followed_restamped_compacted_and_checked(bucket, tmp_path):
+    root = tmp_path / "lake"
+    options = {"root": root, "database": unique_name("test")}
+    history = [line(1, inqr_amt="5"), line(2, landed="2024-02-01", inqr_amt="1")]
+    archive = write_raw_tables(tmp_path, investigations=history)
+    run("lake-backfill", archive, **options)
+    run("lake-stream", archive, **options)
+    run("follow", bucket, **options)
+    extra = write_feed(bucket / landing_area.LAKE_TRANSACTIONS / "b é.csv", {"inqr_amt": "10"})
+    run("lake-transactions", transactions=extra, mode="append", **options)
+    write_feed(Path(extra), {"inqr_amt": "20"})
+    run("follow", bucket, **options)
+
+    assert [row["line_id"] for row in answer("lake-restamp", root=root)] == [2]
+    run("lake-compact", root=root)
+    assert len(list((root / "fact_detail").rglob("*.parquet"))) == 1
+    assert totals(root) == [LOADED[0] | {"total_value": 121}] * 3
+    assert answer("check", "verify", root=root) == []
+    assert sorted(row["row_count"] for row in answer("check", "totals", root=root)) == [1, 1, 1, 3]
+    assert len(answer("check", "profile", root=root)) == len(schemas.FACT_DETAIL)
+    assert len(answer("manifest", bucket, root=root)) == 7
 
 
 def test_a_named_query_is_shown(awkward_dir, capsys):

@@ -8,16 +8,12 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from feedmart import schemas
-from feedmart.operators.dimensions import with_top_flag
 from feedmart.operators.facts import to_detail
 from feedmart.plans.backfill import Backfill
-from feedmart.plans.incremental import (
-    AdditiveDetail,
-    AppendingMart,
-    CurrentInquiries,
-    RestatingDetail,
-)
-from feedmart.plans.maintenance import compact, files_per_day, restamp_top_flags
+from feedmart.plans.change_export import export_summary_changes
+from feedmart.plans.incremental import CurrentInquiries
+from feedmart.plans.lake import Lake
+from feedmart.plans.maintenance import compact, files_per_day
 from feedmart.plans.queries import fact_compaction
 from feedmart.sinks.tables import DayTable
 from tests.comparing import ask, rows_of
@@ -38,46 +34,46 @@ def line_ids(table) -> list[int]:
 
 
 def test_an_appended_load_touches_only_its_days_and_can_be_restarted(spark, tmp_path):
-    mart = AppendingMart(spark, str(tmp_path))
-    mart.load(lines_frame(spark, line(1), line(2, bus_dt=SIXTH)), "first")
-    untouched = files_of(mart.summary)
+    lake = Lake(spark, str(tmp_path))
+    lake.load_lines(lines_frame(spark, line(1), line(2, bus_dt=SIXTH)), "append", "first")
+    untouched = files_of(lake.fact_summ)
 
     late = lines_frame(spark, line(3, bus_dt=SIXTH))
-    with stopped_at(DayTable, "replace_partitions"):
-        mart.load(late, "late")
-    mart.load(late, "late")
-    summary = rows_of(mart.summary.read(), "day", "rslv_cnt", "load_id")
-    assert summary == [("05", 1, "first"), ("06", 2, "late")]
-    assert files_of(mart.summary) == untouched
+    with stopped_at(Lake, "load_summary"):
+        lake.load_lines(late, "append", "late")
+    assert lake.load_lines(late, "append", "late") == {date(2024, 1, 6)}
+    assert rows_of(lake.fact_summ.read(), "day", "rslv_cnt") == [("05", 1), ("06", 2)]
+    assert files_of(lake.fact_summ) == untouched
 
 
 def test_a_resent_file_leaves_days_it_no_longer_holds_even_after_a_stop(spark, tmp_path):
-    stored = AdditiveDetail(spark, str(tmp_path))
-    first = to_detail(lines_frame(spark, line(1), line(2, bus_dt=None), line(3, "b.csv")))
-    again = to_detail(lines_frame(spark, line(4, landed="2024-01-06", bus_dt=SIXTH)))
-    stored.load(first)
+    lake = Lake(spark, str(tmp_path))
+    first = lines_frame(spark, line(1), line(2, bus_dt=None), line(3, "b.csv"))
+    again = lines_frame(spark, line(4, landed="2024-01-06", bus_dt=SIXTH))
+    lake.load_lines(first, "replace_all")
     with stopped_at(DayTable, "rewrite_days", after=True):
-        stored.load(again)
+        lake.load_lines(again, "replace_files")
     for offered in (again, again, first):
-        stored.load(offered)
-        assert line_ids(stored.detail) == [3, 4]
+        lake.load_lines(offered, "replace_files")
+        assert line_ids(lake.fact_detail) == [3, 4]
+        assert rows_of(lake.fact_summ.read(), "day", "rslv_cnt") == [("05", 1), ("06", 1)]
 
 
 def test_a_restating_delivery_replaces_its_day_and_sets_other_lines_aside(spark, tmp_path):
-    stored = RestatingDetail(spark, str(tmp_path))
+    lake = Lake(spark, str(tmp_path))
     first = lines_frame(spark, line(1), line(2, "b.csv", bus_dt=SIXTH))
-    stored.load(first)
-    untouched = files_of(stored.detail)
+    lake.load_lines(first, "replace_days")
+    untouched = files_of(lake.fact_detail)
 
     days = {3: SIXTH, 4: "05-01-2024", 5: None}
     later = [line(n, "c.csv", "2024-01-07", bus_dt=day) for n, day in days.items()]
     for _ in range(2):
-        stored.load(lines_frame(spark, *later))
-    assert (line_ids(stored.detail), line_ids(stored.set_aside)) == ([1, 3], [4, 5])
-    assert files_of(stored.detail) == untouched
+        lake.load_lines(lines_frame(spark, *later), "replace_days")
+    assert (line_ids(lake.fact_detail), line_ids(lake.restating.set_aside)) == ([1, 3], [4, 5])
+    assert files_of(lake.fact_detail) == untouched
 
-    stored.load(first)
-    assert line_ids(stored.detail) == [1, 3]
+    lake.load_lines(first, "replace_days")
+    assert line_ids(lake.fact_detail) == [1, 3]
 
 
 def test_the_newest_report_of_an_inquiry_wins_in_any_order_of_loads(spark, tmp_path):
@@ -95,22 +91,49 @@ def test_the_newest_report_of_an_inquiry_wins_in_any_order_of_loads(spark, tmp_p
     assert (line_ids(current.table), line_ids(current.set_aside)) == ([3, 4], [2])
 
 
+def test_a_large_load_is_merged_without_shuffling_the_stored_inquiries(crowded, tmp_path, capsys):
+    current = CurrentInquiries(crowded, str(tmp_path))
+    current.merge(lines_frame(crowded, line(1)))
+    current.earlier_reports(to_detail(lines_frame(crowded, line(2), line(3)))).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Bucketed: true" in plan
+
+
+def test_exported_changes_follow_resent_files_day_by_day(spark, tmp_path):
+    lines = lines_frame(
+        spark,
+        line(1),
+        line(2, client_id=None, inqr_amt=None),
+        line(3, landed="2024-01-06 07:00", client_id="gone by the evening"),
+        line(4, landed="2024-01-06 23:59:59"),
+        line(5, "b.csv", "2024-01-07", last_ropned_dt=None),
+        line(6, "b.csv", "2024-01-08", last_ropned_dt=None),
+    )
+    changes = export_summary_changes(to_detail(lines), str(tmp_path / "changes")).read()
+    assert rows_of(changes.drop("bus_dt")) == [
+        (date(2024, 1, 5), None, "insert", 3, 3.0, None, 1),
+        (date(2024, 1, 5), "007", "insert", 3, 3.0, 100, 1),
+        (date(2024, 1, 6), None, "delete", None, None, None, None),
+        (date(2024, 1, 7), "007", "update", 3, 3.0, 200, 2),
+    ]
+
+
 def test_a_restarted_backfill_redoes_only_the_unfinished_month(spark, tmp_path):
     lines = lines_frame(spark, line(1, landed="2024-01-31 23:59:59"), line(2, landed="2024-02-01"))
-    stopped = Backfill(spark, str(tmp_path))
+    stopped = Backfill(Lake(spark, str(tmp_path)))
     stopped.run(lines.where(F.col("line_id") == 1))
-    finished = files_of(stopped.detail, "load_month=2024-01-01")
+    finished = files_of(stopped.lake.fact_detail)
     with stopped_at(Backfill, "write_summary"):
         stopped.run(lines)
     assert rows_of(stopped.report(), "status", "rslv_cnt") == [("processed", 1), ("started", 0)]
 
-    restarted = Backfill(spark, str(tmp_path))
+    restarted = Backfill(Lake(spark, str(tmp_path)))
     restarted.run(lines)
     assert rows_of(restarted.report()) == [
         (date(2024, 1, 1), "processed", 1, 1, 1, 100),
         (date(2024, 2, 1), "processed", 2, 1, 1, 100),
     ]
-    assert files_of(restarted.detail, "load_month=2024-01-01") == finished
+    assert len(files_of(restarted.lake.fact_detail) ^ finished) == 1
 
 
 def test_restamping_rewrites_only_the_days_with_a_changed_flag(spark, tmp_path):
@@ -119,11 +142,13 @@ def test_restamping_rewrites_only_the_days_with_a_changed_flag(spark, tmp_path):
 
     lines = [line(1), line(2, bus_dt=SIXTH), line(3, bus_dt=SIXTH, client_id="008")]
     detail = to_detail(lines_frame(spark, *lines))
-    table = DayTable(spark, str(tmp_path / "detail"), schemas.TRACED_FLAGGED_DETAIL)
-    table.overwrite(with_top_flag(detail, top_list(("007", "Y"))))
-    untouched = files_of(table)
+    lake = Lake(spark, str(tmp_path))
+    lake.dim_clients_top.overwrite(top_list(("007", "Y")))
+    lake.load_lines(lines_frame(spark, *lines), "replace_all")
+    table, untouched = lake.fact_detail, files_of(lake.fact_detail)
 
-    changes = restamp_top_flags(table, top_list(("007", "Y"), ("008", "N"), ("008", "Y")))
+    lake.dim_clients_top.overwrite(top_list(("007", "Y"), ("008", "N"), ("008", "Y")))
+    changes = lake.restamp()
     assert rows_of(changes, "line_id", "old_ind", "new_ind") == [(3, None, "Y")]
     expected = detail.withColumn("top_client_ind", F.lit("Y"))
     assert rows_of(table.read(), *expected.columns) == rows_of(expected)

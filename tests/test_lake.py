@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedmart import schemas
 from feedmart.plans.lake import FeedFormat, Lake
+from feedmart.session import temporary_settings
+from feedmart.sinks.tables import DayTable
 from tests.comparing import rows_of
 from tests.rows import write_csv, write_feed
 
@@ -49,6 +53,7 @@ def test_the_summary_of_lines_worked_out_by_hand(lake, tmp_path):
     [
         ("replace_all", [(SIXTH, 1)]),
         ("replace_days", [(FIFTH, 1), (SIXTH, 1)]),
+        ("replace_files", [(FIFTH, 1), (SIXTH, 2)]),
         ("append", [(FIFTH, 1), (SIXTH, 2)]),
     ],
 )
@@ -60,19 +65,45 @@ def test_what_a_second_feed_does_to_the_first(lake, tmp_path, mode, counts):
 
 def test_a_client_listed_twice_can_be_kept_from_doubling_lines(lake, tmp_path):
     feed = write_feed(tmp_path / "feed.csv", {"client_id": "008"}, {"client_id": "8"})
-    lake.load_detail(feed, repeated_ids="greatest")
+    Lake(lake.spark, lake.root, repeated_ids="greatest").load_detail(feed)
     flags = rows_of(lake.fact_detail.read(), "client_id", "top_client_ind")
     assert flags == [("008", "Y"), ("8", None)]
     with pytest.raises(ValueError, match="'008' is on the top list more than once"):
-        lake.load_detail(feed, repeated_ids="fail")
+        Lake(lake.spark, lake.root, repeated_ids="fail").load_detail(feed)
 
 
-def test_a_load_that_fails_keeps_the_published_facts(spark, lake, tmp_path):
+def test_a_late_line_does_not_restate_its_day(lake, tmp_path):
+    sixth = {"bus_dt": "06-01-2024"}
+    lake.load_facts(write_feed(tmp_path / "a.csv", {}, {}, {}, sixth))
+    lake.load_facts(write_feed(tmp_path / "b.csv", sixth, sixth, {}), "replace_days")
+    assert rows_of(lake.fact_summ.read(), "bus_dt", "rslv_cnt") == [(FIFTH, 3), (SIXTH, 2)]
+    assert rows_of(lake.restating.set_aside.read(), "bus_dt") == [("05-01-2024",)]
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_a_load_that_fails_keeps_the_published_facts(spark, lake, tmp_path, adaptive):
     strict = Lake(spark, lake.root, FeedFormat(strict=True))
-    strict.load_detail(write_feed(tmp_path / "good.csv", {}))
-    with pytest.raises(Exception, match="unreadable bus_dt"):
-        strict.load_detail(write_feed(tmp_path / "bad.csv", {"bus_dt": "06/01/2024"}))
-    assert rows_of(lake.fact_detail.read(), "bus_dt") == [(FIFTH,)]
+    strict.load_facts(write_feed(tmp_path / "good.csv", {}))
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": adaptive}):
+        for field in ("bus_dt", "inqr_amt"):
+            with pytest.raises(Exception, match=f"unreadable {field}"):
+                strict.load_facts(write_feed(tmp_path / "bad.csv", {field: "06/01/2024"}))
+    for table in (lake.fact_detail, lake.fact_summ):
+        assert rows_of(table.read(), "bus_dt") == [(FIFTH,)]
+
+
+@pytest.mark.parametrize("fact", ["fact_detail", "fact_summ"])
+def test_a_failure_in_the_writing_tasks_keeps_the_published_fact(lake, tmp_path, fact):
+    def fail_after_the_shuffle(rows):
+        failure = F.raise_error(F.format_string("disk full in task %s", F.spark_partition_id()))
+        return DayTable._arrange(table, rows).withColumn("client_id", failure.cast("string"))
+
+    table = lake.tables[fact]
+    lake.load_facts(write_feed(tmp_path / "a.csv", {}))
+    with mock.patch.object(table, "_arrange", fail_after_the_shuffle):
+        with pytest.raises(Exception, match="disk full"):
+            lake.load_facts(write_feed(tmp_path / "b.csv", {"bus_dt": "06-01-2024"}))
+    assert rows_of(table.read(), "bus_dt") == [(FIFTH,)]
 
 
 def test_a_load_that_fails_keeps_the_published_dimension(spark, lake, tmp_path):

@@ -10,17 +10,18 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from feedmart import schemas
 from feedmart.expected import expected_sql
+from feedmart.plans.lake import Lake
+from feedmart.session import BYTES_PER_BATCH, temporary_settings
 from feedmart.sinks.tables import DayTable
-from feedmart.sources.file_streams import stream_csv, stream_parquet
-from feedmart.sources.raw import TABLES, read_table
+from feedmart.sources.file_streams import stream_parquet
+from feedmart.sources.raw import TABLES, read_table, stream_all_lists, stream_table
 from feedmart.streaming import monitors, queries, transactions
 from feedmart.streaming.arrival_mart import ArrivalMart
 from feedmart.streaming.delivery_notices import match_notices
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.faults import stopped_at
-from tests.rows import BUCKET, as_arrow, at, line, message, record, write_csv, write_feed
+from tests.rows import BUCKET, as_arrow, at, line, message, record
 
 
 class Inbox:
@@ -128,32 +129,65 @@ def test_a_late_notification_shortens_a_silence_and_another_ends_it(spark, tmp_p
     assert silences_after("01T20") == []
 
 
-def test_the_mart_follows_csv_files_through_a_stop_a_resend_and_a_late_list(spark, tmp_path):
-    feeds, lists = tmp_path / "large", tmp_path / "top"
-    mart = ArrivalMart(spark, str(tmp_path / "mart"))
+def test_the_mart_is_the_same_when_deliveries_and_lists_span_batches(spark, awkward_dir, tmp_path):
+    for name in ("investigations", "clients_top", "clients_top_deliveries"):
+        rows, folder = pq.read_table(f"{awkward_dir}/{name}.parquet"), tmp_path / f"{name}.parquet"
+        folder.mkdir()
+        for part in range(2):
+            pq.write_table(rows[part::2], folder / f"{part}.parquet")
+    mart = ArrivalMart(Lake(spark, str(tmp_path / "lake")))
+    with temporary_settings(spark, {BYTES_PER_BATCH: "1"}):
+        lines = stream_table(spark, str(tmp_path), "investigations")
+        lists = stream_all_lists(spark, str(tmp_path), "clients_top")
+    run_twice(lambda _: mart.catch_up(lines, lists), tmp_path / "lake")
+    assert rows_of(mart.audit.read().select("batch_id").distinct()) == [(0,), (1,)]
+    summary = mart.lake.fact_summ.read().drop("year", "month", "day")
+    assert_as_stated(summary, queries.mart_on_arrival, awkward_dir)
 
-    def land(path: str, moment: str) -> None:
-        os.utime(path, (at(moment).timestamp(),) * 2)
 
-    def land_list(moment: str, *flags: str) -> None:
-        listings = [("007", flag) for flag in flags]
-        land(write_csv(lists / f"{moment}.csv", schemas.DIM_CLIENTS_TOP.names, listings), moment)
+def test_inquiries_are_followed_alike_in_the_smallest_batches(spark, awkward_dir):
+    settings = {BYTES_PER_BATCH: "1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with temporary_settings(spark, settings):
+        changes = queries.stream_inquiry_state(spark, awkward_dir)
+    assert any("batch_id=7" in file for file in changes.inputFiles())
+    assert_as_stated(changes, queries.stream_inquiry_state, awkward_dir)
+
+
+def test_the_memory_of_inquiries_is_compacted_and_refuses_a_line_out_of_order(spark, tmp_path):
+    inbox, root = Inbox(spark, tmp_path, "investigations"), tmp_path / "job"
+
+    def job(path: str):
+        return transactions.track_inquiries(inbox.stream, path, compact_every=2)
+
+    for number in (1, 2, 4):
+        inbox.deliver([line(number, ropn_cn=str(number))])
+        changes = rows_of(run_twice(job, root), "line_id", "change_type")
+    assert changes == [(1, "new"), (1, "resolved"), (2, "reopened"), (4, "reopened")]
+    assert rows_of(spark.read.parquet(str(root / "last_seen")), "line_id") == [(2,), (4,)]
+
+    inbox.deliver([line(3)])
+    with pytest.raises(Exception, match="line 3 of inquiry 'IQ1' is out of order"):
+        job(str(root))
+    assert spark.read.parquet(str(root / "changes")).count() == len(changes)
+
+
+def test_the_mart_follows_a_stop_a_resend_and_a_late_list(spark, tmp_path):
+    lines = Inbox(spark, tmp_path, "investigations")
+    lists = Inbox(spark, tmp_path, "clients_top_deliveries")
+    lake = Lake(spark, str(tmp_path / "lake"))
+    mart = ArrivalMart(lake)
 
     def catch_up() -> list[tuple]:
-        mart.catch_up(
-            stream_csv(spark, str(feeds), schemas.FEED_TEXT),
-            stream_csv(spark, str(lists), schemas.DIM_CLIENTS_TOP),
-        )
-        return rows_of(mart.fact_detail.read(), "feed_file", "day", "top_client_ind")
-
-    land_list("2024-01-01", "N", "Y")
-    land(write_feed(feeds / "a.csv", {}), "2024-01-05")
-    land(write_feed(feeds / "b.csv", {"bus_dt": "06-01-2024"}), "2024-01-06")
-    land(write_feed(feeds / "c.csv", {"bus_dt": "07-01-2024"}), "2024-03-01")
+        mart.catch_up(lines.stream, lists.stream)
+        return rows_of(lake.fact_detail.read(), "feed_file", "day", "top_client_ind")
+
+    lists.deliver([("007", flag, at("2024-01-01")) for flag in "NY"])
+    lines.deliver([line(1), line(2, "b.csv", "2024-01-06", bus_dt="06-01-2024")])
+    lines.deliver([line(3, "c.csv", "2024-03-01", bus_dt="07-01-2024")])
     assert len(catch_up()) == 6
 
-    land_list("2024-01-06", "y")
-    land(write_feed(feeds / "again" / "b.csv", {}), "2024-01-08")
+    lists.deliver([("007", "y", at("2024-01-06"))])
+    lines.deliver([line(4, "b.csv", "2024-01-08")])
     with stopped_at(DayTable, "replace_days"):
         catch_up()
     assert rows_of(mart.audit.read().select("batch_id").distinct()) == [(0,)]
@@ -164,6 +198,6 @@ def test_the_mart_follows_csv_files_through_a_stop_a_resend_and_a_late_list(spar
         ("b.csv", "05", "y"),
         ("c.csv", "07", "y"),
     ]
-    assert rows_of(mart.fact_summ.read(), "day", "rslv_cnt") == [("05", 3), ("07", 1)]
-    assert rows_of(mart.dim_clients_top.read()) == [("007", "y")]
+    assert rows_of(lake.fact_summ.read(), "day", "rslv_cnt") == [("05", 3), ("07", 1)]
+    assert rows_of(lake.dim_clients_top.read()) == [("007", "y")]
     assert mart.audit.read().count() == 6
