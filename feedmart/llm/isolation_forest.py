@@ -9,55 +9,21 @@ off too, and whatever falls there has a short path.
 from __future__ import annotations
 
 import math
+from collections import deque
 from dataclasses import dataclass
 
 import numpy as np
 
-
-@dataclass(frozen=True)
-class _Tree:
-    """A complete binary tree, in which node n has the children 2n and 2n + 1.
-
-    Where splitting stopped early, infinite cuts lead on to the lowest level; ``path_length``
-    there is the depth of the stop plus the expected depth among the points that were left.
-    """
-
-    feature: np.ndarray
-    cut: np.ndarray
-    path_length: np.ndarray
-    height: int
-
-    @classmethod
-    def grow(cls, points: np.ndarray, random: np.random.Generator) -> _Tree:
-        height, features = math.ceil(math.log2(len(points))), points.shape[1]
-        leaves = 2**height
-        tree = cls(np.zeros(leaves, np.int8), np.full(leaves, np.inf), np.zeros(2 * leaves), height)
-        pending = [(1, points, np.tile([[0.0], [1.0]], features))]
-        while pending:
-            node, members, cell = pending.pop()
-            depth = node.bit_length() - 1
-            if depth == height or not len(members):
-                tree.path_length[node << (height - depth)] = depth + _expected_depth(len(members))
-                continue
-            feature = tree.feature[node] = random.integers(features)
-            below, above = cell.copy(), cell.copy()
-            cut = below[1, feature] = above[0, feature] = random.uniform(*cell[:, feature])
-            tree.cut[node], right = cut, members[:, feature] > cut
-            pending += [(2 * node, members[~right], below), (2 * node + 1, members[right], above)]
-        return tree
-
-    def path_lengths(self, points: np.ndarray) -> np.ndarray:
-        rows, nodes = np.arange(len(points)), np.ones(len(points), np.intp)
-        for _ in range(self.height):
-            nodes = 2 * nodes + (points[rows, self.feature[nodes]] > self.cut[nodes])
-        return self.path_length[nodes]
+# A point goes on to the node ``low``, or to the one after it if its ``feature`` exceeds ``cut``. A
+# leaf leads to itself; its ``path_length`` is its depth plus that expected among its points.
+_NODE = np.dtype([("feature", int), ("cut", float), ("low", int), ("path_length", float)])
 
 
 @dataclass(frozen=True)
 class IsolationForest:
     """Random trees, each grown on ``tree_size`` points whose coordinates lie from 0 to 1."""
 
-    trees: tuple[_Tree, ...]
+    trees: tuple[np.ndarray, ...]
     tree_size: int
 
     @classmethod
@@ -65,14 +31,40 @@ class IsolationForest:
         """Grow each tree on its own draw of ``points``; fewer than two points give no trees."""
         random, size = np.random.default_rng(seed), min(tree_size, len(points))
         draws = (random.choice(points, size, replace=False) for _ in range(trees * (size > 1)))
-        return cls(tuple(_Tree.grow(draw, random) for draw in draws), size)
+        return cls(tuple(_grow(draw, random) for draw in draws), size)
 
     def scores(self, points: np.ndarray) -> np.ndarray:
         """From 0 to 1, the higher the shorter a point's paths are; one half without trees."""
         if not self.trees:
             return np.full(len(points), 0.5)
-        mean_length = sum(tree.path_lengths(points) for tree in self.trees) / len(self.trees)
-        return 2 ** (-mean_length / _expected_depth(self.tree_size))
+        rows, total_length = np.arange(len(points)), 0
+        for tree in self.trees:
+            nodes = np.zeros(len(points), np.intp)
+            for _ in range(_height(self.tree_size)):
+                is_high = points[rows, tree["feature"][nodes]] > tree["cut"][nodes]
+                nodes = tree["low"][nodes] + is_high
+            total_length += tree["path_length"][nodes]
+        return 2 ** (-total_length / len(self.trees) / _expected_depth(self.tree_size))
+
+
+def _grow(points: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    features, nodes = points.shape[1], []
+    pending = deque([(0, points, np.tile([[0.0], [1.0]], features))])
+    while pending:
+        depth, members, cell = pending.popleft()
+        if depth == _height(len(points)) or not len(members):
+            nodes.append((0, np.inf, len(nodes), depth + _expected_depth(len(members))))
+            continue
+        feature, below, above = random.integers(features), cell.copy(), cell.copy()
+        cut = below[1, feature] = above[0, feature] = random.uniform(*cell[:, feature])
+        nodes.append((feature, cut, len(nodes) + 1 + len(pending), 0))
+        is_high = members[:, feature] > cut
+        pending += [(depth + 1, members[~is_high], below), (depth + 1, members[is_high], above)]
+    return np.array(nodes, _NODE)
+
+
+def _height(size: int) -> int:
+    return math.ceil(math.log2(size))
 
 
 def _expected_depth(others: int) -> float:
