@@ -71,7 +71,8 @@ def choose_join(
         return lambda left, right: _join_salted(left, right, keys, how, _cut_every_key)
     if hot := HotKeys.find(rows, keys):
         return lambda left, right: _join_salted(left, right, keys, how, hot.mark)
-    return lambda left, right: left.join(right, keys, how)
+    # Without the hint Spark would still broadcast whichever side has small compressed files.
+    return lambda left, right: left.join(right.hint("merge"), keys, how)
 
 
 def _cut_every_key(rows: DataFrame, column: str) -> DataFrame:
