@@ -1,43 +1,32 @@
 """Grouping documents whose sets of word shingles are nearly the same.
 
 1. One pass sketches every text. Of documents with equal sets only one goes on.
-2. Documents that agree in a MinHash band share a bucket. Buckets with the same least member, their
-   pivot, form one neighbourhood, so that a text travels once per neighbourhood and not per band.
-3. Neighbourhoods are cut into tiles of bounded size. A task screens the pairs of a tile that share
-   a bucket by their odd sketches, and confirms the rest on the full sets. It skips pairs that are
-   connected already and emits a spanning forest, never the pairs.
-4. All tiles of a large neighbourhood hold a few anchors. Members that they tie to the same hub need
-   no comparison with each other, so a group of near copies costs linear work. Every other member
-   then meets the whole neighbourhood in further tiles: no bucket is capped.
-5. The connected components of the forests are the groups.
+2. Documents that agree in a MinHash band share a bucket. A bucket's pivot is the member with the
+   most company in all its buckets. Buckets with the same pivot form one neighbourhood, so that a
+   text travels once per neighbourhood and not per band.
+3. :mod:`feedmart.llm.near_links` screens each neighbourhood by odd sketches and confirms its links.
+4. The connected components of the links are the groups.
+
+No bucket is capped, and none has to fit in one task.
 """
 
 from __future__ import annotations
 
-from functools import cache
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.frames import ordered_like
-from feedmart.llm.arrays import as_bytes, binary_array, flat_bytes, list_array
+from feedmart.llm.arrays import binary_array, list_array
 from feedmart.llm.batches import PIECE_BYTES, derive
-from feedmart.llm.shingles import BAND_BITS, ShingleSets, Similarity, Sketches
+from feedmart.llm.near_links import confirmed_links, weight_of, with_totals
+from feedmart.llm.shingles import BAND_BITS, Similarity, Sketches
 from feedmart.operators.components import connected_components
 from feedmart.operators.joins import join_lookup
 from feedmart.workspace import keep_only, materialize, releases_scratch
 
-# What a document weighs in a block besides its text, so that short ones are bounded in number.
-_DOCUMENT_BYTES = 2048
-# The anchors of a neighbourhood take up this part of a block.
-_ANCHORS_IN_BLOCK = 16
-
 _SKETCH = "n_shingles bigint, fingerprint binary, buckets array<bigint>, odd binary"
-_LINK = "doc_id bigint, root bigint"
-_PLACED = f"{_LINK}, hub bigint, pivot bigint, member bigint, bands bigint, odd binary, text string"
 
 
 @releases_scratch
@@ -56,11 +45,10 @@ def find_near_duplicates(
     """
     sketches = materialize(_sketch(docs, similarity))
     originals = materialize(_originals(sketches))
-    members = _with_texts(materialize(_neighbourhoods(originals)), docs, block_bytes)
-    placed = materialize(_link_in_blocks(members, similarity))
-    keep_only(sketches, originals, placed)
-    links = placed.select("doc_id", "root")
-    links = links.union(_link_across_blocks(placed, similarity, block_bytes))
+    members = materialize(_neighbourhoods(originals))
+    keep_only(sketches, originals, members)
+    texts = docs.select("doc_id", _member(), "text")
+    links = confirmed_links(members, texts, similarity, block_bytes)
     components = connected_components(links).toDF("doc_id", "component")
 
     classes = originals.join(components, "doc_id", "left")
@@ -97,14 +85,6 @@ def _member() -> Column:
     return F.xxhash64("doc_id", "text").alias("member")
 
 
-def _weight() -> Column:
-    return (F.octet_length("text").cast("bigint") + _DOCUMENT_BYTES).alias("weight")
-
-
-def _blocks(weight: Column, members: Column, block_bytes: int) -> Column:
-    return F.least(F.ceil(weight / block_bytes), members)
-
-
 def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
     def kernel(texts: pa.Array) -> tuple[np.ndarray, pa.Array, pa.Array, pa.Array]:
         found, rows = Sketches.of(texts, similarity), np.arange(len(texts) + 1)
@@ -115,7 +95,7 @@ def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
             binary_array(found.odd.ravel(), rows * similarity.sketch_bits // 8),
         )
 
-    return derive(docs.select("doc_id", _member(), _weight(), "text"), kernel, _SKETCH)
+    return derive(docs.select("doc_id", _member(), weight_of("text"), "text"), kernel, _SKETCH)
 
 
 def _originals(sketches: DataFrame) -> DataFrame:
@@ -129,125 +109,13 @@ def _originals(sketches: DataFrame) -> DataFrame:
 def _neighbourhoods(originals: DataFrame) -> DataFrame:
     """Each ``pivot`` with its members, and as bits the ``bands`` in which they share its bucket."""
     entries = originals.select("member", F.explode("buckets").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("member").alias("pivot"), F.count("*").alias("n"))
-    pivots = materialize(buckets.where(F.col("n") > 1).drop("n"))
+    shared = with_totals(entries, "bucket", "members > 1", members=F.count("*"))
+    candidates = shared.groupBy("member").agg(
+        F.sum("members").alias("company"), F.collect_list("bucket").alias("buckets")
+    )
+    ranked = materialize(candidates).withColumn("bucket", F.explode("buckets")).drop("buckets")
+    pivot = F.max_by("member", F.struct("company", "member"))
     band = F.expr(f"shiftleft(1L, int(pmod(bucket, {2**BAND_BITS})))")
-    shared = join_lookup(entries, pivots, ["bucket"], "inner")
-    members = shared.groupBy("pivot", "member").agg(F.bit_or(band).alias("bands"))
+    placed = with_totals(ranked, "bucket", pivot=pivot)
+    members = placed.groupBy("pivot", "member").agg(F.bit_or(band).alias("bands"))
     return members.join(originals.select("member", "doc_id", "weight", "odd"), "member")
-
-
-def _with_texts(members: DataFrame, docs: DataFrame, block_bytes: int) -> DataFrame:
-    """Add each member's ``text``, and the number of ``blocks`` that its neighbourhood fills."""
-    blocks = _blocks(F.sum("weight"), F.count("*"), block_bytes).alias("blocks")
-    large = materialize(members.groupBy("pivot").agg(blocks).where(F.col("blocks") > 1))
-    sized = join_lookup(members, large, ["pivot"]).fillna({"blocks": 1})
-    texts = docs.select("doc_id", _member(), "text")
-    return texts.join(sized, ["doc_id", "member"]).distinct()
-
-
-def _link_in_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each member with its ``root``: the least id that it is connected with in its block.
-
-    Its ``hub`` is the least such anchor, if any. A member keeps its ``text`` only if there are
-    others in its neighbourhood that it has not met.
-    """
-
-    def link(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("doc_id")
-        ids, anchors = tile["doc_id"], np.flatnonzero(tile["is_anchor"].to_numpy())
-        groups = _connect(tile, similarity, groups=np.arange(len(tile)), sides=np.arange(len(tile)))
-        hubs = np.full(len(tile), len(tile))
-        np.minimum.at(hubs, groups[anchors], anchors)
-        has_met_all = pc.or_(tile["is_anchor"], pc.equal(tile["blocks"], 1))
-        return pa.table(
-            {
-                "doc_id": ids,
-                "root": ids.take(groups),
-                "hub": ids.take(pa.array(hubs[groups], mask=hubs[groups] == len(tile))),
-                **{name: tile[name] for name in ("pivot", "member", "bands", "odd")},
-                "text": pc.if_else(has_met_all, None, tile["text"]),
-            }
-        )
-
-    member, blocks = F.col("member"), F.col("blocks")
-    is_anchor = (member == F.col("pivot")) | (F.pmod(member, blocks * _ANCHORS_IN_BLOCK) == 0)
-    homes = F.when(is_anchor, F.sequence(F.lit(0), blocks - 1))
-    homes = homes.otherwise(F.array(F.pmod(member, blocks)))
-    tiled = members.select("*", is_anchor.alias("is_anchor"), F.explode(homes).alias("block"))
-    return tiled.groupBy("pivot", "block").applyInArrow(link, _PLACED)
-
-
-def _link_across_blocks(placed: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
-    """The links of the members outside their neighbourhood's main hub, with all other members.
-
-    The loose members fill the first blocks and the settled ones the rest. A tile is a loose block
-    and any block.
-    """
-
-    def link(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("doc_id")
-        rows, blocks = np.arange(len(tile)), tile["block"].to_numpy()
-        settled = tile["is_settled"].to_numpy()
-        before = np.where(settled, settled.argmax(), rows)
-        is_one_block = tile["low"][0] == tile["high"][0]
-        groups = _connect(tile, similarity, before.copy(), rows if is_one_block else blocks)
-        moved, ids = np.flatnonzero((before == rows) & (groups != rows)), tile["doc_id"]
-        return pa.table({"doc_id": ids.take(moved), "root": ids.take(groups[moved])})
-
-    waiting = placed.where(F.isnotnull("text"))
-    if waiting.isEmpty():
-        return waiting.select("doc_id", "root")
-    laid_out = join_lookup(waiting, materialize(_layouts(waiting, block_bytes)), ["pivot"])
-    loose, total = F.col("loose_blocks"), F.col("loose_blocks") + F.col("settled_blocks")
-    is_settled = F.coalesce(F.col("hub") == F.col("main_hub"), F.lit(False))
-    block = F.when(is_settled, loose + F.pmod("member", "settled_blocks"))
-    paired = laid_out.where(loose > 0).select(
-        "*",
-        is_settled.alias("is_settled"),
-        block.otherwise(F.pmod("member", loose)).alias("block"),
-        F.explode(F.sequence(F.lit(0), F.when(is_settled, loose).otherwise(total) - 1)),
-    )
-    tiled = paired.withColumns({"low": F.least("block", "col"), "high": F.greatest("block", "col")})
-    needed = tiled.select(
-        "pivot", "low", "high", "block", "is_settled", "doc_id", "bands", "odd", "text"
-    )
-    return needed.groupBy("pivot", "low", "high").applyInArrow(link, _LINK)
-
-
-def _layouts(waiting: DataFrame, block_bytes: int) -> DataFrame:
-    """Each neighbourhood's ``main_hub``, and the blocks that its members and the others fill."""
-    hubs = waiting.groupBy("pivot", "hub").agg(
-        F.sum(_weight()).alias("weight"), F.count("*").alias("members")
-    )
-    totals = hubs.groupBy("pivot").agg(
-        F.max(F.when(F.isnotnull("hub"), F.struct("weight", "members", "hub"))).alias("main"),
-        F.sum("weight").alias("weight"),
-        F.sum("members").alias("members"),
-    )
-    weight, members = F.zeroifnull("main.weight"), F.zeroifnull("main.members")
-    loose = _blocks(F.col("weight") - weight, F.col("members") - members, block_bytes)
-    return totals.select(
-        "pivot",
-        F.col("main.hub").alias("main_hub"),
-        _blocks(weight, members, block_bytes).alias("settled_blocks"),
-        loose.alias("loose_blocks"),
-    )
-
-
-def _connect(
-    tile: pa.Table, similarity: Similarity, groups: np.ndarray, sides: np.ndarray
-) -> np.ndarray:
-    """Merge the ``groups`` of alike rows on different ``sides``; a group is its least row."""
-    bands = tile["bands"].to_numpy()
-    sketches, _ = flat_bytes(as_bytes(tile["odd"].combine_chunks()))
-    odd = np.frombuffer(sketches, np.uint64).reshape(len(tile), -1)
-    full_sets = cache(lambda: ShingleSets(tile["text"].combine_chunks(), similarity))
-    for one in range(1, len(tile)):
-        is_open = (groups[:one] != groups[one]) & (sides[:one] != sides[one])
-        others = np.flatnonzero(is_open & (bands[:one] & bands[one] != 0))
-        others = others[similarity.estimate(odd[one], odd[others]) >= similarity.least_estimate]
-        if len(others) and len(alike := full_sets().alike(one, others)):
-            merged = np.append(groups[alike], groups[one])
-            groups[np.isin(groups, merged)] = merged.min()
-    return groups

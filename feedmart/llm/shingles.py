@@ -88,12 +88,7 @@ class Sketches:
     @classmethod
     def of(cls, texts: pa.Array, similarity: Similarity) -> Sketches:
         """Sketch ``texts``. One without words has no fingerprint, and its sketch means nothing."""
-        words = Words.of(texts, lower=True)
-        offsets = words.window_offsets(similarity.shingle_words)
-        hashes = np.zeros(offsets[-1], np.uint64)
-        for column in words.windows(words.hashes(), similarity.shingle_words):
-            hashes = mix(hashes + column)
-        sets = [distinct(hashes[start:end]) for start, end in pairwise(offsets)]
+        sets = hashed_sets(texts, similarity.shingle_words)
         sizes = np.array([len(members) for members in sets])
         samples = _minhash(np.concatenate(sets), sizes, similarity.samples)
         return cls(
@@ -136,6 +131,16 @@ class ShingleSets:
         return 100 * common >= self._percent * (self._sizes[one] + self._sizes[others] - common)
 
 
+def hashed_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
+    """The 64-bit hashes of each text's different shingles, in rising order."""
+    words = Words.of(texts, lower=True)
+    offsets = words.window_offsets(shingle_words)
+    hashes = np.zeros(offsets[-1], np.uint64)
+    for column in words.windows(words.hashes(), shingle_words):
+        hashes = mix(hashes + column)
+    return [distinct(hashes[start:end]) for start, end in pairwise(offsets)]
+
+
 def _minhash(shingles: np.ndarray, sizes: np.ndarray, count: int) -> np.ndarray:
     """Each set's minimum under ``count`` permutations, hashed with the permutation's number."""
     numbers = np.arange(1, count + 1, dtype=np.uint64)
