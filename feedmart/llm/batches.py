@@ -28,13 +28,20 @@ Kernel = Callable[..., Sequence[pa.Array | np.ndarray]]
 
 # What a row costs a kernel besides its text, in bytes of text.
 _ROW_BYTES = 64
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _shipped: WeakSet[SparkContext] = WeakSet()
 _shipping = Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let Python workers import this library, also on machines where it is not installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this library, also on machines where it is not installed.
+
+    Unless the session says otherwise, they also get batches of a few pieces from now on. Both
+    sides buffer a batch several times over, outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 2 * PIECE_BYTES)
     with _shipping:
         if spark.sparkContext in _shipped:
             return
@@ -66,7 +73,7 @@ def derive(
     whole. Added columns replace those of the same name, and so do they the columns read, unless
     ``keep_read`` is set.
     """
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     new = StructType.fromDDL(added)
     names = [name.lower() for name in rows.columns]
     gone = {name.lower() for name in [*new.names, *([] if keep_read else reads)]}

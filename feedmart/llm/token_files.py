@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from feedmart import storage
 from feedmart.llm import files
 from feedmart.llm.arrays import flat_lists, list_array
-from feedmart.llm.batches import ship_library
+from feedmart.llm.batches import prepare_workers
 from feedmart.session import shuffle_partitions
 from feedmart.workspace import materialize, releases_scratch
 
@@ -53,7 +53,7 @@ def write_token_files(tokens: DataFrame, folder: str, layout: TokenFormat) -> Da
     spark = tokens.sparkSession
     if storage.exists(spark, folder):
         raise FileExistsError(folder)
-    ship_library(spark)
+    prepare_workers(spark)
     storage.make_folder(spark, folder)
     target = storage.qualified(spark, folder)
 
@@ -93,7 +93,7 @@ def count_tokens(
     document. Tokens after a file's last separator are a document that is not ``terminated``. An
     empty file has no documents, and one that ends within an id fails the job.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     root = storage.qualified(spark, folder)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

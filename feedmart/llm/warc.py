@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart import storage
-from feedmart.llm.batches import ship_library
+from feedmart.llm.batches import prepare_workers
 from feedmart.llm.expressions import let
 from feedmart.llm.warc_source import HEADER_SCHEMA, SCHEMA, WarcDataSource
 from feedmart.operators.joins import join_lookup
@@ -24,7 +24,7 @@ _BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 def register(spark: SparkSession) -> None:
     """Make ``format("warc")`` known to the session, and let Spark push predicates into it."""
-    ship_library(spark)
+    prepare_workers(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
 
