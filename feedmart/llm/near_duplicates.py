@@ -70,7 +70,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     verdicts = find_near_duplicates(docs, similarity).dropna(subset="doc_id")
     ids = verdicts.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
     unusual = materialize(ids.where(~F.col("kept") | (F.col("rows") > 1)))
-    usual = join_lookup(docs, unusual.select("doc_id"), ["doc_id"], "left_anti")
+    # These ids grow with the corpus. Hashing them per partition spares sorting the texts.
+    usual = docs.join(unusual.select("doc_id").hint("shuffle_hash"), "doc_id", "left_anti")
     single = ordered_like(usual, docs)
     repeated_ids = unusual.where("kept").select("doc_id")
     if repeated_ids.isEmpty():

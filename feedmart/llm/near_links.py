@@ -61,7 +61,7 @@ def confirmed_links(
     blocks = _blocks(F.sum("weight"), F.count("*"), block_bytes).alias("blocks")
     crowded = materialize(members.groupBy("pivot").agg(blocks).where(F.col("blocks") > 1))
     sized = join_lookup(members, crowded, ["pivot"]).fillna({"blocks": 1})
-    loaded = texts.join(sized, ["doc_id", "member"]).distinct()
+    loaded = texts.join(sized.hint("shuffle_hash"), ["doc_id", "member"]).distinct()
     placed = materialize(_link_in_blocks(loaded, similarity))
     links = placed.select("doc_id", "root")
     if crowded.isEmpty():
