@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,7 +53,9 @@ def write_warc(records: DataFrame, folder: str, **options: int) -> None:
     spark = records.sparkSession
     register(spark)
     storage.make_folder(spark, folder)
-    records.write.format("warc").mode("append").save(storage.qualified(spark, folder), **options)
+    # Spark looks a writer up in the thread's active session, which need not be that of the frame.
+    with _as_active(spark):
+        records.write.save(storage.qualified(spark, folder), "warc", "append", **options)
 
 
 def payload_digest(payload: Column) -> Column:
@@ -133,6 +138,17 @@ def page_inventory(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+@contextmanager
+def _as_active(spark: SparkSession) -> Iterator[None]:
+    sessions = spark._jvm.org.apache.spark.sql.SparkSession
+    earlier = sessions.getActiveSession()
+    sessions.setActiveSession(spark._jsparkSession)
+    try:
+        yield
+    finally:
+        sessions.setActiveSession(earlier.get() if earlier.isDefined() else None)
+
+
 def _record_id(page_id: str) -> Column:
     """A UUID made of a page's id and payload, which a revisit can work out for its response."""
     name = F.md5(F.concat_ws(" ", F.col(page_id), F.sha1("payload")))

@@ -73,6 +73,12 @@ def test_small_payloads_may_be_exempt_from_revisits(spark, tmp_path):
     assert rows_of(found, "page_id", "refers_to") == [(1, None), (2, None), (3, None), (4, 3)]
 
 
+def test_a_session_other_than_the_active_one_can_archive(spark, tmp_path):
+    session = spark.newSession()
+    warc.archive_pages(frame(session, [(None, None, None)], PAGES), str(tmp_path))
+    assert rows_of(warc.page_inventory(session, str(tmp_path)), "payload_bytes") == [(0,)]
+
+
 def test_archives_of_other_programs_are_read(spark, tmp_path):
     (tmp_path / "plain.warc").write_bytes(b"".join(FOREIGN))
     (tmp_path / "members.warc.gz").write_bytes(b"".join(map(gzip.compress, FOREIGN)))
