@@ -118,9 +118,8 @@ def _blocks(spark: SparkSession, root: str, layout: TokenFormat, block_tokens: i
     size_bytes = F.col("size_bytes")
     is_cut = F.raise_error(F.concat("path", F.lit(" ends within a token id")))
     size = F.when(size_bytes % layout.token_bytes == 0, size_bytes / layout.token_bytes)
-    sized = storage.list_files(spark, storage.literal_path(root)).select(
-        F.substr("path", F.lit(len(root) + 2)).alias("file"),
-        size.otherwise(is_cut).cast("bigint").alias("size"),
+    sized = storage.list_objects(spark, root).select(
+        F.col("object_key").alias("file"), size.otherwise(is_cut).cast("bigint").alias("size")
     )
     firsts = F.sequence(F.lit(0), F.col("size") - 1, F.lit(block_tokens))
     return sized.where(F.col("size") > 0).withColumn("first", F.explode(firsts))
