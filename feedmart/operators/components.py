@@ -33,7 +33,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand every node's greater neighbours over to its least neighbour."""
     least = edges.groupBy(F.col("high").alias("low")).agg(F.min(edges["low"]).alias("least"))
-    moved = join_lookup(edges, least, ["low"], sized_like=edges)
+    # Joined to a stored table and not to an aggregate, a hub's edges can be split adaptively too.
+    moved = join_lookup(edges, materialize(least), ["low"])
     return moved.select("high", F.coalesce("least", "low").alias("low"))
 
 
