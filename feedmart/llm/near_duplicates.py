@@ -51,7 +51,7 @@ def find_near_duplicates(
     links = confirmed_links(members, texts, similarity, block_bytes)
     components = connected_components(links).toDF("doc_id", "component")
 
-    classes = originals.join(components, "doc_id", "left")
+    classes = originals.join(components.hint("merge"), "doc_id", "left")
     classes = classes.where((F.col("copies") > 1) | F.isnotnull("component"))
     classes = classes.select("fingerprint", F.coalesce("component", "doc_id").alias("component"))
     classed = join_lookup(sketches, materialize(classes), ["fingerprint"])
