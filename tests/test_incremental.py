@@ -119,7 +119,8 @@ def test_exported_changes_follow_resent_files_day_by_day(spark, tmp_path):
 
 
 def test_a_restarted_backfill_redoes_only_the_unfinished_month(spark, tmp_path):
-    lines = lines_frame(spark, line(1, landed="2024-01-31 23:59:59"), line(2, landed="2024-02-01"))
+    february = line(2, landed="2024-02-01", bus_dt=SIXTH)
+    lines = lines_frame(spark, line(1, landed="2024-01-31 23:59:59"), february)
     stopped = Backfill(Lake(spark, str(tmp_path)))
     stopped.run(lines.where(F.col("line_id") == 1))
     finished = files_of(stopped.lake.fact_detail)
@@ -133,7 +134,7 @@ def test_a_restarted_backfill_redoes_only_the_unfinished_month(spark, tmp_path):
         (date(2024, 1, 1), "processed", 1, 1, 1, 100),
         (date(2024, 2, 1), "processed", 2, 1, 1, 100),
     ]
-    assert len(files_of(restarted.lake.fact_detail) ^ finished) == 1
+    assert files_of(restarted.lake.fact_detail) == finished
 
 
 def test_restamping_rewrites_only_the_days_with_a_changed_flag(spark, tmp_path):
