@@ -150,7 +150,7 @@ class Lake:
     def stored_lines(self, days: Collection[Day] | None = None) -> DataFrame:
         """The detail of ``days``, or all of it, with one row per line however it is listed."""
         detail = self.fact_detail.read() if days is None else self.fact_detail.read_days(days)
-        return detail.where(~F.col("is_copy"))
+        return detail.where("is_copy IS NOT TRUE")
 
     def register(self, database: str, days: Collection[Day] | None = None) -> Database:
         """Show the tables to SQL readers of ``database``, with all partitions or new ``days``."""

@@ -80,7 +80,7 @@ class ArrivalMart:
         affected = versions.in_force_at("landed_at") >= since
 
         def flag(stored: DataFrame) -> DataFrame:
-            lines = stored.where(affected & ~F.col("is_copy"))
+            lines = stored.where(affected).where("is_copy IS NOT TRUE")
             return stored.where(~affected).unionByName(self._flag(lines, versions))
 
         days = distinct_days(self.lake.additive.entries().where(affected))
