@@ -33,17 +33,21 @@ def register(spark: SparkSession) -> None:
 
 
 def read_warc(
-    spark: SparkSession, path: str, where: Column | str = "true", payloads: bool = True
+    spark: SparkSession,
+    path: str,
+    where: Column | str = "true",
+    payloads: bool = True,
+    **options: int | bool,
 ) -> DataFrame:
     """The records at ``path`` that meet ``where``; without ``payloads``, only their headers.
 
     What ``where`` asks of header columns is pushed into the reader. Later filters are not, since
-    Spark would apply one of them to every use of the frame.
+    Spark would apply one of them to every use of the frame. ``options`` go to the data source.
     """
     register(spark)
     reader = spark.read.format("warc").schema(SCHEMA if payloads else HEADER_SCHEMA)
-    tasks = spark.sparkContext.defaultParallelism
-    records = reader.load(storage.qualified(spark, path), minPartitions=tasks, pushDown=True)
+    usual = {"minPartitions": spark.sparkContext.defaultParallelism, "pushDown": True}
+    records = reader.load(storage.qualified(spark, path), **(usual | options))
     # No predicate is moved past one that counts as non-deterministic.
     return records.where(where).where(F.spark_partition_id() >= 0)
 
@@ -114,22 +118,15 @@ def page_inventory(spark: SparkSession, path: str) -> DataFrame:
     ``payload_bytes`` and ``payload_digest`` are measured on the stored payload, for a revisit on
     that of the response with the page id ``refers_to``; they are null if that response is missing.
     """
-    page_id = F.try_element_at("other_headers", F.lit(_PAGE_ID_FIELD.lower())).try_cast("bigint")
-    described = [page_id.alias("page_id"), "record_type", F.col("target_uri").alias("url")]
-
-    def of_type(record_type: str, payloads: bool) -> DataFrame:
-        return read_warc(spark, path, F.col("record_type") == record_type, payloads)
-
+    described = "page_id", "record_type", "url", "record_id"
     responses = materialize(
-        of_type("response", payloads=True).select(
+        _page_records(spark, path, "response").select(
             *described,
-            "record_id",
             F.length("payload").cast("bigint").alias("payload_bytes"),
             payload_digest(F.col("payload")).alias("payload_digest"),
         )
     )
-    referring = F.col("refers_to").alias("record_id")
-    revisits = materialize(of_type("revisit", payloads=False).select(*described, referring))
+    revisits = materialize(_page_records(spark, path, "revisit").select(*described))
     originals = responses.drop("record_type", "url").withColumnRenamed("page_id", "refers_to")
     resolved = join_lookup(revisits, originals.distinct(), ["record_id"], sized_like=originals)
     pages = resolved.unionByName(responses, allowMissingColumns=True)
@@ -138,6 +135,37 @@ def page_inventory(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+@releases_scratch
+def restore_pages(spark: SparkSession, path: str) -> DataFrame:
+    """The ``page_id``, ``url``, ``html`` and ``fetched_at`` that :func:`archive_pages` was given.
+
+    A null HTML comes back empty, and line breaks in a URL stay escaped. Repeated rows stay
+    repeated. The HTML of a revisit is null if its response is missing.
+    """
+    described = "record_id", "page_id", "url", F.col("date").alias("fetched_at")
+    html = F.col("payload").cast("string").alias("html")
+    responses = _page_records(spark, path, "response").select(*described, html)
+    revisits = materialize(_page_records(spark, path, "revisit").select(*described))
+    revisited = revisits.select("record_id").distinct()
+    shared = join_lookup(responses.select("record_id", "html"), revisited, ["record_id"], "inner")
+    resolved = join_lookup(revisits, materialize(shared.distinct()), ["record_id"])
+    return responses.unionByName(resolved).select("page_id", "url", "html", "fetched_at")
+
+
+def _page_records(spark: SparkSession, path: str, record_type: str) -> DataFrame:
+    """The pages of one ``record_type``, each with the ``record_id`` that holds its payload."""
+    is_response = record_type == "response"
+    records = read_warc(spark, path, F.col("record_type") == record_type, payloads=is_response)
+    page_id = F.try_element_at("other_headers", F.lit(_PAGE_ID_FIELD.lower()))
+    return records.withColumns(
+        {
+            "page_id": page_id.try_cast("bigint"),
+            "url": F.col("target_uri"),
+            "record_id": F.col("record_id" if is_response else "refers_to"),
+        }
+    )
+
+
 @contextmanager
 def _as_active(spark: SparkSession) -> Iterator[None]:
     sessions = spark._jvm.org.apache.spark.sql.SparkSession

@@ -62,15 +62,6 @@ def read_records(
         _skip(archive, start + length - archive.tell())
 
 
-def split_http(block: bytes) -> tuple[int | None, str, bytes]:
-    """The status (of a response), the header lines and the body of an HTTP message."""
-    ends = [(at, len(gap)) for gap in (b"\r\n\r\n", b"\n\n") if (at := block.find(gap)) >= 0]
-    end, gap = min(ends, default=(len(block), 0))
-    head = block[:end].decode("latin-1")
-    code = head.partition(" ")[2][:3] if head.startswith("HTTP/") else ""
-    return int(code) if code.isdecimal() else None, head, block[end + gap :]
-
-
 def _read_stream(
     stream: BinaryIO, wanted: Callable[[Headers], bool], with_blocks: bool
 ) -> Iterator[Record]:

@@ -1,19 +1,20 @@
 """The Spark data source ``warc``, which reads and writes web archives.
 
-Reading packs whole files into partitions, since only a reader that starts at a file's beginning can
-tell a record from a payload that looks like one. Predicates on the header columns are tested before
-a record's block is touched, and blocks are not read at all unless the schema asks for one of
-``BLOCK_COLUMNS``.
-
-Options for reading: ``partitionBytes``, ``minPartitions`` and ``pushDown``. Spark 4.1 gives all
-scans of one loaded frame the predicates that were pushed last, so set ``pushDown`` only for a frame
-that is filtered in one way; :func:`feedmart.llm.warc.read_warc` sees to that. Options for writing:
-``fileBytes``, after which a task begins another file, and the gzip ``level``, 0 for plain files.
+Reading packs small files into partitions and cuts large gzipped ones into several. Predicates on
+the header columns are tested before a record's block is touched, and blocks are not read at all
+unless the schema asks for one of ``BLOCK_COLUMNS``.
+
+Options for reading: ``partitionBytes``, ``minPartitions``, ``decode`` and ``pushDown``. With
+``decode`` an HTTP payload loses its chunks and compression, or is null if it cannot. Spark 4.1
+gives all scans of one loaded frame the predicates that were pushed last, so set ``pushDown`` only
+for a frame that is filtered in one way; :func:`feedmart.llm.warc.read_warc` sees to that.
+
+Options for writing: ``fileBytes``, after which a task begins another file, and the gzip ``level``,
+0 for plain files.
 """
 
 from __future__ import annotations
 
-import io
 import operator
 import uuid
 import zlib
@@ -29,14 +30,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feedmart.llm import files
+from feedmart.llm.http_messages import decode_body, split_http
 from feedmart.llm.warc_format import (
     Headers,
     MalformedArchive,
     format_record,
     gzip_member,
     read_records,
-    split_http,
 )
+from feedmart.llm.warc_splits import Split, plan_splits
 
 # Each column of a record's header, with its type and its field in the format.
 HEADER_COLUMNS = {
@@ -90,9 +92,9 @@ class WarcDataSource(api.DataSource):
     def reader(self, schema: StructType) -> WarcReader:
         partition_bytes = int(self.options.get("partitionBytes", 2**27))
         min_partitions = int(self.options.get("minPartitions", 1))
-        pushes_down = self.options.get("pushDown", "false").lower() == "true"
-        reader = FilteringReader if pushes_down else WarcReader
-        return reader(self.options["path"], schema, partition_bytes, min_partitions)
+        reader = FilteringReader if self._is_set("pushDown") else WarcReader
+        path, decodes = self.options["path"], self._is_set("decode")
+        return reader(path, schema, partition_bytes, min_partitions, decodes)
 
     def writer(self, schema: StructType, overwrite: bool) -> WarcWriter:
         if overwrite:
@@ -101,12 +103,15 @@ class WarcDataSource(api.DataSource):
         level = int(self.options.get("level", 1))
         return WarcWriter(self.options["path"], file_bytes, level, uuid.uuid4().hex)
 
+    def _is_set(self, option: str) -> bool:
+        return self.options.get(option, "false").lower() == "true"
+
 
 @dataclass
 class FileGroup(api.InputPartition):
-    """The archives that one task reads."""
+    """The archives, or ranges of them, that one task reads."""
 
-    paths: list[str]
+    splits: list[Split]
 
 
 @dataclass
@@ -117,43 +122,43 @@ class WarcReader(api.DataSourceReader):
     schema: StructType
     partition_bytes: int
     min_partitions: int
+    decodes: bool = False
     conditions: tuple[api.Filter, ...] = ()
 
     def partitions(self) -> list[FileGroup]:
-        archives = sorted(files.visible_files(self.path), key=lambda file: -file[1])
-        limit = min(self.partition_bytes, sum(size for _, size in archives) / self.min_partitions)
-        groups, filled = [FileGroup([])], 0
-        for path, size in archives:
-            if groups[-1].paths and filled + size > limit:
-                groups.append(FileGroup([]))
-                filled = 0
-            groups[-1].paths.append(path)
-            filled += size
-        return groups
+        archives = files.visible_files(self.path)
+        return [*map(FileGroup, plan_splits(archives, self.partition_bytes, self.min_partitions))]
 
     def read(self, partition: FileGroup) -> Iterator[pa.RecordBatch]:
         schema, rows, size = to_arrow_schema(self.schema), [], 0
-        for row in chain.from_iterable(map(self._rows, partition.paths)):
+        for row in chain.from_iterable(map(self._rows, partition.splits)):
             rows.append(row)
-            size += len(row.get("payload", b""))
+            size += len(row.get("payload") or b"")
             if len(rows) >= _BATCH_ROWS or size >= _BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(rows, schema)
                 rows, size = [], 0
         if rows:
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    def _rows(self, path: str) -> Iterator[dict]:
+    def _rows(self, split: Split) -> Iterator[dict]:
         from_header = [name for name in self.schema.names if name in HEADER_COLUMNS]
         with_blocks = any(name in BLOCK_COLUMNS for name in self.schema.names)
         try:
-            with io.BufferedReader(files.open_file(path), 2**18) as archive:
+            with split.open() as archive:
                 for headers, block in read_records(archive, self._is_wanted, with_blocks):
                     row = {name: _header_value(headers, name) for name in from_header}
                     others = [field for field in headers.items() if field[0] not in _NAMED_FIELDS]
-                    row.update(other_headers=others, file=path)
-                    yield row if block is None else row | _block_values(headers, block)
+                    row.update(other_headers=others, file=split.path)
+                    yield row if block is None else row | self._block_values(headers, block)
         except (MalformedArchive, EOFError, zlib.error) as fault:
-            raise MalformedArchive(f"{path}: {fault}") from fault
+            raise MalformedArchive(f"{split.path}: {fault}") from fault
+
+    def _block_values(self, headers: Headers, block: bytes) -> dict:
+        if not headers.get("content-type", "").lower().startswith("application/http"):
+            return {"payload": block}
+        status, head, body = split_http(block)
+        payload = decode_body(head, body) if self.decodes else body
+        return {"http_status": status, "http_head": head, "payload": payload}
 
     def _is_wanted(self, headers: Headers) -> bool:
         return all(_holds(condition, headers) for condition in self.conditions)
@@ -237,12 +242,6 @@ def _header_value(headers: Headers, column: str) -> object:
     return value
 
 
-def _block_values(headers: Headers, block: bytes) -> dict:
-    if headers.get("content-type", "").lower().startswith("application/http"):
-        return dict(zip(BLOCK_COLUMNS, split_http(block)))
-    return {"payload": block}
-
-
 def _is_on_header(condition: api.Filter) -> bool:
     if isinstance(condition, api.Not):
         return _is_on_header(condition.child)

@@ -7,7 +7,9 @@ import gzip
 import hashlib
 import io
 import random
+import zlib
 from datetime import UTC, datetime
+from itertools import chain
 
 import pytest
 from pyspark import TaskContext
@@ -17,6 +19,7 @@ from pyspark.sql.types import StructType
 from feedmart.llm import warc
 from feedmart.llm.warc_format import MalformedArchive, format_record, gzip_member, read_records
 from feedmart.llm.warc_source import WarcReader
+from feedmart.llm.warc_splits import plan_splits
 from feedmart.workspace import materialize
 from tests.comparing import rows_of
 from tests.llm.corpora import frame, plan_of, prose, with_clashes
@@ -64,6 +67,14 @@ def test_pages_come_back_with_each_payload_stored_once(crowded, tmp_path):
     ]
     revisits = warc.read_warc(crowded, folder).where("record_type = 'revisit'")
     assert rows_of(revisits, "http_status", "payload") == [(200, b"")] * 3
+    given = pages.select("page_id", "url", "html").fillna({"html": ""})
+    escaped = given.replace("a\r\nWARC-Type: x", "a%0D%0AWARC-Type: x")
+    assert rows_of(warc.restore_pages(crowded, folder), *given.columns) == rows_of(escaped)
+
+
+def test_no_pages_are_restored_from_none(spark, tmp_path):
+    warc.archive_pages(frame(spark, [], PAGES), str(tmp_path))
+    assert warc.restore_pages(spark, str(tmp_path)).isEmpty()
 
 
 def test_small_payloads_may_be_exempt_from_revisits(spark, tmp_path):
@@ -146,7 +157,88 @@ def test_files_are_packed_into_partitions_by_size(tmp_path):
     for name, size in {"a": 250, "b": 60, "c": 40, "d": 30, "e": 30}.items():
         (tmp_path / name).write_bytes(bytes(size))
     groups = WarcReader(str(tmp_path), StructType(), 100, 1).partitions()
-    assert ["".join(path[-1] for path in group.paths) for group in groups] == ["a", "bc", "de"]
+    names = ["".join(split.path[-1] for split in group.splits) for group in groups]
+    assert names == ["a", "bc", "de"]
+
+
+def read_in_ranges(path, range_bytes: int) -> list[list[bytes]]:
+    """The blocks that each range of an archive yields, in the order of the file."""
+    groups, found = plan_splits([(str(path), path.stat().st_size)], range_bytes, 1), []
+    for split in sorted(chain.from_iterable(groups), key=lambda split: split.start):
+        with split.open() as archive:
+            found.append([block for _, block in read_records(archive, bool, True)])
+    return found
+
+
+@pytest.mark.parametrize("range_bytes", [997, 20_000, 300_000])
+@pytest.mark.parametrize("level", [0, 6])
+@pytest.mark.parametrize("compress", [gzip.compress, gzip_member])
+def test_ranges_hold_each_record_once_wherever_they_are_cut(tmp_path, compress, level, range_bytes):
+    def archive_of(blocks: list[bytes]) -> bytes:
+        return b"".join(compress(format_record({}, block), level) for block in blocks)
+
+    draw = random.Random(1)
+    blocks = [draw.randbytes(draw.choice([0, 40, 3000])) for _ in range(200)]
+    # Archives that were crawled: their members lie unchanged within those of the outer one.
+    blocks[50], blocks[120] = archive_of(blocks[:3]), archive_of(blocks * 2)
+    blocks += [b"\x1f\x8b\x08" * 500, archive_of(blocks[:20])]
+    (path := tmp_path / "large.warc.gz").write_bytes(archive_of(blocks))
+    found = read_in_ranges(path, range_bytes)
+    assert list(chain.from_iterable(found)) == blocks and sum(map(bool, found)) > 1
+
+
+def test_a_file_gzipped_in_one_piece_is_read_by_its_first_range(tmp_path):
+    blocks = [random.Random(n).randbytes(900) for n in range(20)]
+    records = b"".join(format_record({}, block) for block in blocks)
+    (path := tmp_path / "whole.warc.gz").write_bytes(gzip.compress(records))
+    first, *others = read_in_ranges(path, 2000)
+    assert first == blocks and len(others) > 5 and not any(others)
+
+
+def test_damage_near_a_cut_is_not_passed_over(tmp_path):
+    members = [gzip_member(format_record({}, random.Random(n).randbytes(900)), 1) for n in range(9)]
+    # The archive is deliberately cut off.
+    (path := tmp_path / "cut.warc.gz").write_bytes(b"".join(members)[:-500])
+    with pytest.raises(MalformedArchive):
+        read_in_ranges(path, 1000)
+
+
+def test_one_large_archive_is_read_by_many_tasks(spark, tmp_path):
+    records = spark.range(3000, numPartitions=1).selectExpr("string(id) AS record_id")
+    warc.write_warc(records, str(tmp_path))
+    stored = warc.read_warc(spark, str(tmp_path), partitionBytes=50_000)
+    assert rows_of(stored, "record_id") == rows_of(records)
+    assert stored.select(F.spark_partition_id()).distinct().count() > 5
+
+
+def test_payloads_are_decoded_on_request(spark, tmp_path):
+    page = "<p>é</p>\r\n0\r\n\r\n".encode()
+
+    def chunked(body: bytes) -> bytes:
+        return b"3;note=1\r\n%b\r\n%X\r\n%b\r\n0\r\n\r\n" % (body[:3], len(body) - 3, body[3:])
+
+    in_chunks, zipped = "Transfer-Encoding: Chunked", "content-encoding:gzip"
+    # The last three bodies are deliberately damaged or unreadable.
+    cases = [
+        ("X-Content-Encoding: gzip", page, page),
+        (in_chunks, chunked(page), page),
+        (f"{in_chunks}\r\n{zipped}", chunked(gzip.compress(page)), page),
+        ("Content-Encoding: deflate, identity", zlib.compress(page), page),
+        ("Content-Encoding: deflate", zlib.compress(page, wbits=-15), page),
+        (in_chunks, b"", b""),
+        (in_chunks, chunked(page)[:-9], None),
+        (zipped, page, None),
+        ("Content-Encoding: br", page, None),
+    ]
+    rows = [
+        (str(n), "application/http", f"HTTP/1.1 200 OK\r\n{fields}", body)
+        for n, (fields, body, _) in enumerate(cases)
+    ]
+    columns = "record_id string, content_type string, http_head string, payload binary"
+    warc.write_warc(frame(spark, rows, columns), str(tmp_path))
+    for decode, place in ((False, 1), (True, 2)):
+        found = rows_of(warc.read_warc(spark, str(tmp_path), decode=decode), "record_id", "payload")
+        assert found == [(str(n), case[place]) for n, case in enumerate(cases)]
 
 
 def test_a_task_that_runs_again_writes_its_records_once(spark, tmp_path):
