@@ -13,26 +13,18 @@ import heapq
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import cached_property, lru_cache, partial
-from itertools import chain
 from pathlib import Path
 from struct import pack
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 
-from feedmart.llm.arrays import (
-    as_bytes,
-    binary_array,
-    flat_bytes,
-    flat_lists,
-    list_array,
-    offsets_of,
-)
+from feedmart.llm.arrays import binary_array, flat_bytes, flat_lists, list_array, offsets_of
 from feedmart.llm.batches import derive
 from feedmart.llm.perfect_hash import PerfectHash
+from feedmart.llm.pre_tokens import split_texts
 
 # The split of GPT-2: contractions, letters, digits, other signs, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -76,7 +68,7 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` end to end, and the offsets at which each text's begin."""
-        pieces, piece_offsets = self._split(texts)
+        pieces, piece_offsets = split_texts(texts, self.pattern)
         different = pieces.dictionary_encode()
         resolved = self._resolve(different.dictionary)
         packed, byte_offsets = flat_bytes(resolved.take(different.indices))
@@ -94,13 +86,6 @@ class Vocabulary:
         """Leave behind what this process has remembered."""
         return Vocabulary, (self.tokens, self.perfect_hash, self.slot_ids, self.pattern)
 
-    def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        find = regex.compile(self.pattern).findall
-        contents = as_bytes(texts).to_numpy(zero_copy_only=False)
-        found = [find(content.decode(errors="replace"), concurrent=False) for content in contents]
-        pieces = pa.array(list(chain.from_iterable(found)), pa.large_binary())
-        return pieces, offsets_of([len(each) for each in found])
-
     def _resolve(self, pieces: pa.Array) -> pa.Array:
         """The packed ids of each pre-token."""
         contents = pieces.to_numpy(zero_copy_only=False)
@@ -129,7 +114,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Other columns pass through unless they have one of these names. A null or empty text has no
     tokens, bytes that are not UTF-8 count as U+FFFD, and there are no special tokens. Letters and
-    digits are those of the Unicode version that the installed ``regex`` module knows.
+    digits are those of Unicode 16.0.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 

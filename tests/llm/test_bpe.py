@@ -17,7 +17,7 @@ from tests.comparing import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, frame, plan_of, prose, with_clashes
 
 BYTES = {bytes([code]): code for code in range(256)}
-ASSIGNED = st.characters(exclude_categories=["Cs", "Cn"])
+ANY_CHARACTER = st.characters(exclude_categories=["Cs"])
 
 
 @pytest.fixture(scope="module")
@@ -41,13 +41,25 @@ def test_the_hash_is_perfect_and_minimal(size):
 
 
 @settings(max_examples=200, deadline=None, database=None)
-@given(st.lists(st.text("aabe'sl 1\n\t.é漢😀\xa0\u3000") | st.text(ASSIGNED)))
+@given(st.lists(st.text("aabe'sl 1\n\t.é漢😀\xa0\u3000") | st.text(ANY_CHARACTER)))
 def test_any_texts_get_the_ids_of_tiktoken(vocabulary, expected_ids, texts):
     ids, offsets = vocabulary.encode(pa.array(texts, pa.string()))
     assert [part.tolist() for part in np.split(ids, offsets)[1:-1]] == [*map(expected_ids, texts)]
     assert vocabulary.decode(ids, offsets).to_pylist() == [text.encode() for text in texts]
 
 
+def test_every_code_point_is_split_off_where_tiktoken_does():
+    # Each mark merges with the next byte, but only within a pre-token.
+    pairs = [mark + byte for mark in (b"a", b"1") for byte in BYTES]
+    ranks = BYTES | {pair: rank for rank, pair in enumerate(pairs, len(BYTES))}
+    options = {"pat_str": bpe.SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
+    # No letter or digit lies beyond the first four planes.
+    characters = [chr(code) for code in range(0x40000) if not 0xD800 <= code < 0xE000]
+    text = "".join(f"a{each}\n1{each}\n" for each in characters)
+    ids, _ = bpe.Vocabulary.of(ranks).encode(pa.array([text]))
+    assert np.array_equal(ids, tiktoken.Encoding("marks", **options).encode_ordinary(text))
+
+
 def test_odd_rows_survive_the_round_trip(spark, vocabulary, expected_ids):
     rows = [(None, "<|endoftext|>"), (-1, "twice"), (-1, "twice"), *enumerate(ODD_TEXTS)]
     rows.append((99, prose(1, 400_000)))
