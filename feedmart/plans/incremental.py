@@ -71,7 +71,7 @@ class AdditiveDetail:
         """
         offered = rows.select(*DELIVERY_DAYS.names).distinct()
         if deliveries is not None:
-            offered = deliveries.select(*DELIVERY).join(offered, list(DELIVERY), "left")
+            offered = deliveries.select(*DELIVERY).join(offered, list(DELIVERY), "full")
         plan = materialize(self._plan(offered, part, supersede))
         accepted, outdated = plan.where("is_new"), plan.where("NOT is_new")
         touched = plan.select("bus_dt", "is_new").distinct().collect()

@@ -96,7 +96,14 @@ class Lake:
     def load_facts(self, transactions_csv: str, mode: WriteMode = "replace_all") -> None:
         """:meth:`load_lines` from CSV. A delivery is a file's URI and the time it was written."""
         _require_known(mode)
-        self.load_lines(self._read_feed(transactions_csv), mode)
+        if mode != "replace_files":
+            self.load_lines(self._read_feed(transactions_csv), mode)
+            return
+        # Only a listing shows a file that was sent again with a header and no lines.
+        listed = storage.list_files(self.spark, transactions_csv)
+        deliveries = listed.select("uri", "modified_at").toDF(*schemas.DELIVERY)
+        rows = self._to_rows(self._read_feed(transactions_csv))
+        self.additive.load(rows, self.load_summary, deliveries=deliveries)
 
     def load_lines(
         self, lines: DataFrame, mode: WriteMode, part: str | None = None

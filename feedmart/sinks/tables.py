@@ -95,7 +95,7 @@ class ParquetTable:
 
     def recover(self) -> None:
         """Finish a rewrite that was stopped midway. Call it before deriving a change from reads."""
-        for staging in storage.matching(self.spark, f"{self.path}.rewrite_*"):
+        for staging in storage.matching(self.spark, self.path, ".rewrite_*"):
             ready, done = f"{staging}/ready", f"{staging}/done"
             if storage.exists(self.spark, ready) and not storage.exists(self.spark, done):
                 self._apply_staged(staging, self._arrange)
@@ -105,7 +105,7 @@ class ParquetTable:
         if not folders:
             return empty_frame(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.schema.names)
+        return reader.parquet(*map(storage.literal_path, folders)).select(*self.schema.names)
 
     def _publish_staged(
         self, rows: DataFrame, days: Collection[Day] | None, arrange: Change
@@ -121,7 +121,7 @@ class ParquetTable:
             store.delete(location, True)
 
     def _apply_staged(self, staging: str, arrange: Change) -> None:
-        rows = self.spark.read.schema(self.schema).parquet(f"{staging}/rows")
+        rows = self.spark.read.schema(self.schema).parquet(storage.literal_path(f"{staging}/rows"))
         days = _days_from_json(storage.read_text(self.spark, f"{staging}/days.json"))
         self._replace(rows, days, arrange)
 
@@ -169,7 +169,8 @@ class DayTable(ParquetTable):
         """One row per data file, with its day and ``size_bytes``. No file is opened."""
         folder = r".*/year=([^/]+)/month=([^/]+)/day=([^/]+)/[^/]+"
         day = F.regexp_replace("path", folder, "$1-$2-$3").try_cast("date")
-        return storage.list_files(self.spark, self.path).withColumn(self.day_column, day)
+        listed = storage.list_files(self.spark, storage.literal_path(self.path))
+        return listed.withColumn(self.day_column, day)
 
     def replace_all(self, rows: DataFrame) -> None:
         """:meth:`overwrite` that touches no stored day until all ``rows`` have been written."""
@@ -221,7 +222,7 @@ class DayTable(ParquetTable):
         self.merge(rows, keys, days)
 
     def _read_months(self, wanted: Callable[[str], bool]) -> DataFrame:
-        stored = storage.matching(self.spark, f"{self.path}/year=*/month=*")
+        stored = storage.matching(self.spark, self.path, "/year=*/month=*")
         return self._read_folders([path for path in stored if wanted(path[path.rindex("year=") :])])
 
     def _replace(self, rows: DataFrame, days: Collection[Day] | None, arrange: Change) -> None:

@@ -86,7 +86,7 @@ def land_files(rows: DataFrame, folder: str, key: Column) -> None:
         writer = filed.write.format("csv").options(**STANDARD_CSV.file_options(), emptyValue="")
     writer.save(parts, partitionBy="file", maxRecordsPerFile=0)
     storage.make_folder(spark, folder)
-    for part in storage.matching(spark, f"{parts}/file=*/part-*"):
+    for part in storage.matching(spark, parts, "/file=*/part-*"):
         storage.move(spark, part, f"{folder}/{keys[part.split('/')[-2].removeprefix('file=')]}")
 
 
@@ -104,7 +104,7 @@ def stream_in_landing_order(lines: DataFrame) -> DataFrame:
     ranged = lines.repartitionByRange("landed_at", "line_id")
     ranged.write.option("maxRecordsPerFile", 0).parquet(inbox)
     # A file stream goes by the files' times, so each gets the number of its range as its second.
-    for part in storage.matching(spark, f"{inbox}/part-*"):
+    for part in storage.matching(spark, inbox, "/part-*"):
         store, location = storage.locate(spark, part)
         store.setTimes(location, 1000 * (1 + int(location.getName().split("-")[1])), -1)
     return stream_parquet(spark, inbox, lines.schema, bytes_per_batch(spark))

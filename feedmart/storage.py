@@ -62,9 +62,9 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match the glob ``pattern``."""
-    store, location = locate(spark, pattern)
+def matching(spark: SparkSession, prefix: str, pattern: str) -> list[str]:
+    """The paths that are ``prefix``, as it is written, and then a match of the glob ``pattern``."""
+    store, location = locate(spark, literal_path(prefix) + pattern)
     return [entry.getPath().toString() for entry in store.globStatus(location) or []]
 
 

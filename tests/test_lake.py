@@ -63,6 +63,28 @@ def test_what_a_second_feed_does_to_the_first(lake, tmp_path, mode, counts):
     assert rows_of(lake.fact_summ.read(), "bus_dt", "rslv_cnt") == counts
 
 
+def test_a_file_sent_again_without_lines_takes_its_rows_back(lake, tmp_path):
+    (landing := tmp_path / "landing area").mkdir()
+    write_feed(landing / "a.csv", {}, {"bus_dt": "06-01-2024"})
+    write_feed(landing / "b.csv", {})
+    lake.load_facts(str(landing), "replace_files")
+    write_feed(landing / "a.csv")
+    for _ in range(2):
+        lake.load_facts(str(landing), "replace_files")
+        assert rows_of(lake.fact_summ.read(), "bus_dt", "rslv_cnt") == [(FIFTH, 1)]
+        assert lake.fact_detail.read().count() == 1
+
+
+def test_a_root_may_look_like_a_glob(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path / "lake[eu]{1}"))
+    top = write_csv(tmp_path / "top.csv", schemas.DIM_CLIENTS_TOP.names, [("007", "Y")])
+    lake.load_dimension("dim_clients_top", top)
+    for name in ("a.csv", "b.csv", "b.csv"):
+        lake.load_facts(write_feed(tmp_path / name, {}), "replace_files")
+    lake.compact()
+    assert rows_of(lake.fact_summ.read_days([FIFTH]), "bus_dt", "rslv_cnt") == [(FIFTH, 2)]
+
+
 def test_a_client_listed_twice_can_be_kept_from_doubling_lines(lake, tmp_path):
     feed = write_feed(tmp_path / "feed.csv", {"client_id": "008"}, {"client_id": "8"})
     Lake(lake.spark, lake.root, repeated_ids="greatest").load_detail(feed)
