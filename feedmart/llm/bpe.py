@@ -2,19 +2,16 @@
 
 A text is split into pre-tokens, and each different pre-token of a batch is resolved once, in two
 tiers. A minimal perfect hash finds those that are tokens themselves. The bytes of the others are
-merged pair by pair, lowest rank first, with a heap over a linked list, which takes n log n steps
-even for a pre-token of millions of bytes. No job here shuffles.
+merged pair by pair with a heap over a linked list, in :mod:`feedmart.llm.merges`. No job here
+shuffles, and no worker keeps anything from one batch for the next.
 """
 
 from __future__ import annotations
 
 import base64
-import heapq
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import cached_property, lru_cache, partial
 from pathlib import Path
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +20,7 @@ from pyspark.sql import DataFrame
 
 from feedmart.llm.arrays import binary_array, flat_bytes, flat_lists, list_array, offsets_of
 from feedmart.llm.batches import derive
+from feedmart.llm.merges import TOKEN_ID, Merges
 from feedmart.llm.perfect_hash import PerfectHash
 from feedmart.llm.pre_tokens import split_texts
 
@@ -32,18 +30,15 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Every executor gets the vocabulary, so its size is limited; the largest public ones have 2**18.
 MAX_TOKENS = 2**21
 
-# Each worker remembers the merges of so many pre-tokens of at most so many bytes.
-_REMEMBERED_PIECES, _REMEMBERED_BYTES = 2**18, 32
-_ID = np.dtype("<u4")
-
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The bytes of each token by id, null for an unused id, and the perfect hash over them."""
+    """The bytes of each token by id (null if unused), the perfect hash over them, their merges."""
 
     tokens: pa.Array
     perfect_hash: PerfectHash
     slot_ids: np.ndarray
+    merges: Merges
     pattern: str
 
     @classmethod
@@ -56,9 +51,9 @@ class Vocabulary:
             raise ValueError(f"ranks must differ and lie between 0 and {MAX_TOKENS - 1}")
         tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.large_binary())
         perfect_hash = PerfectHash.of(list(ranks))
-        slot_ids = np.zeros(len(ranks), _ID)
+        slot_ids = np.zeros(len(ranks), TOKEN_ID)
         slot_ids[perfect_hash.slots(list(ranks))] = list(ranks.values())
-        return cls(tokens, perfect_hash, slot_ids, pattern)
+        return cls(tokens, perfect_hash, slot_ids, Merges.of(ranks), pattern)
 
     @classmethod
     def load(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> Vocabulary:
@@ -72,7 +67,7 @@ class Vocabulary:
         different = pieces.dictionary_encode()
         resolved = self._resolve(different.dictionary)
         packed, byte_offsets = flat_bytes(resolved.take(different.indices))
-        return np.frombuffer(packed, _ID), byte_offsets[piece_offsets] // _ID.itemsize
+        return np.frombuffer(packed, TOKEN_ID), byte_offsets[piece_offsets] // TOKEN_ID.itemsize
 
     def decode(self, ids: pa.Array | np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The bytes that each segment of ``ids`` stands for."""
@@ -82,31 +77,13 @@ class Vocabulary:
         data, token_offsets = flat_bytes(tokens)
         return binary_array(data, token_offsets[offsets])
 
-    def __reduce__(self) -> tuple:
-        """Leave behind what this process has remembered."""
-        return Vocabulary, (self.tokens, self.perfect_hash, self.slot_ids, self.pattern)
-
     def _resolve(self, pieces: pa.Array) -> pa.Array:
         """The packed ids of each pre-token."""
         contents = pieces.to_numpy(zero_copy_only=False)
         ids = self.slot_ids[self.perfect_hash.slots(contents)]
         missed = pc.not_equal(self.tokens.take(ids), pieces)
-        merge, recall = self._merge, self._remembering_merge
-        merged = [
-            recall(piece) if len(piece) <= _REMEMBERED_BYTES else merge(piece)
-            for piece in contents[missed.to_numpy(zero_copy_only=False)]
-        ]
-        whole = binary_array(ids, np.arange(len(ids) + 1) * _ID.itemsize)
-        return pc.replace_with_mask(whole, missed, pa.array(merged, pa.large_binary()))
-
-    @cached_property
-    def _merge(self) -> Callable[[bytes], bytes]:
-        ranks = {token: rank for rank, token in enumerate(self.tokens.to_pylist())}
-        return partial(_merge_bytes, ranks.get)
-
-    @cached_property
-    def _remembering_merge(self) -> Callable[[bytes], bytes]:
-        return lru_cache(_REMEMBERED_PIECES)(self._merge)
+        whole = binary_array(ids, np.arange(len(ids) + 1) * TOKEN_ID.itemsize)
+        return pc.replace_with_mask(whole, missed, self.merges.apply(pieces.filter(missed)))
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -148,38 +125,7 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def kernel(texts: pa.Array) -> tuple[np.ndarray, pa.Array, pa.Array]:
         ids, offsets = shared.value.encode(texts)
-        packed = binary_array(ids, offsets * _ID.itemsize)
+        packed = binary_array(ids, offsets * TOKEN_ID.itemsize)
         return np.diff(offsets), packed, shared.value.decode(ids, offsets)
 
     return derive(docs, kernel, "n_tokens bigint, packed_ids binary, decoded binary")
-
-
-def _merge_bytes(rank_of: Callable[[bytes], int | None], piece: bytes) -> bytes:
-    """The packed ids of one pre-token, merging the lowest-ranked and then leftmost pair first.
-
-    A part is known by its first byte. ``ends`` links it to the next part, or is 0 once the part
-    was merged away, and ``starts`` links back. Pairs that are out of date stay in the heap.
-    """
-    size = len(piece)
-    ends, starts = list(range(1, size + 2)), list(range(-1, size))
-    heap = [
-        (rank, start, start + 2)
-        for start in range(size - 1)
-        if (rank := rank_of(piece[start : start + 2])) is not None
-    ]
-    heapq.heapify(heap)
-    while heap:
-        _, start, end = heapq.heappop(heap)
-        middle = ends[start]
-        if not middle or ends[middle] != end:
-            continue
-        ends[start], ends[middle], starts[end] = end, 0, start
-        if start and (rank := rank_of(piece[starts[start] : end])) is not None:
-            heapq.heappush(heap, (rank, starts[start], end))
-        if end < size and (rank := rank_of(piece[start : ends[end]])) is not None:
-            heapq.heappush(heap, (rank, start, ends[end]))
-    ids, start = [], 0
-    while start < size:
-        ids.append(rank_of(piece[start : ends[start]]))
-        start = ends[start]
-    return pack(f"<{len(ids)}I", *ids)

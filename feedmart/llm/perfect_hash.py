@@ -1,4 +1,4 @@
-"""A minimal perfect hash over byte strings, built by hashing and displacing.
+"""A minimal perfect hash over byte strings or 64-bit integers, built by hashing and displacing.
 
 The method is that of Belazzougui, Botelho and Dietzfelbinger, "Hash, Displace, and Compress"
 (ESA 2009): keys fall into small buckets, and each bucket gets the first displacement that moves
@@ -14,10 +14,12 @@ import numpy as np
 
 from feedmart.llm.arrays import hash_bytes, mix
 
+Keys = Sequence[bytes] | np.ndarray
+
 
 @dataclass(frozen=True)
 class PerfectHash:
-    """Gives n keys the slots 0 to n - 1, one each. Any other string gets some key's slot too.
+    """Gives n keys the slots 0 to n - 1, one each. Any other value gets some key's slot too.
 
     A bucket of one key needs no search: its negative displacement names a slot outright.
     """
@@ -25,12 +27,12 @@ class PerfectHash:
     displacements: np.ndarray
 
     @classmethod
-    def of(cls, keys: Sequence[bytes]) -> PerfectHash:
+    def of(cls, keys: Keys) -> PerfectHash:
         """Build the function for one or more different ``keys``."""
-        hashes, size = hash_bytes(keys), len(keys)
+        hashes, size = _hashes(keys), len(keys)
         if len(np.unique(hashes)) < size:
             raise ValueError("the keys of a perfect hash must differ")
-        buckets = (hashes % size).astype(np.int64)
+        buckets = _below(hashes, size)
         crowd = np.bincount(buckets, minlength=size)[buckets]
         displacements, taken = np.zeros(size, np.int32), np.zeros(size, bool)
         for members in range(crowd.max(), 1, -1):
@@ -46,12 +48,23 @@ class PerfectHash:
         displacements[buckets[crowd == 1]] = ~np.flatnonzero(~taken)
         return cls(displacements)
 
-    def slots(self, keys: Sequence[bytes]) -> np.ndarray:
+    def slots(self, keys: Keys) -> np.ndarray:
         """The slot of each of ``keys``."""
-        hashes, size = hash_bytes(keys), len(self.displacements)
-        displacements = self.displacements[hashes % size]
+        hashes, size = _hashes(keys), len(self.displacements)
+        displacements = self.displacements[_below(hashes, size)]
         return np.where(displacements < 0, ~displacements, _displaced(hashes, displacements, size))
 
 
+def _hashes(keys: Keys) -> np.ndarray:
+    if isinstance(keys, np.ndarray) and keys.dtype == np.int64:
+        return mix(keys.view(np.uint64))
+    return hash_bytes(keys)
+
+
+def _below(hashes: np.ndarray, size: int) -> np.ndarray:
+    """Scale ``hashes`` to the numbers below ``size``, without a division."""
+    return ((hashes >> 32) * size >> 32).view(np.int64)
+
+
 def _displaced(hashes: np.ndarray, displacements: np.ndarray, size: int) -> np.ndarray:
-    return (mix(hashes + displacements.astype(np.uint64)) % size).astype(np.int64)
+    return _below(mix(hashes + displacements.astype(np.uint64)), size)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from itertools import product
+from random import Random
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -40,6 +43,12 @@ def test_the_hash_is_perfect_and_minimal(size):
     assert all(0 <= slot < size for slot in function.slots([b"", b"stranger"]))
 
 
+@pytest.mark.parametrize("size", [1, 2, 17, 20_000])
+def test_the_hash_takes_integers_too(size):
+    keys = np.arange(size) << 32
+    assert sorted(PerfectHash.of(keys).slots(keys)) == list(range(size))
+
+
 @settings(max_examples=200, deadline=None, database=None)
 @given(st.lists(st.text("aabe'sl 1\n\t.é漢😀\xa0\u3000") | st.text(ANY_CHARACTER)))
 def test_any_texts_get_the_ids_of_tiktoken(vocabulary, expected_ids, texts):
@@ -85,6 +94,22 @@ def test_equal_ranks_merge_from_the_left_and_whole_tokens_win():
         vocabulary.decode(np.array([299]), np.array([0, 1]))
 
 
+@pytest.mark.parametrize("merges", [0, 1, 20, 100, 360])
+def test_many_pre_tokens_merge_as_each_would_alone(merges):
+    # Ranks in no order let a merge uncover a pair of lower rank, and three letters give many ties.
+    draw = Random(merges)
+    spelled = [bytes(letters) for size in range(2, 6) for letters in product(b"abc", repeat=size)]
+    ranks = BYTES | {token: rank for rank, token in enumerate(draw.sample(spelled, merges), 300)}
+    sizes = [*range(1, 70), 127, 128, 255, 256] * 60 + [12] * 9000 + [3000]
+    words = ["".join(draw.choices("aabc", k=size)) for size in sizes]
+    options = {"pat_str": bpe.SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
+    expected = [*map(tiktoken.Encoding("shuffled", **options).encode_ordinary, words)]
+    vocabulary = bpe.Vocabulary.of(ranks)
+    for count in (len(words), 40):
+        ids, offsets = vocabulary.encode(pa.array(words[:count]))
+        assert [part.tolist() for part in np.split(ids, offsets)[1:-1]] == expected[:count]
+
+
 def test_bytes_that_are_not_utf8_count_as_the_replacement_character(spark, vocabulary):
     # The text is deliberately corrupt.
     docs = spark.range(1).select(F.lit(b"a\xffb").cast("string").alias("text"))
