@@ -22,10 +22,7 @@ from feedmart.llm.arrays import binary_array, flat_bytes, flat_lists, list_array
 from feedmart.llm.batches import derive
 from feedmart.llm.merges import TOKEN_ID, Merges
 from feedmart.llm.perfect_hash import PerfectHash
-from feedmart.llm.pre_tokens import split_texts
-
-# The split of GPT-2: contractions, letters, digits, other signs, and white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from feedmart.llm.pre_tokens import SPLIT_PATTERN, split_texts
 
 # Every executor gets the vocabulary, so its size is limited; the largest public ones have 2**18.
 MAX_TOKENS = 2**21

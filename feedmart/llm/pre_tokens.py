@@ -2,10 +2,15 @@
 
 That is the version by which tiktoken splits. The ``regex`` module knows later ones, and would cut
 a text with a newer letter at other places, and so into other tokens.
+
+The usual pattern cuts only by the kinds of neighbouring characters, so it is applied to a whole
+batch as array operations. Any other pattern is matched text by text.
 """
 
 from __future__ import annotations
 
+import sys
+from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -13,7 +18,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from feedmart.llm.arrays import as_bytes, offsets_of
+from feedmart.llm.arrays import as_bytes, binary_array, offsets_of, run_starts
+
+# The split of GPT-2: contractions, letters, digits, other signs, and white space.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+_CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
+_SIGN, _LETTER, _DIGIT, _BLANK = range(4)
 
 # The code points of the letters and digits that were added to Unicode after version 16.0.
 _NEWER_RANGES = """
@@ -31,7 +42,12 @@ _UNASSIGNED = "\ufdd0"
 
 def split_texts(texts: pa.Array, pattern: str) -> tuple[pa.Array, np.ndarray]:
     """The matches of ``pattern`` in all ``texts`` as UTF-8, and where each text's begin."""
-    compiled, contents = regex.compile(pattern), as_bytes(texts)
+    contents = as_bytes(texts)
+    return _split_by_kinds(contents) if pattern == SPLIT_PATTERN else _match(contents, pattern)
+
+
+def _match(contents: pa.Array, pattern: str) -> tuple[pa.Array, np.ndarray]:
+    compiled = regex.compile(pattern)
 
     def split(content: bytes, has_newer: bool) -> list[str]:
         text = content.decode(errors="replace")
@@ -44,3 +60,47 @@ def split_texts(texts: pa.Array, pattern: str) -> tuple[pa.Array, np.ndarray]:
     found = list(map(split, contents.to_numpy(zero_copy_only=False), have_newer))
     pieces = pa.array(list(chain.from_iterable(found)), pa.large_binary())
     return pieces, offsets_of([len(each) for each in found])
+
+
+def _split_by_kinds(contents: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    texts = [each.decode(errors="replace") for each in contents.to_numpy(zero_copy_only=False)]
+    joined, text_starts = "".join(texts), offsets_of([len(text) for text in texts])
+    cuts = _cuts(np.frombuffer(joined.encode("utf-32-le"), "<u4"), text_starts)
+    data = np.frombuffer(joined.encode(), np.uint8)
+    character_starts = np.flatnonzero(np.append(data & 0xC0 != 0x80, True))
+    return binary_array(data, character_starts[cuts]), np.searchsorted(cuts, text_starts)
+
+
+def _cuts(codes: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+    """The places among ``codes`` at which a match of the usual pattern begins, and their end."""
+    kinds = _kinds()[codes]
+    is_blank = kinds == _BLANK
+    is_edge = np.zeros(len(codes) + 1, bool)
+    is_edge[text_starts] = True
+    is_cut = np.append(run_starts(kinds), True) | is_edge
+
+    # The last blank before anything else leaves its run; if it is a space, it joins what follows.
+    is_last_blank = is_blank[:-1] & ~is_blank[1:] & ~is_edge[1:-1]
+    is_cut[:-2] |= is_last_blank
+    is_cut[1:-1] &= ~(is_last_blank & (codes[:-1] == ord(" ")))
+
+    apostrophes = np.flatnonzero(is_cut[:-1] & (codes == ord("'")))
+    for ending in _CONTRACTIONS:
+        after = apostrophes + 1
+        for letter in ending:
+            after = after[~is_edge[after]]
+            after = after[codes[after] == ord(letter)] + 1
+        is_cut[after - len(ending)], is_cut[after] = False, True
+    return np.flatnonzero(is_cut)
+
+
+@cache
+def _kinds() -> np.ndarray:
+    """The kind of every code point."""
+    codes = np.arange(sys.maxunicode + 1, dtype="<u4")
+    characters = codes.tobytes().decode("utf-32-le", "surrogatepass")
+    kinds = np.full(len(codes), _SIGN, np.uint8)
+    for members, kind in (r"\p{L}", _LETTER), (r"\p{N}", _DIGIT), (r"\s", _BLANK), (_NEWER, _SIGN):
+        for run in regex.finditer(f"{members}+", characters):
+            kinds[run.start() : run.end()] = kind
+    return kinds

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import product
+from itertools import chain, product
 from random import Random
 
 import numpy as np
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from feedmart.llm import bpe
 from feedmart.llm.perfect_hash import PerfectHash
+from feedmart.llm.pre_tokens import split_texts
 from feedmart.llm.tables import read_vocabulary
 from tests.comparing import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, frame, plan_of, prose, with_clashes
@@ -69,6 +70,17 @@ def test_every_code_point_is_split_off_where_tiktoken_does():
     assert np.array_equal(ids, tiktoken.Encoding("marks", **options).encode_ordinary(text))
 
 
+def test_the_usual_pattern_cuts_where_a_regular_expression_does():
+    short = [product("'sler1. \n\u3000", repeat=size) for size in range(6)]
+    every_character = "a".join(chr(code) for code in range(0x40000) if not 0xD800 <= code < 0xE000)
+    contractions = "it's don't we're I've I'm he'll she'd 'S ''s's 'v'e'l"
+    texts = pa.array([*map("".join, chain(*short)), None, every_character, contractions])
+    pieces, offsets = split_texts(texts, bpe.SPLIT_PATTERN)
+    matches, match_offsets = split_texts(texts, f"(?:{bpe.SPLIT_PATTERN})")
+    assert np.array_equal(offsets, match_offsets)
+    assert pieces.equals(matches)
+
+
 def test_odd_rows_survive_the_round_trip(spark, vocabulary, expected_ids):
     rows = [(None, "<|endoftext|>"), (-1, "twice"), (-1, "twice"), *enumerate(ODD_TEXTS)]
     rows.append((99, prose(1, 400_000)))
