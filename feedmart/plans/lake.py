@@ -135,7 +135,7 @@ class Lake:
         """
         deliveries = deliveries_of(self.spark, files)
         lines = self._read_lines([storage.literal_path(file.path) for file in files])
-        rows = materialize(self._to_rows(as_delivered(lines, deliveries)))
+        rows = materialize(self._to_rows(as_delivered(lines, deliveries)), dense=True)
         return self.additive.load(rows, self.load_summary, deliveries=deliveries)
 
     def load_summary(self, days: Collection[Day] | None = None) -> None:
