@@ -8,7 +8,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, TimestampType
 
@@ -61,13 +61,14 @@ class AdditiveDetail:
         part: str = WHOLE,
         supersede: bool = True,
         deliveries: DataFrame | None = None,
+        in_bulk: Column | None = None,
     ) -> set[Day]:
         """Store ``rows`` as the ``part`` of their deliveries; report and return the days touched.
 
         Parts with different names add up; one that is offered again replaces itself. Unless
         ``supersede`` is off, only a file's newest delivery stays, either whole or in parts. Give
         ``deliveries`` if some may have no rows. ``on_change`` is called again if the load is
-        repeated after a stop.
+        repeated after a stop. For ``in_bulk`` see :meth:`DayTable.merge`.
         """
         offered = rows.select(*DELIVERY_DAYS.names).distinct()
         if deliveries is not None:
@@ -80,7 +81,7 @@ class AdditiveDetail:
         self.ledger.append(accepted)
         standing = join_lookup(rows, accepted.select(*DELIVERY).distinct(), DELIVERY, "left_semi")
         leaving = outdated.select(*DELIVERY, "part").distinct()
-        self.detail.merge(standing.withColumn("part", F.lit(part)), leaving, days_left)
+        self.detail.merge(standing.withColumn("part", F.lit(part)), leaving, days_left, in_bulk)
         on_change(days)
         if days_left:
             self.ledger.rewrite(

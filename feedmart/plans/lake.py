@@ -6,7 +6,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import Literal, get_args
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,7 +17,7 @@ from feedmart.operators.facts import summarise, to_detail
 from feedmart.plans.incremental import WHOLE, AdditiveDetail, RestatingDetail
 from feedmart.plans.maintenance import compact, restamp_top_flags
 from feedmart.sinks.catalog import Database
-from feedmart.sinks.tables import DayTable, ParquetTable
+from feedmart.sinks.tables import BULK_ROWS, DayTable, ParquetTable
 from feedmart.sources.csv_feeds import STANDARD_CSV, CsvDialect, read_csv
 from feedmart.sources.landed_files import LandedFile, as_delivered, deliveries_of
 from feedmart.workspace import materialize, scratch_scope, unique_name
@@ -136,7 +136,8 @@ class Lake:
         deliveries = deliveries_of(self.spark, files)
         lines = self._read_lines([storage.literal_path(file.path) for file in files])
         rows = materialize(self._to_rows(as_delivered(lines, deliveries)), dense=True)
-        return self.additive.load(rows, self.load_summary, deliveries=deliveries)
+        in_bulk = _on_main_day(rows)
+        return self.additive.load(rows, self.load_summary, deliveries=deliveries, in_bulk=in_bulk)
 
     def load_summary(self, days: Collection[Day] | None = None) -> None:
         """Summarise the published detail of ``days``, or all of it. The feed is not read again."""
@@ -214,6 +215,17 @@ def build_lake(
     return lake
 
 
+def _on_main_day(rows: DataFrame) -> Column | None:
+    """Whether a row has its file's most frequent day, if that comes in bulk; None if none does.
+
+    A task reads a stretch of a file, so these rows lie by day as they are read.
+    """
+    run = F.xxhash64("feed_file", "bus_dt")
+    sizes = rows.groupBy("feed_file", "bus_dt").count().where(F.col("count") >= BULK_ROWS)
+    main = [found for _, found in sizes.groupBy("feed_file").agg(F.max_by(run, "count")).collect()]
+    return run.isin(main) if main else None
+
+
 def _require_known(mode: WriteMode) -> None:
     if mode not in get_args(WriteMode):
         raise ValueError(f"unknown write mode: {mode!r}")
