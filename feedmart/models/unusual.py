@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmart.functions.text import currency_code, owner_key
 from feedmart.operators.facts import inquiries
 from feedmart.operators.joins import join_lookup
 from feedmart.operators.ordered import with_running_totals
+from feedmart.operators.skew import PIECES, HotKeys
 from feedmart.workspace import materialize
 
 # A client's habits are drawn to those of all clients as if by this many average inquiries.
@@ -28,11 +29,11 @@ def rank_unusual(lines: DataFrame) -> DataFrame:
     shown = ["inqr_id", "client_id", "inqr_amt", "currency", "first_tat", "ropn_cn", "owner"]
     names = {"currency": currency_code("inqr_amt_ccy"), "owner": owner_key("case_own_nm")}
     described = inquiries(lines, *fields, "first_tat").withColumns(names)
-    cases = materialize(described.select(*shown, "prpc_lob_seq_id"))
+    cases = materialize(described.select(*shown, "prpc_lob_seq_id"), dense=True)
 
     sizes = _z_scores(cases, cases, "currency", {"amount": _signed_log("inqr_amt")})
     courses = {"turnaround": _signed_log("first_tat"), "reopenings": _signed_log("ropn_cn")}
-    measured = materialize(_z_scores(sizes, cases, "prpc_lob_seq_id", courses))
+    measured = _z_scores(sizes, cases, "prpc_lob_seq_id", courses)
     surprised = _surprises(measured, ["amount", *courses])
 
     reasons = ["amount", *courses, "owner"]
@@ -40,7 +41,7 @@ def rank_unusual(lines: DataFrame) -> DataFrame:
     weighed = [F.struct(p.alias("size"), F.lit(r).alias("reason")) for r, p in zip(reasons, parts)]
     score = sum(parts[1:], parts[0]).alias("score")
     main_reason = F.greatest(*weighed)["reason"].alias("main_reason")
-    scored = materialize(surprised.select(*shown, score, main_reason))
+    scored = materialize(surprised.select(*shown, score, main_reason), dense=True)
     ordered = scored.withColumn("descending", -F.col("score"))
     ranked = with_running_totals(ordered, [], ["descending", "inqr_id"], "score")
     return ranked.select(F.col("position").alias("rank_no"), *scored.columns)
@@ -65,24 +66,55 @@ def _z_scores(
     return joined.withColumns(scores)
 
 
-def _surprises(measured: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Add how surprising each z-score and the owner are, given the client's other inquiries."""
+def _with_habits(measured: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Add the client's totals of ``measures``, and its inquiries with this and its usual owner.
+
+    They are null without a client. An ordinary client's rows meet in one task, after one shuffle.
+    Hot clients are added up where they lie, and their rows look the totals up.
+    """
+    totals = {}
+    for name in measures:
+        totals[f"{name}_count"] = F.count(name)
+        totals[f"{name}_sum"] = F.sum(name)
+        totals[f"{name}_squares"] = F.sum(F.col(name) ** 2)
+    hot = HotKeys.find(measured, ["client_id"])
+    if not hot:
+        return _habits_in_window(measured, totals)
+    marked = hot.mark(measured)
+    ordinary = marked.where(F.isnull(PIECES)).drop(PIECES)
+    large = materialize(marked.where(F.isnotnull(PIECES)).drop(PIECES))
+    return _habits_in_window(ordinary, totals).unionByName(_habits_by_lookup(large, totals))
+
+
+def _habits_in_window(rows: DataFrame, totals: dict[str, Column]) -> DataFrame:
+    client, pair = Window.partitionBy("client_id"), Window.partitionBy("client_id", "owner")
+    has_client = F.isnotnull("client_id")
+    with_owner = F.when(has_client & F.isnotnull("owner"), F.count("owner").over(pair))
+    paired = rows.repartition("client_id").withColumn("with_owner", with_owner)
+    habits = {"with_usual_owner": F.max("with_owner"), **totals}
+    return paired.withColumns(
+        {name: F.when(has_client, habit.over(client)) for name, habit in habits.items()}
+    )
+
+
+def _habits_by_lookup(rows: DataFrame, totals: dict[str, Column]) -> DataFrame:
     served = materialize(
-        measured.groupBy("client_id", "owner").agg(
+        rows.groupBy("client_id", "owner").agg(
             F.count("owner").alias("with_owner"),
-            *(F.count(name).alias(f"{name}_count") for name in measures),
-            *(F.sum(name).alias(f"{name}_sum") for name in measures),
-            *(F.sum(F.col(name) ** 2).alias(f"{name}_squares") for name in measures),
+            *(total.alias(name) for name, total in totals.items()),
         )
     )
     habits = served.groupBy("client_id").agg(
-        F.max("with_owner").alias("with_usual_owner"),
-        *(F.sum(name).alias(name) for name in served.columns[3:]),
+        F.max("with_owner").alias("with_usual_owner"), *(F.sum(name).alias(name) for name in totals)
     )
     pairs = served.select("client_id", "owner", "with_owner")
-    paired = join_lookup(measured, pairs, ["client_id", "owner"])
-    known = join_lookup(paired, materialize(habits), ["client_id"], skewed_like=measured)
+    paired = join_lookup(rows, pairs, ["client_id", "owner"])
+    return join_lookup(paired, materialize(habits), ["client_id"], skewed_like=rows)
+
 
+def _surprises(measured: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Add how surprising each z-score and the owner are, given the client's other inquiries."""
+    known = _with_habits(measured, measures)
     rarity = (F.col("with_usual_owner") + _PRIOR_WEIGHT) / (F.col("with_owner") + _PRIOR_WEIGHT)
     surprises = {"owner_surprise": F.log(rarity)}
     for name in measures:

@@ -16,6 +16,8 @@ from feedmart.session import shuffle_partitions
 from feedmart.workspace import materialize
 
 _SLICE = ["_key", "_slice"]
+# Counts up by one along the order within a slice.
+_ROW = "_row"
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -80,21 +82,26 @@ def with_running_totals(
     def across(slices: DataFrame) -> DataFrame:
         whole = Window.partitionBy("_key")
         so_far = whole.orderBy("_slice")
-        sizes = slices.groupBy(*_SLICE).agg(F.count("*").alias("rows"), F.sum(weight).alias("sum"))
+        sizes = slices.groupBy(*_SLICE).agg(
+            F.count("*").alias("rows"), F.sum(weight).alias("sum"), F.max(_ROW).alias("last_row")
+        )
         offsets = sizes.select(
             *_SLICE,
             F.struct(
-                (F.sum("rows").over(so_far) - F.col("rows")).alias("rows"),
+                (F.sum("rows").over(so_far) - F.col("last_row")).alias("shift"),
                 (F.sum("sum").over(so_far) - F.col("sum")).alias("sum"),
                 F.sum("sum").over(whole).alias("grand_total"),
             ).alias("_before"),
         )
+        # Only the running total needs the window, so without it no row is shuffled again.
         shifted = {
-            "position": F.col("position") + F.col("_before.rows"),
+            "position": F.col(_ROW) + F.col("_before.shift"),
             "running_total": F.col("running_total") + F.col("_before.sum"),
             "grand_total": F.col("_before.grand_total"),
         }
-        return within(slices, _SLICE).join(offsets, _SLICE).withColumns(shifted).drop("_before")
+        # There are at most two slices per shuffle partition, whatever the number of rows.
+        joined = within(slices, _SLICE).join(F.broadcast(offsets), _SLICE)
+        return joined.withColumns(shifted).drop("_before")
 
     return _by_key_size(rows, keys, order, within, across)
 
@@ -110,15 +117,20 @@ def _by_key_size(
     if not hot:
         return within(rows, keys)
     if not keys:
-        return across(_slices(rows, keys, order)).drop(*_SLICE)
+        return across(_slices(rows, keys, order)).drop(*_SLICE, _ROW)
     marked = hot.mark(rows)
     ordinary = marked.where(F.isnull(PIECES)).drop(PIECES)
     large = marked.where(F.isnotnull(PIECES)).drop(PIECES)
-    return within(ordinary, keys).unionByName(across(_slices(large, keys, order)).drop(*_SLICE))
+    sliced = across(_slices(large, keys, order)).drop(*_SLICE, _ROW)
+    return within(ordinary, keys).unionByName(sliced)
 
 
 def _slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     # Range bounds come from a sample, so the slices are stored for all readers to agree on them.
     ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
-    labels = {"_key": F.struct(F.lit(0), *keys), "_slice": F.spark_partition_id()}
-    return materialize(ranged.withColumns(labels))
+    labels = {
+        "_key": F.struct(F.lit(0), *keys),
+        "_slice": F.spark_partition_id(),
+        _ROW: F.monotonically_increasing_id(),
+    }
+    return materialize(ranged.sortWithinPartitions(*keys, *order).withColumns(labels), dense=True)
