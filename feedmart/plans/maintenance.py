@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from feedmart.frames import small_frame
 from feedmart.operators.days import distinct_days
 from feedmart.operators.dimensions import with_top_flag
-from feedmart.sinks.tables import DayTable
+from feedmart.operators.joins import fits_broadcast
+from feedmart.sinks.tables import TARGET_FILE_BYTES, DayTable
 from feedmart.workspace import materialize
 
-TARGET_FILE_BYTES = 128 * 2**20
-
 
 def files_per_day(table: DayTable) -> DataFrame:
     """The number of data ``files`` of each stored day and their ``size_bytes``."""
@@ -40,7 +39,9 @@ def compact(table: DayTable, target_bytes: int = TARGET_FILE_BYTES) -> None:
         scatter = F.hash(*table.columns.names, F.spark_partition_id())
         return placed.repartitionById(total_files, F.col("_first") + F.pmod(scatter, "_files"))
 
-    table.rewrite_days([day for day, _, _ in layout], lambda rows: rows, one_task_per_file)
+    # A rewrite makes files of the usual size by itself; any other size takes a shuffle.
+    days, shuffle_all = [day for day, _, _ in layout], target_bytes != TARGET_FILE_BYTES
+    table.rewrite_days(days, lambda rows: rows, one_task_per_file, shuffle_all)
 
 
 def restamp_top_flags(table: DayTable, top_clients: DataFrame) -> DataFrame:
@@ -57,5 +58,5 @@ def restamp_top_flags(table: DayTable, top_clients: DataFrame) -> DataFrame:
     compared = restamp(table.read()).withColumnRenamed("top_client_ind", "new_ind")
     changed = compared.where(~F.col("old_ind").eqNullSafe(F.col("new_ind")))
     changes = materialize(changed.select("line_id", "bus_dt", "client_id", "old_ind", "new_ind"))
-    table.rewrite_days(distinct_days(changes), restamp)
+    table.rewrite_days(distinct_days(changes), restamp, shuffle_all=not fits_broadcast(top_clients))
     return changes
